@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from tallyhouse.functions.expressions import translate
+from collections.abc import Sequence
+
+from tallyhouse.functions.expressions import literal, translate
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMERAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 # The code points that Unicode classes as white space.
-_WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_WHITE_SPACE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 # A birth number adds this to the month of a woman's birth date.
 _WOMEN_MONTH_OFFSET = 50
@@ -18,12 +18,23 @@ _WOMEN_MONTH_OFFSET = 50
 
 def trimmed(text: str) -> str:
     """The text without leading and trailing Unicode white space."""
-    return f"btrim({text}, '{_WHITE_SPACE}')"
+    return f"btrim({text}, {literal(''.join(map(chr, _WHITE_SPACE)))})"
+
+
+def _bare_numeral(text: str) -> str:
+    return rf"regexp_extract({text}, r'\A{_PADDING}({_NUMERAL}){_PADDING}\z', 1)"
 
 
 def numeral(text: str) -> str:
     """A padded or bare decimal numeral as a double. Unlike a cast, this refuses 'NaN', '1d' and '0x1p3'."""
-    return rf"try_cast(regexp_extract({text}, r'\A{_PADDING}({_NUMERAL}){_PADDING}\z', 1) AS double)"
+    return f"try_cast({_bare_numeral(text)} AS double)"
+
+
+def numerals(texts: Sequence[str]) -> str:
+    """An array with the `numeral` of each text. Only rows with an unusual character are matched field by field."""
+    fields = ", ".join(texts)
+    matched = f"transform(array({fields}), text -> {_bare_numeral('text')})"
+    return f"try_cast(if(concat_ws('', {fields}) RLIKE '[^-.0-9]', {matched}, array({fields})) AS array<double>)"
 
 
 def plausible(number: str) -> str:

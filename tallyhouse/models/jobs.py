@@ -117,7 +117,7 @@ def marketing_lift_deciles(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def score_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each component, and the amount, ranks frauds by itself: exact ROC-AUC, Gini, average precision and KS."""
+    """How well each component and the amount rank frauds alone: exact ROC-AUC, Gini, average precision and KS."""
     return ranking_metrics(LiveTables(spark, data_dir).payments(), [*COMPONENTS, "amount"], "is_fraud")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.folds import FOLDS, with_folds
-from tallyhouse.operators.reshaping import spread
+from tallyhouse.session import together
 
 BLOCK_ROWS = 2048
 PARTITION_ROWS = 500_000
@@ -86,9 +86,8 @@ class Vocabulary:
         for batch in batches:
             for start in range(0, len(batch), BLOCK_ROWS):
                 piece = batch[start : start + BLOCK_ROWS]
-                numbers, values, folds = (
-                    piece[name].flatten().to_numpy().reshape(len(piece), -1) for name in ("_numbers", "_values", "_folds")
-                )
+                lists = piece["_numbers"], piece["_values"], piece["_folds"]
+                numbers, values, folds = (column.flatten().to_numpy().reshape(len(piece), -1) for column in lists)
                 found = np.searchsorted(hashes[:-1], values)
                 levels = np.where(hashes[found] == values, positions[found], len(order)).astype(np.int32)
                 yield piece, Block(piece["_label"].to_numpy(), numbers, levels, folds)
@@ -103,9 +102,12 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, inputs: Inputs, repeats: int = 0) -> None:
         self.inputs = inputs
-        self.size = rows.count()
-        self.vocabulary = self._vocabulary(rows)
-        self.rows = with_folds(rows, inputs.key, inputs.label, repeats) if repeats else rows
+        self.size, self.vocabulary, self.rows = together(
+            rows.sparkSession,
+            rows.count,
+            lambda: self._vocabulary(rows),
+            lambda: with_folds(rows, inputs.key, inputs.label, repeats) if repeats else rows,
+        )
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.partitions = max(self.size // PARTITION_ROWS, min(cores, self.size // BLOCK_ROWS), 1)
         # Placing rows by their key makes every block, and so every sum, independent of storage order.
@@ -155,7 +157,7 @@ class TrainingSet:
                 yield pa.record_batch([*(piece[name] for name in keep), *scores], [*keep, *fitted])
 
         schema = rows.selectExpr(*keep, *(f"double(NULL) AS {name}" for name in fitted)).schema
-        return self._packed(spread(rows, self.inputs.key, self.partitions), keep).mapInArrow(predict, schema)
+        return self._packed(rows.repartition(self.partitions, self.inputs.key), keep).mapInArrow(predict, schema)
 
     def _value_hashes(self) -> str:
         # A null is left out of a hash, which makes it a value of its own.
@@ -163,9 +165,11 @@ class TrainingSet:
         return f"CAST(array({hashes}) AS array<bigint>)"
 
     def _vocabulary(self, rows: DataFrame) -> Vocabulary:
-        values = rows.selectExpr(f"posexplode({self._value_hashes()}) AS (position, value)")
-        frequent = values.groupBy("value", "position").count().orderBy(F.desc("count"), "value").limit(MAX_LEVELS)
-        levels = frequent.select("value", "count", "position").collect() if self.inputs.categories else []
+        levels = []
+        if self.inputs.categories:
+            values = rows.selectExpr(f"posexplode({self._value_hashes()}) AS (position, value)")
+            counted = values.groupBy("value", "position").count().select("value", "count", "position")
+            levels = counted.orderBy(F.desc("count"), "value").limit(MAX_LEVELS).collect()
         return Vocabulary(*np.array(levels, dtype=np.int64).reshape(-1, 3).T)
 
     def _packed(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

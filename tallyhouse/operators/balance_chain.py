@@ -78,7 +78,7 @@ def _chain_order(days: pa.Table, starts_block: np.ndarray, opening: np.ndarray)
     level_bounds = np.append(np.flatnonzero(starts_day | _changes(days, "_before")), len(days))
     first_level = np.searchsorted(level_bounds, day_bounds)
     crowded = np.flatnonzero(np.diff(day_bounds) > 1)
-    spans = np.column_stack([day_bounds[crowded], day_bounds[crowded + 1], first_level[crowded], first_level[crowded + 1]])
+    spans = np.column_stack([bounds[crowded + side] for bounds in (day_bounds, first_level) for side in (0, 1)])
 
     ids, after = days["trans_id"].to_numpy(), memoryview(days["_after"].to_numpy())
     expected = memoryview(days["_before"].to_numpy()[level_bounds[:-1]])
@@ -90,7 +90,7 @@ def _chain_order(days: pa.Table, starts_block: np.ndarray, opening: np.ndarray)
         balance = int(opening[start]) if starts_block[start] else after[order[start - 1]]
         for place in range(start, stop):
             nearest = bisect_left(expected, balance, low, high)
-            level = _skip_spent(up, nearest)
+            level = nearest if up[nearest] == nearest else _skip_spent(up, nearest)
             if level >= high or expected[level] != balance:
                 below = _skip_spent(down, nearest) - 1
                 if level >= high or (

@@ -24,7 +24,9 @@ from tallyhouse.sources.storage import materialize
 
 # Interest is rounded by the bank, which leaves balances off by about 10 cents.
 TOLERANCE_CENTS = 15
-BLOCK_ROWS = 250_000
+TASK_ROWS = 250_000
+
+MOVEMENT_COLUMNS = ("trans_id", "account_id", "tx_date", "signed_amount", "balance_after")
 
 _DAY = ["account_id", "tx_date"]
 _BLOCK = ["account_id", "_offset"]
@@ -33,28 +35,27 @@ _BLOCK = ["account_id", "_offset"]
 def sequence_movements(
     movements: DataFrame,
     tolerance_cents: int = TOLERANCE_CENTS,
-    block_rows: int = BLOCK_ROWS,
+    task_rows: int = TASK_ROWS,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add `tx_seq`, `balance_chain_ok` and `balance_drift` to a table of typed movements.
 
-    `movements` needs `trans_id`, `account_id`, `tx_date`, `signed_amount` and `balance_after`,
-    none of them null; its other columns are carried along. Accounts above `block_rows` movements
-    are split. They are found by counting `sized_by`, if a table with about the same rows per
-    `account_id` is cheaper to read. Neither setting changes the result.
+    `movements` needs the `MOVEMENT_COLUMNS`, none of them null; its other columns are carried
+    along. Accounts above `task_rows` movements are split. If `movements` is costly to compute,
+    pass as `sized_by` a cheap table with about the same rows per `account_id`, and it is computed
+    only once. Neither of the two changes the result.
     """
-    after = cents("balance_after")
-    rows = movements.select("*", *named(_before=f"{after} - {cents('signed_amount')}", _after=after))
     counted = (movements if sized_by is None else sized_by).groupBy("account_id").count()
-    large = counted.where(f"count > {block_rows} AND account_id IS NOT NULL").select("account_id")
+    large = counted.where(f"count > {task_rows} AND account_id IS NOT NULL").select("account_id")
     if large.isEmpty():
-        rows = rows.select("*", *named(_offset="0L", _opening="0L"))
+        blocks = _with_cents(movements, _offset="0L", _opening="0L").repartition("account_id")
     else:
+        rows = _with_cents(movements if sized_by is None else materialize(movements))
         large_rows = materialize(rows.join(materialize(large), "account_id", "left_semi").select(*CHAIN_COLUMNS))
-        days = _cut_into_blocks(large_rows, block_rows)
+        days = _cut_into_blocks(large_rows, max(task_rows // 2, 1))
         plan = materialize(days.join(_settle_openings(large_rows, days), _BLOCK))
-        rows = rows.join(plan, _DAY, "left").fillna(0, ["_offset", "_opening"])
-    return _walk(rows).selectExpr(
+        blocks = _deal_out(rows.join(plan, _DAY, "left").fillna(0, ["_offset", "_opening", "_number"]), "_number")
+    return _walk(blocks).selectExpr(
         *(f"`{column}`" for column in movements.columns),
         "tx_seq",
         f"{flag(f'abs(_error) <= {tolerance_cents}')} AS balance_chain_ok",
@@ -62,10 +63,20 @@ def sequence_movements(
     )
 
 
-def _walk(rows: DataFrame) -> DataFrame:
-    schema = StructType([*rows.schema, StructField("tx_seq", LongType()), StructField("_error", LongType())])
-    ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_DAY, "_before", "trans_id")
-    return ordered.mapInArrow(follow_balances, schema)
+def _with_cents(movements: DataFrame, **more: str) -> DataFrame:
+    after = cents("balance_after")
+    return movements.select("*", *named(_before=f"{after} - {cents('signed_amount')}", _after=after, **more))
+
+
+def _deal_out(rows: DataFrame, turn: str) -> DataFrame:
+    """Send the parts of an account to the partitions in turn; hashing would pile several into one."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, F.expr(f"int(pmod(bigint(hash(account_id)) + {turn}, {partitions}))"))
+
+
+def _walk(blocks: DataFrame) -> DataFrame:
+    schema = StructType([*blocks.schema, StructField("tx_seq", LongType()), StructField("_error", LongType())])
+    return blocks.sortWithinPartitions(*_DAY, "_before", "trans_id").mapInArrow(follow_balances, schema)
 
 
 def _cut_into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -79,19 +90,27 @@ def _cut_into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
 def _settle_openings(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Each block's true `_opening`: the closing balance of the block before it.
 
-    All blocks are walked from a guess, then again only those whose predecessor closed on another
-    balance. A closing balance seldom depends on the opening one, so few passes are needed; each
-    settles at least the first open block of every account, so the loop ends.
+    All blocks are walked from a guess of 0, then again only those whose predecessor closed on
+    another balance. A closing balance seldom depends on the opening one, but when it does, a
+    correction has to travel. So each pass lets a task carry it through four times as many blocks
+    as the last, and six years of daily blocks need seven passes at the very worst.
     """
-    blocks = days.select(*_BLOCK, *named(_opening="0L", closing="CAST(NULL AS bigint)")).distinct()
-    inherited = "lag(closing, 1, 0L) OVER (PARTITION BY account_id ORDER BY _offset)"
-    while not (unsettled := blocks.where("closing IS NULL").drop("closing")).isEmpty():
-        walked = _walk(rows.join(days, _DAY).join(unsettled, _BLOCK))
-        closed = walked.groupBy(*_BLOCK, "_opening").agg(F.expr("max_by(_after, tx_seq) AS closing"))
-        blocks = materialize(
-            blocks.where("closing IS NOT NULL")
-            .unionByName(closed)
-            .withColumn("inherited", F.expr(inherited))
-            .select(*_BLOCK, *named(closing="if(_opening = inherited, closing, NULL)", _opening="inherited"))
-        )
-    return blocks.drop("closing")
+    in_order = "PARTITION BY account_id ORDER BY _offset"
+    guess = named(_number=f"rank() OVER ({in_order}) - 1", _opening="0L", closing="bigint(NULL)")
+    blocks, stretch = days.select(*_BLOCK).distinct().select("*", *guess), 1
+    while True:
+        # A stretch of blocks is walked as one, from its first unsettled block on.
+        of_stretch = f"PARTITION BY account_id, _number DIV {stretch} ORDER BY _offset"
+        start = f"first(if(closing IS NULL, struct(_offset, _opening), NULL), true) OVER ({of_stretch})"
+        planned = blocks.select("*", *named(start=start))
+        due = materialize(days.join(planned.where("start IS NOT NULL"), _BLOCK).select(*_DAY, "_number", "start.*"))
+        walked = _walk(_deal_out(rows.join(due, _DAY), f"_number DIV {stretch}"))
+        closings = walked.groupBy("account_id", "_number").agg(*named(new="max_by(_after, tx_seq)"))
+
+        inherited = f"lag(coalesce(new, closing), 1, 0L) OVER ({in_order})"
+        closing = f"if(start._offset < _offset OR _opening = {inherited}, coalesce(new, closing), NULL)"
+        updated = planned.join(closings, ["account_id", "_number"], "left")
+        blocks = materialize(updated.select(*_BLOCK, "_number", *named(closing=closing, _opening=inherited)))
+        if blocks.where("closing IS NULL").isEmpty():
+            return blocks.drop("closing")
+        stretch *= 4

@@ -76,6 +76,8 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], fraction: float) ->
 
 def fill_with_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns as doubles, each null replaced by its column's exact median, or by 0 if it has none."""
-    medians = exact_quantiles(rows, columns, 0.5)
+    (gaps,) = rows.agg(*named(**{column: f"any({column} IS NULL)" for column in columns})).collect()
+    incomplete = [column for column in columns if gaps[column]]
+    medians = exact_quantiles(rows, incomplete, 0.5) if incomplete else {}
     filled = {column: f"coalesce(double({column}), {literal(medians.get(column, 0.0))})" for column in columns}
     return rows.select(*named(**{column: filled.get(column, column) for column in rows.columns}))

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import literal, named
 
+# In bytes on disk. Spark doesn't cut files finer than its default cost of opening one.
+_WORTH_SPREADING = 1 << 20
+_SMALLEST_SPLIT = 4 << 20
+
 
 def stack(
     rows: DataFrame,
@@ -32,10 +36,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Shuffle a table by a unique key if it has too few partitions for costly work, by default one per core.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a table by a unique key if it is too small to be read by every core, yet worth sharing out.
 
-    A large table is read in more splits than that, and is left as it is.
+    Use it before costly work per row. Tiny tables and large ones are left as they are.
     """
-    wanted = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(wanted, key) if 2 * rows.rdd.getNumPartitions() <= wanted else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if not _WORTH_SPREADING <= size < cores * _SMALLEST_SPLIT or 2 * len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, key)

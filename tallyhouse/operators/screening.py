@@ -22,7 +22,7 @@ class Require:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that pass."""
-        return rows.withColumn("_passes", F.expr(once(self.condition))).where("_passes").drop("_passes")
+        return rows.selectExpr("*", f"{once(self.condition)} AS _passes").where("_passes").drop("_passes")
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Every row, with `rule_id` filled in where this rule is the first to reject it."""

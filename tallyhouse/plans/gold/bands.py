@@ -12,9 +12,19 @@ UNEMPLOYMENT = Bands(
 )
 LOAN_AMOUNT = Bands({"< 50000": "<50k", "< 100000": "50-100k", "< 200000": "100-200k"}, "200k+")
 
-DAYPART = Bands({"< 6": "1-nuit (0-5h)", "< 12": "2-matin (6-11h)", "< 18": "3-après-midi (12-17h)"}, "4-soir (18-23h)")
+DAYPART = Bands(
+    {"< 6": "1-nuit (0-5h)", "< 12": "2-matin (6-11h)", "< 18": "3-après-midi (12-17h)"}, "4-soir (18-23h)"
+)
 PAYMENT_AMOUNT = Bands(
-    {"= 0": "0", "< 1": "<1", "< 10": "1-10", "< 50": "10-50", "< 100": "50-100", "< 500": "100-500", "< 1000": "500-1000"},
+    {
+        "= 0": "0",
+        "< 1": "<1",
+        "< 10": "1-10",
+        "< 50": "10-50",
+        "< 100": "50-100",
+        "< 500": "100-500",
+        "< 1000": "500-1000",
+    },
     "1000+",
 )
 

@@ -114,6 +114,19 @@ def dim_card(tables: Tables) -> DataFrame:
     )
 
 
+def account_openings(tables: Tables) -> DataFrame:
+    """The columns of `dim_account` that come from the account alone."""
+    return tables["silver_account"].selectExpr(
+        "account_id AS account_key",
+        "district_id AS district_key",
+        "statement_frequency",
+        "opened_on",
+        f"{date_key('opened_on')} AS opened_date_key",
+        "year(opened_on) AS opening_year",
+        f"{elapsed('opened_on', literal(tables.period.last_day), DAYS_PER_MONTH)} AS tenure_months_at_ref",
+    )
+
+
 def dim_account(tables: Tables) -> DataFrame:
     """Accounts with tenure, owner, co-holders, loan flag and best card.
 
@@ -139,17 +152,11 @@ def dim_account(tables: Tables) -> DataFrame:
     card_grade = translate("card_type", {card_type: grade for grade, card_type in card_types.items()})
     cards = tables["dim_card"].groupBy("account_key").agg(*named(best_grade=f"max({card_grade})"))
 
-    accounts = tables["silver_account"].withColumnRenamed("account_id", "account_key")
+    accounts = openings = account_openings(tables)
     for side in (holders, loans, cards):
         accounts = accounts.join(side, "account_key", "left")
     return accounts.selectExpr(
-        "account_key",
-        "district_id AS district_key",
-        "statement_frequency",
-        "opened_on",
-        f"{date_key('opened_on')} AS opened_date_key",
-        "year(opened_on) AS opening_year",
-        f"{elapsed('opened_on', literal(tables.period.last_day), DAYS_PER_MONTH)} AS tenure_months_at_ref",
+        *openings.columns,
         "owner_client_key",
         "CASE owner_is_woman WHEN true THEN 'F' WHEN false THEN 'M' END AS owner_gender",
         f"if(owner_age IS NULL, NULL, {bands.CLIENT_AGE.label('owner_age')}) AS owner_age_band",

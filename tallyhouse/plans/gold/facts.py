@@ -22,7 +22,7 @@ def fact_transaction(tables: Tables) -> DataFrame:
     """Movements with their keys, true position and balance."""
     kinds = F.broadcast(tables["dim_tx_type"].select("tx_type_key", *MOVEMENT_KIND))  # 108 rows at most
     return (
-        tables["silver_transaction"]
+        tables.ledger(*MOVEMENT_KIND, "amount", "counterpart_bank", "is_negative_balance")
         .join(kinds, MOVEMENT_KIND)
         .selectExpr(
             "trans_id AS transaction_key",
@@ -79,7 +79,7 @@ def monthly_panel(accounts: DataFrame, ledger: DataFrame, period: Period) -> Dat
             )
         )
     )
-    panel = fill_gaps(months, "account_id", "month", first="opening_month", last=last_month, carried=["closing_balance"])
+    panel = fill_gaps(months, "account_id", "month", "opening_month", last_month, carried=["closing_balance"])
     return panel.selectExpr(
         "account_id AS account_key",
         f"{year_month(month_end('month'))} AS year_month",
@@ -93,7 +93,7 @@ def monthly_panel(accounts: DataFrame, ledger: DataFrame, period: Period) -> Dat
 
 def fact_account_month(tables: Tables) -> DataFrame:
     """The gap-free monthly panel of all accounts."""
-    return monthly_panel(tables["silver_account"], tables["silver_transaction"], tables.period)
+    return monthly_panel(tables["silver_account"], tables.ledger(*MOVEMENT_KIND, "amount"), tables.period)
 
 
 def loan_terms(loans: DataFrame) -> DataFrame:

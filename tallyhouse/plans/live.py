@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import partial
+from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.ledger import sequence_movements
+from tallyhouse.operators.ledger import MOVEMENT_COLUMNS, sequence_movements
 from tallyhouse.plans.gold.catalogue import GOLD_TABLES
+from tallyhouse.plans.gold.dimensions import account_openings
 from tallyhouse.plans.gold.facts import classified_movements, loan_terms
 from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.catalogue import CLEANINGS, SILVER_TABLES
@@ -35,7 +36,7 @@ class LiveTables(Tables):
         period: Period | None = None,
     ) -> None:
         super().__init__(spark, period)
-        self._read = source if callable(source) else partial(read_raw, spark, source)
+        self._read = cache(source if callable(source) else partial(read_raw, spark, source))
         self._reused = reused
         self._derived: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in (MOVEMENTS, *SILVER_TABLES, *GOLD_TABLES)}
@@ -51,7 +52,7 @@ class LiveTables(Tables):
         if name in GOLD_TABLES:
             return GOLD_TABLES[name].build(self)
         if name == TRANSACTION.name:
-            return sequence_movements(self.movements(), sized_by=self.raw(TRANSACTION.raw.name))
+            return self._sequenced(TRANSACTION.columns)
         cleaning = TRANSACTION if name == MOVEMENTS else SILVER_TABLES[name]
         return cleaning.accept(self.raw(cleaning.raw.name), self)
 
@@ -65,8 +66,19 @@ class LiveTables(Tables):
     def movements(self) -> DataFrame:
         return self[MOVEMENTS]
 
+    def ledger(self, *carried: str) -> DataFrame:
+        return self[TRANSACTION.name] if TRANSACTION.name in self._reused else self._sequenced(carried)
+
+    def _sequenced(self, carried: Collection[str]) -> DataFrame:
+        # Catalyst cannot prune columns through the sequencing step, so they are chosen before it.
+        needed = self.movements().selectExpr(*dict.fromkeys([*carried, *MOVEMENT_COLUMNS]))
+        return sequence_movements(needed, sized_by=None if MOVEMENTS in self._reused else self.raw("trans"))
+
     def activity(self) -> DataFrame:
         return classified_movements(self.movements())
 
     def loans(self) -> DataFrame:
         return loan_terms(self["silver_loan"])
+
+    def accounts(self) -> DataFrame:
+        return account_openings(self)

@@ -49,7 +49,7 @@ def movements(tables: Tables) -> DataFrame:
 
 def ledger(tables: Tables) -> DataFrame:
     """Movements in ledger order."""
-    return tables["silver_transaction"]
+    return tables.ledger("operation")
 
 
 def ledger_totals(tables: Tables) -> DataFrame:

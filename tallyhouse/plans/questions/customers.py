@@ -69,7 +69,7 @@ def regions(tables: Tables) -> DataFrame:
     """Accounts and deposits by region, with the salary and unemployment that its accounts live with."""
     return (
         closing_balances(tables)
-        .join(tables["dim_account"], "account_key")
+        .join(tables.accounts(), "account_key")
         .join(tables["dim_district"], "district_key")
         .groupBy("region")
         .agg(
@@ -180,7 +180,7 @@ def standing_orders(tables: Tables) -> DataFrame:
             )
         )
     )
-    return commitments.withColumn("accounts", tables["dim_account"].selectExpr("count(*)").scalar()).selectExpr(
+    return commitments.withColumn("accounts", tables.accounts().selectExpr("count(*)").scalar()).selectExpr(
         "objet",
         "ordres",
         "comptes",

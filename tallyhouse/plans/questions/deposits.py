@@ -43,7 +43,7 @@ def key_figures(tables: Tables) -> DataFrame:
     closing_day = f"{tables.period.last_day:%d/%m/%Y}"
     return union_all(
         [
-            _indicators(tables["dim_account"], ("Comptes ouverts", "count(*)", "comptes")),
+            _indicators(tables.accounts(), ("Comptes ouverts", "count(*)", "comptes")),
             _indicators(tables["dim_client"], ("Clients (titulaires + disposants)", "count(*)", "personnes")),
             _indicators(tables.activity(), ("Transactions enregistrées", "count(*)", "opérations")),
             _indicators(
@@ -148,7 +148,7 @@ def opening_cohorts(tables: Tables) -> DataFrame:
     age = f"{key_month_index('month_end_date_key')} - {month_index('opened_on')}"
     return (
         tables["fact_account_month"]
-        .join(tables["dim_account"], "account_key")
+        .join(tables.accounts(), "account_key")
         .groupBy(*named(annee_ouverture="opening_year"))
         .agg(
             *named(

@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.live import MOVEMENTS, LiveTables
 from tallyhouse.plans.questions import customers, deposits, fraud, insights, loans, monitoring, targeting
 from tallyhouse.plans.questions.catalogue import QUESTIONS
 from tallyhouse.plans.questions.export import export_answers
-from tallyhouse.plans.tables import Period
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import concurrently
 
 # The tables that several questions read.
 _LEDGER_TABLES = (MOVEMENTS, "silver_account", "fact_account_month")
-_OTHER_SHARED = ("dim_account", "silver_card_tx", "fact_credit_application", "fact_marketing_contact")
+MUCH_ASKED = (*_LEDGER_TABLES, "dim_account", "silver_card_tx", "fact_credit_application", "fact_marketing_contact")
 
 
-def _answers(spark: SparkSession, data_dir: str, reused: Collection[str]) -> insights.Answers:
-    tables = LiveTables(spark, data_dir, reused)
-    return lambda question_id: QUESTIONS[question_id].answer(tables)
+def _answers(tables: LiveTables, *ids: str) -> insights.Answers:
+    answers = concurrently(tables.spark, lambda question_id: QUESTIONS[question_id].answer(tables), ids)
+    return dict(zip(ids, answers, strict=True))
 
 
 def analysis_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer all 28 questions over one build of the tables, export them to `out_dir`, and list the files' sizes."""
-    tables = LiveTables(spark, data_dir, reused=[*_LEDGER_TABLES, *_OTHER_SHARED])
-    return export_answers(Warehouse(spark, out_dir), tables).drop("question")
+    return export_answers(Warehouse(spark, out_dir), LiveTables(spark, data_dir, MUCH_ASKED)).drop("question")
 
 
 def deposit_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures on growth, revenue, concentration and seasons."""
-    return insights.deposit_insights(_answers(spark, data_dir, _LEDGER_TABLES), Period())
+    tables = LiveTables(spark, data_dir, _LEDGER_TABLES)
+    return insights.deposit_insights(_answers(tables, "Q01", "Q02", "Q13", "Q14", "Q15", "Q16"), tables.period)
 
 
 def customer_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures on owners, regions, channels and segments."""
-    return insights.customer_insights(_answers(spark, data_dir, [*_LEDGER_TABLES, "dim_account"]))
+    tables = LiveTables(spark, data_dir, [*_LEDGER_TABLES, "dim_account"])
+    return insights.customer_insights(_answers(tables, "Q03", "Q04", "Q05", "Q06", "Q08", "Q17"))
 
 
 def loan_risk_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,8 @@ def loan_risk_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_and_targeting_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures on fraud hours and amounts, strong scorecard variables and campaign yield."""
-    return insights.fraud_and_targeting_insights(_answers(spark, data_dir, ["fact_card_tx"]))
+    tables = LiveTables(spark, data_dir, ["fact_card_tx"])
+    return insights.fraud_and_targeting_insights(_answers(tables, "F02", "F03", "G02", "M02", "M03"))
 
 
 def key_figures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.build import train_models
 from tallyhouse.plans.bronze.jobs import bronze_load
-from tallyhouse.plans.gold.build import build_gold
 from tallyhouse.plans.live import LiveTables
 from tallyhouse.plans.quality.gate import evaluate_rules
 from tallyhouse.plans.quality.jobs import MUCH_CHECKED
-from tallyhouse.plans.questions.export import export_answers
-from tallyhouse.plans.reports import governance
-from tallyhouse.plans.reports.build import refresh_dashboard
-from tallyhouse.plans.silver.build import build_silver
+from tallyhouse.plans.questions.catalogue import QUESTIONS
+from tallyhouse.plans.questions.jobs import MUCH_ASKED
+from tallyhouse.plans.reports import dashboard, governance
+from tallyhouse.plans.silver.build import store_fix_log
 from tallyhouse.plans.silver.jobs import quarantine_rows
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import together
@@ -61,11 +60,15 @@ def dashboard_figures(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     With `models` off, the model figures come from the tables already in `out_dir`, if there are any.
     """
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    build_silver(warehouse)
-    warehouse.write("quality_results", evaluate_rules(warehouse))
-    build_gold(warehouse)
-    if models:
-        train_models(warehouse)
-    export_answers(warehouse)
-    return refresh_dashboard(warehouse)
+    tables, warehouse = LiveTables(spark, data_dir, [*MUCH_ASKED, "silver_transaction"]), Warehouse(spark, out_dir)
+    shown = [question for question in QUESTIONS.values() if question.table in dashboard.TABLES_SHOWN]
+    with scratch_space(spark):
+        together(
+            spark,
+            lambda: train_models(warehouse, tables) if models else None,
+            lambda: concurrently(spark, lambda asked: warehouse.write(asked.table, asked.answer(tables)), shown),
+            lambda: warehouse.write("quality_results", evaluate_rules(tables)),
+            lambda: warehouse.write("layer_reconciliation", governance.layer_reconciliation(tables)),
+            lambda: store_fix_log(Warehouse(spark, warehouse.root, data_dir)),
+        )
+    return warehouse.write("dashboard_figures", dashboard.dashboard_figures(warehouse))

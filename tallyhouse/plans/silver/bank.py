@@ -35,7 +35,7 @@ DISTRICT = Cleaning(
     "silver_district",
     RAW_TABLES["district"],
     _DISTRICT_FIELDS,
-    numbers=[f"a{number}" for number in range(4, 17)],
+    numbers=[f"a{position}" for position in range(4, 17)],
     rules=[Require("D_BAD", "impossible population, urban share or salary", well_formed(_DISTRICT_FIELDS))],
     fixes=[Fix("D01", "'?' in a 1995 measure became null", ["raw_a12 = '?'", "raw_a15 = '?'"], EVERY_ROW)],
 )
@@ -172,6 +172,7 @@ TRANSACTION = Cleaning(
         Field("is_negative_balance", "int", flag("number_balance < 0")),
     ),
     numbers=["amount", "balance"],
+    for_rules=[Field("row_id", "bigint", "raw_row_id")],
     parents={"account_id": ACCOUNT.name},
     rules=[
         Require(
@@ -180,7 +181,7 @@ TRANSACTION = Cleaning(
             "known_account_id AND tx_date IS NOT NULL AND direction IS NOT NULL"
             " AND amount >= 0 AND balance_after IS NOT NULL",
         ),
-        FirstCopy("T_DUP", "an earlier row has this trans_id", key=["trans_id"], arrival="raw_row_id"),
+        FirstCopy("T_DUP", "an earlier row has this trans_id", key=["trans_id"], arrival="row_id"),
         UNKNOWN_OPERATION,
     ],
     fixes=[

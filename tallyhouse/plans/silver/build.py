@@ -39,7 +39,7 @@ def build_silver(warehouse: Warehouse) -> None:
         with cached(_outcomes(cleaning, live, cleaning.fixes)) as outcomes:
             accepted = outcomes.where(ACCEPTED).selectExpr(*cleaning.columns)
             if cleaning is TRANSACTION:
-                accepted = sequence_movements(accepted, sized_by=live.raw(cleaning.raw.name))
+                accepted = sequence_movements(accepted)
             stored, entries, _ = together(
                 warehouse.spark,
                 lambda: warehouse.write(cleaning.name, accepted),
@@ -83,7 +83,7 @@ def store_fix_log(warehouse: Warehouse) -> DataFrame:
     logs, ledger_log = together(
         warehouse.spark,
         lambda: _for_each_table(warehouse, count),
-        lambda: _ledger_entries(LiveTables(warehouse.spark, warehouse.raw)[TRANSACTION.name]),
+        lambda: _ledger_entries(LiveTables(warehouse.spark, warehouse.raw).ledger()),
     )
     return _write_fix_log(warehouse, [*logs, ledger_log])
 

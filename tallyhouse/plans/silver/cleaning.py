@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import literal, named, translate
-from tallyhouse.functions.parsing import numeral, plausible
+from tallyhouse.functions.parsing import numeral, numerals, plausible
 from tallyhouse.operators.lookups import keep_known, mark_known
+from tallyhouse.operators.reshaping import spread
 from tallyhouse.operators.screening import Screen, keep_passing, mark_rejected
 from tallyhouse.plans.tables import Tables
 from tallyhouse.sources.registry import RawTable
@@ -19,6 +20,9 @@ ACCEPTED = "rule_id IS NULL"
 REJECTED = "rule_id IS NOT NULL"
 EVERY_ROW = "true"
 
+# More numbers than this are read in a loop. Inlined, they make a generated method too long for the JVM to compile.
+_MAX_INLINE_NUMBERS = 4
+
 QUARANTINE_SCHEMA = (
     "source string, tbl string, row_key bigint, row_ref string, rule_id string, detail string, payload string"
 )
@@ -63,12 +67,23 @@ def well_formed(fields: Sequence[Field], *also: str) -> str:
     return " AND ".join([*constraints(fields), *also])
 
 
+def _with_numbers(raw: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    if len(columns) > _MAX_INLINE_NUMBERS:
+        read = [f"transform({numerals(columns)}, n -> {plausible('n')}) AS numbers"]
+        numbers = [f"numbers[{index}] AS number_{column}" for index, column in enumerate(columns)]
+    else:
+        read = [f"{numeral(column)} AS numeral_{column}" for column in columns]
+        numbers = [f"{plausible(f'numeral_{column}')} AS number_{column}" for column in columns]
+    return (raw.selectExpr("*", *read) if read else raw).selectExpr(*keep, *numbers)
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """The recipe for one silver table, whose first field is its key.
 
     `numbers` lists the raw fields to read as numbers. `parents` maps an id column to the silver
-    table that must hold it, and gives the rules a `known_<column>` to test.
+    table that must hold it, and gives the rules a `known_<column>` to test. `for_rules` are further
+    fields that the rules need but the table doesn't keep.
     """
 
     name: str
@@ -77,6 +92,7 @@ class Cleaning:
     rules: Sequence[Screen]
     numbers: Sequence[str] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
+    for_rules: Sequence[Field] = ()
     fixes: Sequence[Fix] = ()
 
     @property
@@ -99,29 +115,26 @@ class Cleaning:
         """SQL: a screened row's delivered fields, as a struct."""
         return f"struct({', '.join(f'raw_{column} AS {column}' for column in self.raw.columns)})"
 
-    def typed(self, raw: DataFrame) -> DataFrame:
-        """Every raw row, batch or streaming, with the silver columns beside its delivered fields."""
-        delivered = {c: c if self.raw.is_id(c) else f"coalesce({c}, '')" for c in self.raw.columns}
-        read = raw.selectExpr(
-            *(f"{value} AS raw_{column}" for column, value in delivered.items()),
-            *(f"{numeral(column)} AS number_{column}" for column in self.numbers),
-        )
-        bounded = read.selectExpr(
-            *(f"raw_{column}" for column in delivered),
-            *(f"{plausible(f'number_{column}')} AS number_{column}" for column in self.numbers),
-        )
-        return bounded.selectExpr("*", *(f"try_cast({f.value} AS {f.type}) AS {f.name}" for f in self.fields))
+    def typed(self, raw: DataFrame, evidence: bool = True) -> DataFrame:
+        """The silver columns of every raw row, batch or streaming, and with `evidence` its delivered fields too."""
+        delivered = {f"raw_{c}": c if self.raw.is_id(c) else f"coalesce({c}, '')" for c in self.raw.columns}
+        read = _with_numbers(raw, self.numbers, keep=[f"{value} AS {name}" for name, value in delivered.items()])
+        fields = (f"try_cast({f.value} AS {f.type}) AS {f.name}" for f in (*self.fields, *self.for_rules))
+        return read.selectExpr(*fields, *(delivered if evidence else ()))
+
+    def _shared_out(self, raw: DataFrame) -> DataFrame:
+        return spread(raw, self.raw.key) if len(self.numbers) > _MAX_INLINE_NUMBERS else raw
 
     def accept(self, raw: DataFrame, tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
         """The silver rows alone: the short way when nobody asks about the rejected ones."""
-        rows = self.typed(raw)
+        rows = self.typed(self._shared_out(raw), evidence=False)
         for column, parent in self.parents.items():
             rows = keep_known(rows, column, tables[parent])
         return keep_passing(rows, self.rules).selectExpr(*self.columns)
 
     def screen(self, raw: DataFrame, tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
         """Every typed row with the `rule_id` that rejects it, null if it is accepted."""
-        rows = self.typed(raw)
+        rows = self.typed(self._shared_out(raw))
         for column, parent in self.parents.items():
             rows = mark_known(rows, column, tables[parent])
         return self.with_evidence(mark_rejected(rows, self.rules))

@@ -9,7 +9,6 @@ from tallyhouse.plans.silver import codes
 from tallyhouse.plans.silver.cleaning import EVERY_ROW, Cleaning, Field, Fix, well_formed
 from tallyhouse.sources.registry import COMPONENTS, RAW_TABLES
 
-_PAYMENT_NUMBERS = ("time_offset", *COMPONENTS, "amount", "class_label")
 _PAYMENT_FIELDS = (
     Field("tx_id", "bigint", "raw_row_id"),
     Field("time_s", "bigint", "number_time_offset"),
@@ -17,7 +16,7 @@ _PAYMENT_FIELDS = (
     Field("hour_of_day", "int", "pmod(bigint(number_time_offset), 86400) DIV 3600", check="BETWEEN 0 AND 23"),
     Field("amount", "double", "number_amount", check=">= 0"),
     Field("is_zero_amount", "int", flag("number_amount = 0")),
-    Field("is_fraud", "int", "CASE number_class_label WHEN 0 THEN 0 WHEN 1 THEN 1 END", check="IN (0, 1)"),
+    Field("is_fraud", "int", translate("number_class_label", {0.0: 0, 1.0: 1}), check="IN (0, 1)"),
     *(Field(component, "double", f"number_{component}") for component in COMPONENTS),
 )
 VALID_PAYMENT = Require("F_BAD", "a field is not a number, or a bad amount or label", well_formed(_PAYMENT_FIELDS))
@@ -25,14 +24,15 @@ VALID_PAYMENT = Require("F_BAD", "a field is not a number, or a bad amount or la
 FIRST_PAYMENT = FirstCopy(
     "F_DUP",
     "an earlier row has the same values",
-    key=["number_time_offset", "amount", *COMPONENTS, "is_fraud"],
+    key=["exact_time", "amount", *COMPONENTS, "is_fraud"],
     arrival="tx_id",
 )
 CARD_PAYMENT = Cleaning(
     "silver_card_tx",
     RAW_TABLES["card_tx"],
     _PAYMENT_FIELDS,
-    numbers=_PAYMENT_NUMBERS,
+    numbers=["time_offset", *COMPONENTS, "amount", "class_label"],
+    for_rules=[Field("exact_time", "double", "number_time_offset")],
     rules=[VALID_PAYMENT, FIRST_PAYMENT],
     fixes=[
         Fix("F01", "exact repeat quarantined", among=f"rule_id = '{FIRST_PAYMENT.rule_id}'"),
@@ -66,7 +66,7 @@ _APPLICATION_FIELDS = (
     Field("has_telephone", "int", flag("raw_telephone = 'yes'")),
     Field("foreign_worker", "int", flag("raw_foreign_worker = 'yes'")),
     Field("job", "string", f"if(raw_job = '{_JOB_TYPO}', '{_JOB_REPAIRED}', raw_job)"),
-    Field("is_default", "int", "CASE number_default_code WHEN 1 THEN 0 WHEN 2 THEN 1 END", check="IN (0, 1)"),
+    Field("is_default", "int", translate("number_default_code", {1.0: 0, 2.0: 1}), check="IN (0, 1)"),
 )
 CREDIT_APPLICATION = Cleaning(
     "silver_credit_application",
@@ -91,10 +91,10 @@ CREDIT_APPLICATION = Cleaning(
 )
 
 # The campaign source writes 999 days for a prospect who was never called before.
-_NEVER_CALLED = 999
+_DAYS_SINCE = "nullif(bigint(number_pdays), 999)"
 _MAY_BE_UNKNOWN = ("job", "marital", "education", "in_default", "housing", "loan")
 _INDICATORS = ("emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
-_MONTH_NUMBERS = {name: number for number, name in enumerate(codes.MONTH_NAMES, start=1)}
+_MONTH_NUMBERS = {name: month for month, name in enumerate(codes.MONTH_NAMES, start=1)}
 
 _CONTACT_FIELDS = (
     Field("contact_id", "bigint", "raw_row_id"),
@@ -110,7 +110,7 @@ _CONTACT_FIELDS = (
     Field("contact_weekday", "string", "raw_day_of_week"),
     Field("call_duration_s", "bigint", "number_duration"),
     Field("campaign_contacts", "bigint", "number_campaign"),
-    Field("days_since_prev_campaign", "bigint", f"nullif(bigint(number_pdays), {_NEVER_CALLED})", nullable=True),
+    Field("days_since_prev_campaign", "bigint", _DAYS_SINCE, nullable=True),
     Field("previous_contacts", "bigint", "number_previous"),
     Field("previous_outcome", "string", "raw_poutcome"),
     *(Field(indicator, "double", f"number_{indicator}") for indicator in _INDICATORS),
@@ -121,11 +121,12 @@ MARKETING_CONTACT = Cleaning(
     RAW_TABLES["contact"],
     _CONTACT_FIELDS,
     numbers=["age", "duration", "campaign", "pdays", "previous", *_INDICATORS],
+    for_rules=[Field("pdays", "double", "number_pdays")],
     rules=[
         Require(
             "M_BAD",
             "a measure is not a number, or a bad month or outcome",
-            well_formed(_CONTACT_FIELDS, "number_pdays IS NOT NULL"),
+            well_formed(_CONTACT_FIELDS, "pdays IS NOT NULL"),
         )
     ],
     fixes=[

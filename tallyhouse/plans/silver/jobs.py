@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import literal, named
-from tallyhouse.operators.ledger import sequence_movements
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans.live import LiveTables
 from tallyhouse.plans.silver import bank, extracts
@@ -42,9 +41,7 @@ def fix_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
 
 def ledger_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted movement's true position in its account, and whether its balance follows from the one before."""
-    tables = LiveTables(spark, data_dir)
-    movements = tables.movements().select("trans_id", "account_id", "tx_date", "signed_amount", "balance_after")
-    return sequence_movements(movements, sized_by=tables.raw("trans")).drop("signed_amount", "balance_after")
+    return LiveTables(spark, data_dir).ledger().drop("signed_amount", "balance_after")
 
 
 def silver_district(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

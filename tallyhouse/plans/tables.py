@@ -66,6 +66,10 @@ class Tables(ABC):
         """Accepted movements, for readers that don't need their order."""
         return self["silver_transaction"]
 
+    def ledger(self, *carried: str) -> DataFrame:
+        """Movements in ledger order, for readers that need only ids, dates, money and the `carried` columns."""
+        return self["silver_transaction"]
+
     def activity(self) -> DataFrame:
         """Transactions by `account_key` and `date_key`, with `amount`, `direction`, `category` and `channel`."""
         return self["fact_transaction"].join(self["dim_tx_type"], "tx_type_key")
@@ -77,3 +81,7 @@ class Tables(ABC):
     def payments(self) -> DataFrame:
         """Card payments by `transaction_key`, with their components. Silver holds both, which spares a join."""
         return self["silver_card_tx"].withColumnRenamed("tx_id", "transaction_key")
+
+    def accounts(self) -> DataFrame:
+        """The district and opening of each account, for readers that don't need its holders and products."""
+        return self["dim_account"]

@@ -19,6 +19,16 @@ SETTINGS = {
     # One account may hold a third of the movements: split its join partition whatever that costs.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run is hundreds of jobs over the same few recipes: keep their generated code, and their plan texts short.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# On one machine tasks are short, and their time goes into clearing large memory pages and collecting garbage.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
