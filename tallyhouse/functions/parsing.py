@@ -38,8 +38,11 @@ def numerals(texts: Sequence[str]) -> str:
 
 
 def plausible(number: str) -> str:
-    """The number if it is below 1e15 in size, where units stay exact and cents fit a bigint."""
-    return f"if(abs({number}) < 1e15, {number}, NULL)"
+    """The number if it is below 1e15 in size, where units stay exact and cents fit a bigint.
+
+    Adding 0 turns -0.0 into 0.0, which streaming state would otherwise take for different keys.
+    """
+    return f"if(abs({number}) < 1e15, {number} + 0D, NULL)"
 
 
 def short_date(text: str) -> str:

@@ -39,7 +39,8 @@ def with_rank(rows: DataFrame, order: Sequence[str | Column], by: Sequence[str]
     sliced = _slices(rows, [*by, *order])
     earlier, overall = _across_slices("count(*)", by)
     offsets = sliced.groupBy(*by, "_slice").agg(*named(_shift=f"{earlier} - min(_place) + 1", out_of=overall))
-    return sliced.join(offsets, [*by, "_slice"]).selectExpr(*rows.columns, "_place + _shift AS rank", "out_of")
+    ranked = sliced.join(materialize(offsets), [*by, "_slice"])
+    return ranked.selectExpr(*rows.columns, "_place + _shift AS rank", "out_of")
 
 
 def with_running_totals(

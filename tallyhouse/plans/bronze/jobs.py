@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.bronze.load import conforming_records, load_bronze
 from tallyhouse.plans.bronze.manifest import store_manifest
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.lines import fingerprint_lines, read_lines, records_from_lines
-from tallyhouse.sources.storage import materialize, scratch_space
+from tallyhouse.sources.lines import fingerprint_lines, headers_and_records, parse_lines, read_lines
+from tallyhouse.sources.storage import scratch_space
 
 
 def source_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,12 +21,12 @@ def source_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untouched text fields of every record that fits its header, numbered in file order."""
-    return conforming_records(records_from_lines(read_lines(spark, data_dir)))
+    headers, records = headers_and_records(read_lines(spark, data_dir))
+    return conforming_records(records, headers).select("source_file", "row_num", "field_values")
 
 
 def bronze_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivery into bronze tables, and return what each file held and how much of it was loaded."""
-    lines = read_lines(spark, data_dir)
     with scratch_space(spark):
-        log = load_bronze(Warehouse(spark, out_dir), materialize(records_from_lines(lines)), fingerprint_lines(lines))
+        log = load_bronze(Warehouse(spark, out_dir), parse_lines(read_lines(spark, data_dir)))
     return log.select("source_file", "source", "tbl", "column_names", "rows_in_file", "rows_loaded", "sha256")

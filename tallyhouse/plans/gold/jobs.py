@@ -92,3 +92,18 @@ def fact_credit_application(spark: SparkSession, data_dir: str, out_dir: str | N
 def fact_marketing_contact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Campaign calls banded by age, interest rate, contact pressure and call length."""
     return _store(LiveTables(spark, data_dir), out_dir, "fact_marketing_contact")
+
+
+def bridge_account_client(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Who holds which right on which account: the link between clients and accounts."""
+    return _store(LiveTables(spark, data_dir), out_dir, "bridge_account_client")
+
+
+def fact_standing_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Standing orders by account, receiving bank and purpose."""
+    return _store(LiveTables(spark, data_dir), out_dir, "fact_standing_order")
+
+
+def fact_card_tx_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 28 anonymous components of each card payment, under the key of the payment fact."""
+    return _store(LiveTables(spark, data_dir), out_dir, "fact_card_tx_features")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyhouse.functions.expressions import flag, one_of, translate
+from tallyhouse.functions.expressions import all_present, flag, one_of, translate
 from tallyhouse.functions.parsing import birth_date, birth_gender, short_date, trimmed
 from tallyhouse.operators.screening import FirstCopy, Require
 from tallyhouse.plans.silver import codes
@@ -177,9 +177,8 @@ TRANSACTION = Cleaning(
     rules=[
         Require(
             "T_BAD",
-            "bad date, account, type, amount or balance",
-            "known_account_id AND tx_date IS NOT NULL AND direction IS NOT NULL"
-            " AND amount >= 0 AND balance_after IS NOT NULL",
+            "bad id, date, account, type, amount or balance",
+            f"known_account_id AND amount >= 0 AND {all_present('trans_id', 'tx_date', 'direction', 'balance_after')}",
         ),
         FirstCopy("T_DUP", "an earlier row has this trans_id", key=["trans_id"], arrival="row_id"),
         UNKNOWN_OPERATION,

@@ -39,6 +39,13 @@ def fix_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return store_fix_log(Warehouse(spark, out_dir, data_dir)).select("fix_id", "description", "rows_affected")
 
 
+def largest_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 14 corrections that touch the most rows, with their source and table."""
+    warehouse = Warehouse(spark, out_dir, data_dir)
+    store_fix_log(warehouse)
+    return warehouse["largest_fixes"]
+
+
 def ledger_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted movement's true position in its account, and whether its balance follows from the one before."""
     return LiveTables(spark, data_dir).ledger().drop("signed_amount", "balance_after")

@@ -22,11 +22,15 @@ SETTINGS = {
     # A run is hundreds of jobs over the same few recipes: keep their generated code, and their plan texts short.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+    # Screened rows are cached only until their outputs are written.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
-# On one machine tasks are short, and their time goes into clearing large memory pages and collecting garbage.
+# On one machine tasks are short, and much of their time would go into clearing large memory pages,
+# writing checksum files, compiling the same code twice and collecting garbage.
 SINGLE_MACHINE_SETTINGS = {
     "spark.buffer.pageSize": "2m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }

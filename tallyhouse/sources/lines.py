@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.expressions import named, once
 from tallyhouse.functions.parsing import delimited_fields
 from tallyhouse.operators.ordering import with_rank
-from tallyhouse.sources.registry import DEFAULT_SEPARATOR, SOURCES
+from tallyhouse.sources.delivery import UNREGISTERED, Delivery
+from tallyhouse.sources.registry import DEFAULT_SEPARATOR, RAW_TABLES, SOURCES
+from tallyhouse.sources.storage import materialize
 
 LINE_SCHEMA = "row_id bigint, file_path string, line_text string"
 
@@ -26,14 +28,14 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/raw_line.parquet")
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
+def _split_lines(lines: DataFrame) -> DataFrame:
     """Each non-empty line with its `source_file`, `row_num` (0 for the header), `text` and `field_values`.
 
     `field_values` is null where the quoting is broken. One file may hold most of the lines, so
     they are numbered by range slices rather than by a window per file.
     """
     text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    filled = lines.select("file_path", "row_id", *named(text=text)).where("text <> ''")
+    filled = lines.where(r"line_text NOT IN ('', '\r')").select("file_path", "row_id", *named(text=text))
     by_source = " ".join(
         f"WHEN startswith(file_path, '{source.name}/') THEN {delimited_fields('text', source.separator)}"
         for source in SOURCES
@@ -41,12 +43,29 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     )
     fields = f"CASE {by_source} ELSE {delimited_fields('text', DEFAULT_SEPARATOR)} END"
     return with_rank(filled, ["row_id"], by=["file_path"]).select(
-        *named(source_file="file_path", row_num="rank - 1", text="text", field_values=once(fields))
+        "text", "out_of", *named(source_file="file_path", row_num="rank - 1", field_values=once(fields))
     )
 
 
+def headers_and_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `header` and `rows_in_file` of each `source_file`, and the lines after the headers."""
+    split = _split_lines(lines)
+    headers = split.where("row_num = 0").select("source_file", *named(header="field_values", rows_in_file="out_of - 1"))
+    return materialize(headers), split.where("row_num > 0").drop("out_of")
+
+
+def parse_lines(lines: DataFrame) -> Delivery:
+    """The files and records in a table of lines; a file's table is the one whose folder its path starts with."""
+    headers, records = headers_and_records(lines)
+    files = fingerprint_lines(lines).withColumnRenamed("file_path", "source_file")
+    belongs = {name: f"startswith(source_file, '{table.folder}')" for name, table in RAW_TABLES.items()}
+    belongs[UNREGISTERED] = f"NOT ({' OR '.join(belongs.values())})"
+    by_table = {name: records.where(condition) for name, condition in belongs.items()}
+    return Delivery(files.join(headers, "source_file", "left"), by_table)
+
+
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """Per `file_path`: the `n_bytes`, `n_lines` and `sha256` of its lines, each ended by a line feed.
+    """Per `file_path`: its `source` and `tbl`, and the `n_bytes`, `n_lines` and `sha256` of its lines with line feeds.
 
     SHA-256 has to see a file's bytes in order. So the lines are sorted and joined into pieces in
     parallel, and only the hashing streams through a file's pieces, in constant memory.
@@ -59,6 +78,7 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
         pieces.repartition("file_path")
         .sortWithinPartitions("file_path", "piece")
         .mapInArrow(_hash_pieces, "file_path string, n_bytes bigint, n_lines bigint, sha256 string")
+        .select("*", *named(source="get(split(file_path, '/'), 0)", tbl="get(split(file_path, '/'), 1)"))
     )
 
 

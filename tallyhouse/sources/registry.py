@@ -59,12 +59,13 @@ COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 class RawTable:
     """A delivered table before cleaning: ids are bigint and every other column is text.
 
-    The first column is unique and never null. `header_names` gives the source's own name for a
-    column where its files call it something else.
+    The first column is unique and never null. `file_name` is what the provider calls the table's
+    file, and `header_names` what it calls a column, where that differs.
     """
 
     name: str
     source: Source
+    file_name: str
     layout: str
     header_names: Mapping[str, str] = field(default_factory=dict)
 
@@ -73,6 +74,11 @@ class RawTable:
         """The column names, in order."""
         return self.layout.split()
 
+    @property
+    def folder(self) -> str:
+        """Where a delivery puts the table's files."""
+        return f"{self.source.name}/{self.name}/"
+
     @property
     def key(self) -> str:
         """The column that identifies a raw row."""
@@ -91,28 +97,37 @@ class RawTable:
 RAW_TABLES = {
     table.name: table
     for table in (
-        RawTable("district", BANK, " ".join(f"a{number}" for number in range(1, 17))),
-        RawTable("account", BANK, "account_id district_id frequency open_date", {"open_date": "date"}),
-        RawTable("client", BANK, "client_id birth_number district_id"),
-        RawTable("disp", BANK, "disp_id client_id account_id disp_type", {"disp_type": "type"}),
-        RawTable("card", BANK, "card_id disp_id card_type issued", {"card_type": "type"}),
-        RawTable("loan", BANK, "loan_id account_id loan_date amount duration payments status", {"loan_date": "date"}),
-        RawTable("order", BANK, "order_id account_id bank_to account_to amount k_symbol"),
+        RawTable("district", BANK, "district.asc", " ".join(f"a{number}" for number in range(1, 17))),
+        RawTable("account", BANK, "account.asc", "account_id district_id frequency open_date", {"open_date": "date"}),
+        RawTable("client", BANK, "client.asc", "client_id birth_number district_id"),
+        RawTable("disp", BANK, "disp.asc", "disp_id client_id account_id disp_type", {"disp_type": "type"}),
+        RawTable("card", BANK, "card.asc", "card_id disp_id card_type issued", {"card_type": "type"}),
+        RawTable(
+            "loan",
+            BANK,
+            "loan.asc",
+            "loan_id account_id loan_date amount duration payments status",
+            {"loan_date": "date"},
+        ),
+        RawTable("order", BANK, "order.asc", "order_id account_id bank_to account_to amount k_symbol"),
         RawTable(
             "trans",
             BANK,
+            "trans.asc",
             "row_id trans_id account_id trans_date trans_type operation amount balance k_symbol bank account",
             {"trans_date": "date", "trans_type": "type"},
         ),
         RawTable(
             "card_tx",
             FRAUD,
+            "creditcard.csv",
             f"row_id time_offset {' '.join(COMPONENTS)} amount class_label",
             {"time_offset": "time", "class_label": "class"},
         ),
         RawTable(
             "credit",
             CREDIT,
+            "credit.csv",
             """row_id checking_balance months_loan_duration credit_history purpose amount savings_balance
             employment_length installment_rate personal_status other_debtors residence_history property age
             installment_plan housing existing_credits default_code dependents telephone foreign_worker job""",
@@ -121,6 +136,7 @@ RAW_TABLES = {
         RawTable(
             "contact",
             MARKETING,
+            "bank_additional_data.csv",
             """row_id age job marital education in_default housing loan contact month_name day_of_week duration
             campaign pdays previous poutcome emp_var_rate cons_price_idx cons_conf_idx euribor3m nr_employed y""",
             {"in_default": "default", "month_name": "month"},

@@ -75,7 +75,7 @@ TABLES = {
         "loan",
         {"loan_date": "970915", "amount": "1200", "duration": "12", "payments": "101", "status": "A"},
         {},
-        {"loan_date": "970301", "status": "D", "amount": "200000.9", "duration": "24.5"},
+        {"loan_date": "970228", "status": "D", "amount": "200000.9", "duration": "24.5"},
         {"account_id": 2, "loan_date": "990301", "status": "B"},
         {"duration": "99999999999"},
         {"amount": "0.5"},

@@ -7,9 +7,9 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cross_checks import inputs_of, statements
@@ -50,7 +50,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     left, right = (table.sort_by(order) for table in tables)
     assert left.select(exact).to_pylist() == right.select(exact).to_pylist()
     for name in inexact:
-        assert left[name].to_pylist() == pytest.approx(right[name].to_pylist(), rel=1e-9, abs=1e-12), name
+        assert left[name].is_null().to_pylist() == right[name].is_null().to_pylist(), name
+        np.testing.assert_allclose(left[name].to_numpy(), right[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
 
 
 def stored(warehouse: Warehouse, name: str) -> pa.Table:

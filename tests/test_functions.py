@@ -18,16 +18,17 @@ NUMBERS = {
     "7.": 7.0,
     "\xa0 4\t\n": 4.0,
     "999999999999999": 999999999999999.0,
-} | dict.fromkeys([None, "", ".", "-", "?", "NaN", "inf", "1d", "0x1p3", "1 250,50", "1.2.3", "1e", "1e15", "-1e400", "٣"])
+}
+NOT_NUMBERS = [None, "", ".", "-", "?", "NaN", "inf", "1d", "0x1p3", "1 250,50", "1.2.3", "1e", "1e15", "-1e400", "٣"]
 
 
 def check(spark, sql, cases, value_type="string"):
     assert dict(zip(cases, evaluate(spark, sql, cases, value_type), strict=True)) == cases
 
 
-@pytest.mark.parametrize("read", [parsing.numeral("x"), f"{parsing.numerals(['x', repr('1')])}[0]"], ids=["one", "many"])
+@pytest.mark.parametrize("read", [parsing.numeral("x"), parsing.numerals(["x", "'1'"]) + "[0]"], ids=["one", "many"])
 def test_numbers(spark, read):
-    check(spark, parsing.plausible(read), NUMBERS)
+    check(spark, parsing.plausible(read), NUMBERS | dict.fromkeys(NOT_NUMBERS))
 
 
 def test_short_dates(spark):

@@ -48,6 +48,11 @@ def test_fix_log_counts_every_correction(spark, tiny_dir, expected):
     assert_same_rows(silver.fix_log(spark, tiny_dir).drop("description"), expected["fix_counts"])
 
 
+def test_largest_fixes_are_the_top_of_the_log(spark, tiny_dir, expected):
+    top = expected.query("SELECT * FROM fix_counts WHERE rows_affected > 0 ORDER BY 2 DESC, 1 LIMIT 14")
+    assert_same_rows(silver.largest_fixes(spark, tiny_dir).select("fix_id", "rows_affected"), top)
+
+
 def test_quarantine_keeps_every_rejected_row_in_full(spark, tiny_dir, expected, tmp_path):
     summary = reports.quarantine_summary(spark, tiny_dir, str(tmp_path)).drop("detail")
     rejected = "SELECT source, tbl, outcome AS rule_id, n_rows FROM cleaning_outcomes WHERE outcome <> 'accepted'"

@@ -136,13 +136,15 @@ def test_acceptance_policy_follows_the_scores(spark, tiny_dir):
     accepted = [len(ranked) * rate // 100 for rate in range(0, 101, 10)]
     costs = [3 * ranked[:n].sum() + 2 * (1 - ranked[n:]).sum() for n in accepted]
     assert (policy.dossiers_acceptes.tolist(), policy.cout_total.tolist()) == (accepted, costs)
-    assert policy.defauts_evites_pct.tolist() == pytest.approx([100 * ranked[n:].sum() / ranked.sum() for n in accepted])
+    avoided = [100 * ranked[n:].sum() / ranked.sum() for n in accepted]
+    assert policy.defauts_evites_pct.tolist() == pytest.approx(avoided)
     assert np.flatnonzero(policy.is_optimal).tolist() == [np.argmin(costs)]
 
 
 def test_call_length_affects_only_the_leaky_score(spark, tiny_dir, tmp_path):
     scores = jobs.marketing_response_scores(spark, tiny_dir).toPandas().sort_values("contact_key")
-    silent = write_raw_tables(tmp_path, {"contact": [row | {"duration": "0"} for row in read_raw_rows(tiny_dir, "contact") if row["row_id"] in set(scores.contact_key)]})
+    calls = [row for row in read_raw_rows(tiny_dir, "contact") if row["row_id"] in set(scores.contact_key)]
+    silent = write_raw_tables(tmp_path, {"contact": [call | {"duration": "0"} for call in calls]})
     blind = marketing.response_scores(LiveTables(spark, silent), show_leak=False)
     assert blind.orderBy("contact_key").toPandas().score.tolist() == scores.score.tolist()
 
@@ -156,8 +158,8 @@ def test_call_length_affects_only_the_leaky_score(spark, tiny_dir, tmp_path):
 
 def test_loan_quintiles_follow_the_scores(spark, cases):
     features = cases.head(682).rename(columns={"key": "loan_key", "label": "is_default"})
-    features = features.assign(**dict.fromkeys(loans.INPUTS.numbers, 0.1) | {"amount": features.z, "avg_salary": features.x})
-    features = spark.createDataFrame(features)
+    numbers = dict.fromkeys(loans.INPUTS.numbers, 0.1) | {"amount": features.z, "avg_salary": features.x}
+    features = spark.createDataFrame(features.assign(**numbers))
     coefficients = loans.default_coefficients(features).orderBy("rang").collect()
     assert [row.variable for row in coefficients if row.coefficient_standardise] == ["avg_salary", "amount"]
 

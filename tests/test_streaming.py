@@ -115,5 +115,6 @@ def test_each_valid_payment_is_scored_once_by_the_stored_model(spark, odd_dir, l
     assert [(row.row_id, row.is_future) for row in scores] == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1)]
     assert scores[0].score == scores[1].score == scores[2].score
     split = fraud.split_by_time(tables)
-    in_batch = split.payments.selectExpr("transaction_key AS row_id", f"{fraud.linear_model(split).probability} AS score")
+    score = fraud.linear_model(split).probability
+    in_batch = split.payments.selectExpr("transaction_key AS row_id", f"{score} AS score")
     assert_same_rows(scorer.scores().where("row_id <> 2").select("row_id", "score"), in_batch)
