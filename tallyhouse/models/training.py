@@ -7,6 +7,7 @@ answers with sums of a fixed size for all models, and Spark adds these up.
 
 from __future__ import annotations
 
+import logging
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,9 +19,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.expressions import named
 from tallyhouse.models.folds import FOLDS, with_folds
 from tallyhouse.session import together
 
+log = logging.getLogger(__name__)
+
 BLOCK_ROWS = 2048
 PARTITION_ROWS = 500_000
 
@@ -110,8 +114,6 @@ class TrainingSet:
         )
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.partitions = max(self.size // PARTITION_ROWS, min(cores, self.size // BLOCK_ROWS), 1)
-        # Placing rows by their key makes every block, and so every sum, independent of storage order.
-        self.placed = self.rows.repartition(self.partitions, inputs.key).sortWithinPartitions(inputs.key)
         self._blocks = self._encode().setName("training blocks").persist(StorageLevel.MEMORY_AND_DISK)
         (self.class_sizes,) = self.total(_class_sizes) if self.size else (np.zeros((1, 2)),)
 
@@ -143,6 +145,26 @@ class TrainingSet:
         """Where these numbers, by default all, stand in a block."""
         return [list(self.inputs.numbers).index(name) for name in numbers or self.inputs.numbers]
 
+    def quantiles(self, columns: Sequence[int], count: int, per_class: bool) -> list[np.ndarray]:
+        """For the numbers at these positions, up to `count` evenly spaced approximate quantiles, or as many per class.
+
+        They are exact quantiles of each partition's sketched ones. Merging the sketches instead
+        would make them depend on the order in which tasks finish.
+        """
+        fine, coarse = (f"array{tuple(np.linspace(0, 1, n, endpoint=False).tolist())}" for n in (4 * count, count))
+        sketches = ", ".join(f"percentile_approx(double({self.inputs.numbers[c]}), {fine}, 1000)" for c in columns)
+        found = (
+            self._placed(self.rows)
+            .groupBy(*named(side=self.inputs.label if per_class else "true", part="spark_partition_id()"))
+            .agg(*named(sketched=f"array({sketches})"))
+            .selectExpr("side", "posexplode(sketched) AS (position, points)")
+            .selectExpr("side", "position", "explode(points) AS point")
+            .groupBy("side", "position")
+            .agg(*named(cuts=f"percentile(point, {coarse})"))
+            .collect()
+        )
+        return [np.unique([row.cuts for row in found if row.position == position]) for position in range(len(columns))]
+
     def score(self, rows: DataFrame, keep: Sequence[str], **fitted: Models) -> DataFrame:
         """The `keep` columns and one probability per keyword: the mean over the models that never saw the row.
 
@@ -157,7 +179,7 @@ class TrainingSet:
                 yield pa.record_batch([*(piece[name] for name in keep), *scores], [*keep, *fitted])
 
         schema = rows.selectExpr(*keep, *(f"double(NULL) AS {name}" for name in fitted)).schema
-        return self._packed(rows.repartition(self.partitions, self.inputs.key), keep).mapInArrow(predict, schema)
+        return self._packed(rows, keep).mapInArrow(predict, schema)
 
     def _value_hashes(self) -> str:
         # A null is left out of a hash, which makes it a value of its own.
@@ -170,10 +192,16 @@ class TrainingSet:
             values = rows.selectExpr(f"posexplode({self._value_hashes()}) AS (position, value)")
             counted = values.groupBy("value", "position").count().select("value", "count", "position")
             levels = counted.orderBy(F.desc("count"), "value").limit(MAX_LEVELS).collect()
+        if len(levels) == MAX_LEVELS:
+            log.warning("the vocabulary is full: values with up to %d rows may count as unseen", levels[-1]["count"])
         return Vocabulary(*np.array(levels, dtype=np.int64).reshape(-1, 3).T)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        # Placing rows by their key makes every block, and so every sum, independent of storage order.
+        return rows.repartition(self.partitions, self.inputs.key).sortWithinPartitions(self.inputs.key)
+
     def _packed(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        return rows.selectExpr(
+        return self._placed(rows).selectExpr(
             *keep,
             f"tinyint({self.inputs.label}) AS _label",
             f"CAST(array({', '.join(self.inputs.numbers)}) AS array<double>) AS _numbers",
@@ -188,7 +216,7 @@ class TrainingSet:
             for _, block in vocabulary.blocks(batches):
                 yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
-        encoded = self._packed(self.placed).mapInArrow(encode, "block binary")
+        encoded = self._packed(self.rows).mapInArrow(encode, "block binary")
         return encoded.rdd.map(lambda row: pickle.loads(row.block))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import key_month, key_year
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import literal, named
+from tallyhouse.plans.gold import bands
 from tallyhouse.plans.tables import Tables
 
 
@@ -24,16 +25,20 @@ def balance_percentiles(tables: Tables, accuracy: int = 10_000) -> DataFrame:
 def active_accounts(tables: Tables, sketch_bits: int = 14) -> DataFrame:
     """The estimated distinct accounts of each month and channel, and of all channels under 'Tous'.
 
-    The total merges the channels' sketches instead of reading the movements again. With 14 bits
-    the standard error is 0.8 %.
+    A theta sketch keeps the 2**`sketch_bits` smallest hashes. It is exact up to that many accounts,
+    has a standard error of 0.8 % beyond with 14 bits, and depends only on which accounts occur.
     """
-    sketches = (
-        tables.activity()
-        .groupBy("channel", *named(year=key_year("date_key"), month=key_month("date_key")))
-        .agg(*named(movements="count(*)", accounts=f"hll_sketch_agg(account_key, {sketch_bits})"))
+    channels = (bands.INTERNAL, bands.COUNTER, bands.CARD, bands.TRANSFER)
+    selections = {channel: f"channel = {literal(channel)}" for channel in channels} | {"Tous": "true"}
+    entries = ", ".join(
+        f"struct({literal(label)} AS canal, count_if({selected}) AS operations, "
+        f"theta_sketch_estimate(theta_sketch_agg(account_key, {sketch_bits}) FILTER (WHERE {selected})) AS comptes)"
+        for label, selected in selections.items()
     )
     return (
-        sketches.selectExpr("*", "explode(array(channel, 'Tous')) AS canal")
-        .groupBy(*named(year_month="format_string('%d-%02d', year, month)"), "canal")
-        .agg(*named(operations="sum(movements)", comptes="hll_sketch_estimate(hll_union_agg(accounts))"))
+        tables.activity()
+        .groupBy(*named(year=key_year("date_key"), month=key_month("date_key")))
+        .agg(*named(entries=f"array({entries})"))
+        .selectExpr("format_string('%d-%02d', year, month) AS year_month", "inline(entries)")
+        .where("operations > 0")
     )

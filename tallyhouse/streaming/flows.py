@@ -52,8 +52,8 @@ class MonthlyFlows:
         parts = added.unionByName(self.months.read(batch, matching=added.select(*_KEY).distinct()))
         stale = None
         if not withdrawn.isEmpty():
-            spoiled = _as_flows(withdrawn).select(*_KEY)
-            remaining = _as_flows(movements.read(batch + 1, matching=withdrawn.select("account_id")))
+            spoiled = _as_flows(withdrawn).select(*_KEY).distinct()
+            remaining = _as_flows(movements.read(batch + 1, matching=withdrawn.select("account_id").distinct()))
             parts = parts.join(spoiled, _KEY, "left_anti").unionByName(remaining.join(spoiled, _KEY, "left_semi"))
             stale = self.months.read(batch, matching=spoiled)
         totals = named(

@@ -48,9 +48,12 @@ class MovementIntake:
                     lambda: self.quarantine.upsert(batch, TRANSACTION.quarantine(outcomes)),
                 )
 
-    def _first_copies(self, ids: DataFrame, before: int) -> DataFrame:
-        """The raw rows that hold these ids so far: accepted, or rejected only for their operation."""
-        accepted = self.accepted.read(before, matching=ids).select("delivered")
+    def _first_copies(self, arriving: DataFrame, before: int) -> DataFrame:
+        """The raw rows that hold the arriving ids so far: accepted, or rejected only for their operation."""
+        ids = arriving.distinct()
+        # Few ids come again. Finding them on the id column alone keeps the whole stored rows out of the shuffle.
+        known = materialize(self.accepted.read(before, matching=ids).select("trans_id"))
+        accepted = self.accepted.read(before, matching=known).select("delivered")
         rejected = (
             self.quarantine.read(before, matching=ids.selectExpr("string(trans_id) AS row_ref"))
             .where(f"rule_id = '{UNKNOWN_OPERATION.rule_id}'")
