@@ -64,3 +64,8 @@ def cents(amount: str) -> str:
 def same_cents(left: str, right: str) -> str:
     """Whether two amounts agree to the cent; two nulls agree."""
     return f"rint({left} * 100) <=> rint({right} * 100)"
+
+
+def rounded(value: str, decimals: int = 0) -> str:
+    """A computed value with halves rounded away from zero, also those that floating point leaves a hair short."""
+    return f"round(round({value}, {decimals + 7}), {decimals})"

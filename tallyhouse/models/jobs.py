@@ -98,14 +98,14 @@ def credit_acceptance_policy(
 
 
 def marketing_response_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every call's out-of-sample score with and without the call's length; the ROC-AUC of both is logged."""
-    scores = marketing.response_scores(LiveTables(spark, data_dir))
-    stored, metrics = together(
+    """Every call's out-of-sample score with and without the call's length; the ROC-AUC of both is stored and logged."""
+    scores, warehouse = marketing.response_scores(LiveTables(spark, data_dir)), Warehouse(spark, out_dir)
+    stored, leakage = together(
         spark,
-        lambda: Warehouse(spark, out_dir).write("ml_marketing_scores", scores),
-        lambda: ranking_metrics(scores, ["score", "score_leak"], "subscribed").collect(),
+        lambda: warehouse.write("ml_marketing_scores", scores),
+        lambda: warehouse.write("ml_marketing_leakage", marketing.leakage(scores)),
     )
-    for row in metrics:
+    for row in leakage.collect():
         log.info("ROC-AUC of %s: %s", row.variable, row.auc)
     return stored
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
 
+Name = TypeVar("Name")
+
 
 class Check(NamedTuple):
     """Two SQL aggregates over a table."""
@@ -38,7 +40,7 @@ def unique(*key: str) -> Check:
     return Check(f"count(*) - count(DISTINCT {', '.join(key)})")
 
 
-def run_checks(rows: DataFrame, checks: Mapping[str, Check]) -> dict[str, Outcome]:
+def run_checks(rows: DataFrame, checks: Mapping[Name, Check]) -> dict[Name, Outcome]:
     """Evaluate all checks of one table in a single aggregation, of which one row comes back."""
     counts = {f"_{n}": f"array({check.checked}, {check.failed})" for n, check in enumerate(checks.values())}
     (row,) = rows.agg(*named(**counts)).collect()

@@ -24,12 +24,14 @@ from tallyhouse.sources.storage import materialize
 
 # Interest is rounded by the bank, which leaves balances off by about 10 cents.
 TOLERANCE_CENTS = 15
-TASK_ROWS = 250_000
+TASK_ROWS = 100_000
 
 MOVEMENT_COLUMNS = ("trans_id", "account_id", "tx_date", "signed_amount", "balance_after")
 
 _DAY = ["account_id", "tx_date"]
-_BLOCK = ["account_id", "_offset"]
+
+# Windows run over an account's days, which the calendar bounds, and never over its movements.
+_DAYS_IN_ORDER = "PARTITION BY account_id ORDER BY tx_date"
 
 
 def sequence_movements(
@@ -52,9 +54,8 @@ def sequence_movements(
     else:
         rows = _with_cents(movements if sized_by is None else materialize(movements))
         large_rows = materialize(rows.join(materialize(large), "account_id", "left_semi").select(*CHAIN_COLUMNS))
-        days = _cut_into_blocks(large_rows, max(task_rows // 2, 1))
-        plan = materialize(days.join(_settle_openings(large_rows, days), _BLOCK))
-        blocks = _deal_out(rows.join(plan, _DAY, "left").fillna(0, ["_offset", "_opening", "_number"]), "_number")
+        days = _settle_openings(large_rows, _cut_into_blocks(large_rows, max(task_rows // 4, 1)))
+        blocks = _deal_out(rows.join(days, _DAY, "left").fillna(0, ["_offset", "_opening", "_block"]), "_block")
     return _walk(blocks).selectExpr(
         *(f"`{column}`" for column in movements.columns),
         "tx_seq",
@@ -80,37 +81,35 @@ def _walk(blocks: DataFrame) -> DataFrame:
 
 
 def _cut_into_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Each day's block, as `_offset`. The windows run over days, which the calendar bounds."""
-    earlier = "sum(count(*)) OVER (PARTITION BY account_id ORDER BY tx_date) - count(*)"
-    days = rows.groupBy(*_DAY).agg(*named(earlier=earlier))
-    offset = f"min(earlier) OVER (PARTITION BY account_id, earlier DIV {block_rows})"
-    return materialize(days.select(*_DAY, *named(_offset=offset)))
+    """Per account and day: the movements before it (`_offset`) and the number of its `_block`."""
+    days = rows.groupBy(*_DAY).agg(*named(_offset=f"sum(count(*)) OVER ({_DAYS_IN_ORDER}) - count(*)"))
+    block = f"dense_rank() OVER (PARTITION BY account_id ORDER BY _offset DIV {block_rows}) - 1"
+    return materialize(days.select("*", *named(_block=block)))
 
 
 def _settle_openings(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Each block's true `_opening`: the closing balance of the block before it.
+    """Add each day's true `_opening`: the closing balance of the day before it.
 
     All blocks are walked from a guess of 0, then again only those whose predecessor closed on
     another balance. A closing balance seldom depends on the opening one, but when it does, a
     correction has to travel. So each pass lets a task carry it through four times as many blocks
     as the last, and six years of daily blocks need seven passes at the very worst.
     """
-    in_order = "PARTITION BY account_id ORDER BY _offset"
-    guess = named(_number=f"rank() OVER ({in_order}) - 1", _opening="0L", closing="bigint(NULL)")
-    blocks, stretch = days.select(*_BLOCK).distinct().select("*", *guess), 1
+    days, stretch = days.select("*", *named(_opening="0L", closing="bigint(NULL)")), 1
     while True:
-        # A stretch of blocks is walked as one, from its first unsettled block on.
-        of_stretch = f"PARTITION BY account_id, _number DIV {stretch} ORDER BY _offset"
+        # A day without a closing balance is unsettled. A stretch of blocks is walked from its first such day on.
+        of_stretch = f"PARTITION BY account_id, _block DIV {stretch} ORDER BY tx_date"
         start = f"first(if(closing IS NULL, struct(_offset, _opening), NULL), true) OVER ({of_stretch})"
-        planned = blocks.select("*", *named(start=start))
-        due = materialize(days.join(planned.where("start IS NOT NULL"), _BLOCK).select(*_DAY, "_number", "start.*"))
-        walked = _walk(_deal_out(rows.join(due, _DAY), f"_number DIV {stretch}"))
-        closings = walked.groupBy("account_id", "_number").agg(*named(new="max_by(_after, tx_seq)"))
+        planned = days.select("*", *named(start=start))
+        due = planned.where("start IS NOT NULL").select(*_DAY, "_block", "start.*")
+        walked = _walk(_deal_out(rows.join(due, _DAY), f"_block DIV {stretch}"))
+        closings = walked.groupBy(*_DAY).agg(*named(new="max_by(_after, tx_seq)"))
 
-        inherited = f"lag(coalesce(new, closing), 1, 0L) OVER ({in_order})"
+        # A day stays settled if the walk entered it from the day before, or if it opened on that day's balance.
+        inherited = f"lag(coalesce(new, closing), 1, 0L) OVER ({_DAYS_IN_ORDER})"
         closing = f"if(start._offset < _offset OR _opening = {inherited}, coalesce(new, closing), NULL)"
-        updated = planned.join(closings, ["account_id", "_number"], "left")
-        blocks = materialize(updated.select(*_BLOCK, "_number", *named(closing=closing, _opening=inherited)))
-        if blocks.where("closing IS NULL").isEmpty():
-            return blocks.drop("closing")
+        updated = planned.join(closings, _DAY, "left")
+        days = materialize(updated.select(*_DAY, "_offset", "_block", *named(closing=closing, _opening=inherited)))
+        if days.where("closing IS NULL").isEmpty():
+            return days.drop("closing")
         stretch *= 4

@@ -33,7 +33,7 @@ GOLD_TABLES = {
         GoldTable(dimensions.dim_hour, ["hour_key"], "hour of the day", "Hours and dayparts"),
         GoldTable(dimensions.dim_district, ["district_key"], "district", "Local economy and its bands", "district"),
         GoldTable(dimensions.dim_client, ["client_key"], "client", "People, aged at the period's end", "client"),
-        GoldTable(dimensions.bridge_account_client, ["disp_id"], "disposition", "Who owns or may use an account", "disp"),
+        GoldTable(dimensions.bridge_account_client, ["disp_id"], "disposition", "Owners and co-holders", "disp"),
         GoldTable(dimensions.dim_card, ["card_key"], "card", "Cards with account and holder", "card"),
         GoldTable(dimensions.dim_account, ["account_key"], "account", "Tenure, owner and products held", "account"),
         GoldTable(dimensions.dim_tx_type, ["tx_type_key"], "kind of movement", "Channel and purpose of movements"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, key_month_index, month_end, month_index, year_month
 from tallyhouse.functions.expressions import flag, literal, named, one_of
-from tallyhouse.functions.measures import total_where
+from tallyhouse.functions.measures import rounded, total_where
 from tallyhouse.operators.panel import fill_gaps
 from tallyhouse.plans.gold import bands
 from tallyhouse.plans.gold.dimensions import CHANNEL, MOVEMENT_KIND
@@ -109,7 +109,7 @@ def loan_terms(loans: DataFrame) -> DataFrame:
         "status_label",
         "is_default",
         f"if({one_of('status_code', FINISHED_STATUSES)}, 'terminé', 'en cours') AS lifecycle",
-        "round(monthly_payment * duration_months - amount) AS interest_cost_implied",
+        f"{rounded('monthly_payment * duration_months - amount')} AS interest_cost_implied",
         f"{bands.LOAN_AMOUNT.label('amount')} AS amount_band",
     )
 
@@ -139,7 +139,7 @@ def fact_loan(tables: Tables) -> DataFrame:
             )
         )
     )
-    burden = "round(try_divide(monthly_payment, pre_avg_monthly_inflow_6m), 3)"
+    burden = rounded("try_divide(monthly_payment, pre_avg_monthly_inflow_6m)", 3)
     return loans.join(history, "loan_key", "left").select("*", *named(payment_to_inflow_ratio=burden))
 
 

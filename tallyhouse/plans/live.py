@@ -18,6 +18,7 @@ from tallyhouse.plans.tables import Period, Tables
 from tallyhouse.sources.registry import read_raw
 from tallyhouse.sources.storage import materialize
 
+# The accepted movements before they are put in order, as a name for `reused`.
 MOVEMENTS = "movements"
 
 
@@ -64,7 +65,7 @@ class LiveTables(Tables):
         return cleaning.quarantine(cleaning.screen(self.raw(name), self))
 
     def movements(self) -> DataFrame:
-        return self[MOVEMENTS]
+        return self[TRANSACTION.name if TRANSACTION.name in self._reused else MOVEMENTS]
 
     def ledger(self, *carried: str) -> DataFrame:
         return self[TRANSACTION.name] if TRANSACTION.name in self._reused else self._sequenced(carried)

@@ -47,6 +47,11 @@ def movements(tables: Tables) -> DataFrame:
     return _with_account(tables, tables.movements())
 
 
+def movement_ids(tables: Tables) -> DataFrame:
+    """The ids of the movements, apart so that no other counter is shuffled with them."""
+    return tables.movements().select("trans_id")
+
+
 def ledger(tables: Tables) -> DataFrame:
     """Movements in ledger order."""
     return tables.ledger("operation")

@@ -18,7 +18,7 @@ WITH orphans (target, checked, failed) AS (
     FROM dim_card LEFT JOIN dim_account USING (account_key)
 ), checks (kind, target, checked, failed) AS (
     SELECT 'key', tbl, n_rows, n_rows - n_keys FROM gold_sizes
-    WHERE regexp_full_match(tbl, 'dim_(account|client|district|date|card)|fact_(loan|transaction|card_tx|account_month)')
+    WHERE tbl SIMILAR TO 'dim_(account|client|district|date|card)|fact_(loan|transaction|card_tx|account_month)'
     UNION ALL SELECT 'reference', * FROM orphans
     UNION ALL
     SELECT 'value', unnest(['amount', 'signed_amount', 'balance_chain_ok']), count(*),

@@ -168,7 +168,7 @@ def seasonality(tables: Tables) -> DataFrame:
     at_counter = f"direction = 'debit' AND channel = {literal(bands.COUNTER)}"
     return (
         tables.activity()
-        .where(tables.period.is_inner_year(key_year("date_key")))
+        .where(tables.period.covers("date_key", inner=True))
         .groupBy(*named(mois=key_month("date_key")))
         .agg(
             *named(

@@ -52,11 +52,10 @@ def default_factors(tables: Tables) -> DataFrame:
 
 def loan_vintages(tables: Tables) -> DataFrame:
     """Default rates by year of grant. Recent years look better only because their loans still run."""
-    year = key_year("granted_date_key")
     return (
         tables.loans()
-        .where(f"{year} BETWEEN {tables.period.first_year} AND {tables.period.last_year}")
-        .groupBy(*named(annee_octroi=year))
+        .where(tables.period.covers("granted_date_key"))
+        .groupBy(*named(annee_octroi=key_year("granted_date_key")))
         .agg(
             *named(
                 **_DEFAULTS,

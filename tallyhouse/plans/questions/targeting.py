@@ -11,7 +11,7 @@ from tallyhouse.operators.profiling import information_values, outcome_rates
 from tallyhouse.plans.tables import Tables
 
 # The usual scorecard scale for information value.
-PREDICTIVE_STRENGTH = Bands({"< 0.02": "inutile", "< 0.1": "faible", "< 0.3": "moyenne", "< 0.5": "forte"}, "très forte")
+STRENGTH = Bands({"< 0.02": "inutile", "< 0.1": "faible", "< 0.3": "moyenne", "< 0.5": "forte"}, "très forte")
 
 # The candidate variables of a scorecard, under their published labels.
 SCORECARD_VARIABLES = {
@@ -56,7 +56,7 @@ def default_by_profile(tables: Tables) -> DataFrame:
 def information_value(tables: Tables) -> DataFrame:
     """The predictive strength of each scorecard variable."""
     values = information_values(tables["fact_credit_application"], SCORECARD_VARIABLES, "is_default")
-    return values.select("*", *named(force=PREDICTIVE_STRENGTH.label("information_value")))
+    return values.select("*", *named(force=STRENGTH.label("information_value")))
 
 
 def conversion_profile(tables: Tables) -> DataFrame:

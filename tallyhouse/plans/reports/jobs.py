@@ -18,23 +18,20 @@ from tallyhouse.plans.reports import dashboard, governance
 from tallyhouse.plans.silver.build import store_fix_log
 from tallyhouse.plans.silver.jobs import quarantine_rows
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import together
+from tallyhouse.session import concurrently, together
 from tallyhouse.sources.storage import scratch_space
 
-# The silver tables that feed several gold tables.
-_SHARED_SILVER = ("silver_account", "silver_transaction", "silver_card_tx")
-
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every source table that no row vanishes between bronze, silver and gold."""
     with scratch_space(spark):
-        return governance.layer_reconciliation(LiveTables(spark, data_dir, _SHARED_SILVER))
+        return governance.layer_reconciliation(LiveTables(spark, data_dir, MUCH_CHECKED))
 
 
 def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Document every gold table and column with its real type, key role and size."""
     with scratch_space(spark):
-        dictionary = governance.data_dictionary(LiveTables(spark, data_dir, _SHARED_SILVER))
+        dictionary = governance.data_dictionary(LiveTables(spark, data_dir, MUCH_CHECKED))
     return Warehouse(spark, out_dir).write("data_dictionary", dictionary)
 
 

@@ -55,7 +55,9 @@ def build_silver(warehouse: Warehouse) -> None:
 def store_cleaned(warehouse: Warehouse, cleaning: Cleaning) -> DataFrame:
     """Clean one raw table alone: store its accepted rows and its part of the quarantine, and return the former."""
     live = LiveTables(warehouse.spark, warehouse.raw)
-    with scratch_space(warehouse.spark), cached(_outcomes(cleaning, live)) as outcomes:
+    with scratch_space(warehouse.spark):
+        # For two outputs, screening twice costs less than caching.
+        outcomes = _outcomes(cleaning, live)
         stored, _ = together(
             warehouse.spark,
             lambda: warehouse.write(cleaning.name, outcomes.where(ACCEPTED).selectExpr(*cleaning.columns)),

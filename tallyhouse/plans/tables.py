@@ -38,13 +38,17 @@ class Period:
         """The closing month as 'yyyy-mm'."""
         return f"{self.last_year}-12"
 
-    def is_inner_year(self, year: str) -> str:
-        """SQL: whether a year is neither the first, when the bank ramps up, nor the last."""
-        return f"{year} BETWEEN {self.first_year + 1} AND {self.last_year - 1}"
+    def covers(self, date_key: str, inner: bool = False) -> str:
+        """SQL: whether a yyyymmdd number lies in the period, or with `inner` in neither its first nor its last year."""
+        return f"{date_key} BETWEEN {self.first_year + inner}0101 AND {self.last_year - inner}1231"
 
 
 class Tables(ABC):
-    """Warehouse tables by name, whether they are stored or derived on demand."""
+    """Warehouse tables by name, whether they are stored or derived on demand.
+
+    The other methods promise only some columns of a table. Stored, that is simply the table; derived
+    on demand, it saves the work behind the rest.
+    """
 
     def __init__(self, spark: SparkSession, period: Period | None = None) -> None:
         self.spark = spark

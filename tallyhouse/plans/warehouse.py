@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.parsing import trimmed
 from tallyhouse.plans.silver.cleaning import QUARANTINE_SCHEMA
@@ -46,13 +47,19 @@ class Warehouse(Tables):
         return exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "quarantine":
-            stored = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.path(name))
-            return stored.select(*(column.split()[0] for column in QUARANTINE_SCHEMA.split(",")))
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self.path(name))
+            if name not in self:
+                raise FileNotFoundError(f"{self.root} has no table {name}: run the stage that builds it first")
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def _open(self, name: str) -> DataFrame:
+        if name != "quarantine":
+            return self.spark.read.parquet(self.path(name))
+        # Its partition column would otherwise come last.
+        schema = StructType.fromDDL(QUARANTINE_SCHEMA)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table in place of the last of that name, and return it as stored."""
         self._opened.pop(name, None)
@@ -63,6 +70,7 @@ class Warehouse(Tables):
     def write_rejected(self, name: str, rows: DataFrame) -> None:
         """Replace the partition of the quarantine that belongs to one raw table."""
         rows.drop("tbl").write.parquet(f"{self.path('quarantine')}/tbl={RAW_TABLES[name].name}", mode="overwrite")
+        self._opened.pop("quarantine", None)
 
     def rejected(self, name: str) -> DataFrame:
         return self["quarantine"].where(F.col("tbl") == name)

@@ -22,6 +22,10 @@ SETTINGS = {
     # A run is hundreds of jobs over the same few recipes: keep their generated code, and their plan texts short.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+    # Streaming state remembers every distinct card payment, which doesn't belong on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Screened rows are cached only until their outputs are written.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -63,4 +67,4 @@ def concurrently(
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run unrelated actions side by side and return their results in order."""
-    return concurrently(spark, lambda action: action(), actions)
+    return concurrently(spark, lambda action: action(), actions, at_once=len(actions))

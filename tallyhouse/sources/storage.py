@@ -45,7 +45,13 @@ def _locate(spark: SparkSession, path: str):
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Give the tables materialized inside the block a folder of their own, and remove it afterwards."""
+    """Give the tables materialized inside the block a new folder, and remove that folder afterwards.
+
+    A nested block joins the outer one, whose other threads may be reading the same tables.
+    """
+    if _scratch_folder.get():
+        yield
+        return
     folder = new_folder(spark, "scratch")
     token = _scratch_folder.set(folder)
     try:

@@ -39,8 +39,8 @@ class HourlyFraudMonitor:
     def follow(self, landing: Landing) -> list[StreamingQuery]:
         """Start the queries for the figures and for the quarantine.
 
-        A repeat counts once however late it comes, so the state keeps every distinct payment.
-        On a cluster, give the session the RocksDB state store, which keeps that off the heap.
+        A repeat counts once however late it comes, so the state keeps every distinct payment. It is
+        split into as many parts as the session has shuffle partitions at the very first start.
         """
         payments = _arriving(self._spark, landing)
         figures = (

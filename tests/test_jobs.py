@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, against that statement."""
 
+import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,8 +22,22 @@ STATEMENT_NAMES = {"bronze_load": "load_log", "silver_build": "cleaning_outcomes
 JOBS = {
     STATEMENT_NAMES.get(name, name): job
     for module in (bronze, silver, quality, gold, questions, reports, models)
-    for name, job in vars(module).items()
-    if STATEMENT_NAMES.get(name, name) in statements()
+    for name, job in inspect.getmembers(module, inspect.isfunction)
+    if job.__module__ == module.__name__
+}
+
+# Jobs that SQL cannot state and whose parts are tested elsewhere, with SQL for their number of rows.
+ROW_COUNTS = {
+    "analysis_export": "SELECT 28",
+    "data_dictionary": "SELECT 198",
+    "models_run": "SELECT 22",
+    "loan_default_coefficients": "SELECT 7",
+    "loan_default_scores": "SELECT count(*) FROM silver_loan",
+    "loan_risk_quintiles": "SELECT 5",
+    "fraud_model_scores": "SELECT transactions FROM fraud_time_split WHERE side = 'test'",
+    "fraud_alert_gains": "SELECT 7",
+    "marketing_lift_deciles": "SELECT 10",
+    "auc_bootstrap_interval": "SELECT 3",
 }
 
 
@@ -39,11 +54,25 @@ def results(request, spark, tiny_dir):
         yield {name: pool.submit(lambda job: job(spark, tiny_dir).toArrow(), JOBS[name]) for name in selected}
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in statements()])
 def test_job_matches_its_statement(name, results, expected):
     assert_same_rows(results[name].result(), expected[name])
 
 
+@pytest.mark.parametrize("name", ROW_COUNTS)
+def test_job_returns_all_its_rows(name, results, expected):
+    assert len(results[name].result()) == expected.query(ROW_COUNTS[name])[0][0].as_py()
+
+
+def test_dashboard_does_without_models(spark, tiny_dir, expected):
+    figures = reports.dashboard_figures(spark, tiny_dir, models=False)
+    assert figures.select("view").distinct().count() == 5
+    assert figures.where("figure = 'alert_gains'").isEmpty()
+    hourly = figures.where("figure = 'fraud_by_hour' AND series = 'fraudes_pour_10000'").select("label", "value")
+    rates = "SELECT heure::VARCHAR AS label, fraudes_pour_10000 AS value FROM fraud_by_hour"
+    assert_same_rows(hourly, expected.query(rates))
+
+
 def test_fix_log_counts_every_correction(spark, tiny_dir, expected):
     assert_same_rows(silver.fix_log(spark, tiny_dir).drop("description"), expected["fix_counts"])
 

@@ -67,7 +67,7 @@ def test_rounding_is_tolerated_and_a_break_is_flagged_without_spreading(spark):
     assert [(rows[i].balance_chain_ok, rows[i].balance_drift) for i in (1, 2, 3)] == [(1, -0.15), (0, -0.16), (1, 0)]
 
 
-@pytest.mark.parametrize("task_rows", [ledger.TASK_ROWS, 40])
+@pytest.mark.parametrize("task_rows", [ledger.TASK_ROWS, 60])
 def test_whole_and_split_accounts_match_brute_force(spark, like_a_cluster, task_rows):
     movements = simulated_accounts(seed=task_rows)
     assert positions(sequenced(spark, movements, task_rows=task_rows)) == brute_force(movements)
@@ -78,7 +78,7 @@ def test_a_correction_that_travels_through_every_block_takes_few_passes(spark, m
     swings = [(2 * day + up, 1, day, 1000 * up - 500, 500 * up) for day in range(1, 16) for up in (0, 1)]
     movements, walks, walk = [(0, 1, 0, 500, 500), *swings], [], ledger._walk
     monkeypatch.setattr(ledger, "_walk", lambda blocks: walks.append(blocks) or walk(blocks))
-    assert positions(sequenced(spark, movements, task_rows=2)) == brute_force(movements)
+    assert positions(sequenced(spark, movements, task_rows=1)) == brute_force(movements)
     assert len(walks) == 4
 
 
