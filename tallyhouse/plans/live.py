@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import cache, partial
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +40,7 @@ class LiveTables(Tables):
         self._read = cache(source if callable(source) else partial(read_raw, spark, source))
         self._reused = reused
         self._derived: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in (MOVEMENTS, *SILVER_TABLES, *GOLD_TABLES)}
+        self._locks = {name: RLock() for name in (MOVEMENTS, *SILVER_TABLES, *GOLD_TABLES)}
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
@@ -72,7 +72,7 @@ class LiveTables(Tables):
 
     def _sequenced(self, carried: Collection[str]) -> DataFrame:
         # Catalyst cannot prune columns through the sequencing step, so they are chosen before it.
-        needed = self.movements().selectExpr(*dict.fromkeys([*carried, *MOVEMENT_COLUMNS]))
+        needed = self[MOVEMENTS].selectExpr(*dict.fromkeys([*carried, *MOVEMENT_COLUMNS]))
         return sequence_movements(needed, sized_by=None if MOVEMENTS in self._reused else self.raw("trans"))
 
     def activity(self) -> DataFrame:

@@ -31,10 +31,9 @@ SETTINGS = {
 }
 
 # On one machine tasks are short, and much of their time would go into clearing large memory pages,
-# writing checksum files, compiling the same code twice and collecting garbage.
+# compiling the same code twice and collecting garbage.
 SINGLE_MACHINE_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
