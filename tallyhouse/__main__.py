@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.plans.platform import STAGES, choose_stages, run
 from tallyhouse.plans.quality.gate import PublicationBlocked
 from tallyhouse.plans.tables import Period
-from tallyhouse.session import build_session
+from tallyhouse.session import SINGLE_MACHINE_SETTINGS, build_session
+
+
+def _session(local_memory: str | None) -> SparkSession:
+    if not local_memory:
+        return build_session()
+    sizes = {"spark.driver.memory": local_memory, "spark.sql.shuffle.partitions": str(os.cpu_count())}
+    return build_session("local[*]", SINGLE_MACHINE_SETTINGS | sizes)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -21,6 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("--out", required=True, help="folder of the warehouse")
     parser.add_argument("--no-models", action="store_true", help="skip the training of the models")
     parser.add_argument("--years", nargs=2, type=int, default=(), metavar=("FIRST", "LAST"), help="the period covered")
+    parser.add_argument("--local", metavar="MEMORY", help="run on this machine's cores with this much memory, as in 8g")
     options = parser.parse_args(arguments)
     try:
         stages = choose_stages(options.stages or STAGES, options.source, models=not options.no_models)
@@ -32,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log = logging.getLogger("tallyhouse")
     log.setLevel(logging.INFO)
     try:
-        run(build_session(), options.source, options.out, stages, period=period)
+        run(_session(options.local), options.source, options.out, stages, period=period)
     except PublicationBlocked as blocked:
         log.error("%s", blocked)
         return 1
