@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.functions import dates, parsing
 from tallyhouse.functions.banding import Bands
 from tallyhouse.functions.expressions import literal, translate
-from tallyhouse.functions.measures import cents, not_below_zero, percent
+from tallyhouse.functions.measures import cents, not_below_zero, percent, rounded
 from tests.support import evaluate
 
 NUMBERS = {
@@ -75,6 +75,10 @@ def test_cents_round_halves_to_even(spark):
     check(spark, cents("x"), {0.125: 12, 0.375: 38, -0.125: -12, 19.99: 1999}, "double")
 
 
+def test_a_half_that_floating_point_leaves_short_is_still_rounded_away_from_zero(spark):
+    check(spark, rounded("x / (800D / 3)", 3), {3906.0: 14.648, -3906.0: -14.648, 3905.99: 14.647}, "double")
+
+
 def test_zero_divisors_and_nulls_give_null(spark):
     check(spark, percent("1", "x"), {4.0: 25.0, 0.0: None}, "double")
     check(spark, not_below_zero("x"), {-1.0: 0.0, 2.0: 2.0, None: None}, "double")
