@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -61,3 +62,20 @@ def once(costly: str) -> str:
     that mentions the column. Filters stop at a generator.
     """
     return f"explode(array({costly}))"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`. The value is computed once, even if a lambda uses it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def constants(values: Iterable[int | float], element_type: str = "bigint") -> str:
+    """An array of numbers as one literal, which is far quicker to parse than a long `array(...)` call."""
+    return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"
+
+
+def range_of(key: str, boundaries: Sequence[int]) -> str:
+    """How many of the ascending boundaries are at or below the column `key`, by binary search; 0 for null."""
+    steps = constants((1 << power for power in reversed(range(len(boundaries).bit_length()))), "int")
+    probe = f"get({constants(boundaries)}, passed + step - 1) <= {key}"
+    return f"aggregate({steps}, 0, (passed, step) -> if({probe}, passed + step, passed))"

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import ContextVar
 from itertools import islice
 
@@ -44,14 +44,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Give the tables materialized inside the block a new folder, and remove that folder afterwards.
-
-    A nested block joins the outer one, whose other threads may be reading the same tables.
-    """
-    if _scratch_folder.get():
-        yield
-        return
+def _own_scratch(spark: SparkSession) -> Iterator[None]:
     folder = new_folder(spark, "scratch")
     token = _scratch_folder.set(folder)
     try:
@@ -62,22 +55,40 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a shared table, and return that table.
+def scratch_space(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the tables materialized inside the block a new folder, and remove that folder afterwards.
 
-    Later plans start from its files and know its true size, so Spark broadcasts it only when it
-    is small. It lasts until the enclosing `scratch_space` ends, or else the application.
+    A nested block joins the outer one, whose other threads may be reading the same tables.
     """
+    return nullcontext() if _scratch_folder.get() else _own_scratch(spark)
+
+
+def _store(rows: DataFrame, scratch: str | None, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
-    scratch = _scratch_folder.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     if not scratch:
         filesystem, location = _locate(spark, path)
         filesystem.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute `rows` once into a shared table, and return that table.
+
+    Later plans start from its files and know its true size, so Spark broadcasts it only when it
+    is small. It lasts until the enclosing `scratch_space` or `distil` ends, or else the application.
+    """
+    return _store(rows, _scratch_folder.get(), compression)
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the table that `build` returns, then remove those that it materialized on the way."""
+    outer = _scratch_folder.get()
+    with _own_scratch(spark):
+        return _store(build(), outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of the block; lost blocks are recomputed."""
