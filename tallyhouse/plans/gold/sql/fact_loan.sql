@@ -1,3 +1,4 @@
+-- The CASE values are the published band limits and labels.
 -- The ratio is rounded in whole numbers, so that an exact half is seen as one.
 WITH history AS (
     SELECT loan_id, avg(closing_balance) AS pre_avg_balance_6m, avg(credits) AS pre_avg_monthly_inflow_6m,
@@ -11,7 +12,8 @@ SELECT loan_id AS loan_key, account_id AS account_key, strftime(granted_on, '%Y%
        loan.* EXCLUDE (loan_id, account_id, granted_on),
        if(status_label LIKE 'finished%', 'terminé', 'en cours') AS lifecycle,
        round(monthly_payment * duration_months - amount) AS interest_cost_implied,
-       ['<50k', '50-100k', '100-200k', '100-200k', '200k+'][least(amount // 50000, 4) + 1] AS amount_band,
+       CASE WHEN amount < 50000 THEN '<50k' WHEN amount < 100000 THEN '50-100k'
+            WHEN amount < 200000 THEN '100-200k' ELSE '200k+' END AS amount_band,
        history.* EXCLUDE (loan_id, inflow),
        ((2000 * pre_months_observed * round(monthly_payment * 1e4)::HUGEINT + inflow) // (2 * inflow)) / 1000
            AS payment_to_inflow_ratio
