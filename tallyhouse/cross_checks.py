@@ -33,7 +33,7 @@ def statements() -> dict[str, str]:
     call = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\((\w+)\)")
     return {
         path.stem: call.sub(lambda use: _SHORTHANDS[use[1]].replace("@", use[2]), path.read_text(encoding="utf-8"))
-        for path in Path(__file__).parent.rglob("*.sql")
+        for path in Path(__file__).parent.rglob("sql/*.sql")
     }
 
 

@@ -1,4 +1,4 @@
-"""Changing the shape of a table: columns into rows, tables into one, few partitions into more."""
+"""Changing the shape of a table: columns into rows, and tables into one."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import literal, named
 
-# In bytes on disk. Spark doesn't cut files finer than its default cost of opening one.
-_WORTH_SPREADING = 1 << 20
-_SMALLEST_SPLIT = 4 << 20
-
 
 def stack(
     rows: DataFrame,
@@ -34,15 +30,3 @@ def metrics_of(rows: DataFrame, **aggregates: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, frames)
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle a table by a unique key if it is too small to be read by every core, yet worth sharing out.
-
-    Use it before costly work per row. Tiny tables and large ones are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    if not _WORTH_SPREADING <= size < cores * _SMALLEST_SPLIT or 2 * len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores, key)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.expressions import literal, named, translate
 from tallyhouse.functions.parsing import numeral, numerals, plausible
 from tallyhouse.operators.lookups import keep_known, mark_known
-from tallyhouse.operators.reshaping import spread
 from tallyhouse.operators.screening import Screen, keep_passing, mark_rejected
 from tallyhouse.plans.tables import Tables
 from tallyhouse.sources.registry import RawTable
@@ -122,19 +121,16 @@ class Cleaning:
         fields = (f"try_cast({f.value} AS {f.type}) AS {f.name}" for f in (*self.fields, *self.for_rules))
         return read.selectExpr(*fields, *(delivered if evidence else ()))
 
-    def _shared_out(self, raw: DataFrame) -> DataFrame:
-        return spread(raw, self.raw.key) if len(self.numbers) > _MAX_INLINE_NUMBERS else raw
-
     def accept(self, raw: DataFrame, tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
         """The silver rows alone: the short way when nobody asks about the rejected ones."""
-        rows = self.typed(self._shared_out(raw), evidence=False)
+        rows = self.typed(raw, evidence=False)
         for column, parent in self.parents.items():
             rows = keep_known(rows, column, tables[parent])
         return keep_passing(rows, self.rules).selectExpr(*self.columns)
 
     def screen(self, raw: DataFrame, tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
         """Every typed row with the `rule_id` that rejects it, null if it is accepted."""
-        rows = self.typed(self._shared_out(raw))
+        rows = self.typed(raw)
         for column, parent in self.parents.items():
             rows = mark_known(rows, column, tables[parent])
         return self.with_evidence(mark_rejected(rows, self.rules))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,10 +23,8 @@ SETTINGS = {
     # A run is hundreds of jobs over the same few recipes: keep their generated code, and their plan texts short.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
-    # Streaming state remembers every distinct card payment, which doesn't belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Tables have few partitions, so a task can write them side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Screened rows are cached only until their outputs are written.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -50,6 +49,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, but with temporary views of its own."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one session setting for the length of the block."""
+    usual = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
 ) -> list[Result]:

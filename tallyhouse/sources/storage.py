@@ -125,6 +125,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
     """Write one UTF-8 file piece by piece, in place of the last."""
     filesystem, location = _locate(spark, path)
