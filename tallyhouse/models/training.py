@@ -2,35 +2,27 @@
 
 Fitting 25 folds one after another reads the data 25 times as often as needed. Here the rows are
 cached once as numeric blocks. A learner sends its current models to the blocks, each block
-answers with sums of a fixed size for all models, and Spark adds these up.
+answers with sums for all models, and Spark adds these up.
 """
 
 from __future__ import annotations
 
-import logging
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.models.folds import FOLDS, with_folds
-from tallyhouse.session import together
-
-log = logging.getLogger(__name__)
 
 BLOCK_ROWS = 2048
 PARTITION_ROWS = 500_000
 
-# The size of a model must not grow with the data: rarer category values than these count as unseen.
-MAX_LEVELS = 65_536
-
 # Log-odds at which a probability is exactly 0 or 1.
 _CERTAIN = 1000.0
 
@@ -45,13 +37,24 @@ class Inputs(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some rows as arrays. `levels` are positions in the vocabulary, its length for a value outside it."""
+    """Some rows as arrays. `values` holds a 64-bit hash of each category's column and value."""
 
     label: np.ndarray
     numbers: np.ndarray
-    levels: np.ndarray
+    values: np.ndarray
     folds: np.ndarray
 
+    @classmethod
+    def of(cls, packed: pa.RecordBatch) -> Block:
+        """The block of some rows of `TrainingSet.packed`."""
+        lists = packed["_numbers"], packed["_values"], packed["_folds"]
+        matrices = (column.flatten().to_numpy().reshape(len(packed), -1) for column in lists)
+        return cls(packed["_label"].to_numpy(), *matrices)
+
+    def where(self, chosen: np.ndarray) -> Block:
+        """The chosen rows."""
+        return Block(*(array[chosen] for array in self))
+
     def held_out(self) -> np.ndarray:
         """Models by rows: whether the row is kept from the model. Without folds, one model sees every row."""
         if not self.folds.size:
@@ -75,56 +78,39 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The category values by falling frequency: their `hashes`, `counts` and the `columns` they occur in."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    columns: np.ndarray
-
-    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
-        """Cut batches of packed rows into pieces, each with its block."""
-        order = np.argsort(self.hashes)
-        hashes, positions = np.append(self.hashes[order], 0), np.append(order, len(order))
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                piece = batch[start : start + BLOCK_ROWS]
-                lists = piece["_numbers"], piece["_values"], piece["_folds"]
-                numbers, values, folds = (column.flatten().to_numpy().reshape(len(piece), -1) for column in lists)
-                found = np.searchsorted(hashes[:-1], values)
-                levels = np.where(hashes[found] == values, positions[found], len(order)).astype(np.int32)
-                yield piece, Block(piece["_label"].to_numpy(), numbers, levels, folds)
-
-
 class TrainingSet:
     """Rows prepared for `repeats` five-fold cross-validations, or for a single fit if that is 0.
 
+    `label_counts` holds the rows of each class, and `class_sizes` those that each model learns from.
     `rows` is read several times, so pass a stored table. Use it as a context manager, which frees
     the cache at the end. A lost executor's blocks are rebuilt from `rows`, the same as before.
     """
 
     def __init__(self, rows: DataFrame, inputs: Inputs, repeats: int = 0) -> None:
         self.inputs = inputs
-        self.size, self.vocabulary, self.rows = together(
-            rows.sparkSession,
-            rows.count,
-            lambda: self._vocabulary(rows),
-            lambda: with_folds(rows, inputs.key, inputs.label, repeats) if repeats else rows,
-        )
+        self.rows = with_folds(rows, inputs.key, inputs.label, repeats) if repeats else rows
+        learners = [f"count_if(get(folds, {repeat}) <> {fold})" for repeat in range(repeats) for fold in range(FOLDS)]
+        counts = ["count(*)", *(learners or ["count(*)"])]
+        by_label = dict(self.rows.groupBy(inputs.label).agg(*named(counts=f"array({', '.join(counts)})")).collect())
+        sizes = np.array([by_label.get(label, [0] * len(counts)) for label in (0, 1)], float).T
+        self.size, self.label_counts, self.class_sizes = int(sizes[0].sum()), sizes[0], sizes[1:]
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.partitions = max(self.size // PARTITION_ROWS, min(cores, self.size // BLOCK_ROWS), 1)
-        self._blocks = self._encode().setName("training blocks").persist(StorageLevel.MEMORY_AND_DISK)
-        (self.class_sizes,) = self.total(_class_sizes) if self.size else (np.zeros((1, 2)),)
+        self._blocks: RDD | None = None
+        self._lock = Lock()
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        if self._blocks is not None:
+            self._blocks.unpersist()
 
     def total(self, summarize: Callable[[Block], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
         """One pass over the data: the arrays that `summarize` returns, each summed over all blocks."""
+        with self._lock:
+            if self._blocks is None:
+                self._blocks = self._encode().setName("training blocks").persist(StorageLevel.MEMORY_AND_DISK)
         depth = 1 if self.partitions <= 64 else 3
         summaries = self._blocks.map(lambda arrays: summarize(Block(*arrays)))
         return summaries.treeReduce(lambda left, right: list(map(np.add, left, right)), depth)
@@ -145,80 +131,46 @@ class TrainingSet:
         """Where these numbers, by default all, stand in a block."""
         return [list(self.inputs.numbers).index(name) for name in numbers or self.inputs.numbers]
 
-    def quantiles(self, columns: Sequence[int], count: int, per_class: bool) -> list[np.ndarray]:
-        """For the numbers at these positions, up to `count` evenly spaced approximate quantiles, or as many per class.
-
-        They are exact quantiles of each partition's sketched ones. Merging the sketches instead
-        would make them depend on the order in which tasks finish.
-        """
-        fine, coarse = (f"array{tuple(np.linspace(0, 1, n, endpoint=False).tolist())}" for n in (4 * count, count))
-        sketches = ", ".join(f"percentile_approx(double({self.inputs.numbers[c]}), {fine}, 1000)" for c in columns)
-        found = (
-            self._placed(self.rows)
-            .groupBy(*named(side=self.inputs.label if per_class else "true", part="spark_partition_id()"))
-            .agg(*named(sketched=f"array({sketches})"))
-            .selectExpr("side", "posexplode(sketched) AS (position, points)")
-            .selectExpr("side", "position", "explode(points) AS point")
-            .groupBy("side", "position")
-            .agg(*named(cuts=f"percentile(point, {coarse})"))
-            .collect()
-        )
-        return [np.unique([row.cuts for row in found if row.position == position]) for position in range(len(columns))]
-
     def score(self, rows: DataFrame, keep: Sequence[str], **fitted: Models) -> DataFrame:
         """The `keep` columns and one probability per keyword: the mean over the models that never saw the row.
 
         Pass this set's own `rows` for out-of-fold scores, or new rows for a single fit.
         """
-        vocabulary = self.vocabulary
 
         def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece, block in vocabulary.blocks(batches):
+            for piece in _pieces(batches):
+                block = Block.of(piece)
                 unseen = block.held_out() if block.folds.size else True
                 scores = [probability(models.log_odds(block)).mean(axis=0, where=unseen) for models in fitted.values()]
                 yield pa.record_batch([*(piece[name] for name in keep), *scores], [*keep, *fitted])
 
         schema = rows.selectExpr(*keep, *(f"double(NULL) AS {name}" for name in fitted)).schema
-        return self._packed(rows, keep).mapInArrow(predict, schema)
+        return self.packed(self._placed(rows), keep).mapInArrow(predict, schema)
 
-    def _value_hashes(self) -> str:
+    def packed(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The `keep` expressions, and the inputs as the arrays that `Block.of` reads."""
         # A null is left out of a hash, which makes it a value of its own.
         hashes = ", ".join(f"xxhash64({n}, {column})" for n, column in enumerate(self.inputs.categories))
-        return f"CAST(array({hashes}) AS array<bigint>)"
-
-    def _vocabulary(self, rows: DataFrame) -> Vocabulary:
-        levels = []
-        if self.inputs.categories:
-            values = rows.selectExpr(f"posexplode({self._value_hashes()}) AS (position, value)")
-            counted = values.groupBy("value", "position").count().select("value", "count", "position")
-            levels = counted.orderBy(F.desc("count"), "value").limit(MAX_LEVELS).collect()
-        if len(levels) == MAX_LEVELS:
-            log.warning("the vocabulary is full: values with up to %d rows may count as unseen", levels[-1]["count"])
-        return Vocabulary(*np.array(levels, dtype=np.int64).reshape(-1, 3).T)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        # Placing rows by their key makes every block, and so every sum, independent of storage order.
-        return rows.repartition(self.partitions, self.inputs.key).sortWithinPartitions(self.inputs.key)
-
-    def _packed(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        return self._placed(rows).selectExpr(
+        return rows.selectExpr(
             *keep,
             f"tinyint({self.inputs.label}) AS _label",
             f"CAST(array({', '.join(self.inputs.numbers)}) AS array<double>) AS _numbers",
-            f"{self._value_hashes()} AS _values",
+            f"CAST(array({hashes}) AS array<bigint>) AS _values",
             f"{'folds' if 'folds' in rows.columns else 'CAST(array() AS array<tinyint>)'} AS _folds",
         )
 
-    def _encode(self) -> RDD:
-        vocabulary = self.vocabulary
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        # Placing rows by their key makes every block, and so every sum, independent of storage order.
+        return rows.repartition(self.partitions, self.inputs.key).sortWithinPartitions(self.inputs.key)
 
+    def _encode(self) -> RDD:
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in vocabulary.blocks(batches):
-                yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+            for piece in _pieces(batches):
+                yield pa.record_batch({"block": [pickle.dumps(tuple(Block.of(piece)))]})
 
-        encoded = self._packed(self.rows).mapInArrow(encode, "block binary")
+        encoded = self.packed(self._placed(self.rows)).mapInArrow(encode, "block binary")
         return encoded.rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _class_sizes(block: Block) -> list[np.ndarray]:
-    return [~block.held_out() @ np.eye(2)[block.label]]
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[start : start + BLOCK_ROWS] for batch in batches for start in range(0, len(batch), BLOCK_ROWS))

@@ -5,17 +5,18 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 
-from tallyhouse.models import credit, fraud, jobs, loans, logistic, marketing
+from tallyhouse.models import credit, fraud, jobs, loans, logistic, marketing, training
 from tallyhouse.models.boosting import BoostingSettings, fit_boosting
 from tallyhouse.models.folds import FOLDS, with_folds
 from tallyhouse.models.logistic import fit_logistic
 from tallyhouse.models.training import Inputs, TrainingSet
 from tallyhouse.models.validation import out_of_fold
 from tallyhouse.plans.live import LiveTables
-from tests.support import Expected, read_raw_rows, write_raw_tables
+from tests.support import Expected, assert_same_rows, read_raw_rows, write_raw_tables
 
 INPUTS = Inputs("key", "label", numbers=["x", "z"], categories=["kind"])
 
@@ -36,13 +37,13 @@ def auc(scores, labels):
     return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
-def exact_logistic(design, labels, loss_weight):
+def exact_logistic(design, labels, weights):
     """The penalised optimum by plain Newton steps; the first column is the intercept."""
     beta, penalty = np.zeros(design.shape[1]), np.diag(np.arange(design.shape[1]) > 0)
     for _ in range(15):
         p = 1 / (1 + np.exp(-design @ beta))
-        hessian = loss_weight * (design.T * p * (1 - p)) @ design + penalty
-        beta -= np.linalg.solve(hessian, loss_weight * design.T @ (p - labels) + penalty @ beta)
+        hessian = (design.T * weights * p * (1 - p)) @ design + penalty
+        beta -= np.linalg.solve(hessian, design.T @ (weights * (p - labels)) + penalty @ beta)
     return beta
 
 
@@ -91,20 +92,98 @@ def test_fraud_coefficients_match_mllib(spark, small_dir):
     assert actual.coefficient.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-3)
 
 
-def test_trees_grown_one_at_a_time_match_plain_boosting(spark, cases):
-    log_odds = np.full(len(cases), math.log(cases.label.mean() / (1 - cases.label.mean())))
+def test_loan_coefficients_are_the_optimum_and_scores_beat_the_baseline(spark, medium_dir):
+    features = jobs.loan_model_features(spark, medium_dir)
+    table = features.toPandas()
+    numbers, labels = table[list(loans.INPUTS.numbers)], table.is_default.to_numpy()
+    design = np.column_stack([np.ones(len(table)), (numbers - numbers.mean()) / numbers.std(ddof=0)])
+    optimum = exact_logistic(design, labels, 0.5 * len(table) / (2 * np.bincount(labels)[labels]))
+    coefficients = dict(loans.default_coefficients(features).drop("rang").collect())
+    assert coefficients == pytest.approx(dict(zip(numbers, optimum[1:], strict=True)), rel=1e-4)
+
+    scores = loans.default_scores(features).toPandas()
+    assert auc(scores.score_defaut, scores.is_default) > max(0.70, auc(scores.score_baseline, scores.is_default))
+
+
+def test_fraud_boosting_meets_its_floors_and_test_labels_leave_the_scores_alone(spark, medium_dir):
+    split = fraud.split_by_time(LiveTables(spark, medium_dir))
+    contest = fraud.compare_models(split)
+    boosting = contest.metrics.where("variable = 'score_boosting'").first()
+    assert boosting.auc >= 0.80 and boosting.pr_auc >= 0.40
+
+    flipped = split.past.union(split.future.withColumn("is_fraud", 1 - split.future.is_fraud))
+    again = fraud.compare_models(split._replace(payments=flipped))
+    assert_same_rows(*(run.scores.select("transaction_key", *fraud.MODEL_NAMES) for run in (contest, again)))
+
+
+def test_logistic_regression_raises_rather_than_cut_its_work(spark, cases, monkeypatch):
+    with TrainingSet(spark.createDataFrame(cases), INPUTS) as data:
+        monkeypatch.setattr(logistic, "_MAX_PASSES", 1)
+        with pytest.raises(ArithmeticError, match="no convergence"):
+            fit_logistic(data, 0.3, balanced=False)
+        monkeypatch.setattr(logistic, "MOST_COEFFICIENTS", 10)
+        with pytest.raises(ValueError, match="more than 10 values"):
+            fit_logistic(data, 0.3, balanced=False)
+
+
+def boosted_scores(rows, settings, scored=None):
+    with TrainingSet(rows, INPUTS) as data:
+        trees = fit_boosting(data, settings)
+    return data.score(scored or rows, ["key"], score=trees).orderBy("key").toPandas().score
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_trees_match_plain_boosting(spark, cases, balanced):
+    labels = cases.label.to_numpy()
+    weights = len(labels) / (2 * np.bincount(labels)[labels]) if balanced else np.ones(len(labels))
     tests = [cases[column].to_numpy() <= cut for column in "xz" for cut in range(-4, 4)]
-    for _ in range(6):
+    tests += [cases.kind.to_numpy() == kind for kind in set(cases.kind)]
+
+    def tree(rows, residual, curvature, depth):
+        def leaf(side):
+            return side * residual[side].sum() / (curvature[side].sum() + 1)
+
+        splits = [(rows & test, rows & ~test) for test in tests if depth]
+        allowed = [sides for sides in splits if min(curvature[side].sum() for side in sides) >= 1]
+        best = max([(rows,), *allowed], key=lambda sides: residual @ sum(map(leaf, sides)))
+        return leaf(rows) if len(best) == 1 else sum(tree(side, residual, curvature, depth - 1) for side in best)
+
+    log_odds = np.full(len(cases), math.log(weights @ labels / (weights @ (1 - labels))))
+    for _ in range(8):
         p = 1 / (1 + np.exp(-log_odds))
-        residual, curvature = cases.label.to_numpy() - p, p * (1 - p)
-        stumps = [sum(side * residual[side].sum() / (curvature[side].sum() + 1) for side in (t, ~t)) for t in tests]
-        log_odds += 0.3 * max(stumps, key=residual.dot)
-
-    rows = spark.createDataFrame(cases)
-    with TrainingSet(rows, INPUTS._replace(categories=())) as data:
-        trees = fit_boosting(data, BoostingSettings(trees=6, learning_rate=0.3, depth=1, wave_step=0))
-    scores = data.score(rows, ["key"], score=trees).orderBy("key").toPandas().score
-    assert scores.to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-4)
+        log_odds += 0.3 * tree(labels >= 0, weights * (labels - p), weights * p * (1 - p), depth=3)
+    scores = boosted_scores(spark.createDataFrame(cases), BoostingSettings(8, 0.3, 3, balanced))
+    assert scores.to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_the_shipped_settings_rank_as_well_as_mllib(spark, cases):
+    settings, test = marketing.BOOSTING, cases[3000:].reset_index()
+    scores = boosted_scores(spark.createDataFrame(cases[:3000]), settings, spark.createDataFrame(test))
+    encoded = pd.get_dummies(cases.drop(columns="truth"), dtype=float)
+    assembler = VectorAssembler(inputCols=list(encoded)[2:], outputCol="features")
+    vectors = assembler.transform(spark.createDataFrame(encoded)).repartition(1)
+    mllib = GBTClassifier(maxIter=settings.trees, stepSize=settings.learning_rate, maxDepth=settings.depth)
+    predicted = mllib.fit(vectors.where("key < 3000")).transform(vectors.where("key >= 3000")).orderBy("key")
+    independent = predicted.select(vector_to_array("probability")[1].alias("score")).toPandas().score
+    assert auc(scores, test.label) == pytest.approx(auc(independent, test.label), abs=0.02)
+
+
+def test_a_signal_in_rare_category_values_is_learnt(spark):
+    rng = np.random.default_rng(0)
+    kinds = np.repeat(np.arange(330), np.where(np.arange(330) < 300, 50, 40))
+    labels = (rng.random(len(kinds)) < np.where(kinds < 300, 0.05, 0.8)).astype(int)
+    rows = pd.DataFrame({"key": range(len(kinds)), "label": labels, "x": 0.0, "z": 0.0, "kind": kinds.astype(str)})
+    scores = out_of_fold(spark.createDataFrame(rows), INPUTS, 1, score=lambda d: fit_boosting(d, marketing.BOOSTING))
+    assert auc(scores.orderBy("key").toPandas().score, rows.label) > 0.75
+
+
+def test_a_sampled_fit_is_calibrated_and_ignores_the_partitioning(spark, cases, monkeypatch):
+    rows = spark.createDataFrame(cases.assign(x=cases.x + np.random.default_rng(0).random(len(cases))))
+    settings = marketing.BOOSTING._replace(bins=16, rows_per_class=1000)
+    whole = boosted_scores(rows.repartition(1), settings)
+    monkeypatch.setattr(training, "BLOCK_ROWS", 100)
+    assert boosted_scores(rows.repartition(8), settings).tolist() == whole.tolist()
+    assert whole.mean() == pytest.approx(cases.label.mean(), abs=0.02)
 
 
 def test_boosting_comes_close_to_the_truth_on_held_out_rows(spark, cases):
