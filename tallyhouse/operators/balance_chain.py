@@ -56,8 +56,6 @@ def _whole_days(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches so that no day of an account is cut in two."""
     pending = []
     for batch in filter(len, batches):
-        if any(batch[column].null_count for column in CHAIN_COLUMNS):
-            raise ValueError("a movement lacks its id, account, date, amount or balance")
         last_day = np.flatnonzero(_changes(batch, "account_id", "tx_date"))[-1]
         if last_day:
             yield pa.Table.from_batches([*pending, batch[:last_day]])

@@ -5,7 +5,8 @@ balance it left behind. An account starts at 0. Within a day, the next movement
 amount best bridges the running balance and its own, the lowest `trans_id` on ties; its balance
 then becomes the running one, so that a break does not spread.
 
-An ordinary account is sequenced in one pass. An account too large for one task is cut between
+An ordinary account is sequenced by a window. Only its days of several movements, and the movement
+that follows each, go on to be ordered in Python. An account too large for one task is cut between
 days into blocks that run in parallel. All that a block needs from the past is its opening
 balance, and that is settled beforehand, exactly. One day of one account is the smallest unit of
 work, because each pick depends on all the picks before it.
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.expressions import flag, named
+from tallyhouse.functions.expressions import all_present, flag, named
 from tallyhouse.functions.measures import cents
 from tallyhouse.operators.balance_chain import CHAIN_COLUMNS, follow_balances
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.storage import materialize
 
 # Interest is rounded by the bank, which leaves balances off by about 10 cents.
@@ -50,13 +53,12 @@ def sequence_movements(
     counted = (movements if sized_by is None else sized_by).groupBy("account_id").count()
     large = counted.where(f"count > {task_rows} AND account_id IS NOT NULL").select("account_id")
     if large.isEmpty():
-        blocks = _with_cents(movements, _offset="0L", _opening="0L").repartition("account_id")
+        walked = _walk_accounts(_with_cents(movements))
     else:
-        rows = _with_cents(movements if sized_by is None else materialize(movements))
-        large_rows = materialize(rows.join(materialize(large), "account_id", "left_semi").select(*CHAIN_COLUMNS))
-        days = _settle_openings(large_rows, _cut_into_blocks(large_rows, max(task_rows // 4, 1)))
-        blocks = _deal_out(rows.join(days, _DAY, "left").fillna(0, ["_offset", "_opening", "_block"]), "_block")
-    return _walk(blocks).selectExpr(
+        rows, large = _with_cents(movements if sized_by is None else materialize(movements)), materialize(large)
+        ordinary, crowded = (lookup_join(rows, large, ["account_id"], ["trans_id"], how) for how in ("anti", "semi"))
+        walked = _walk_accounts(ordinary).unionByName(_walk_in_blocks(materialize(crowded), max(task_rows // 4, 1)))
+    return walked.selectExpr(
         *(f"`{column}`" for column in movements.columns),
         "tx_seq",
         f"{flag(f'abs(_error) <= {tolerance_cents}')} AS balance_chain_ok",
@@ -64,14 +66,46 @@ def sequence_movements(
     )
 
 
-def _with_cents(movements: DataFrame, **more: str) -> DataFrame:
-    after = cents("balance_after")
-    return movements.select("*", *named(_before=f"{after} - {cents('signed_amount')}", _after=after, **more))
+def _with_cents(movements: DataFrame) -> DataFrame:
+    after, refusal = cents("balance_after"), "raise_error('a movement lacks its id, account, date, amount or balance')"
+    before = f"if({all_present(*MOVEMENT_COLUMNS)}, {after} - {cents('signed_amount')}, {refusal})"
+    return movements.select("*", *named(_before=before, _after=after))
+
+
+def _walk_accounts(rows: DataFrame) -> DataFrame:
+    """Sequence whole accounts. A movement alone in its day, after another such, needs only the row before it.
+
+    The other movements form runs of consecutive days, each of which is a block with a known opening balance.
+    """
+    in_order = "OVER (PARTITION BY account_id ORDER BY tx_date, _before, trans_id)"
+    joins_previous = f"tx_date <=> lag(tx_date) {in_order}"
+    follows_crowd = f"({joins_previous} OR lag(tx_date) {in_order} = lag(tx_date, 2) {in_order}) IS TRUE"
+    placed = rows.select(
+        "*",
+        *named(
+            _place=f"bigint(row_number() {in_order})",
+            _opening=f"lag(_after, 1, 0L) {in_order}",
+            _continues=follows_crowd,
+            _in_run=f"{follows_crowd} OR tx_date <=> lead(tx_date) {in_order}",
+        ),
+    )
+    own = [f"`{column}`" for column in rows.columns]
+    run_offset = f"max(if(_continues, NULL, _place - 1)) {in_order} AS _offset"
+    walked = _walk(placed.where("_in_run").selectExpr(*own, "_opening", run_offset)).drop("_opening", "_offset")
+    # No column is pruned behind a generator. So both branches need the same shuffle, and Spark runs it once.
+    lone = f"inline(array(struct({', '.join(own)}, _place AS tx_seq, _opening - _before AS _error)))"
+    return placed.where("NOT _in_run").selectExpr(lone).unionByName(walked)
+
+
+def _walk_in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    chain = rows.select(*CHAIN_COLUMNS)
+    days = _settle_openings(chain, _cut_into_blocks(chain, block_rows))
+    return _walk(_deal_out(rows.join(days, _DAY), "_block")).drop("_offset", "_opening", "_block")
 
 
 def _deal_out(rows: DataFrame, turn: str) -> DataFrame:
     """Send the parts of an account to the partitions in turn; hashing would pile several into one."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return rows.repartitionById(partitions, F.expr(f"int(pmod(bigint(hash(account_id)) + {turn}, {partitions}))"))
 
 

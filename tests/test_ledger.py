@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.operators import ledger
 from tallyhouse.operators.balance_chain import follow_balances
@@ -79,7 +79,15 @@ def test_a_correction_that_travels_through_every_block_takes_few_passes(spark, m
     movements, walks, walk = [(0, 1, 0, 500, 500), *swings], [], ledger._walk
     monkeypatch.setattr(ledger, "_walk", lambda blocks: walks.append(blocks) or walk(blocks))
     assert positions(sequenced(spark, movements, task_rows=1)) == brute_force(movements)
-    assert len(walks) == 4
+    assert sum("_block" in blocks.columns for blocks in walks) == 4
+
+
+def test_only_crowded_days_and_the_movement_after_them_reach_python(spark, monkeypatch):
+    movements = [(trans_id, 1, day, 100, 100 * trans_id) for trans_id, day in enumerate([0, 1, 2, 2, 3, 4, 5, 5])]
+    walks, walk = [], ledger._walk
+    monkeypatch.setattr(ledger, "_walk", lambda blocks: walks.append(blocks) or walk(blocks))
+    assert positions(sequenced(spark, movements)) == brute_force(movements)
+    assert [sorted(row.trans_id for row in blocks.collect()) for blocks in walks] == [[2, 3, 4, 6, 7]]
 
 
 def test_other_columns_and_text_ids_are_carried(spark):
@@ -90,7 +98,7 @@ def test_other_columns_and_text_ids_are_carried(spark):
 
 
 def test_a_movement_without_a_balance_is_refused(spark):
-    with pytest.raises(PythonException, match="lacks its"):
+    with pytest.raises(SparkRuntimeException, match="lacks its"):
         sequence_movements(small_table(spark, [(1, 1, date(1995, 1, 1), 1.0, None)], SCHEMA)).collect()
 
 
