@@ -17,6 +17,9 @@ from tallyhouse.sources.registry import COMPONENTS
 
 LOOKBACK_MONTHS = 6
 
+# What the monthly panel needs of a movement besides its place in the ledger.
+PANEL_INPUTS = (*MOVEMENT_KIND, "amount")
+
 
 def fact_transaction(tables: Tables) -> DataFrame:
     """Movements with their keys, true position and balance."""
@@ -93,7 +96,16 @@ def monthly_panel(accounts: DataFrame, ledger: DataFrame, period: Period) -> Dat
 
 def fact_account_month(tables: Tables) -> DataFrame:
     """The gap-free monthly panel of all accounts."""
-    return monthly_panel(tables["silver_account"], tables.ledger(*MOVEMENT_KIND, "amount"), tables.period)
+    return monthly_panel(tables["silver_account"], tables.ledger(*PANEL_INPUTS), tables.period)
+
+
+def last_balances(accounts: DataFrame, ledger: DataFrame, period: Period) -> DataFrame:
+    """The closing balances of the panel's last month, without building the months before it."""
+    until = literal(period.last_day)
+    latest = named(closing_balance="max_by(balance_after, tx_seq)")
+    balances = ledger.where(f"tx_date <= {until}").groupBy("account_id").agg(*latest)
+    opened = accounts.where(f"opened_on <= {until}").join(balances, "account_id", "left")
+    return opened.selectExpr("account_id AS account_key", "closing_balance")
 
 
 def loan_terms(loans: DataFrame) -> DataFrame:
@@ -125,7 +137,7 @@ def fact_loan(tables: Tables) -> DataFrame:
     lookback = f"sequence({granted} - {LOOKBACK_MONTHS}, {granted} - 1)"
     wanted = loans.selectExpr("loan_key", "account_key", f"explode({lookback}) AS month")
     history = (
-        tables["fact_account_month"]
+        tables.months_of(tables["silver_loan"])
         .select("*", *named(month=key_month_index("month_end_date_key")))
         .join(wanted, ["account_key", "month"])
         .groupBy("loan_key")

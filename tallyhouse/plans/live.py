@@ -9,17 +9,21 @@ from threading import RLock
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.ledger import MOVEMENT_COLUMNS, sequence_movements
+from tallyhouse.operators.reshaping import union_all
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.gold.catalogue import GOLD_TABLES
 from tallyhouse.plans.gold.dimensions import account_openings
-from tallyhouse.plans.gold.facts import classified_movements, loan_terms
+from tallyhouse.plans.gold.facts import PANEL_INPUTS, classified_movements, last_balances, loan_terms, monthly_panel
 from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.catalogue import CLEANINGS, SILVER_TABLES
-from tallyhouse.plans.tables import Period, Tables
+from tallyhouse.plans.tables import Period, Tables, Years, within_years
+from tallyhouse.session import concurrently
 from tallyhouse.sources.registry import read_raw
 from tallyhouse.sources.storage import materialize
 
 # The accepted movements before they are put in order, as a name for `reused`.
 MOVEMENTS = "movements"
+_PANEL = "fact_account_month"
 
 
 class LiveTables(Tables):
@@ -64,19 +68,39 @@ class LiveTables(Tables):
         cleaning = CLEANINGS[name]
         return cleaning.quarantine(cleaning.screen(self.raw(name), self))
 
+    def quarantine(self) -> DataFrame:
+        return union_all(concurrently(self.spark, self.rejected, CLEANINGS))
+
     def movements(self) -> DataFrame:
         return self[TRANSACTION.name if TRANSACTION.name in self._reused else MOVEMENTS]
 
     def ledger(self, *carried: str) -> DataFrame:
         return self[TRANSACTION.name] if TRANSACTION.name in self._reused else self._sequenced(carried)
 
-    def _sequenced(self, carried: Collection[str]) -> DataFrame:
-        # Catalyst cannot prune columns through the sequencing step, so they are chosen before it.
-        needed = self[MOVEMENTS].selectExpr(*dict.fromkeys([*carried, *MOVEMENT_COLUMNS]))
-        return sequence_movements(needed, sized_by=None if MOVEMENTS in self._reused else self.raw("trans"))
+    def _sequenced(self, carried: Collection[str], accounts: DataFrame | None = None) -> DataFrame:
+        # Catalyst cannot push columns or accounts through the sequencing step, so they are chosen before it.
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if accounts is None else lookup_join(rows, accounts, ["account_id"], ["trans_id"], "left_semi")
+
+        needed = chosen(self[MOVEMENTS].selectExpr(*dict.fromkeys([*carried, *MOVEMENT_COLUMNS])))
+        return sequence_movements(needed, sized_by=None if MOVEMENTS in self._reused else chosen(self.raw("trans")))
+
+    def activity(self, years: Years | None = None) -> DataFrame:
+        return classified_movements(self.movements()).where(within_years("date_key", years))
+
+    def closing_balances(self) -> DataFrame:
+        if _PANEL in self._reused:
+            return super().closing_balances()
+        return last_balances(self["silver_account"], self.ledger(), self.period)
+
+    def months_of(self, accounts: DataFrame) -> DataFrame:
+        if _PANEL in self._reused or TRANSACTION.name in self._reused:
+            return super().months_of(accounts)
+        wanted = materialize(self["silver_account"].join(accounts.select("account_id"), "account_id", "left_semi"))
+        return monthly_panel(wanted, self._sequenced(PANEL_INPUTS, wanted.select("account_id")), self.period)
 
-    def activity(self) -> DataFrame:
-        return classified_movements(self.movements())
+    def payments(self) -> DataFrame:
+        return self["silver_card_tx"].withColumnRenamed("tx_id", "transaction_key")
 
     def loans(self) -> DataFrame:
         return loan_terms(self["silver_loan"])

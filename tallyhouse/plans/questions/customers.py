@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.banding import Bands
 from tallyhouse.functions.expressions import first_match, named, translate
 from tallyhouse.functions.measures import millions, not_below_zero, percent, percent_where, share_of_groups
-from tallyhouse.plans.questions.deposits import closing_balances
 from tallyhouse.plans.tables import Tables
 
 _WITH_LOAN = percent_where("has_loan = 1")
@@ -41,6 +40,38 @@ _COMMITMENTS = {
     "leasing": "Leasing",
 }
 
+# Each client's position, as SQL on the stored tables. Every side is reduced to one row per key before it is
+# joined, so repeated rights, several cards and several loans multiply nothing.
+CLIENT_POSITIONS = """
+WITH rights AS (
+    SELECT DISTINCT client_key, account_key, role FROM bridge_account_client
+), movements AS (
+    SELECT account_key, count(*) AS n_tx FROM fact_transaction GROUP BY account_key
+), loans AS (
+    SELECT account_key, sum(amount) AS amount FROM fact_loan GROUP BY account_key
+), balances AS (
+    SELECT account_key, closing_balance FROM fact_account_month WHERE year_month = '{last_month}'
+), holdings AS (
+    SELECT client_key, count_if(role = 'owner') AS n_owned, count_if(role = 'disponent') AS n_shared,
+           sum(n_tx) FILTER (WHERE role = 'owner') AS n_tx,
+           sum(amount) FILTER (WHERE role = 'owner') AS amount_lent,
+           sum(closing_balance) FILTER (WHERE role = 'owner') AS deposits
+    FROM rights
+    LEFT JOIN movements USING (account_key)
+    LEFT JOIN loans USING (account_key)
+    LEFT JOIN balances USING (account_key)
+    GROUP BY client_key
+), cards AS (
+    SELECT client_key, count(*) AS n_cards FROM dim_card GROUP BY client_key
+)
+SELECT client_key, region, coalesce(n_owned, 0) AS n_owned, coalesce(n_shared, 0) AS n_shared,
+       coalesce(n_cards, 0) AS n_cards, coalesce(n_tx, 0) AS n_tx, coalesce(amount_lent, 0) AS amount_lent, deposits
+FROM dim_client
+LEFT JOIN dim_district USING (district_key)
+LEFT JOIN holdings USING (client_key)
+LEFT JOIN cards USING (client_key)
+"""
+
 
 def _per_account(tables: Tables, rows: DataFrame, **aggregates: str) -> DataFrame:
     """Aggregate per account, and only then look the account up."""
@@ -50,7 +81,7 @@ def _per_account(tables: Tables, rows: DataFrame, **aggregates: str) -> DataFram
 def owner_profile(tables: Tables) -> DataFrame:
     """Women, cards, loans and mean balance by the owner's age band."""
     return (
-        closing_balances(tables)
+        tables.closing_balances()
         .join(tables["dim_account"].where("owner_client_key IS NOT NULL"), "account_key")
         .groupBy(*named(tranche_age="owner_age_band"))
         .agg(
@@ -68,7 +99,7 @@ def owner_profile(tables: Tables) -> DataFrame:
 def regions(tables: Tables) -> DataFrame:
     """Accounts and deposits by region, with the salary and unemployment that its accounts live with."""
     return (
-        closing_balances(tables)
+        tables.closing_balances()
         .join(tables.accounts(), "account_key")
         .join(tables["dim_district"], "district_key")
         .groupBy("region")

@@ -23,12 +23,6 @@ from tallyhouse.plans.gold import bands
 from tallyhouse.plans.tables import Tables
 
 
-def closing_balances(tables: Tables) -> DataFrame:
-    """`account_key` and `closing_balance` in the last month of the period."""
-    last_month = tables["fact_account_month"].where(f"year_month = {literal(tables.period.last_month)}")
-    return last_month.select("account_key", "closing_balance")
-
-
 def _indicators(rows: DataFrame, *indicators: tuple[str, str, str]) -> DataFrame:
     """One row per label, aggregate and unit, all from one pass over `rows`."""
     entries = ", ".join(
@@ -47,7 +41,7 @@ def key_figures(tables: Tables) -> DataFrame:
             _indicators(tables["dim_client"], ("Clients (titulaires + disposants)", "count(*)", "personnes")),
             _indicators(tables.activity(), ("Transactions enregistrées", "count(*)", "opérations")),
             _indicators(
-                closing_balances(tables),
+                tables.closing_balances(),
                 (f"Encours de dépôts au {closing_day}", millions("closing_balance"), "M CZK"),
                 (f"Solde moyen par compte au {closing_day}", "avg(closing_balance)", "CZK"),
             ),
@@ -128,7 +122,7 @@ def observable_revenue(tables: Tables) -> DataFrame:
 
 def deposit_concentration(tables: Tables) -> DataFrame:
     """The deposits of the richest 1 %, the rest of the richest 10 %, and all other accounts, cut exactly."""
-    ranked = with_rank(closing_balances(tables), [F.desc_nulls_last("closing_balance"), "account_key"])
+    ranked = with_rank(tables.closing_balances(), [F.desc_nulls_last("closing_balance"), "account_key"])
     segment = first_match(
         {"rank * 100 <= out_of": "a-1 % des comptes", "rank * 10 <= out_of": "b-10 % des comptes"}, "c-90 % restants"
     )
@@ -167,8 +161,7 @@ def seasonality(tables: Tables) -> DataFrame:
     """Activity by calendar month over the inner years of the period, and the part of counter withdrawals."""
     at_counter = f"direction = 'debit' AND channel = {literal(bands.COUNTER)}"
     return (
-        tables.activity()
-        .where(tables.period.covers("date_key", inner=True))
+        tables.activity(tables.period.inner_years)
         .groupBy(*named(mois=key_month("date_key")))
         .agg(
             *named(

@@ -8,16 +8,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The two facts that grow with time, and the yyyymmdd column that dates their rows.
+DATE_KEYS = {"fact_transaction": "date_key", "fact_account_month": "month_end_date_key"}
+
+Years = tuple[int, int]
+
+
+def within_years(date_key: str, years: Years | None) -> str:
+    """SQL: whether a yyyymmdd number lies from a first to a last year; always, if none are given."""
+    return f"{date_key} BETWEEN {years[0]}0101 AND {years[1]}1231" if years else "true"
+
 
 @dataclass(frozen=True)
 class Period:
     """The calendar years that the warehouse covers.
 
     Its last day stands in for today in every age and tenure, so results don't drift with time.
+    A `cut_off` within the last year ends it early.
     """
 
     first_year: int = 1993
     last_year: int = 1998
+    cut_off: date | None = None
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:
@@ -30,17 +42,22 @@ class Period:
 
     @property
     def last_day(self) -> date:
-        """The last of December of the last year."""
-        return date(self.last_year, 12, 31)
+        """The cut-off, or else the last of December of the last year."""
+        return self.cut_off or date(self.last_year, 12, 31)
 
     @property
     def last_month(self) -> str:
         """The closing month as 'yyyy-mm'."""
-        return f"{self.last_year}-12"
+        return f"{self.last_day:%Y-%m}"
+
+    @property
+    def inner_years(self) -> Years:
+        """The years that are neither the first nor the last."""
+        return self.first_year + 1, self.last_year - 1
 
     def covers(self, date_key: str, inner: bool = False) -> str:
-        """SQL: whether a yyyymmdd number lies in the period, or with `inner` in neither its first nor its last year."""
-        return f"{date_key} BETWEEN {self.first_year + inner}0101 AND {self.last_year - inner}1231"
+        """SQL: whether a yyyymmdd number lies in the period's years, or with `inner` in its inner years."""
+        return within_years(date_key, self.inner_years if inner else (self.first_year, self.last_year))
 
 
 class Tables(ABC):
@@ -66,6 +83,10 @@ class Tables(ABC):
     def rejected(self, name: str) -> DataFrame:
         """The quarantined rows of a delivered table."""
 
+    def quarantine(self) -> DataFrame:
+        """The quarantined rows of all delivered tables."""
+        return self["quarantine"]
+
     def movements(self) -> DataFrame:
         """Accepted movements, for readers that don't need their order."""
         return self["silver_transaction"]
@@ -74,17 +95,30 @@ class Tables(ABC):
         """Movements in ledger order, for readers that need only ids, dates, money and the `carried` columns."""
         return self["silver_transaction"]
 
-    def activity(self) -> DataFrame:
+    def of_years(self, name: str, years: Years | None) -> DataFrame:
+        """A fact of `DATE_KEYS` from a first to a last year, or whole."""
+        return self[name].where(within_years(DATE_KEYS[name], years))
+
+    def activity(self, years: Years | None = None) -> DataFrame:
         """Transactions by `account_key` and `date_key`, with `amount`, `direction`, `category` and `channel`."""
-        return self["fact_transaction"].join(self["dim_tx_type"], "tx_type_key")
+        return self.of_years("fact_transaction", years).join(self["dim_tx_type"], "tx_type_key")
+
+    def closing_balances(self) -> DataFrame:
+        """`account_key` and `closing_balance` in the last month of the period."""
+        last_year = self.of_years("fact_account_month", (self.period.last_year, self.period.last_year))
+        return last_year.where(f"year_month = '{self.period.last_month}'").select("account_key", "closing_balance")
+
+    def months_of(self, accounts: DataFrame) -> DataFrame:
+        """The monthly panel, for readers that need only the accounts in a table with an `account_id`."""
+        return self["fact_account_month"]
 
     def loans(self) -> DataFrame:
         """The terms and outcome of each loan, for readers that don't need the account's history."""
         return self["fact_loan"]
 
     def payments(self) -> DataFrame:
-        """Card payments by `transaction_key`, with their components. Silver holds both, which spares a join."""
-        return self["silver_card_tx"].withColumnRenamed("tx_id", "transaction_key")
+        """Card payments by `transaction_key`, with `time_s`, `amount`, `is_fraud` and their components."""
+        return self["fact_card_tx"].join(self["fact_card_tx_features"], "transaction_key")
 
     def accounts(self) -> DataFrame:
         """The district and opening of each account, for readers that don't need its holders and products."""

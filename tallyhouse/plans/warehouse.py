@@ -1,16 +1,27 @@
-"""The stored warehouse: one Parquet table per name, in a folder per layer."""
+"""The stored warehouse: one Parquet table per name, in a folder per layer.
+
+Gold has two folders, `gold/blue` and `gold/green`. A build fills the one that is not in use and, once checked,
+adds a marker such as `gold/published/000007-green`. The highest marker names the gold that readers get, so they
+see all tables of one build, and a build that fails changes nothing for them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from copy import copy
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import key_year
 from tallyhouse.functions.parsing import trimmed
 from tallyhouse.plans.silver.cleaning import QUARANTINE_SCHEMA
-from tallyhouse.plans.tables import Period, Tables
+from tallyhouse.plans.tables import DATE_KEYS, Period, Tables, Years
+from tallyhouse.sources.delivery import UNREGISTERED
 from tallyhouse.sources.registry import RAW_TABLES, read_raw
-from tallyhouse.sources.storage import exists, new_folder
+from tallyhouse.sources.storage import exists, list_names, new_folder, small_table, write_text
 
 # The folder of a table follows the start of its name; logs, results and reports go to 'audit'.
 _FOLDERS = {
@@ -20,15 +31,26 @@ _FOLDERS = {
     "dim": "gold",
     "bridge": "gold",
     "fact": "gold",
+    "gold": "gold",
     "ml": "models",
     "answer": "analysis",
 }
 
+# Columns that only arrange a table's files, and that readers don't get. Facts that grow with time are
+# partitioned by year, and a bronze table keeps its malformed records, with their text, in a partition of their own.
+YEAR, IS_SET_ASIDE, SET_ASIDE_TEXT = "calendar_year", "is_set_aside", "_set_aside_text"
+_PARTITIONS = dict.fromkeys(DATE_KEYS, YEAR) | {f"bronze_{name}": IS_SET_ASIDE for name in (*RAW_TABLES, UNREGISTERED)}
+
+
+def _layer(name: str) -> str:
+    return _FOLDERS.get(name.partition("_")[0], "audit")
+
 
 class Warehouse(Tables):
     """Tables stored under `root`, by default a new folder in the session's shared folder.
 
     Raw tables come from the bronze layer, or from the Parquet tables in `raw_dir` if that is given.
+    `build` is the number of the gold build that was published when the warehouse was opened, or 0.
     """
 
     def __init__(
@@ -36,22 +58,47 @@ class Warehouse(Tables):
     ) -> None:
         super().__init__(spark, period)
         self.root = root or new_folder(spark, "warehouse")
-        self._raw_dir = raw_dir
+        self.build = max((int(name.partition("-")[0]) for name in list_names(spark, self._markers)), default=0)
+        self._read_raw = partial(read_raw, spark, raw_dir) if raw_dir else None
         self._opened: dict[str, DataFrame] = {}
 
+    @property
+    def _markers(self) -> str:
+        return f"{self.root}/gold/published"
+
+    @property
+    def _colour(self) -> str:
+        return ("blue", "green")[self.build % 2]
+
+    def _folder(self, layer: str) -> str:
+        return f"{self.root}/gold/{self._colour}" if layer == "gold" else f"{self.root}/{layer}"
+
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        return f"{self.root}/{_FOLDERS.get(name.partition('_')[0], 'audit')}/{name}"
+        return f"{self._folder(_layer(name))}/{name}"
+
+    def names(self) -> list[str]:
+        """The stored tables of all layers."""
+        layers = dict.fromkeys([*_FOLDERS.values(), "audit"])
+        return [name for layer in layers for name in list_names(self.spark, self._folder(layer))]
 
     def __contains__(self, name: str) -> bool:
         return exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
+        rows, partition = self.with_partitions(name), _PARTITIONS.get(name)
+        if partition == IS_SET_ASIDE:
+            rows = rows.where(f"{IS_SET_ASIDE} = 0").drop(SET_ASIDE_TEXT)
+        return rows.drop(partition) if partition else rows
+
+    def with_partitions(self, name: str) -> DataFrame:
+        """A table as its files hold it, with all partitions and the columns that name them."""
+        path = self.path(name)
+        if path not in self._opened:
             if name not in self:
                 raise FileNotFoundError(f"{self.root} has no table {name}: run the stage that builds it first")
-            self._opened[name] = self._open(name)
-        return self._opened[name]
+            self._opened[path] = self._open(name)
+        return self._opened[path]
 
     def _open(self, name: str) -> DataFrame:
         if name != "quarantine":
@@ -60,24 +107,66 @@ class Warehouse(Tables):
         schema = StructType.fromDDL(QUARANTINE_SCHEMA)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
+    def of_years(self, name: str, years: Years | None) -> DataFrame:
+        return self.with_partitions(name).where(F.col(YEAR).between(*years)).drop(YEAR) if years else self[name]
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table in place of the last of that name, and return it as stored."""
-        self._opened.pop(name, None)
-        rows.write.parquet(self.path(name), mode="overwrite")
-        self._opened[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return self._opened[name]
+        path = self.path(name)
+        self._opened.pop(path, None)
+        if name in DATE_KEYS:
+            # Most readers want some months; in date order, Parquet can skip the rest of a year's files.
+            rows = rows.withColumn(YEAR, F.expr(key_year(DATE_KEYS[name]))).sortWithinPartitions(YEAR, DATE_KEYS[name])
+        rows.write.parquet(path, mode="overwrite", partitionBy=_PARTITIONS.get(name))
+        if name in _PARTITIONS and not any("=" in entry for entry in list_names(self.spark, path)):
+            # Without rows there is no partition, and so no file that would tell a reader the columns.
+            small_table(self.spark, [], rows.schema.toDDL()).write.parquet(path, mode="append")
+        if _layer(name) == "models":
+            write_text(self.spark, self._stamp(name), [])
+        self._opened[path] = self.spark.read.schema(rows.schema).parquet(path)
+        return self[name]
 
     def write_rejected(self, name: str, rows: DataFrame) -> None:
         """Replace the partition of the quarantine that belongs to one raw table."""
         rows.drop("tbl").write.parquet(f"{self.path('quarantine')}/tbl={RAW_TABLES[name].name}", mode="overwrite")
-        self._opened.pop("quarantine", None)
+        self._opened.pop(self.path("quarantine"), None)
+
+    def reading(self, read_raw_table: Callable[[str], DataFrame]) -> Warehouse:
+        """This warehouse with its raw tables taken from a function of their name."""
+        other = copy(self)
+        other._read_raw = read_raw_table
+        return other
+
+    def in_session(self, spark: SparkSession) -> Warehouse:
+        """This warehouse, at the same gold build, as another session sees it."""
+        other = copy(self)
+        other.spark, other._opened = spark, {}
+        return other
+
+    def next_build(self) -> Warehouse:
+        """This warehouse with the unused gold folder in place of the published one, to build in."""
+        staging = copy(self)
+        staging.build = Warehouse(self.spark, self.root).build + 1
+        return staging
+
+    def publish(self, staging: Warehouse) -> None:
+        """Make the gold of a `next_build` the one that readers get, all tables at once."""
+        write_text(self.spark, f"{self._markers}/{staging.build:06}-{staging._colour}", [])
+        self.build = staging.build
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table is stored and, if it is a model's, was made from the published gold."""
+        return exists(self.spark, self._stamp(name) if _layer(name) == "models" else self.path(name))
+
+    def _stamp(self, name: str) -> str:
+        return f"{self.path(name)}/_GOLD_BUILD_{self.build}"
 
     def rejected(self, name: str) -> DataFrame:
         return self["quarantine"].where(F.col("tbl") == name)
 
     def raw(self, name: str) -> DataFrame:
-        if self._raw_dir:
-            return read_raw(self.spark, self._raw_dir, name)
+        if self._read_raw:
+            return self._read_raw(name)
         table = RAW_TABLES[name]
         return self[f"bronze_{name}"].selectExpr(
             *(f"try_cast({trimmed(c)} AS bigint) AS {c}" if table.is_id(c) else c for c in table.columns)

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from tallyhouse.plans.live import LiveTables
 from tallyhouse.plans.questions import jobs
 from tallyhouse.plans.silver.bank import TRANSACTION
@@ -19,6 +21,24 @@ def test_the_panel_needs_no_pairing_of_rows_and_no_single_partition(spark, tiny_
     assert plan.count("MapInArrow") == 1
 
 
+def test_only_accounts_with_loans_are_sequenced_for_the_loan_history(spark, tiny_dir):
+    below_the_walk = plan_of(LiveTables(spark, tiny_dir)["fact_loan"]).partition("MapInArrow")[2]
+    above_the_repeats = below_the_walk.partition("WindowGroupLimit")[0]
+    assert re.search(r"Join \[account_id#\w+\], \[account_id#\w+\], LeftSemi", above_the_repeats)
+
+
+@pytest.mark.parametrize("job", [jobs.key_figures, jobs.owner_profile, jobs.regions])
+def test_closing_balances_expand_no_months(spark, tiny_dir, job):
+    assert "sequence(" not in plan_of(job(spark, tiny_dir))
+
+
+def test_lone_and_crowded_movements_share_one_shuffle(spark, tiny_dir):
+    balances = LiveTables(spark, tiny_dir).ledger().groupBy("account_id").max("tx_seq")
+    balances.collect()
+    plan = plan_of(balances).partition("Initial Plan")[0]
+    assert re.search(r"ReusedExchange .* hashpartitioning\(account_id", plan)
+
+
 def test_repeats_are_thinned_before_the_shuffle(spark, tiny_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(LiveTables(spark, tiny_dir).movements()))
 
