@@ -84,8 +84,10 @@ def delimited_fields(line: str, separator: str) -> str:
     field = f'(?:"(?:[^"]++|"")*+"|(?!")[^{separator}]*+)'
     fields = f"regexp_extract_all(concat('{separator}', {line}), '{separator}({field})', 1)"
     unquoted = """if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
+    simple = f'(?:"[^"{separator}]*+"|[^"{separator}]*+)'
     return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, '{separator}')
+        WHEN {line} RLIKE r'\A{simple}(?:{separator}{simple})*+\z' THEN split(replace({line}, '"'), '{separator}')
         WHEN {line} RLIKE r'\A{field}(?:{separator}{field})*+\z' THEN transform({fields}, f -> {unquoted})
     END"""
 

@@ -20,3 +20,13 @@ class Delivery(NamedTuple):
 
     files: DataFrame
     records: Mapping[str, DataFrame]
+
+
+def has_text(line: str) -> str:
+    """SQL: whether a line holds more than its line ending. Other lines are not records."""
+    return rf"{line} NOT IN ('', '\r')"
+
+
+def without_return(line: str) -> str:
+    """SQL: a line without its final carriage return, if it has one."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.expressions import named, once
 from tallyhouse.functions.parsing import delimited_fields
 from tallyhouse.operators.ordering import with_rank
-from tallyhouse.sources.delivery import UNREGISTERED, Delivery
+from tallyhouse.sources.delivery import UNREGISTERED, Delivery, has_text, without_return
 from tallyhouse.sources.registry import DEFAULT_SEPARATOR, RAW_TABLES, SOURCES
 from tallyhouse.sources.storage import materialize
 
@@ -34,8 +34,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     `field_values` is null where the quoting is broken. One file may hold most of the lines, so
     they are numbered by range slices rather than by a window per file.
     """
-    text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    filled = lines.where(r"line_text NOT IN ('', '\r')").select("file_path", "row_id", *named(text=text))
+    filled = lines.where(has_text("line_text")).select("file_path", "row_id", *named(text=without_return("line_text")))
     by_source = " ".join(
         f"WHEN startswith(file_path, '{source.name}/') THEN {delimited_fields('text', source.separator)}"
         for source in SOURCES
@@ -55,10 +54,10 @@ def headers_and_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_lines(lines: DataFrame) -> Delivery:
-    """The files and records in a table of lines; a file's table is the one whose folder its path starts with."""
+    """The files and records in a table of lines; a file's table is named by the second part of its path."""
     headers, records = headers_and_records(lines)
     files = fingerprint_lines(lines).withColumnRenamed("file_path", "source_file")
-    belongs = {name: f"startswith(source_file, '{table.folder}')" for name, table in RAW_TABLES.items()}
+    belongs = {name: f"split_part(source_file, '/', 2) = '{name}'" for name in RAW_TABLES}
     belongs[UNREGISTERED] = f"NOT ({' OR '.join(belongs.values())})"
     by_table = {name: records.where(condition) for name, condition in belongs.items()}
     return Delivery(files.join(headers, "source_file", "left"), by_table)

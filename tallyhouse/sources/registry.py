@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,19 @@ class RawTable:
         """Whether the column holds a bigint id rather than text."""
         return column == self.key or column.endswith("_id")
 
+    def names_of(self, column: str) -> list[str]:
+        """What a header may call a column, in lower case."""
+        return list(dict.fromkeys([column, self.header_names.get(column, column)]))
+
+    @property
+    def required(self) -> list[str]:
+        """The columns that a header must name exactly once. Arrival order can be counted instead."""
+        return [column for column in self.columns if column != ARRIVAL]
+
+    def unmatched_columns(self, header: Sequence[str]) -> list[str]:
+        """The required columns that a header in lower case lacks or repeats."""
+        return [column for column in self.required if sum(map(header.count, self.names_of(column))) != 1]
+
     @property
     def schema(self) -> str:
         """The columns and their types as DDL."""
