@@ -1,14 +1,39 @@
-"""Upserts on plain Parquet: each batch adds a folder of changed rows, and the latest row of a key counts."""
+"""Upserts on plain Parquet: each batch adds folders of changed rows, and the latest row of a key counts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.repeats import first_copies
-from tallyhouse.sources.storage import exists, list_names, small_table
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.sources.storage import exists, list_names, read_text, small_table, write_text
+
+# Each range's folders, relative to the table.
+Layout = dict[str, list[str]]
+
+
+class Ranges(NamedTuple):
+    """How rows are grouped on disk: by `column`, or by the whole number that the SQL `value` makes of it.
+
+    A range holds `width` consecutive values. After `count` ranges the numbering starts again, which bounds
+    the folders of a batch however sparse the values are.
+    """
+
+    column: str
+    width: int
+    value: str | None = None
+    count: int = 4096
+
+    @property
+    def number(self) -> str:
+        """SQL: the range of a row."""
+        return f"coalesce(pmod(bigint({self.value or self.column}) DIV {self.width}, {self.count}), 0)"
 
 
 class KeyedTable:
@@ -16,26 +41,33 @@ class KeyedTable:
 
     A batch writes what it changes, not the whole table. It replaces its own folder, and counts
     only once complete. A job that derives batch n from `read(before=n)` can therefore be
-    repeated, or resumed after a crash, without losing or doubling rows. Every `snapshot_every`
-    batches the whole table is written out; reads start there, and older folders can be expired.
+    repeated, or resumed after a crash, without losing or doubling rows.
+
+    A lookup by the column of the `ranges` opens only the ranges that it touches. A range that has gathered
+    `compact_at` folders is rewritten as one, so neither reads nor rewrites follow the rest of the history.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 50
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], ranges: Ranges, compact_at: int = 8
     ) -> None:
-        self._spark, self._path, self._key, self._snapshot_every = spark, path, key, snapshot_every
+        self._spark, self._path, self._key, self._ranges, self._compact_at = spark, path, key, ranges, compact_at
         self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
         self.columns = StructType.fromDDL(schema).names
 
     def upsert(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Store a batch. `deleted` holds whole rows as they were; a key that is also in `rows` is replaced."""
-        changes = self._stamped(rows, batch)
+        if (latest := self.last_batch() or 0) > batch:
+            raise ValueError(f"{self._path} already holds batch {latest}, so it cannot take batch {batch}")
+        changes = rows.selectExpr(*self.columns, f"{batch}L AS _batch", "false AS _deleted")
         if deleted is not None:
-            changes = changes.unionByName(self._stamped(deleted, batch, deleted=True))
-        changes.write.parquet(self._changes(batch), mode="overwrite")
-        if (batch + 1) % self._snapshot_every == 0:
-            whole = self._latest([*self._folders(before=batch), self._changes(batch)])
-            self._stamped(whole, batch).write.parquet(f"{self._path}/snapshots/{batch}", mode="overwrite")
+            changes = changes.union(deleted.selectExpr(*self.columns, f"{batch}L", "true"))
+        layout = self._layout(before=batch)
+        for name, folders in self._write(f"changes/{batch}", changes).items():
+            layout[name] = layout.get(name, []) + folders
+        if crowded := [folders for folders in layout.values() if len(folders) >= self._compact_at]:
+            layout |= self._write(f"compacted/{batch}", self._latest(crowded))
+        write_text(self._spark, f"{self._path}/changes/{batch}/_layout.json", [json.dumps(layout)])
+        write_text(self._spark, f"{self._path}/changes/{batch}/_COMMITTED", [])
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a batch.
@@ -43,43 +75,61 @@ class KeyedTable:
         `matching` keeps the rows that agree with one of its rows on its columns, and is applied
         before anything else. Those columns may change under a key only by a delete and an insert.
         """
-        return self._latest(self._folders(before), matching)
+        layout = self._layout(before)
+        if matching is not None and self._ranges.column in matching.columns and len(layout) > 1:
+            touched = {number for (number,) in matching.selectExpr(self._ranges.number).distinct().collect()}
+            layout = {name: folders for name, folders in layout.items() if int(name) in touched}
+        return self._latest(list(layout.values()), matching).selectExpr(*self.columns)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
-        return self._scan([self._changes(batch)]).where("NOT _deleted").selectExpr(*self.columns)
+        return self._scan([f"changes/{batch}"]).where("NOT _deleted").selectExpr(*self.columns)
 
     def deleted_by(self, batch: int) -> DataFrame:
         """The rows that a batch deleted."""
-        return self._scan([self._changes(batch)]).where("_deleted").selectExpr(*self.columns)
-
-    def _changes(self, batch: int) -> str:
-        return f"{self._path}/changes/{batch}"
-
-    def _stamped(self, rows: DataFrame, batch: int, deleted: bool = False) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{batch}L AS _batch", f"{deleted} AS _deleted")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        return self._scan([f"changes/{batch}"]).where("_deleted").selectExpr(*self.columns)
+
+    def last_batch(self) -> int | None:
+        """The number of the last complete batch."""
+        return next(self._committed(), None)
+
+    def expired(self) -> list[str]:
+        """The folders that neither the table nor a repeat of its last batch needs, for a retention job to remove."""
+        recent = list(islice(self._committed(), 2))
+        layouts = (self._layout(before=batch + 1) for batch in recent)
+        needed = {folder.rpartition("/")[0] for layout in layouts for folders in layout.values() for folder in folders}
+        stored = ((kind, batch) for kind in ("changes", "compacted") for batch in self._numbers(kind))
+        old = (f"{kind}/{batch}" for kind, batch in stored if recent and batch < recent[-1])
+        return [f"{self._path}/{folder}" for folder in old if folder not in needed]
+
+    def _write(self, folder: str, rows: DataFrame) -> Layout:
+        ranged = rows.selectExpr("*", f"{self._ranges.number} AS key_range").hint("rebalance", "key_range")
+        ordered = ranged.sortWithinPartitions("key_range", self._ranges.column)
+        ordered.write.parquet(f"{self._path}/{folder}", mode="overwrite", partitionBy="key_range")
+        names = (name for name in list_names(self._spark, f"{self._path}/{folder}") if "=" in name)
+        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{self._path}/{folder}" for folder in folders]):
             return small_table(self._spark, [], self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+        return self._spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _latest(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
+    def _latest(self, ranges: Sequence[Sequence[str]], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folder for folders in ranges for folder in folders)
+        if matching is not None and ranges:
+            rows = lookup_join(rows, matching, matching.columns, self._key, "left_semi")
+        if any(len(folders) > 1 for folders in ranges):
             rows = first_copies(rows, self._key, "_batch DESC, _deleted")
-        return rows.where("NOT _deleted").selectExpr(*self.columns)
+        return rows.where("NOT _deleted")
 
-    def _folders(self, before: int | None) -> list[str]:
-        """The last complete snapshot, and the complete batches since."""
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(int(name) for name in list_names(self._spark, f"{self._path}/{kind}") if name.isdigit())
 
-        def complete(kind: str, after: int) -> list[int]:
-            numbers = sorted(int(name) for name in list_names(self._spark, f"{self._path}/{kind}") if name.isdigit())
-            wanted = (number for number in numbers if after < number and (before is None or number < before))
-            return [number for number in wanted if exists(self._spark, f"{self._path}/{kind}/{number}/_SUCCESS")]
+    def _committed(self, before: int | None = None) -> Iterator[int]:
+        """The complete batches, latest first."""
+        earlier = (batch for batch in reversed(self._numbers("changes")) if before is None or batch < before)
+        return (batch for batch in earlier if exists(self._spark, f"{self._path}/changes/{batch}/_COMMITTED"))
 
-        snapshot = complete("snapshots", -1)[-1:]
-        later = complete("changes", max(snapshot, default=-1))
-        return [*(f"{self._path}/snapshots/{number}" for number in snapshot), *map(self._changes, later)]
+    def _layout(self, before: int | None) -> Layout:
+        batch = next(self._committed(before), None)
+        return {} if batch is None else json.loads(read_text(self._spark, f"{self._path}/changes/{batch}/_layout.json"))

@@ -12,7 +12,7 @@ from tallyhouse.operators.screening import mark_rejected
 from tallyhouse.plans.questions.fraud import FRAUDS_PER_10000
 from tallyhouse.plans.silver.extracts import CARD_PAYMENT, FIRST_PAYMENT, VALID_PAYMENT
 from tallyhouse.plans.tables import Tables
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.keyed_table import KeyedTable, Ranges
 from tallyhouse.sources.storage import exists, small_table
 from tallyhouse.streaming.landing import Landing
 
@@ -33,13 +33,13 @@ class HourlyFraudMonitor:
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self._spark, self._out_dir = spark, out_dir
-        self.hours = KeyedTable(spark, f"{out_dir}/fraud_by_hour", _HOUR_SCHEMA, _HOUR)
+        self.hours = KeyedTable(spark, f"{out_dir}/fraud_by_hour", _HOUR_SCHEMA, _HOUR, Ranges("day_index", 365))
         self.quarantine_path = f"{out_dir}/card_quarantine"
 
     def follow(self, landing: Landing) -> list[StreamingQuery]:
         """Start the queries for the figures and for the quarantine.
 
-        A repeat counts once however late it comes, so the state keeps every distinct payment. It is
+        A repeat counts once however late it comes, so the state keeps every distinct payment, on disk. It is
         split into as many parts as the session has shuffle partitions at the very first start.
         """
         payments = _arriving(self._spark, landing)
@@ -62,7 +62,8 @@ class HourlyFraudMonitor:
         )
         invalid = CARD_PAYMENT.quarantine(CARD_PAYMENT.with_evidence(mark_rejected(payments, [VALID_PAYMENT])))
         rejects = invalid.writeStream.format("parquet").option("path", self.quarantine_path)
-        return [landing.start(updates, self._out_dir, "hours"), landing.start(rejects, self._out_dir, "rejects")]
+        writers = {"hours": updates, "rejects": rejects}
+        return [landing.start(self._spark, writer, self._out_dir, name) for name, writer in writers.items()]
 
 
 class FraudScorer:
@@ -91,7 +92,7 @@ class FraudScorer:
             .select(*named(row_id="tx_id", time_s="time_s", is_future=is_future, score=model.probability))
         )
         appends = scores.writeStream.format("parquet").option("path", self._scores_path)
-        return landing.start(appends, self._out_dir, "scores")
+        return landing.start(self._spark, appends, self._out_dir, "scores")
 
     def scores(self) -> DataFrame:
         """Every score so far. `is_future` marks the payments that are later than those the model learnt from."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import year_month
+from tallyhouse.functions.dates import month_index, year_month
 from tallyhouse.functions.expressions import flag, named
-from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.streaming.intake import MovementIntake
+from tallyhouse.sources.keyed_table import KeyedTable, Ranges
+from tallyhouse.streaming.intake import IDS_PER_RANGE, MovementIntake
 from tallyhouse.streaming.landing import Landing
 
 _KEY = ["account_key", "year_month"]
+_BY_MONTH = Ranges("year_month", width=1, value=month_index("date(year_month || '-01')"))
 _SCHEMA = (
     "account_key bigint, year_month string, n_tx bigint, credits double, debits double, "
     "min_balance double, had_overdraft int"
@@ -36,9 +37,9 @@ def _as_flows(movements: DataFrame) -> DataFrame:
 class MonthlyFlows:
     """The `months` in which each account moved, with counts, sums and the lowest balance, kept under `out_dir`."""
 
-    def __init__(self, accounts: DataFrame, out_dir: str) -> None:
-        self.intake = MovementIntake(accounts, out_dir)
-        self.months = KeyedTable(accounts.sparkSession, f"{out_dir}/account_month_flows", _SCHEMA, _KEY)
+    def __init__(self, accounts: DataFrame, out_dir: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+        self.intake = MovementIntake(accounts, out_dir, ids_per_range)
+        self.months = KeyedTable(accounts.sparkSession, f"{out_dir}/account_month_flows", _SCHEMA, _KEY, _BY_MONTH)
 
     def update(self, raw: DataFrame, batch: int) -> None:
         """Admit a batch of raw movements and upsert the months it touches, however old they are.
@@ -67,5 +68,5 @@ class MonthlyFlows:
 
     def follow(self, landing: Landing) -> StreamingQuery:
         """Update the months from the files that arrive in a landing folder."""
-        arriving = landing.read(self.intake.spark, "trans")
-        return landing.start(arriving.writeStream.foreachBatch(self.update), self.intake.out_dir, "flows")
+        updates = landing.read(self.intake.spark, "trans").writeStream.foreachBatch(self.update)
+        return landing.start(self.intake.spark, updates, self.intake.out_dir, "flows")

@@ -8,23 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans.silver.bank import ACCOUNT, TRANSACTION, UNKNOWN_OPERATION
 from tallyhouse.plans.silver.cleaning import ACCEPTED, QUARANTINE_SCHEMA, REJECTED
 from tallyhouse.session import together
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.keyed_table import KeyedTable, Ranges
 from tallyhouse.sources.storage import cached, materialize, scratch_space
 from tallyhouse.streaming.landing import Landing
 
+IDS_PER_RANGE = 1 << 20
+
 
 class MovementIntake:
     """The `accepted` movements by `trans_id` and the `quarantine` by `row_key`, kept under `out_dir`.
 
     Accepted rows keep their `delivered` fields, because a copy with a lower `row_id` may still
-    arrive and send them to the quarantine. `accounts` is the silver account table.
+    arrive and send them to the quarantine. `accounts` is the silver account table. Both tables are
+    stored in ranges of `ids_per_range` movement ids, and a batch reads only the ranges of its own ids.
     """
 
-    def __init__(self, accounts: DataFrame, out_dir: str) -> None:
+    def __init__(self, accounts: DataFrame, out_dir: str, ids_per_range: int = IDS_PER_RANGE) -> None:
         self.spark, self.accounts, self.out_dir = accounts.sparkSession, accounts, out_dir
         schema = f"{TRANSACTION.schema}, delivered struct<{TRANSACTION.raw.schema}>"
-        self.accepted = KeyedTable(self.spark, f"{out_dir}/silver_transaction", schema, ["trans_id"])
-        self.quarantine = KeyedTable(self.spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA, ["row_key"])
+        by_id, by_reference = Ranges("trans_id", ids_per_range), Ranges("row_ref", ids_per_range)
+        self.accepted = KeyedTable(self.spark, f"{out_dir}/silver_transaction", schema, ["trans_id"], by_id)
+        self.quarantine = KeyedTable(self.spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA, ["row_key"], by_reference)
 
     def admit(self, raw: DataFrame, batch: int) -> None:
         """Take in a batch of raw movements. Batches are numbered in rising order; the last may be repeated.
@@ -51,9 +55,7 @@ class MovementIntake:
     def _first_copies(self, arriving: DataFrame, before: int) -> DataFrame:
         """The raw rows that hold the arriving ids so far: accepted, or rejected only for their operation."""
         ids = arriving.distinct()
-        # Few ids come again. Finding them on the id column alone keeps the whole stored rows out of the shuffle.
-        known = materialize(self.accepted.read(before, matching=ids).select("trans_id"))
-        accepted = self.accepted.read(before, matching=known).select("delivered")
+        accepted = self.accepted.read(before, matching=ids).select("delivered")
         rejected = (
             self.quarantine.read(before, matching=ids.selectExpr("string(trans_id) AS row_ref"))
             .where(f"rule_id = '{UNKNOWN_OPERATION.rule_id}'")
@@ -64,7 +66,7 @@ class MovementIntake:
     def follow(self, landing: Landing) -> StreamingQuery:
         """Admit the files that arrive in a landing folder."""
         arriving = landing.read(self.spark, TRANSACTION.raw.name)
-        return landing.start(arriving.writeStream.foreachBatch(self.admit), self.out_dir, "intake")
+        return landing.start(self.spark, arriving.writeStream.foreachBatch(self.admit), self.out_dir, "intake")
 
     def outcomes(self) -> DataFrame:
         """What became of every raw row so far: 'accepted', with its date and signed amount, or the rejecting rule."""

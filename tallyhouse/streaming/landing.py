@@ -7,8 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import setting
 from tallyhouse.sources.registry import RAW_TABLES
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class Landing(NamedTuple):
     """Where files arrive and how they are taken up.
@@ -26,7 +29,8 @@ class Landing(NamedTuple):
         reader = spark.readStream.schema(RAW_TABLES[raw].schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def start(self, writer: DataStreamWriter, out_dir: str, name: str) -> StreamingQuery:
-        """Start a query that records its progress beside its output."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter, out_dir: str, name: str) -> StreamingQuery:
+        """Start a query that records its progress beside its output, and keeps any state in RocksDB, off the heap."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{out_dir}/progress/{name}").trigger(**trigger).start()
+        with setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+            return writer.option("checkpointLocation", f"{out_dir}/progress/{name}").trigger(**trigger).start()

@@ -9,11 +9,14 @@ from tallyhouse.functions.measures import same_cents
 from tallyhouse.operators.ledger import sequence_movements
 from tallyhouse.operators.repeats import first_copies
 from tallyhouse.operators.reshaping import union_all
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.gold.facts import monthly_panel
 from tallyhouse.plans.tables import Period
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.keyed_table import KeyedTable, Ranges
 from tallyhouse.sources.storage import materialize, scratch_space
-from tallyhouse.streaming.intake import MovementIntake
+from tallyhouse.streaming.intake import IDS_PER_RANGE, MovementIntake
+
+ACCOUNTS_PER_RANGE = 1 << 12
 
 _MOVEMENT_SCHEMA = (
     "trans_id bigint, account_id bigint, tx_date date, direction string, operation string, category string, "
@@ -33,13 +36,27 @@ _PANEL_SCHEMA = (
 
 
 class IncrementalLedger:
-    """The `ledger` and the monthly `panel` under `out_dir`, always equal to a full rebuild from all deliveries."""
+    """The `ledger` and the monthly `panel` under `out_dir`, always equal to a full rebuild from all deliveries.
+
+    Both are stored in ranges of `accounts_per_range` account ids. A merge reads the ranges of its accounts, once.
+    """
+
+    def __init__(
+        self,
+        accounts: DataFrame,
+        out_dir: str,
+        period: Period | None = None,
+        ids_per_range: int = IDS_PER_RANGE,
+        accounts_per_range: int = ACCOUNTS_PER_RANGE,
+    ) -> None:
+        def table(name: str, schema: str, key: list[str], by: str) -> KeyedTable:
+            return KeyedTable(accounts.sparkSession, f"{out_dir}/{name}", schema, key, Ranges(by, accounts_per_range))
 
-    def __init__(self, accounts: DataFrame, out_dir: str, period: Period | None = None) -> None:
         self._accounts, self._period = accounts, period or Period()
-        self.intake = MovementIntake(accounts, out_dir)
-        self.ledger = KeyedTable(accounts.sparkSession, f"{out_dir}/ledger", _LEDGER_SCHEMA, ["trans_id"])
-        self.panel = KeyedTable(accounts.sparkSession, f"{out_dir}/fact_account_month", _PANEL_SCHEMA, _MONTH)
+        self.intake = MovementIntake(accounts, out_dir, ids_per_range)
+        self.ledger = table("ledger", _LEDGER_SCHEMA, ["trans_id"], by="account_id")
+        self.panel = table("fact_account_month", _PANEL_SCHEMA, _MONTH, by="account_key")
+        self._in_panel = table("panel_accounts", "account_id bigint", ["account_id"], by="account_id")
 
     def merge(self, raw: DataFrame, delivery: int) -> None:
         """Merge raw movements without reading earlier deliveries again.
@@ -51,38 +68,41 @@ class IncrementalLedger:
         added, withdrawn = self.intake.accepted.written_by(delivery), self.intake.accepted.deleted_by(delivery)
         with scratch_space(self.intake.spark):
             touched = materialize(added.unionByName(withdrawn).groupBy("account_id").agg(*named(since="min(tx_date)")))
-            self._resequence(delivery, touched, added, withdrawn.select("trans_id"))
-            self._refresh_panel(delivery, touched.select("account_id"))
+            stored = self.ledger.read(delivery, matching=touched.select("account_id"))
+            history = materialize(lookup_join(stored, touched, ["account_id"], ["trans_id"]))
+            self._resequence(delivery, history, added, withdrawn.select("trans_id"))
+            movements = history.where("tx_date < since").drop("since").unionByName(self.ledger.written_by(delivery))
+            self._refresh_panel(delivery, touched.select("account_id"), movements)
 
     def panel_after(self, delivery: int) -> DataFrame:
         """The panel after a delivery; `changed` is 1 on the rows that it altered by a cent or a count."""
         panel = self.panel.read(before=delivery + 1)
         return panel.select("*", *named(changed=flag(f"changed_by = {delivery}"))).drop("changed_by")
 
-    def _resequence(self, delivery: int, touched: DataFrame, added: DataFrame, withdrawn: DataFrame) -> None:
-        """Sequence each touched account again from its first changed day.
+    def _resequence(self, delivery: int, history: DataFrame, added: DataFrame, withdrawn: DataFrame) -> None:
+        """Sequence the `history` of each touched account again from its first changed day, `since`.
 
         The last movement before that day goes in as an anchor. Alone in its day, it comes first
         and hands on its balance, and its stored position says where the numbering goes on.
         """
-        history = self.ledger.read(delivery, matching=touched.select("account_id")).join(touched, "account_id")
         anchors = materialize(first_copies(history.where("tx_date < since"), ["account_id"], "tx_seq DESC"))
         reopened = history.where("tx_date >= since")
         kept = reopened.join(withdrawn, "trans_id", "left_anti")
         sequenced = sequence_movements(union_all(part.selectExpr(*_MOVEMENT) for part in (anchors, kept, added)))
+        skipped = anchors.selectExpr("account_id", "tx_seq - 1 AS skipped")
         renumbered = (
-            sequenced.join(anchors.selectExpr("account_id", "tx_seq - 1 AS skipped"), "account_id", "left")
+            lookup_join(sequenced, skipped, ["account_id"], ["trans_id"], "left")
             .where("skipped IS NULL OR tx_seq > 1")
             .selectExpr(*_MOVEMENT, "tx_seq + coalesce(skipped, 0) AS tx_seq", "balance_chain_ok", "balance_drift")
         )
-        self.ledger.upsert(delivery, renumbered, deleted=self.ledger.read(delivery, matching=withdrawn))
-
-    def _refresh_panel(self, delivery: int, touched: DataFrame) -> None:
-        """Rebuild the months of touched and of new accounts, and upsert those that differ."""
-        known = self.panel.read(delivery).where(f"year_month = '{self._period.last_month}'")
-        settled = known.selectExpr("account_key AS account_id").join(touched, "account_id", "left_anti")
-        accounts = self._accounts.join(settled, "account_id", "left_anti")
-        rebuilt = monthly_panel(accounts, self.ledger.read(delivery + 1, matching=touched), self._period)
+        self.ledger.upsert(delivery, renumbered, deleted=reopened.join(withdrawn, "trans_id", "left_semi"))
+
+    def _refresh_panel(self, delivery: int, touched: DataFrame, movements: DataFrame) -> None:
+        """Rebuild the months of touched accounts from all their `movements`, add new accounts, upsert what differs."""
+        new = self._accounts.select("account_id").join(self._in_panel.read(delivery), "account_id", "left_anti")
+        self._in_panel.upsert(delivery, new)
+        due = touched.union(self._in_panel.written_by(delivery))
+        rebuilt = monthly_panel(self._accounts.join(due, "account_id", "left_semi"), movements, self._period)
 
         stored = self.panel.read(delivery, matching=touched.selectExpr("account_id AS account_key"))
         compared = rebuilt.join(stored.selectExpr(*_MONTH, "struct(*) AS was"), _MONTH, "left")

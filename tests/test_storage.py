@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.session import concurrently, together
-from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.storage import materialize, scratch_space, shared_folder, small_table
+from tallyhouse.sources.keyed_table import KeyedTable, Ranges
+from tallyhouse.sources.storage import distil, materialize, scratch_space, shared_folder, small_table
 
 SCHEMA = "id bigint, owner string"
 
@@ -27,6 +27,12 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_space_ends(spark):
     assert (lasting.exists(), passing.exists()) == (True, False)
 
 
+def test_distilling_keeps_only_the_result(spark):
+    steps = []
+    result = distil(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0].where("id > 0"))
+    assert (result.count(), file_of(steps[0]).exists()) == (2, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -39,12 +45,12 @@ def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
         concurrently(spark, lambda divisor: 1 / divisor, [1, 0])
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 50])
-def test_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path, snapshot_every):
+@pytest.mark.parametrize("compact_at", [2, 50])
+def test_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path, compact_at):
     def rows(*values):
         return small_table(spark, values, SCHEMA)
 
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], Ranges("id", 2), compact_at)
     assert table.read().collect() == []
     table.upsert(0, rows((1, "a"), (2, "a"), (3, "b")))
     table.upsert(1, rows((1, "c")), deleted=rows((1, "a"), (3, "b")))
@@ -57,8 +63,21 @@ def test_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path, snapshot_
 
 
 def test_keyed_table_ignores_an_interrupted_batch(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], Ranges("id", 2))
     for batch, owner in enumerate("ab"):
         table.upsert(batch, small_table(spark, [(1, owner)], SCHEMA))
-    (tmp_path / "changes" / "1" / "_SUCCESS").unlink()
+    (tmp_path / "changes" / "1" / "_COMMITTED").unlink()
     assert table.read().collect() == [(1, "a")]
+
+
+def test_a_lookup_opens_a_bounded_number_of_files_and_no_expired_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], Ranges("id", 10), compact_at=3)
+    for batch in range(10):
+        table.upsert(batch, small_table(spark, [(1, str(batch)), (10 * batch + 12, "new")], SCHEMA))
+    found = table.read(matching=small_table(spark, [(1,)], "id bigint"))
+    assert found.collect() == [(1, "9")] and len(found.inputFiles()) < 3
+    assert table.read().count() == 11
+
+    needed = {*table.read().inputFiles(), *table.read(before=9).inputFiles()}
+    assert table.expired() == [f"{tmp_path}/compacted/{batch}" for batch in (2, 4, 6)]
+    assert not any(f"{folder}/" in path for folder in table.expired() for path in needed)

@@ -1,11 +1,14 @@
 """Incremental jobs must end where the batch jobs do, whatever the order, batches and interruptions."""
 
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.models import fraud
 from tallyhouse.plans.live import LiveTables
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.storage import materialize
 from tallyhouse.streaming.card_payments import FraudScorer, HourlyFraudMonitor
 from tallyhouse.streaming.flows import MonthlyFlows
@@ -49,7 +52,7 @@ def crash(*_, **__):
 
 
 def test_intake_and_flows_survive_a_crash_between_their_writes(accounts, expected, landing, tmp_path, monkeypatch):
-    flows = MonthlyFlows(accounts, str(tmp_path))
+    flows = MonthlyFlows(accounts, str(tmp_path), ids_per_range=4)
     arrive(landing, "trans", MOVEMENT_BATCHES[0])
     flows.follow(landing).awaitTermination()
     arrive(landing, "trans", MOVEMENT_BATCHES[1])
@@ -57,7 +60,7 @@ def test_intake_and_flows_survive_a_crash_between_their_writes(accounts, expecte
     with pytest.raises(StreamingQueryException, match="storage went away"):
         flows.follow(landing).awaitTermination()
     arrive(landing, "trans", MOVEMENT_BATCHES[2])
-    flows = MonthlyFlows(accounts, str(tmp_path))
+    flows = MonthlyFlows(accounts, str(tmp_path), ids_per_range=4)
     flows.follow(landing).awaitTermination()
 
     outcomes = flows.intake.outcomes().select("row_id", "trans_id", "outcome")
@@ -72,7 +75,7 @@ def test_intake_and_flows_survive_a_crash_between_their_writes(accounts, expecte
 
 def test_merged_deliveries_equal_a_full_rebuild(spark, accounts, expected, tmp_path, monkeypatch):
     deliveries = [spark.createDataFrame(raw_table("trans", rows)) for rows in MOVEMENT_BATCHES]
-    merged = IncrementalLedger(accounts, str(tmp_path))
+    merged = IncrementalLedger(accounts, str(tmp_path), ids_per_range=4, accounts_per_range=2)
     merged.merge(deliveries[0], 1)
     merged.merge(deliveries[2], 2)
     with monkeypatch.context() as interrupted, pytest.raises(OSError, match="storage went away"):
@@ -89,12 +92,37 @@ def test_merged_deliveries_equal_a_full_rebuild(spark, accounts, expected, tmp_p
     assert merged.panel.written_by(4).isEmpty()
 
 
+def test_a_small_delivery_reads_no_more_after_a_tenfold_history(spark, tmp_path, monkeypatch):
+    accounts = spark.range(40).selectExpr("id AS account_id", "DATE '1997-01-01' AS opened_on")
+    scan, opened = KeyedTable._scan, set()
+
+    def watched(table, folders):
+        rows = scan(table, folders)
+        opened.update(urlparse(uri).path for uri in rows.inputFiles())
+        return rows
+
+    def delivery(ids):
+        rows = [odd_rows.movement(n, n, "970301", "1", str(n % 25), account_id=n // 25) for n in ids]
+        return spark.createDataFrame(raw_table("trans", rows))
+
+    def files_and_rows_read(history):
+        merged = IncrementalLedger(accounts, f"{tmp_path}/{history}", ids_per_range=50, accounts_per_range=2)
+        merged.merge(delivery(range(1, history)), 1)
+        opened.clear()
+        merged.merge(delivery([0, 1]), 2)
+        return len(opened), sum(pq.read_metadata(path).num_rows for path in opened)
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched)
+    assert files_and_rows_read(history=1000) == files_and_rows_read(history=100)
+
+
 def test_the_monitor_counts_a_repeat_once_across_restarts(spark, expected, landing, tmp_path):
     for rows in PAYMENT_BATCHES:
         arrive(landing, "card_tx", rows)
         monitor = HourlyFraudMonitor(spark, str(tmp_path))
         for query in monitor.follow(landing):
             query.awaitTermination()
+    assert any(tmp_path.glob("progress/hours/state/**/*.sst"))
     hours = """SELECT day_index, hour_of_day, count(*) AS transactions, sum(is_fraud)::BIGINT AS fraudes,
         sum(amount) AS montant_total, 1e4 * fraudes / transactions AS fraudes_pour_10000
         FROM silver_card_tx GROUP BY day_index, hour_of_day"""
