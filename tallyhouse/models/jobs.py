@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import credit, fraud, loans, marketing
 from tallyhouse.models.build import train_models
+from tallyhouse.models.drift import input_stability
 from tallyhouse.models.linear_scorer import strongest_inputs
 from tallyhouse.operators.bootstrap import auc_interval
 from tallyhouse.operators.ranking_metrics import ranking_metrics
@@ -23,12 +24,12 @@ log = logging.getLogger(__name__)
 
 
 def _time_split(spark: SparkSession, data_dir: str) -> fraud.TimeSplit:
-    return fraud.split_by_time(LiveTables(spark, data_dir, reused=["silver_card_tx"]))
+    return fraud.split_by_time(LiveTables(spark, data_dir))
 
 
 def models_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and evaluate all four models, store their tables, and return their 22 metrics."""
-    return train_models(Warehouse(spark, out_dir), LiveTables(spark, data_dir, reused=["silver_card_tx"]))
+    return train_models(Warehouse(spark, out_dir), LiveTables(spark, data_dir))
 
 
 def loan_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +117,11 @@ def marketing_lift_deciles(spark: SparkSession, data_dir: str, out_dir: str | No
     return Warehouse(spark, out_dir).write("ml_marketing_deciles", marketing.lift_deciles(scores))
 
 
+def model_input_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift of each input of the fraud and loan models between two periods, as a population stability index."""
+    return input_stability(LiveTables(spark, data_dir))
+
+
 def score_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each component and the amount rank frauds alone: exact ROC-AUC, Gini, average precision and KS."""
     return ranking_metrics(LiveTables(spark, data_dir).payments(), [*COMPONENTS, "amount"], "is_fraud")

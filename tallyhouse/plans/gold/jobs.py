@@ -5,10 +5,13 @@ Each stores its result in `out_dir` in place of the last, by default in a new sh
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.plans.gold.build import build_gold
+from tallyhouse.plans.gold.snapshots import load_account_history
 from tallyhouse.plans.live import MOVEMENTS, LiveTables
 from tallyhouse.plans.silver.build import build_silver
 from tallyhouse.plans.warehouse import Warehouse
@@ -64,6 +67,19 @@ def dim_account(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _store(LiveTables(spark, data_dir), out_dir, "dim_account")
 
 
+def dim_account_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each account's owner age band, loan flag and best card, over one load per year end.
+
+    If `out_dir` holds a history already, the loads go on from its last one.
+    """
+    holdings = ("account", "client", "disposition", "card", "loan")
+    tables = LiveTables(spark, data_dir, reused=[f"silver_{name}" for name in holdings])
+    year_ends = [date(year, 12, 31) for year in range(tables.period.first_year, tables.period.last_year + 1)]
+    with scratch_space(spark):
+        history = load_account_history(tables, f"{Warehouse(spark, out_dir).root}/history/dim_account", year_ends)
+    return history.read()
+
+
 def dim_tx_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The kinds of movement by channel and purpose, each with a surrogate key."""
     return _store(LiveTables(spark, data_dir), out_dir, "dim_tx_type")
