@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
 import os
 import sys
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.platform import STAGES, choose_stages, run
 from tallyhouse.plans.quality.gate import PublicationBlocked
 from tallyhouse.plans.tables import Period
+from tallyhouse.plans.views import run_sql
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import SINGLE_MACHINE_SETTINGS, build_session
 
 
@@ -29,10 +33,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("stages", nargs="*", metavar="stage", help=f"any of {', '.join(STAGES)}; by default all")
     parser.add_argument("--source", help="folder of delivered files, laid out as <source>/<table>/<file>")
     parser.add_argument("--out", required=True, help="folder of the warehouse")
+    parser.add_argument("--questions", help="folder of further questions, as SQL files with header lines")
+    parser.add_argument("--sql", metavar="QUERY", help="run no stage, but print a query on the stored tables as CSV")
     parser.add_argument("--no-models", action="store_true", help="skip the training of the models")
     parser.add_argument("--years", nargs=2, type=int, default=(), metavar=("FIRST", "LAST"), help="the period covered")
     parser.add_argument("--local", metavar="MEMORY", help="run on this machine's cores with this much memory, as in 8g")
     options = parser.parse_args(arguments)
+    if options.sql:
+        rows = run_sql(Warehouse(_session(options.local), options.out), options.sql)
+        csv.writer(sys.stdout, lineterminator="\n").writerows(chain([rows.columns], rows.toLocalIterator()))
+        return 0
     try:
         stages = choose_stages(options.stages or STAGES, options.source, models=not options.no_models)
         period = Period(*options.years)
@@ -43,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log = logging.getLogger("tallyhouse")
     log.setLevel(logging.INFO)
     try:
-        run(_session(options.local), options.source, options.out, stages, period=period)
+        run(_session(options.local), options.source, options.out, stages, period=period, question_dir=options.questions)
     except PublicationBlocked as blocked:
         log.error("%s", blocked)
         return 1

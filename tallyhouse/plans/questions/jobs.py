@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.plans.gold.build import build_gold
 from tallyhouse.plans.live import MOVEMENTS, LiveTables
+from tallyhouse.plans.quality.gate import evaluate_rules
 from tallyhouse.plans.questions import customers, deposits, fraud, insights, loans, monitoring, targeting
-from tallyhouse.plans.questions.catalogue import QUESTIONS
+from tallyhouse.plans.questions.catalogue import QUESTIONS, answer_table
 from tallyhouse.plans.questions.export import export_answers
+from tallyhouse.plans.questions.folder import ANALYST_QUESTIONS, read_questions
+from tallyhouse.plans.silver.build import build_silver
+from tallyhouse.plans.views import run_sql
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, together
 
 # The tables that several questions read.
 _LEDGER_TABLES = (MOVEMENTS, "silver_account", "fact_account_month")
@@ -26,6 +32,35 @@ def analysis_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return export_answers(Warehouse(spark, out_dir), LiveTables(spark, data_dir, MUCH_ASKED)).drop("question")
 
 
+def client_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the warehouse, whatever the gate says, and ask it in SQL for each client's position over all accounts."""
+    built = Warehouse(spark, out_dir, data_dir)
+    build_silver(built)
+    together(spark, lambda: build_gold(built), lambda: built.write("quality_results", evaluate_rules(built)))
+    reopened = Warehouse(spark, built.root)
+    return run_sql(reopened, customers.CLIENT_POSITIONS.format(last_month=reopened.period.last_month))
+
+
+def analyst_answers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, question_dir: str = ANALYST_QUESTIONS
+) -> DataFrame:
+    """Build gold, export the answers to a folder of SQL questions, and return all their rows under their headings."""
+    questions, warehouse = read_questions(spark, question_dir), Warehouse(spark, out_dir, data_dir)
+    build_silver(warehouse)
+    build_gold(warehouse)
+    headings = export_answers(warehouse, questions=questions).select("question_id", "domain", "title")
+    rows = headings.select("question_id").limit(0)
+    for question in questions:
+        answer = warehouse[answer_table(question.question_id)].withColumn("question_id", F.lit(question.question_id))
+        rows = rows.unionByName(answer, allowMissingColumns=True)
+    return headings.join(rows, "question_id")
+
+
+def answer_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January's counter withdrawals, the strong scorecard variables, the leading components and the largest regions."""
+    return insights.answer_highlights(_answers(LiveTables(spark, data_dir), "Q04", "Q16", "F04", "G02"))
+
+
 def deposit_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures on growth, revenue, concentration and seasons."""
     tables = LiveTables(spark, data_dir, _LEDGER_TABLES)
