@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.build import train_models
 from tallyhouse.plans.bronze.jobs import bronze_load
+from tallyhouse.plans.gold.build import profile_gold
 from tallyhouse.plans.live import LiveTables
 from tallyhouse.plans.quality.gate import evaluate_rules
 from tallyhouse.plans.quality.jobs import MUCH_CHECKED
 from tallyhouse.plans.questions.catalogue import QUESTIONS
 from tallyhouse.plans.questions.jobs import MUCH_ASKED
 from tallyhouse.plans.reports import dashboard, governance
+from tallyhouse.plans.reports.trace import trace_delivery
 from tallyhouse.plans.silver.build import store_fix_log
 from tallyhouse.plans.silver.jobs import quarantine_rows
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently, together
+from tallyhouse.sources.lines import parse_lines, read_lines
 from tallyhouse.sources.storage import scratch_space
 
 
@@ -31,7 +34,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Document every gold table and column with its real type, key role and size."""
     with scratch_space(spark):
-        dictionary = governance.data_dictionary(LiveTables(spark, data_dir, MUCH_CHECKED))
+        dictionary = governance.data_dictionary(profile_gold(LiveTables(spark, data_dir, MUCH_CHECKED)))
     return Warehouse(spark, out_dir).write("data_dictionary", dictionary)
 
 
@@ -52,20 +55,32 @@ def source_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return governance.source_lineage(bronze_load(spark, data_dir, out_dir))
 
 
+def delivery_record_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the delivered lines to gold, and trace every record to its gold row or to the reason it was set aside."""
+    with scratch_space(spark):
+        return trace_delivery(Warehouse(spark, out_dir), parse_lines(read_lines(spark, data_dir)))
+
+
 def dashboard_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None, models: bool = True) -> DataFrame:
     """Rebuild what the five dashboard views show, and return their figures.
 
-    With `models` off, the model figures come from the tables already in `out_dir`, if there are any.
+    With `models` off, the model figures are left out. The lineage figures describe the raw tables' own files.
     """
     tables, warehouse = LiveTables(spark, data_dir, [*MUCH_ASKED, "silver_transaction"]), Warehouse(spark, out_dir)
     shown = [question for question in QUESTIONS.values() if question.table in dashboard.TABLES_SHOWN]
+
+    def store_lineage() -> None:
+        files = warehouse.write("load_log", governance.raw_files(tables))
+        warehouse.write("source_lineage", governance.source_lineage(files))
+
     with scratch_space(spark):
         together(
             spark,
+            store_lineage,
             lambda: train_models(warehouse, tables) if models else None,
             lambda: concurrently(spark, lambda asked: warehouse.write(asked.table, asked.answer(tables)), shown),
             lambda: warehouse.write("quality_results", evaluate_rules(tables)),
             lambda: warehouse.write("layer_reconciliation", governance.layer_reconciliation(tables)),
             lambda: store_fix_log(Warehouse(spark, warehouse.root, data_dir)),
         )
-    return warehouse.write("dashboard_figures", dashboard.dashboard_figures(warehouse))
+    return warehouse.write("dashboard_figures", dashboard.dashboard_figures(warehouse, models))
