@@ -22,11 +22,6 @@ def count_vectors(sets: Sequence[np.ndarray], groups: int) -> np.ndarray:
     return np.array(counts, np.int32)
 
 
-def reaches(overlap: np.ndarray | int, both_sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
-    """Whether two sets with this overlap and these summed sizes have a Jaccard similarity from `threshold`."""
-    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
-
-
 @dataclass(frozen=True)
 class _Node:
     """A box per child: its upper corner and its smallest set size. The children of a leaf are point numbers."""
@@ -60,7 +55,8 @@ class CountTree:
         while pending:
             node, probes = pending.pop()
             bound = np.minimum(self._points[probes, None], node.corners).sum(axis=2)
-            possible = reaches(bound, self._sizes[probes, None] + np.maximum(node.smallest, bound), threshold)
+            least_union = self._sizes[probes, None] + np.maximum(node.smallest - bound, 0)
+            possible = bound * threshold.denominator >= least_union * threshold.numerator
             if isinstance(node.children, list):
                 pending += [(node.children[i], probes[possible[:, i]]) for i in np.flatnonzero(possible.any(axis=0))]
             else:

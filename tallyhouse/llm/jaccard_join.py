@@ -13,6 +13,7 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -26,11 +27,13 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.llm.batches import Columns, Words, map_groups, map_slices, scramble, shingles, starts_run
 from tallyhouse.llm.components import roots
 from tallyhouse.llm.corpus import one_per_id, texts_by_id, without_ids
-from tallyhouse.llm.count_tree import CountTree, count_vectors, reaches
+from tallyhouse.llm.count_tree import CountTree, count_vectors
 from tallyhouse.llm.postings import shared_keys
 from tallyhouse.operators.skew import salted_join, sift, with_group_totals
 from tallyhouse.sources.storage import distil, materialize
 
+TILE_WEIGHT = 125_000
+
 # What a document weighs in a tile besides its shingles, so that a tile holds few documents even if they are tiny.
 _DOCUMENT_WEIGHT = 1000
 _MOST_COORDINATES = 1024
@@ -45,6 +48,12 @@ class _Similarity:
     width: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, width: int, threshold: float) -> _Similarity:
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("width must be positive, and threshold above 0 and at most 1")
+        return cls(width, Fraction(threshold).limit_denominator(1_000_000))
+
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, sorted."""
         words = Words.of(texts)
@@ -81,24 +90,39 @@ class _Similarity:
         return np.concatenate(keys), np.repeat(batch["doc_id"].to_numpy(), counts)
 
     def link(self, tile: pa.RecordBatch) -> Columns:
-        """Search a tile's `probes` in the tree of its `indexed` documents. Returns each label that joins a smaller."""
-        sets = self.sets(tile["text"])
-        points = count_vectors(sets, min(2 * self.slack(max(map(len, sets))) + 16, _MOST_COORDINATES))
-        probes, indexed = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("probes", "indexed"))
-        before = tile["label"].to_numpy()
+        """Each `label` of a tile that links join to a smaller one. Pairs that are connected already are skipped."""
+        sets, before = self.sets(tile["text"]), tile["label"].to_numpy()
         labels = before.copy()
-        for left, right in CountTree(points, indexed).candidates(probes, self.threshold):
+        for left, right in self._candidates(tile, sets):
             apart = labels[left] != labels[right]
-            if len(probes) == len(sets) == len(indexed):
-                apart &= left < right
             for a, b in zip(left[apart].tolist(), right[apart].tolist(), strict=True):
-                if labels[a] != labels[b] and self._verify(sets[a], sets[b]):
+                if labels[a] != labels[b] and _jaccard(sets[a], sets[b]) >= self.threshold:
                     labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
         return {"doc_id": before[labels != before], "root": labels[labels != before]}
 
-    def _verify(self, left: np.ndarray, right: np.ndarray) -> bool:
-        overlap = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
-        return reaches(overlap, len(left) + len(right), self.threshold)
+    def pair(self, tile: pa.RecordBatch) -> Columns:
+        """Every link within a tile."""
+        sets, ids = self.sets(tile["text"]), tile["doc_id"].to_pylist()
+        links = [
+            (*sorted((ids[a], ids[b])), float(similarity))
+            for left, right in self._candidates(tile, sets)
+            for a, b in zip(left.tolist(), right.tolist(), strict=True)
+            if (similarity := _jaccard(sets[a], sets[b])) >= self.threshold
+        ]
+        return {name: [link[place] for link in links] for place, name in enumerate(("left_id", "right_id", "jaccard"))}
+
+    def _candidates(self, tile: pa.RecordBatch, sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs, each once, that survive a search for the tile's `probes` in the tree of its `indexed` rows."""
+        points = count_vectors(sets, min(2 * self.slack(max(map(len, sets))) + 16, _MOST_COORDINATES))
+        probes, indexed = (tile[side].to_numpy(zero_copy_only=False) for side in ("probes", "indexed"))
+        for left, right in CountTree(points, np.flatnonzero(indexed)).candidates(np.flatnonzero(probes), self.threshold):
+            once = (left < right) | ~indexed[left]
+            yield left[once], right[once]
+
+
+def _jaccard(left: np.ndarray, right: np.ndarray) -> Fraction:
+    overlap = int(np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left))
+    return Fraction(overlap, len(left) + len(right) - overlap)
 
 
 def _fullest_groups(tokens: np.ndarray, slack: int, size_class: int) -> np.ndarray:
@@ -116,7 +140,7 @@ def _fullest_groups(tokens: np.ndarray, slack: int, size_class: int) -> np.ndarr
 
 
 def similarity_classes(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = 125_000
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = TILE_WEIGHT
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links reach from it.
 
@@ -127,10 +151,21 @@ def similarity_classes(
     A null or blank text has an empty set and links with nothing. Ids follow `one_per_id`, other columns are
     ignored, and an empty table gives no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    similarity = _Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
-    return distil(documents.sparkSession, lambda: _classes(texts_by_id(documents), similarity, tile_weight))
+    similarity = _Similarity.of(width, threshold)
+    return distil(documents.sparkSession, lambda: _Join(documents, similarity, tile_weight).classes())
+
+
+def similar_pairs(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, tile_weight: int = TILE_WEIGHT
+) -> DataFrame:
+    """The links behind `similarity_classes`: `left_id`, the greater `right_id`, and their `jaccard` similarity.
+
+    Of documents with equal sets the smallest id stands for all, and each of the others is paired with it alone.
+    Every link between different sets is listed, so a crowd of near copies gives a number of rows that grows with
+    its square. Where classes are enough, ask for those.
+    """
+    similarity = _Similarity.of(width, threshold)
+    return distil(documents.sparkSession, lambda: _Join(documents, similarity, tile_weight).pairs())
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -139,24 +174,35 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return without_ids(documents, similarity_classes(documents, width, threshold).where("doc_id <> component_id"))
 
 
-def _classes(texts: DataFrame, similarity: _Similarity, tile_weight: int) -> DataFrame:
-    described = materialize(map_slices(texts, similarity.describe, "doc_id long, n_shingles long, digest binary"))
-    twinned = with_group_totals(described, ["digest"], ["doc_id"], twin=("min", "doc_id"))
-    sets = materialize(twinned.selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, twin) AS twin"))
+class _Join:
+    """The stored tables of one join: each document's set size and `twin`, the cells' members, and their texts."""
 
-    members = materialize(_cell_members(texts, sets, similarity, tile_weight))
-    member_texts = materialize(sift(texts, members, ["doc_id"])[0].join(members, "doc_id", "left_semi"))
+    def __init__(self, documents: DataFrame, similarity: _Similarity, tile_weight: int) -> None:
+        texts, self._similarity, self._tile_weight = texts_by_id(documents), similarity, tile_weight
+        described = materialize(map_slices(texts, similarity.describe, "doc_id long, n_shingles long, digest binary"))
+        twinned = with_group_totals(described, ["digest"], ["doc_id"], twin=("min", "doc_id"))
+        self._sets = materialize(twinned.selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, twin) AS twin"))
+        self._members = materialize(_cell_members(texts, self._sets, similarity, tile_weight))
+        self._texts = materialize(sift(texts, self._members, ["doc_id"])[0].join(self._members, "doc_id", "left_semi"))
 
-    def link(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(member_texts, "doc_id").groupBy("cell", "tile")
-        return map_groups(tiles, similarity.link, "doc_id long, root long")
+    def classes(self) -> DataFrame:
+        def link(seats: DataFrame) -> DataFrame:
+            return self._per_tile(seats, self._similarity.link, "doc_id long, root long")
 
-    linked = roots(link(_overlapping_tiles(members)))
-    remaining = materialize(_remaining_tiles(members, linked, tile_weight))
-    if not remaining.isEmpty():
-        linked = roots(linked.unionByName(link(remaining)))
-    labelled = salted_join(sets, linked.withColumnRenamed("doc_id", "twin"), ["twin"], ["doc_id"], "left")
-    return labelled.selectExpr("doc_id", "n_shingles", "coalesce(root, twin) AS component_id")
+        linked = roots(link(_overlapping_tiles(self._members)))
+        remaining = materialize(_remaining_tiles(self._members, linked, self._tile_weight))
+        if not remaining.isEmpty():
+            linked = roots(linked.unionByName(link(remaining)))
+        labelled = salted_join(self._sets, linked.withColumnRenamed("doc_id", "twin"), ["twin"], ["doc_id"], "left")
+        return labelled.selectExpr("doc_id", "n_shingles", "coalesce(root, twin) AS component_id")
+
+    def pairs(self) -> DataFrame:
+        seats = _paired_blocks(self._members, block="pmod(xxhash64(doc_id), tiles)", partners="tiles")
+        links = self._per_tile(seats, self._similarity.pair, "left_id long, right_id long, jaccard double")
+        return links.distinct().union(self._sets.where("doc_id <> twin").selectExpr("twin", "doc_id", "1D"))
+
+    def _per_tile(self, seats: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+        return map_groups(seats.join(self._texts, "doc_id").groupBy("cell", "tile"), function, schema)
 
 
 def _cell_members(texts: DataFrame, sets: DataFrame, similarity: _Similarity, tile_weight: int) -> DataFrame:
@@ -193,7 +239,7 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
 def _remaining_tiles(members: DataFrame, linked: DataFrame, tile_weight: int) -> DataFrame:
     """Seats at which, in each cell of several tiles, those outside the main class meet every member.
 
-    The outsiders fill the cell's first blocks. A tile pairs one of those, which probes, with itself or a later one.
+    The outsiders fill the cell's first blocks, and the blocks of the main class are paired with those alone.
     """
     labelled = members.where("tiles > 1").join(linked, "doc_id", "left")
     labelled = materialize(labelled.selectExpr("cell", "doc_id", "weight", "coalesce(root, doc_id) AS label"))
@@ -207,16 +253,17 @@ def _remaining_tiles(members: DataFrame, linked: DataFrame, tile_weight: int) ->
     )
     draw = "xxhash64(doc_id)"
     block = f"if(label = main, outer_blocks + pmod({draw}, main_blocks), pmod({draw}, outer_blocks))"
-    return (
-        salted_join(labelled, cells.where("outer_blocks > 0"), ["cell"], ["doc_id"])
-        .selectExpr("*", f"{block} AS block")
-        .selectExpr("*", "explode(sequence(0, outer_blocks - 1 + if(label = main, 0, main_blocks))) AS other")
-        .selectExpr(
-            "cell",
-            "shiftleft(least(block, other), 32) + greatest(block, other) AS tile",
-            "doc_id",
-            "label",
-            "block <= other AS probes",
-            "block >= other AS indexed",
-        )
+    unsettled = salted_join(labelled, cells.where("outer_blocks > 0"), ["cell"], ["doc_id"])
+    return _paired_blocks(unsettled, block, "outer_blocks + if(label = main, 0, main_blocks)", "label")
+
+
+def _paired_blocks(members: DataFrame, block: str, partners: str, *kept: str) -> DataFrame:
+    """Seat each member in the tiles that pair its block with each of the first `partners`. The lower block probes."""
+    return members.selectExpr("*", f"{block} AS block", f"explode(sequence(0, {partners} - 1)) AS other").selectExpr(
+        "cell",
+        "shiftleft(least(block, other), 32) + greatest(block, other) AS tile",
+        "doc_id",
+        *kept,
+        "block <= other AS probes",
+        "block >= other AS indexed",
     )

@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.llm import jaccard_join, jobs
 from tallyhouse.llm.components import roots
 from tallyhouse.llm.count_tree import CountTree, count_vectors
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tallyhouse.llm.postings import shared_keys
 from tallyhouse.sources.storage import small_table
 from tests.llm.texts import ODD_TEXTS, by_id, edited, prose, shingle_set, split_words, stated, table_of
@@ -51,6 +51,16 @@ def test_classes_match_all_pairs(spark, like_a_cluster, width, percent, tile_wei
     assert sorted(actual.collect()) == sorted(expected)
 
 
+def test_pairs_hold_every_link_between_different_sets(spark, like_a_cluster):
+    texts = families(seed=1)
+    sets = {doc_id: frozenset(shingle_set(split_words(text), 5)) for doc_id, text in sorted(texts.items())}
+    first = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(first.values()), 2))
+    copies = [(first[own], doc_id, 1) for doc_id, own in sets.items() if first.get(own, doc_id) != doc_id]
+    actual = similar_pairs(table_of(spark, texts), tile_weight=4000)
+    assert sorted(actual.collect()) == sorted([pair for pair in pairs if pair[2] >= 0.8] + copies)
+
+
 def test_the_threshold_is_inclusive_and_the_smallest_id_stays(spark):
     words = [f"w{number}" for number in range(10)]
     texts = {7: words, 3: words[:8], 5: [*words[:7], "other"]}
