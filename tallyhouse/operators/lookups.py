@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.skew import lookup_join
+
 
-def mark_known(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def mark_known(rows: DataFrame, column: str, keys: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add `known_<column>`: true where `keys`, which holds each value once, has the row's value, else null.
 
-    There is no broadcast hint, because key tables grow with the bank. Spark broadcasts them
-    while they are small, and beyond that splits the partitions of hot keys.
+    If one value may have more rows than a task can take, name columns that tell them apart as `spread_by`.
+    The keys are then measured, and the join is salted unless they are few enough to be broadcast.
     """
-    return rows.join(keys.selectExpr(column, f"true AS known_{column}"), column, "left")
+    return _join(rows, keys.selectExpr(column, f"true AS known_{column}"), column, spread_by, "left")
 
 
-def keep_known(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def keep_known(rows: DataFrame, column: str, keys: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """The rows that `mark_known` marks true. Spark can bound the size of a semi join, unlike that of an outer one."""
-    return rows.join(keys.select(column), column, "left_semi").selectExpr("*", f"true AS known_{column}")
+    return _join(rows, keys.select(column), column, spread_by, "left_semi").selectExpr("*", f"true AS known_{column}")
+
+
+def _join(rows: DataFrame, keys: DataFrame, column: str, spread_by: Sequence[str], how: str) -> DataFrame:
+    return lookup_join(rows, keys, [column], spread_by, how) if spread_by else rows.join(keys, column, how)

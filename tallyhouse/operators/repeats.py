@@ -24,16 +24,19 @@ def first_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def mark_repeats(rows: DataFrame, key: Sequence[str], arrival: str, among: str = "true") -> DataFrame:
     """Add `is_repeat`: true for the rows, of those meeting `among`, that aren't their key's first arrival.
 
-    Keys are counted with map-side aggregation and only the repeated ones are joined back. That
-    list is stored first: Spark then broadcasts it if it is small, and otherwise can split the
-    partition of a hot key, which it cannot do against an aggregate.
+    Keys are counted with map-side aggregation and only the repeated ones are joined back, each under
+    those of 64 salts that its copies have. That list is stored first: Spark then broadcasts it if it
+    is small, and otherwise can split a hot key further, which it cannot do against an aggregate.
     """
+    salted = rows.select("*", *named(_salt=f"int(pmod(xxhash64({arrival}), 64))"))
     repeated = materialize(
-        rows.where(among)
+        salted.where(among)
         .groupBy(*key)
-        .agg(*named(_first_arrival=f"min({arrival})", _copies="count(*)"))
+        .agg(*named(_first_arrival=f"min({arrival})", _copies="count(*)", _salts="bit_or(shiftleft(1L, _salt))"))
         .where("_copies > 1")
-        .drop("_copies")
+        .selectExpr("*", "explode(sequence(0, 63)) AS _salt")
+        .where("bit_get(_salts, _salt) = 1")
+        .drop("_copies", "_salts")
     )
     is_repeat = f"(({among}) AND {arrival} > _first_arrival) IS TRUE AS is_repeat"
-    return rows.join(repeated, list(key), "left").selectExpr(*rows.columns, is_repeat)
+    return salted.join(repeated, [*key, "_salt"], "left").selectExpr(*rows.columns, is_repeat)

@@ -11,6 +11,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.functions.measures import cents
 from tallyhouse.operators.lookups import mark_known
 from tallyhouse.operators.reshaping import union_all
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.catalogue import CLEANINGS
 from tallyhouse.plans.tables import Tables
@@ -37,14 +38,17 @@ def layers(raw: str) -> Scope:
     return rows
 
 
+def _openings(tables: Tables) -> DataFrame:
+    return tables["silver_account"].selectExpr("account_id", "opened_on", "true AS known_account_id")
+
+
 def _with_account(tables: Tables, rows: DataFrame) -> DataFrame:
-    openings = tables["silver_account"].selectExpr("account_id", "opened_on", "true AS known_account_id")
-    return rows.join(openings, "account_id", "left")
+    return rows.join(_openings(tables), "account_id", "left")
 
 
 def movements(tables: Tables) -> DataFrame:
     """Movements with their account's opening date."""
-    return _with_account(tables, tables.movements())
+    return lookup_join(tables.movements(), _openings(tables), ["account_id"], ["trans_id"], "left")
 
 
 def movement_ids(tables: Tables) -> DataFrame:

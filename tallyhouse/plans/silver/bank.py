@@ -173,6 +173,7 @@ TRANSACTION = Cleaning(
     ),
     numbers=["amount", "balance"],
     for_rules=[Field("row_id", "bigint", "raw_row_id")],
+    spread_by=["row_id"],
     parents={"account_id": ACCOUNT.name},
     rules=[
         Require(

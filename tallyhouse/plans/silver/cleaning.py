@@ -82,7 +82,8 @@ class Cleaning:
 
     `numbers` lists the raw fields to read as numbers. `parents` maps an id column to the silver
     table that must hold it, and gives the rules a `known_<column>` to test. `for_rules` are further
-    fields that the rules need but the table doesn't keep.
+    fields that the rules need but the table doesn't keep. `spread_by` names fields that salt the parent
+    lookups of a table in which one parent may have more rows than a task can take.
     """
 
     name: str
@@ -93,6 +94,7 @@ class Cleaning:
     parents: Mapping[str, str] = field(default_factory=dict)
     for_rules: Sequence[Field] = ()
     fixes: Sequence[Fix] = ()
+    spread_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -125,14 +127,14 @@ class Cleaning:
         """The silver rows alone: the short way when nobody asks about the rejected ones."""
         rows = self.typed(raw, evidence=False)
         for column, parent in self.parents.items():
-            rows = keep_known(rows, column, tables[parent])
+            rows = keep_known(rows, column, tables[parent], self.spread_by)
         return keep_passing(rows, self.rules).selectExpr(*self.columns)
 
     def screen(self, raw: DataFrame, tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
         """Every typed row with the `rule_id` that rejects it, null if it is accepted."""
         rows = self.typed(raw)
         for column, parent in self.parents.items():
-            rows = mark_known(rows, column, tables[parent])
+            rows = mark_known(rows, column, tables[parent], self.spread_by)
         return self.with_evidence(mark_rejected(rows, self.rules))
 
     def with_evidence(self, marked: DataFrame) -> DataFrame:

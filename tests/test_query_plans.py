@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.plans.live import LiveTables
 from tallyhouse.plans.questions import jobs
 from tallyhouse.plans.silver.bank import TRANSACTION
@@ -55,12 +57,12 @@ def test_unused_sides_of_the_account_dimension_are_not_read(spark, tiny_dir):
     assert "card_id#" not in plan
 
 
-def test_the_join_of_a_hot_account_is_split(spark, tmp_path, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+def test_the_joins_of_a_hot_account_and_a_hot_id_are_salted(spark, tmp_path, like_a_cluster, configure, monkeypatch):
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     copies = [movement(row_id, 1, "970101", str(row_id), "1") for row_id in range(5000)]
     tables = LiveTables(spark, write_raw_tables(tmp_path, TABLES | {"trans": copies}))
     screened = TRANSACTION.screen(tables.raw("trans").repartition(6), tables).select("rule_id")
     assert sum(row.rule_id is None for row in screened.collect()) == 1
-    assert set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan_of(screened))) == {"account_id", "trans_id"}
+    assert set(re.findall(r"SortMergeJoin \[(\w+)#\w+, _salt#", plan_of(screened))) == {"account_id", "trans_id"}
+    assert max(row["count"] for row in screened.groupBy(F.spark_partition_id()).count().collect()) < 1500
