@@ -17,14 +17,14 @@ from tallyhouse.plans.quality.gate import PublicationBlocked
 from tallyhouse.plans.tables import Period
 from tallyhouse.plans.views import run_sql
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import SINGLE_MACHINE_SETTINGS, build_session
+from tallyhouse.session import SHORT_RUN_SETTINGS, SINGLE_MACHINE_SETTINGS, build_session
 
 
-def _session(local_memory: str | None) -> SparkSession:
-    if not local_memory:
+def _session(options: argparse.Namespace) -> SparkSession:
+    if not options.local:
         return build_session()
-    sizes = {"spark.driver.memory": local_memory, "spark.sql.shuffle.partitions": str(os.cpu_count())}
-    return build_session("local[*]", SINGLE_MACHINE_SETTINGS | sizes)
+    sizes = {"spark.driver.memory": options.local, "spark.sql.shuffle.partitions": str(os.cpu_count())}
+    return build_session("local[*]", SINGLE_MACHINE_SETTINGS | sizes | (SHORT_RUN_SETTINGS if options.short else {}))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,9 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("--no-models", action="store_true", help="skip the training of the models")
     parser.add_argument("--years", nargs=2, type=int, default=(), metavar=("FIRST", "LAST"), help="the period covered")
     parser.add_argument("--local", metavar="MEMORY", help="run on this machine's cores with this much memory, as in 8g")
+    parser.add_argument("--short", action="store_true", help="with --local, tune the JVM for a run of a few minutes")
     options = parser.parse_args(arguments)
     if options.sql:
-        rows = run_sql(Warehouse(_session(options.local), options.out), options.sql)
+        rows = run_sql(Warehouse(_session(options), options.out), options.sql)
         csv.writer(sys.stdout, lineterminator="\n").writerows(chain([rows.columns], rows.toLocalIterator()))
         return 0
     try:
@@ -53,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log = logging.getLogger("tallyhouse")
     log.setLevel(logging.INFO)
     try:
-        run(_session(options.local), options.source, options.out, stages, period=period, question_dir=options.questions)
+        run(_session(options), options.source, options.out, stages, period=period, question_dir=options.questions)
     except PublicationBlocked as blocked:
         log.error("%s", blocked)
         return 1

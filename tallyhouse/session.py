@@ -37,6 +37,9 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
+# A run of a few minutes ends before the JVM's optimising compiler pays off. Longer runs are slower with this.
+SHORT_RUN_SETTINGS = {"spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseTransparentHugePages"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit's choice stands."""

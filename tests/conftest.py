@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import SINGLE_MACHINE_SETTINGS, build_session
+from tallyhouse.session import SHORT_RUN_SETTINGS, SINGLE_MACHINE_SETTINGS, build_session
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -17,9 +17,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         **SINGLE_MACHINE_SETTINGS,
+        **SHORT_RUN_SETTINGS,
         "spark.driver.memory": "6g",
-        # Tests are nearly all planning, for which the JVM's optimising compiler comes too late.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
