@@ -26,8 +26,9 @@ def stability_index(
     counted = values.groupBy("variable", "value").agg(*named(base="count_if(is_base)", recent="count_if(NOT is_base)"))
     placed = with_running_totals(counted, ["base", "recent"], order=["value"], by=["variable"])
     bin_number = f"least({bins} * (running_base - base) DIV greatest(total_base, 1), {bins - 1})"
+    share = "(sum({0}) + 0.5D) / (max(total_{0}) + 0.5D)".format
     binned = placed.groupBy("variable", *named(n_base="total_base", n_recent="total_recent", bin=bin_number)).agg(
-        *named(was="(sum(base) + 0.5D) / (max(total_base) + 0.5D)", now="(sum(recent) + 0.5D) / (max(total_recent) + 0.5D)")
+        *named(was=share("base"), now=share("recent"))
     )
     index = binned.groupBy("variable", "n_base", "n_recent").agg(
         *named(psi="if(least(n_base, n_recent) > 0, sum((now - was) * ln(now / was)), NULL)")

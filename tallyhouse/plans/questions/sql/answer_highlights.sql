@@ -9,4 +9,5 @@ FROM listed WHERE value IS NOT NULL QUALIFY rang <= places
 UNION ALL
 SELECT 'january_withdrawals', 'part_retraits_pct', 1, max(part_retraits_pct) FROM seasonality WHERE mois = 1
 UNION ALL
-SELECT 'ordinary_withdrawals', 'part_retraits_pct', 1, avg(part_retraits_pct) FROM seasonality WHERE mois BETWEEN 2 AND 11
+SELECT 'ordinary_withdrawals', 'part_retraits_pct', 1, avg(part_retraits_pct)
+FROM seasonality WHERE mois BETWEEN 2 AND 11

@@ -62,7 +62,8 @@ def _business_key(table: RawTable) -> str:
 def _judge(table: RawTable, bronze: DataFrame, log: DataFrame) -> DataFrame:
     """A bronze table with typed ids, each record's origin, and the `refusal` that keeps it from cleaning, if any."""
     once_each = " AND ".join(
-        f"size(filter(header, name -> {one_of('lower(name)', table.names_of(column))})) = 1" for column in table.required
+        f"size(filter(header, name -> {one_of('lower(name)', table.names_of(column))})) = 1"
+        for column in table.required
     )
     files = log.where(log.tbl == table.name).select("earlier_rows", *named(_source_file="source_file", fits=once_each))
     values = {c: f"bigint({plausible(numeral(c))})" if table.is_id(c) else c for c in table.required}

@@ -42,7 +42,8 @@ def test_a_lookup_is_broadcast_only_within_its_bound(rows, table, like_a_cluster
 def test_group_totals_equal_a_window(rows, like_a_cluster):
     keyed = rows.dropna()
     totals = with_group_totals(keyed, ["key"], ["id"], n=("sum", "1"), lowest=("min", "id"))
-    window = keyed.selectExpr("key", "id", "count(*) OVER (PARTITION BY key) n", "min(id) OVER (PARTITION BY key) lowest")
+    by_key = "OVER (PARTITION BY key)"
+    window = keyed.selectExpr("key", "id", f"count(*) {by_key} AS n", f"min(id) {by_key} AS lowest")
     assert_same_rows(totals, window)
     assert fullest_partition(totals) < 750
 

@@ -16,7 +16,7 @@ PAYMENT_HEADER = f"row_id,Time,{','.join(f'V{number}' for number in range(1, 29)
 # Each file's header, and each of its records with the outcome or gold row that it must have.
 FILES = {
     "bank/district/d.asc": (";".join(f"A{n}" for n in range(1, 17)), {";".join(["1"] * 16): ("dim_district", 1)}),
-    "bank/account/Z.asc": ("account_id;district_id;frequency;opened", {f"1;1;{ACCOUNT}": "BAD_HEADER", "x": "MALFORMED"}),
+    "bank/account/Z.asc": ("account_id;district_id;frequency;day", {f"1;1;{ACCOUNT}": "BAD_HEADER", "x": "MALFORMED"}),
     "bank/account/a.asc": (
         'ACCOUNT_ID;district_id; "frequency" ;Date',
         {
