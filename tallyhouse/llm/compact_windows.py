@@ -11,13 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.batches import offsets_of, positions_in, starts_run
+from tallyhouse.llm.batches import offsets_of, positions_in, scramble, starts_run
 
 
 class CompactWindows(NamedTuple):
-    """The subsequences that start from `first` up to `last`, inclusive, all have the hash `minimum`."""
+    """The subsequences that start from `first` up to `last`, inclusive, all have one `signature`. In text order."""
 
-    minimum: np.ndarray
+    signature: np.ndarray
     first: np.ndarray
     last: np.ndarray
 
@@ -41,7 +41,18 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, le
         first, last = np.maximum(lefts, centres - length + 1), np.minimum(centres, ends[stretch] - length)
         found.append((values[lowest][first <= last], first[first <= last], last[first <= last]))
         starts, ends = np.concatenate([lefts, centres[np.roll(leftmost, -1)] + 1]), np.concatenate([centres, ends])
-    return CompactWindows(*map(np.concatenate, zip(*found, strict=True)))
+    minimum, first, last = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(first)
+    return CompactWindows(minimum[order], first[order], last[order])
+
+
+def join_windows(one: CompactWindows, other: CompactWindows) -> CompactWindows:
+    """The interval join of two hash functions' windows: the subsequences that agree in both signatures."""
+    first = np.sort(np.concatenate([one.first, other.first]), kind="stable")
+    first = first[starts_run(first)]
+    in_one, in_other = (np.searchsorted(windows.first, first, side="right") - 1 for windows in (one, other))
+    signature = scramble(one.signature[in_one]) + other.signature[in_other]
+    return CompactWindows(signature, first, np.minimum(one.last[in_one], other.last[in_other]))
 
 
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

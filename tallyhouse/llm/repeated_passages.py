@@ -2,11 +2,12 @@
 
 A *window* is any run of `min_words` words, and is min-hashed by its shingles under several hash functions.
 
-1. Compact windows stand for all windows, and one shuffle tells which of their min-hashes another document has.
-2. Their intervals are joined across the hash functions. Where enough are shared, the text is a *candidate*.
-3. Each candidate window is verified against the first holders of its min-hashes. So a passage that a third of
+1. Compact windows stand for all windows. Their intervals are joined across the hash functions of a band, which
+   gives runs of windows one *signature*. A common phrase alone seldom makes two signatures equal.
+2. One shuffle tells which signatures another document has. Where any band is shared, the text is a *candidate*.
+3. Each candidate window is verified against the first holders of its signatures. So a passage that a third of
    the corpus holds is compared with a few sources, and never with all its copies.
-4. A first holder may have only part of a passage. So windows whose min-hashes are all shared, but which found no
+4. A first holder may have only part of a passage. So windows whose bands are all shared, but which found no
    source, are compared among each other by an exact hash. No word-for-word repeat is missed.
 """
 
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -35,7 +38,7 @@ from tallyhouse.llm.batches import (
     shingles,
     starts_run,
 )
-from tallyhouse.llm.compact_windows import CompactWindows, compact_windows, coverage, runs_of
+from tallyhouse.llm.compact_windows import CompactWindows, compact_windows, coverage, join_windows, runs_of
 from tallyhouse.llm.corpus import WORD, one_per_id, packed, texts_by_id, unpacked
 from tallyhouse.llm.postings import shared_keys
 from tallyhouse.operators.skew import sift, with_group_totals
@@ -57,19 +60,19 @@ class PassageRule:
     """When a window repeats: its shingles of `width` words have a Jaccard similarity from `threshold` with a
     window of an earlier document, which also holds its first and last shingle.
 
-    A window is examined if `agreeing` of its `hashes` min-hashes are shared. That is certain for an exact
-    repeat. At a similarity of 0.8 the defaults give a single window a chance of 97 %.
+    A window is examined if all min-hashes of one of its `bands` are shared. That is certain for an exact
+    repeat. At a similarity of 0.8 the defaults give a single window a chance of 95 %.
     """
 
     min_words: int = 50
     width: int = 5
     threshold: float = 0.8
-    hashes: int = 4
-    agreeing: int = 2
+    bands: int = 3
+    hashes_per_band: int = 2
 
     def __post_init__(self) -> None:
-        if not (1 <= self.width <= self.min_words and 1 <= self.agreeing <= self.hashes and 0 < self.threshold <= 1):
-            raise ValueError("need 1 <= width <= min_words, 1 <= agreeing <= hashes and 0 < threshold <= 1")
+        if min(self.width, self.bands, self.hashes_per_band) < 1 or self.length < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("counts must be positive, width at most min_words, and threshold above 0 and at most 1")
 
     @property
     def length(self) -> int:
@@ -128,7 +131,7 @@ def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 class _Windowed:
-    """A batch of texts: their words end to end, and their compact windows under all hash functions."""
+    """A batch of texts: their words end to end, and the compact windows of all bands."""
 
     def __init__(self, batch: pa.RecordBatch, rule: PassageRule) -> None:
         words = Words.of(batch["text"])
@@ -136,8 +139,9 @@ class _Windowed:
         self.words = words.hashes().astype(np.uint32)
         tokens = shingles(self.words, rule.width)
         starts, ends = self.offsets[:-1], self.offsets[1:] - rule.width + 1
-        trees = [compact_windows(scramble(tokens, seed), starts, ends, rule.length) for seed in range(rule.hashes)]
-        self.windows = CompactWindows(*map(np.concatenate, zip(*trees, strict=True)))
+        trees = (compact_windows(scramble(tokens, seed), starts, ends, rule.length) for seed in count())
+        bands = [reduce(join_windows, islice(trees, rule.hashes_per_band)) for _ in range(rule.bands)]
+        self.windows = CompactWindows(*map(np.concatenate, zip(*bands, strict=True)))
         self.holders = batch["doc_id"].to_numpy()[self.text_at(self.windows.first)]
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
@@ -157,26 +161,26 @@ def _shared_by_document(shared: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    def min_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def signatures(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         windowed = _Windowed(batch, rule)
-        return windowed.windows.minimum, windowed.holders
+        return windowed.windows.signature, windowed.holders
 
-    # A word and its space take two bytes at least, and usually about six.
+    # Each hash function has about two compact windows per window length, and a word about six bytes.
     (size,) = texts.agg(F.expr("coalesce(sum(octet_length(text)), 0)")).first()
-    shared = shared_keys(texts, min_hashes, expected=rule.hashes * size // (2 * rule.length))
-    suspects = materialize(_shared_by_document(shared).where(f"size(shared) >= {rule.agreeing}"))
+    shared = shared_keys(texts, signatures, expected=rule.bands * rule.hashes_per_band * size // (3 * rule.length))
+    suspects = materialize(_shared_by_document(shared))
     reread = sift(texts, suspects, ["doc_id"])[0].join(suspects, "doc_id")
-    return map_slices(reread, lambda batch: _join_intervals(batch, rule), _CANDIDATES)
+    return map_slices(reread, lambda batch: _shared_passages(batch, rule), _CANDIDATES)
 
 
-def _join_intervals(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The passages in which enough min-hashes are shared, each with its claims on earlier documents."""
+def _shared_passages(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The passages in which some band is shared, each with its claims on earlier documents."""
     windowed = _Windowed(batch, rule)
     size = len(windowed.words)
-    shared, sources = _first_holders(batch["shared"], windowed.windows.minimum)
+    shared, sources = _first_holders(batch["shared"], windowed.windows.signature)
     firsts, stops = windowed.windows.first[shared], windowed.windows.last[shared] + 1
     votes = coverage(firsts, stops, size)
-    starts, ends = runs_of(votes >= rule.agreeing)
+    starts, ends = runs_of(votes > 0)
 
     # An interval with an earlier holder claims its overlap with each passage that it meets.
     lowest, highest = np.searchsorted(ends, firsts, side="right"), np.searchsorted(starts, stops)
@@ -198,7 +202,7 @@ def _join_intervals(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
         "doc_id": batch["doc_id"].take(windowed.text_at(starts)),
         "offset": starts - origins,
         "words": [windowed.words[start : end + rule.min_words - 1].tobytes() for start, end in passages],
-        "unanimous": [(votes[start:end] == rule.hashes).tobytes() for start, end in passages],
+        "unanimous": [(votes[start:end] == rule.bands).tobytes() for start, end in passages],
         "claims": pa.ListArray.from_arrays(claim_offsets, pa.RecordBatch.from_pandas(claims).to_struct_array()),
     }
 
@@ -294,7 +298,7 @@ def _distinct_per_row(matrix: np.ndarray) -> np.ndarray:
 
 
 def _verbatim(candidates: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """Exact repeats among the windows whose min-hashes are all shared, but for which no source was verified."""
+    """Exact repeats among the windows whose bands are all shared, but for which no source was verified."""
 
     def unsettled(batch: pa.RecordBatch) -> tuple[_Passages, np.ndarray]:
         passages = _Passages(batch, rule)
