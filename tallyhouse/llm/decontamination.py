@@ -17,7 +17,7 @@ from tallyhouse.operators.skew import lookup_join, sift
 from tallyhouse.sources.storage import distil, materialize
 
 # A term: a run of lower-case ASCII letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+TERM = r"[a-z0-9\x80-\x{10FFFF}]++"
 
 _TERMS = matches_of(fold_case("text"), TERM)
 
