@@ -47,7 +47,8 @@ def trace_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         built[name].selectExpr(*_ORIGIN, f"'{outcome}' AS outcome", "NULL AS gold_table", "NULL AS gold_key")
         for name, outcome in ((SET_ASIDE, "MALFORMED"), (f"bronze_{UNREGISTERED}", "BAD_HEADER"))
     ]
-    trace = built.write("record_trace", union_all([*followed, *unread]))
+    columns = ("source_file", "row_num", "get(split(source_file, '/'), 1) AS tbl", "outcome", "gold_table", "gold_key")
+    trace = built.write("record_trace", union_all([*followed, *unread]).selectExpr(*columns))
     per_file = trace.groupBy("source_file").agg(*named(outcomes="count(outcome)", records="count(DISTINCT row_num)"))
     complete = [f"rows_in_file = coalesce({count}, 0)" for count in ("outcomes", "records")]
     enforce("record_trace", log.join(per_file, "source_file", "left"), ["source_file"], complete)

@@ -48,8 +48,9 @@ FILES = {
 def test_each_record_gets_its_first_outcome(spark, tmp_path):
     texts = [(path, line) for path, (header, records) in FILES.items() for line in (header, "", *records)]
     lines = small_table(spark, [(row_id, *text) for row_id, text in enumerate(texts)], LINE_SCHEMA)
+    tables = {path: path.split("/")[1] if "/" in path else None for path in FILES}
     expected = [
-        (path, row_num, *((ending, None, None) if isinstance(ending, str) else ("accepted", *ending)))
+        (path, row_num, tables[path], *((ending, None, None) if isinstance(ending, str) else ("accepted", *ending)))
         for path, (_, records) in FILES.items()
         for row_num, ending in enumerate(records.values(), start=1)
     ]
