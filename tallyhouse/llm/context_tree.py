@@ -12,6 +12,7 @@ weighed in parallel, and only the crown above them, at most 255 * 257 nodes, is
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,9 +20,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import constants, named
 from tallyhouse.llm.batches import Columns, bytes_of, map_groups
 from tallyhouse.session import shuffle_partitions
 
@@ -93,11 +94,22 @@ def _decisions(subtrees: pa.RecordBatch, depth: int) -> Iterator[tuple[np.ndarra
         yield leaves, bits, levels
 
 
+def _forests(gram_counts: DataFrame, depth: int) -> GroupedData:
+    """The grams in groups of whole subtrees, a task each. Subtrees go, largest first, to the emptiest group."""
+    subtree = f"int(shiftright(key, {8 * (depth - _SUBTREE_DEPTH)}) & {256**_SUBTREE_DEPTH - 1})"
+    sizes = gram_counts.groupBy(*named(subtree=subtree)).count().select("count", "subtree").collect()
+    groups = max(shuffle_partitions(gram_counts.sparkSession), sum(size for size, _ in sizes) // _GRAMS_PER_GROUP)
+    loads, group_of = [(0, group) for group in range(groups)], [0] * 256**_SUBTREE_DEPTH
+    for size, number in sorted(sizes, reverse=True):
+        load, group_of[number] = loads[0]
+        heapq.heapreplace(loads, (load + size, group_of[number]))
+    dealt = gram_counts.selectExpr("*", f"{constants(group_of, 'int')}[{subtree}] AS forest")
+    return dealt.repartitionById(groups, "forest").groupBy("forest")
+
+
 def code_lengths(gram_counts: DataFrame, depth: int) -> DataFrame:
     """Add `bits` to a stored table of distinct grams `key`, each `learnt` so often, possibly never, and `seen`."""
-    groups = max(4 * shuffle_partitions(gram_counts.sparkSession), gram_counts.count() // _GRAMS_PER_GROUP)
-    subtree = f"shiftright(key, {8 * (depth - _SUBTREE_DEPTH)}) & {256**_SUBTREE_DEPTH - 1}"
-    subtrees = gram_counts.selectExpr("*", f"pmod(xxhash64({subtree}), {groups}) AS forest").groupBy("forest")
+    subtrees = _forests(gram_counts, depth)
 
     def summarise(batch: pa.RecordBatch) -> Columns:
         tops = [levels[-1] for _, _, levels in _decisions(batch, depth)]
