@@ -55,20 +55,7 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     at all, be it as the source.
     """
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    repeats = find_repeats(documents)
-    sides = repeats.selectExpr("stack(2, doc_id, source_id, source_id, NULL) AS (doc_id, source_id)")
-    sharing = sides.groupBy("doc_id").agg(*named(source_ids="sort_array(collect_set(source_id))"))
-    return (
-        remove_repeats(documents, repeats)
-        .join(sharing, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "source_ids IS NOT NULL AS shares_passage",
-            "n_removed",
-            "coalesce(source_ids, array()) AS source_ids",
-            "text",
-        )
-    )
+    return remove_repeats(documents, find_repeats(documents))
 
 
 def token_counts(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:

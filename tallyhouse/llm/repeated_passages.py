@@ -100,27 +100,34 @@ def find_repeats(documents: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
 
 def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The documents of `one_per_id` without the passages of `find_repeats`, and `n_removed`, the words taken out.
+    """The documents of `one_per_id` without the passages of `find_repeats`. A word goes with the space after it.
 
-    A word goes with the white space after it. Other texts stay as they are, null included, and so do all other
-    columns, except that an old `n_removed` is replaced.
+    It adds whether a document `shares_passage`, be it as the source, the number of words `n_removed`, and the
+    `source_ids` that they came from, in place of columns of those names. Other columns and untouched texts stay as
+    they are, null included, and nearly all untouched documents skip the shuffle.
     """
-    touched, untouched = sift(packed(one_per_id(documents), "bigint(doc_id) AS doc_id"), repeats, ["doc_id"])
+    sides = repeats.selectExpr(
+        "stack(2, doc_id, source_id, struct(start, `end`), source_id, NULL, NULL) AS (doc_id, source_id, span)"
+    )
+    sharing = sides.groupBy("doc_id").agg(*named(spans="collect_list(span)", sources="collect_set(source_id)"))
+    touched, untouched = sift(packed(one_per_id(documents), "bigint(doc_id) AS doc_id"), sides, ["doc_id"])
     cut = F.arrow_udf(_cut_words, "text string, n_removed long")("document.text", "spans")
-    cleaned = touched.join(_spans_by_document(repeats), "doc_id", "left").select("document", cut.alias("cut"))
-    rest = untouched.selectExpr("document", "document.text AS text", "0L AS n_removed")
-    return unpacked(rest.unionByName(cleaned.select("document", "cut.*")), "text", "n_removed")
-
-
-def _spans_by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, `end`))"))
+    cleaned = touched.join(sharing, "doc_id", "left").select("document", "sources", cut.alias("cut"))
+    results = {
+        "shares_passage": "sources IS NOT NULL",
+        "n_removed": "coalesce(cut.n_removed, 0)",
+        "source_ids": "coalesce(sort_array(sources), array())",
+        "text": "coalesce(cut.text, document.text)",
+    }
+    everything = cleaned.unionByName(untouched.select("document"), allowMissingColumns=True)
+    return unpacked(everything.select("document", *named(**results)), *results)
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
         if not own:
-            results.append({"text": text, "n_removed": 0})
+            results.append(None)
             continue
         pieces = re.split(f"({WORD})", text)
         starts, ends = (np.array([span[side] for span in own]) for side in ("start", "end"))
@@ -323,6 +330,7 @@ def _verbatim(candidates: DataFrame, verified: DataFrame, rule: PassageRule) ->
     passages = candidates.where("contains(unanimous, X'01')").drop("claims")
     (windows,) = passages.agg(F.expr("coalesce(sum(length(unanimous)), 0)")).first()
     within = "filter(spans, span -> span.start >= offset AND span.start < offset + length(unanimous))"
-    passages = passages.join(_spans_by_document(verified), "doc_id", "left").withColumn("spans", F.expr(within))
+    settled = verified.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, `end`))"))
+    passages = passages.join(settled, "doc_id", "left").withColumn("spans", F.expr(within))
     later = shared_keys(passages, postings, windows, sized_by="words").where("first_id < doc_id")
     return map_slices(passages.join(_shared_by_document(later), "doc_id"), repeats, _MATCHES, sized_by="words")
