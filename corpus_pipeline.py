@@ -14,7 +14,7 @@ from tallyhouse.llm.decontamination import decontaminate
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.jobs import SHARDS, read_benchmark, read_documents
 from tallyhouse.llm.language_id import keep_identified, train_languages
-from tallyhouse.llm.mixing import apply_mix, cycling_weights, plan_mix
+from tallyhouse.llm.mixing import cycling_weights, mix
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.sources.storage import distil
@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     No document comes more than three times, and one per source may be cut short to meet the budget exactly.
     A null source is the last source. Rows without id or words go, and rows that share an id count once.
     """
-    return apply_mix(docs, plan_mix(docs, cycling_weights(docs)))
+    return mix(docs, cycling_weights(docs))
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each source's documents are put in a random but repeatable order by a hash key. A source is read in whole
 epochs while its budget allows, and then along that order until a running total of words meets the budget.
-The order and the totals are spread over many tasks, however large one source is.
+The order and the totals are spread over many tasks, however large one source is. They need only sizes, and
+the texts then need only their source's cut, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -42,21 +43,54 @@ def plan_mix(
     up. A null or blank text has size 0. Ids follow `one_per_id` and break ties, other columns are ignored, and
     an empty table gives no rows.
     """
-    if scale < 0 or max_epochs < 1:
-        raise ValueError("scale must be at least 0, and max_epochs at least 1")
+    kept = ("doc_id", "size", "source_size", "target", "epochs * size + last_words AS taken")
+    return distil(documents.sparkSession, lambda: _plan(documents, weights, scale, max_epochs, seed).selectExpr(*kept))
+
+
+def mix(documents: DataFrame, weights: DataFrame, scale: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+    """The mix that `plan_mix` describes: each document once for every time that it is taken, in the same columns.
+
+    The one copy per source at which the budget ends is cut after its last taken word, and its `n_chars`, if there
+    is such a column, follows. Documents without words are never taken.
+    """
+    documents = one_per_id(documents)
+
+    def cuts() -> DataFrame:
+        ends_here = "words_left >= 0 AND words_left < size"
+        plan = _plan(documents, weights, scale, max_epochs, seed).where(ends_here)
+        return plan.selectExpr("origin", "epochs", "struct(draw, doc_id) AS cut", "last_words")
+
+    place = f"struct({_draw(seed)} AS draw, bigint(doc_id) AS doc_id) AS place"
+    worded = packed(documents.where(f"text RLIKE {literal(WORD)}"), f"{_SOURCE_KEY} AS origin", place)
+    copies = lookup_join(worded, distil(documents.sparkSession, cuts), ["origin"], ["place"]).selectExpr(
+        "*", "posexplode(array_repeat(0, int(epochs) + int(place < cut OR place = cut AND last_words > 0)))"
+    )
+    is_cut = F.expr("pos = epochs AND place = cut")
+    head = F.expr(f"regexp_extract(document.text, format_string({literal(_FIRST_WORDS)}, last_words), 0)")
+    changes = {"text": head}
+    if "n_chars" in documents.columns:
+        changes["n_chars"] = F.length(head).cast(documents.schema["n_chars"].dataType)
+    changed = {name: F.when(is_cut, value).otherwise(F.col("document")[name]) for name, value in changes.items()}
+    return unpacked(copies.withColumns(changed), *changed)
+
 
-    def build() -> DataFrame:
-        texts = texts_by_id(documents, f"{_SOURCE_KEY} AS origin")
-        sized = materialize(texts.selectExpr("doc_id", "origin", f"bigint(regexp_count(text, {literal(WORD)})) AS size"))
-        targets = materialize(_targets(sized, weights, scale, max_epochs))
-        keyed = lookup_join(sized, targets, ["origin"], ["doc_id"]).selectExpr("*", f"xxhash64(doc_id, {seed}) AS draw")
-        placed = with_running_totals(keyed, ["size"], order=["draw", "doc_id"], by=["origin"])
-        budget, per_epoch = "bigint(round(target))", "greatest(source_size, 1)"
-        in_last_epoch = f"least(greatest({budget} % {per_epoch} - (running_size - size), 0), size)"
-        taken = f"{budget} div {per_epoch} * size + {in_last_epoch}"
-        return placed.selectExpr("doc_id", "size", "source_size", "target", f"{taken} AS taken")
+def _draw(seed: int) -> str:
+    return f"xxhash64(bigint(doc_id), {seed})"
 
-    return distil(documents.sparkSession, build)
+
+def _plan(documents: DataFrame, weights: DataFrame, scale: float, max_epochs: int, seed: int) -> DataFrame:
+    """Each document with its source's whole `epochs`, the `words_left` for it in the next, and its `last_words`."""
+    if scale < 0 or max_epochs < 1:
+        raise ValueError("scale must be at least 0, and max_epochs at least 1")
+    texts, size = texts_by_id(documents, f"{_SOURCE_KEY} AS origin"), f"bigint(regexp_count(text, {literal(WORD)}))"
+    sized = materialize(texts.selectExpr("doc_id", "origin", f"{size} AS size", f"{_draw(seed)} AS draw"))
+    targeted = lookup_join(sized, materialize(_targets(sized, weights, scale, max_epochs)), ["origin"], ["doc_id"])
+    placed = with_running_totals(targeted, ["size"], order=["draw", "doc_id"], by=["origin"])
+    budget, per_epoch = "bigint(round(target))", "greatest(source_size, 1)"
+    left = f"{budget} % {per_epoch} - (running_size - size)"
+    return placed.select(
+        "*", *named(epochs=f"{budget} div {per_epoch}", words_left=left, last_words=f"least(greatest({left}, 0), size)")
+    )
 
 
 def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: int) -> DataFrame:
@@ -71,7 +105,8 @@ def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: int
     weighted = sources.where("weight > 0").selectExpr("*", "source_size / weight AS depth")
     filled = with_running_totals(weighted, ["source_size", "weight"], order=["depth", "origin"])
     words_left = f"{literal(float(scale * words))} - {max_epochs} * (running_source_size - source_size)"
-    (level,) = filled.agg(F.expr(f"coalesce(max(({words_left}) / (total_weight - running_weight + weight)), 0D)")).first()
+    weight_left = "total_weight - running_weight + weight"
+    (level,) = filled.agg(F.expr(f"coalesce(max(({words_left}) / ({weight_left})), 0D)")).first()
     target = f"least(double({max_epochs} * source_size), {literal(level)} * coalesce(weight, 0D))"
     return sources.selectExpr("origin", "source_size", f"{target} AS target")
 

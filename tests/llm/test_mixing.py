@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.mixing import apply_mix, cycling_weights, plan_mix
+from tallyhouse.llm.mixing import cycling_weights, mix, plan_mix
 from tallyhouse.sources.storage import small_table
 from tests.llm.texts import DOCUMENT_SCHEMA, ODD_TEXTS, by_id, prose, read_rows, split_words
 
@@ -45,7 +45,7 @@ def documents(spark):
     rng = random.Random(0)
     sources = rng.choices(["hot", "B", "a", "é", "", None], [60, 20, 10, 1, 3, 6], k=400)
     texts = [*ODD_TEXTS, *(" \n".join(prose(rng, rng.randrange(40))) for _ in sources)]
-    rows = [(n, text, None, source, len(text or "")) for n, (text, source) in enumerate(zip(texts, sources, strict=False))]
+    rows = [(n, texts[n], None, source, len(texts[n] or "")) for n, source in enumerate(sources)]
     return small_table(spark, [*rows, (400, "", None, "wordless", 0)], DOCUMENT_SCHEMA)
 
 
@@ -64,7 +64,7 @@ def test_each_source_gives_exactly_its_target(spark, documents, like_a_cluster,
 def test_the_mix_holds_the_planned_words_and_reruns_agree(documents):
     plan = plan_mix(documents, cycling_weights(documents))
     assert by_id(plan) == by_id(plan_mix(documents.repartition(5), cycling_weights(documents)))
-    mixed, originals, words, cut = apply_mix(documents, plan), by_id(documents), Counter(), Counter()
+    mixed, originals, words, cut = mix(documents, cycling_weights(documents)), by_id(documents), Counter(), Counter()
     assert mixed.dtypes == documents.dtypes
     for row in mixed.collect():
         assert originals[row.doc_id].text.startswith(row.text) and row.n_chars == len(row.text)
@@ -76,7 +76,7 @@ def test_the_mix_holds_the_planned_words_and_reruns_agree(documents):
 
 def test_a_very_long_text_is_cut_at_its_budget(spark):
     documents = small_table(spark, [(1, "word " * 200_000, "s")], "doc_id bigint, text string, source string")
-    (row,) = apply_mix(documents, plan_mix(documents, cycling_weights(documents), scale=0.75)).collect()
+    (row,) = mix(documents, cycling_weights(documents), scale=0.75).collect()
     assert row.text == " ".join(["word"] * 150_000)
 
 
