@@ -14,17 +14,26 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.corpus import fold_case, matches_of, one_per_id, texts_by_id, without_ids
 from tallyhouse.operators.skew import lookup_join, sift
-from tallyhouse.sources.storage import distil, materialize
+from tallyhouse.sources.storage import distil, materialize, small_table
 
 # A term: a run of lower-case ASCII letters, digits and characters beyond ASCII.
 TERM = r"[a-z0-9\x80-\x{10FFFF}]++"
+END = ""
 
 _TERMS = matches_of(fold_case("text"), TERM)
 
 
-def build_index(documents: DataFrame) -> DataFrame:
-    """The postings of all texts: `doc_id`, `position` from 0, and `term`. Store them before searching."""
-    return texts_by_id(documents).selectExpr("doc_id", f"posexplode({_TERMS}) AS (position, term)")
+def build_index(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """The postings of all texts: `doc_id`, `position` from 0, and `term`. Store them before searching.
+
+    Each text ends with the term `END`, whose position is its length. If all phrases to be searched are known, their
+    `term`s as a `vocabulary` let the index do without nearly all postings of other terms.
+    """
+    index = texts_by_id(documents).selectExpr("doc_id", f"posexplode({_TERMS} || array('{END}')) AS (position, term)")
+    if vocabulary is None:
+        return index
+    wanted = vocabulary.select("term").union(small_table(documents.sparkSession, [(END,)], "term string"))
+    return sift(index, wanted, ["term"])[0]
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -80,7 +89,7 @@ def contamination(
     if window < 1 or slop < 0:
         raise ValueError("window must be positive, and slop at least 0")
     least = Fraction(share).limit_denominator(1_000_000)
-    hits = distil(documents.sparkSession, lambda: _hits(one_per_id(documents), benchmark, window, slop))
+    hits = distil(documents.sparkSession, lambda: _hits(documents, benchmark, window, slop))
     enough = f"n_hit > 0 AND n_hit * {least.denominator} >= n_words * {least.numerator}"
     return hits.selectExpr("*", f"{enough} AS contaminated")
 
@@ -101,8 +110,8 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
-    index = materialize(build_index(documents), compression="zstd")
     windows = materialize(_windows(benchmark, window))
+    index = materialize(build_index(documents, windows.selectExpr("explode(terms) AS term")), compression="zstd")
     occurrences = find_phrases(index, windows.select("phrase_id", "terms").distinct(), slop)
     items = windows.selectExpr("phrase_id", "item_id", "size(terms) AS length")
     per_document = (
@@ -112,13 +121,13 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int, slop: int) ->
     )
     covered = "array_distinct(flatten(transform(spans, span -> sequence(span.start, span.start + span.length - 1))))"
     return (
-        documents.selectExpr("bigint(doc_id) AS doc_id")
-        .join(index.groupBy("doc_id").agg(*named(postings="count(*)")), "doc_id", "left")
+        index.where(f"term = '{END}'")
+        .selectExpr("doc_id", "bigint(position) AS n_words")
         .join(per_document, "doc_id", "left")
         .selectExpr(
             "doc_id",
-            "coalesce(postings, 0) AS n_words",
-            f"bigint(coalesce(array_size(filter({covered}, place -> place >= 0 AND place < postings)), 0)) AS n_hit",
+            "n_words",
+            f"bigint(coalesce(array_size(filter({covered}, place -> place >= 0 AND place < n_words)), 0)) AS n_hit",
             "coalesce(item_ids, array()) AS item_ids",
         )
     )
