@@ -47,12 +47,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Add each row's group totals, like a window over `by` but without gathering a group in one task.
 
-    A total is a pair of `sum`, `min` or `max` and an expression. `by` holds no nulls.
+    A total is a pair of an aggregate function and an expression. `by` holds no nulls.
     """
     salted = _salted(rows, spread_by)
-    group = f"PARTITION BY {', '.join(by)}"
-    merged = {name: f"{merge}({merge}({value})) OVER ({group})" for name, (merge, value) in totals.items()}
-    return salted.join(salted.groupBy(*by, "_salt").agg(*named(**merged)), [*by, "_salt"]).drop("_salt")
+    aggregates = {name: f"{function}({value})" for name, (function, value) in totals.items()}
+    groups = salted.groupBy(*by).agg(*named(**aggregates, _salts="collect_set(_salt)"))
+    return salted.join(groups.selectExpr(*by, *totals, "explode(_salts) AS _salt"), [*by, "_salt"]).drop("_salt")
 
 
 def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
