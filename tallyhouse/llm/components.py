@@ -12,7 +12,7 @@ from tallyhouse.sources.storage import materialize
 def roots(links: DataFrame) -> DataFrame:
     """`doc_id` and `root`, the smallest id of its component, for every linked id that is not itself a root.
 
-    `links` has two columns of ids, in any order. Each round is stored, so a lost executor costs one round at most.
+    `links` has two columns of ids, in any order. Every iteration is stored, which cuts the lineage.
     """
     pairs = links.toDF("a", "b").where("a <> b")
     edges = materialize(pairs.selectExpr("greatest(a, b) AS doc_id", "least(a, b) AS root").distinct())

@@ -65,7 +65,7 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary_file: str | None
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the rule-based spans, and all spans with discovered ones."""
+    """Each document's personal data: counts and a digest of the rule-based spans, and a list of all spans."""
     documents = one_per_id(read_documents(spark, data_dir))
     kinds = f"array({', '.join(map(literal, [*BASE_RULES, DISCOVERED]))})"
     entry = f"struct(start, array_position({kinds}, kind) AS rank, concat_ws(':', kind, start, `end`) AS label)"

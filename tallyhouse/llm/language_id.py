@@ -78,7 +78,8 @@ def train_languages(
 
     rates = [(lang, number, sample_per_language / rows) for number, (lang, rows) in enumerate(sizes)]
     languages = small_table(labelled.sparkSession, rates, "lang string, language int, rate double")
-    sample = usable.join(F.broadcast(languages), "lang").where(f"pmod(xxhash64(doc_id, text), {2**40}) < rate * {2**40}")
+    drawn = f"pmod(xxhash64(doc_id, text), {2**40}) < rate * {2**40}"
+    sample = usable.join(F.broadcast(languages), "lang").where(drawn)
     words = sample.selectExpr("language", f"explode({matches_of(fold_case('text'), WORD)}) AS word")
     with scratch_space(labelled.sparkSession):
         word_counts = materialize(words.groupBy("language", "word").count())
@@ -88,7 +89,7 @@ def train_languages(
 
 
 def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
-    """One round of expectation-maximisation. Only a count per piece and language is collected."""
+    """One iteration of expectation-maximisation. Only a count per piece and language is collected."""
 
     def expect(batch: pa.RecordBatch) -> Columns:
         uses = np.zeros_like(model.probabilities)

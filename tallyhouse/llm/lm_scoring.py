@@ -139,7 +139,8 @@ def _sum_per_text(
 
     schema = ", ".join(["doc_id long, events long, rare array<long>", *(f"{name} double" for name in values)])
     partial = materialize(map_slices(texts.select("doc_id", "text"), look_up, schema))
-    rare = partial.selectExpr("doc_id", "0L AS events", "explode(rare) AS key").join(model.where(f"seen < {least}"), "key")
+    tail = model.where(f"seen < {least}")
+    rare = partial.selectExpr("doc_id", "0L AS events", "explode(rare) AS key").join(tail, "key")
     columns = ["events", *values]
     parts = partial.select("doc_id", *columns).unionByName(rare.select("doc_id", *columns))
     return parts.groupBy("doc_id").agg(*named(**{name: f"sum({name})" for name in columns}))

@@ -2,7 +2,7 @@
 
 Strict rules find e-mail addresses, IP addresses, card numbers and phone numbers. They are the seeds. Every
 string shaped like an identifier is an *instance*, and the words around it are its *patterns*. A pattern is
-trusted if most of its instances are, an instance if trusted patterns point at it, and a few rounds of that
+trusted if most of its instances are, an instance if trusted patterns point at it, and a few iterations
 (after Agichtein and Gravano, 2000) reach identifiers in forms that no rule describes.
 """
 
@@ -63,12 +63,12 @@ _CONTEXT_CHARACTERS = 60
 
 
 def find_personal_data(
-    documents: DataFrame, rounds: int = 3, least_confidence: float = 0.7, least_support: int = 3
+    documents: DataFrame, iterations: int = 3, least_confidence: float = 0.7, least_support: int = 3
 ) -> DataFrame:
     """One row per span: `doc_id`, `kind`, `start`, `end` (code points from 0, end exclusive) and `confidence`.
 
     The kinds of `BASE_RULES` are matched each on its own, leftmost first, so they may overlap; their confidence
-    is 1. Each of the `rounds` trusts the patterns whose distinct instances have a mean confidence of
+    is 1. Each of the `iterations` trusts the patterns whose distinct instances have a mean confidence of
     `least_confidence`, and a summed one of `least_support`. What they find is marked as an `identifier`
     wherever it stands. Copies of a text add no evidence.
 
@@ -80,7 +80,7 @@ def find_personal_data(
         mentions = materialize(_mentions(texts_by_id(documents)))
         instances = mentions.where(f"kind = '{DISCOVERED}'")
         graph = materialize(_pattern_graph(instances))
-        for _ in range(rounds):
+        for _ in range(iterations):
             graph = materialize(_propagate(graph, least_confidence, least_support))
         learnt = graph.where("confidence > 0 AND NOT seed").groupBy("value").agg(*named(confidence="max(confidence)"))
         discovered = lookup_join(instances, learnt, ["value"], ["doc_id"])
@@ -127,7 +127,8 @@ def _pattern_graph(instances: DataFrame) -> DataFrame:
         f"reverse({matches_of('lower(before)', letters)}) AS lead",
         f"get({matches_of('lower(after)', letters)}, 0) AS trail",
     )
-    patterns = "array(get(lead, 0) || ' _', get(lead, 1) || ' ' || get(lead, 0) || ' _', get(lead, 0) || ' _ ' || trail)"
+    nearest = "get(lead, 0) || ' _'"
+    patterns = f"array({nearest}, get(lead, 1) || ' ' || {nearest}, {nearest} || ' ' || trail)"
     edges = worded.selectExpr(f"explode({patterns}) AS pattern", "value").where("pattern IS NOT NULL").distinct()
     seed = " OR ".join(
         f"exists({matches_of('value', rule.pattern)}, value -> {rule.test})" for rule in BASE_RULES.values()
@@ -136,13 +137,13 @@ def _pattern_graph(instances: DataFrame) -> DataFrame:
 
 
 def _propagate(graph: DataFrame, least_confidence: float, least_support: int) -> DataFrame:
-    """One round: score the patterns by their instances, then the instances by their trusted patterns.
+    """One iteration: score the patterns by their instances, then the instances by their trusted patterns.
 
     An instance is wrong only if all its trusted patterns are. One imagined miss keeps any pattern below 1.
     """
     scored = with_group_totals(graph, ["pattern"], ["value"], support=("sum", "confidence"), reach=("sum", "1"))
     trusted = f"round(support, 6) >= greatest({least_support}, round({least_confidence}D * reach, 6))"
-    doubted = scored.selectExpr("pattern", "value", "seed", f"if({trusted}, log1p(-support / (reach + 1)), 0D) AS doubt")
+    doubted = scored.selectExpr("*", f"if({trusted}, log1p(-support / (reach + 1)), 0D) AS doubt")
     combined = with_group_totals(doubted, ["value"], ["pattern"], all_doubt=("sum", "doubt"))
     return combined.selectExpr("pattern", "value", "seed", "if(seed, 1D, round(1 - exp(all_doubt), 6)) AS confidence")
 

@@ -3,10 +3,13 @@ WITH termed AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS terms
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), item_windows AS (
-    SELECT DISTINCT id AS item_id, least(len(terms), 13) AS width, array_to_string(terms[place:place + 12], ' ') AS phrase
-    FROM (SELECT *, unnest(range(1, greatest(len(terms) - 12, 1) + 1)) AS place FROM termed WHERE is_item AND len(terms) > 0)
+    SELECT DISTINCT id AS item_id, least(len(terms), 13) AS width,
+        array_to_string(terms[place:place + 12], ' ') AS phrase
+    FROM (SELECT *, unnest(range(1, greatest(len(terms) - 12, 1) + 1)) AS place
+          FROM termed WHERE is_item AND len(terms) > 0)
 ), document_windows AS (
     SELECT id AS doc_id, width, unnest(range(1, len(terms) - width + 2)) AS place,
         unnest([array_to_string(terms[p:p + width - 1], ' ') FOR p IN range(1, len(terms) - width + 2)]) AS phrase

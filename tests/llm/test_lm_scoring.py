@@ -31,7 +31,8 @@ def weighted(events, level, depth):
         seen[bit] += 1
     if level == depth or not events:
         return estimate
-    children = ([event for event in events if event[0][level] == byte] for byte in {event[0][level] for event in events})
+    branches = {context[level] for context, _ in events}
+    children = ([event for event in events if event[0][level] == byte] for byte in branches)
     return (estimate + math.prod(weighted(child, level + 1, depth) for child in children)) / 2
 
 
@@ -76,6 +77,7 @@ def test_rare_words_score_the_same_through_the_join(spark, like_a_cluster):
 def test_the_job_matches_the_statement_of_its_baseline(spark, small_dir):
     ids = [row["doc_id"] for row in read_rows(small_dir)]
     training = pa.table({"doc_id": ids, "teaches": [zlib.crc32(str(doc_id).encode()) % 10 != 0 for doc_id in ids]})
-    scores, expected = jobs.language_model_scores(spark, small_dir), stated("unigram_baseline", small_dir, training=training)
+    scores = jobs.language_model_scores(spark, small_dir)
+    expected = stated("unigram_baseline", small_dir, training=training)
     assert_same_rows(scores.select(expected.column_names), expected)
     assert_same_rows(scores.where("score < 0").selectExpr("doc_id", "NOT held_out AS teaches"), training)

@@ -38,20 +38,21 @@ def plain_spans(text):
 
 def test_base_spans_follow_the_plain_rules(spark):
     rng = random.Random(0)
-    parts = ["a@b.c", "_x", "@", ".", "1", "25", "256", "0000000000000000000007", "1.2.3", " ", "-", "+1 (555) 010-9999"]
-    parts += ["4111 1111 1111 1111", "😀", "é", "\n", "+", "example.org", "٣"]
+    parts = ["a@b.c", "_x", "@", ".", "1", "25", "256", "0000000000000000000007", "1.2.3", " ", "-"]
+    parts += ["+1 (555) 010-9999", "4111 1111 1111 1111", "😀", "é", "\n", "+", "example.org", "٣"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500)] + ["a@b.c_d@e.f", *ODD_TEXTS]
-    found = find_personal_data(table_of(spark, texts), rounds=0).select("doc_id", "kind", "start", "end")
+    found = find_personal_data(table_of(spark, texts), iterations=0).select("doc_id", "kind", "start", "end")
     assert sorted(found.collect()) == sorted((n, *span) for n, text in enumerate(texts) for span in plain_spans(text))
 
 
 def test_long_runs_take_neither_quadratic_time_nor_stack(spark):
     texts = ["1 " * 200_000 + "x 1.2.3.4", "a" * 400_000 + " @ b@c.d", "a@b" + ".c" * 100_000, "7" * 400_000]
-    found = find_personal_data(table_of(spark, texts), rounds=1).select("doc_id", "kind", "start", "end")
-    assert sorted(found.collect()) == [(0, "ip", 400_002, 400_009), (1, "email", 400_003, 400_008), (2, "email", 0, 200_003)]
+    found = find_personal_data(table_of(spark, texts), iterations=1).select("doc_id", "kind", "start", "end")
+    expected = [(0, "ip", 400_002, 400_009), (1, "email", 400_003, 400_008), (2, "email", 0, 200_003)]
+    assert sorted(found.collect()) == expected
 
 
-def test_patterns_learnt_from_seeds_find_new_identifiers_round_by_round(spark):
+def test_patterns_learnt_from_seeds_find_new_identifiers_step_by_step(spark):
     local_numbers = [f"0{number}1 555 0100" for number in range(4)]
     texts = [
         *(f"Please ring +1 202 555 01{number:02} today" for number in range(30)),
@@ -64,18 +65,18 @@ def test_patterns_learnt_from_seeds_find_new_identifiers_round_by_round(spark):
         "Model 99887766, or please ring 12 today",
     ]
 
-    def discovered(rounds):
-        spans = find_personal_data(table_of(spark, texts), rounds).where(f"kind = '{DISCOVERED}'").collect()
+    def discovered(iterations):
+        spans = find_personal_data(table_of(spark, texts), iterations).where(f"kind = '{DISCOVERED}'").collect()
         assert all(0.5 < span.confidence < 1 for span in spans)
         return sorted(texts[span.doc_id][span.start : span.end] for span in spans)
 
-    assert discovered(rounds=1) == sorted(2 * local_numbers)
-    assert discovered(rounds=3) == sorted([*2 * local_numbers, "AB-7654321"])
+    assert discovered(iterations=1) == sorted(2 * local_numbers)
+    assert discovered(iterations=3) == sorted([*2 * local_numbers, "AB-7654321"])
 
 
 def test_redaction_unites_overlapping_spans(spark):
     documents = table_of(spark, ["😀 to a@b.org or 10.0.0.1.", "me@10.1.2.3x!", "nothing", None])
-    redacted = redact(documents, find_personal_data(documents, rounds=0)).orderBy("doc_id")
+    redacted = redact(documents, find_personal_data(documents, iterations=0)).orderBy("doc_id")
     assert [row.text for row in redacted.collect()] == ["😀 to [email] or [ip].", "[email]!", "nothing", None]
 
 

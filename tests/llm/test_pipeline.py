@@ -38,8 +38,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_dir, tmp_path):
     contaminated = {row["doc_id"] for row in report if row["contaminated"]}
     assert 1003 in contaminated and ids["decontamination"] == ids["near_duplicates"] - contaminated
 
-    before, after = (sum(len(split_words(row.text)) for row in kept[name]) for name in ("decontamination", "source_mix"))
-    assert abs(after - before) <= 10 and ids["source_mix"] < ids["decontamination"]
+    words = {name: sum(len(split_words(row.text)) for row in result) for name, result in kept.items()}
+    assert abs(words["source_mix"] - words["decontamination"]) <= 10 and ids["source_mix"] < ids["decontamination"]
     assert max(Counter(row.doc_id for row in kept["source_mix"]).values()) == 3
 
     assert sorted(row[:2] for row in kept["sharding"]) == sorted(row[:2] for row in kept["source_mix"])
