@@ -14,71 +14,20 @@ A *window* is any run of `min_words` words, and is min-hashed by its shingles un
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
-from functools import reduce
-from itertools import count, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.batches import (
-    Columns,
-    Words,
-    bytes_of,
-    map_groups,
-    map_slices,
-    positions_in,
-    scramble,
-    shingles,
-    starts_run,
-)
-from tallyhouse.llm.compact_windows import CompactWindows, compact_windows, coverage, join_windows, runs_of
+from tallyhouse.llm.compact_windows import coverage, runs_of
 from tallyhouse.llm.corpus import WORD, one_per_id, packed, texts_by_id, unpacked
-from tallyhouse.llm.postings import shared_keys
-from tallyhouse.operators.skew import sift, with_group_totals
+from tallyhouse.llm.passage_candidates import PassageRule, find_candidates
+from tallyhouse.llm.passage_checks import find_verbatim, verify_claims
+from tallyhouse.operators.skew import sift
 from tallyhouse.sources.storage import distil, materialize
 
-# Candidates keep their words as 32-bit hashes. `start` and `end` number a document's windows, end exclusive.
-_WORD_BYTES = 4
-_CANDIDATES = (
-    "doc_id long, offset long, words binary, unanimous binary,"
-    " claims array<struct<source_id: long, start: long, end: long>>"
-)
-_MATCHES = "doc_id long, start long, end long, source_id long"
-_WORDS_PER_TASK = 1 << 16
-_WINDOWS_AT_ONCE = 1 << 13
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """When a window repeats: its shingles of `width` words have a Jaccard similarity from `threshold` with a
-    window of an earlier document, which also holds its first and last shingle.
-
-    A window is examined if all min-hashes of one of its `bands` are shared. That is certain for an exact
-    repeat. At a similarity of 0.8 the defaults give a single window a chance of 95 %.
-    """
-
-    min_words: int = 50
-    width: int = 5
-    threshold: float = 0.8
-    bands: int = 3
-    hashes_per_band: int = 2
-
-    def __post_init__(self) -> None:
-        if min(self.width, self.bands, self.hashes_per_band) < 1 or self.length < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("counts must be positive, width at most min_words, and threshold above 0 and at most 1")
-
-    @property
-    def length(self) -> int:
-        """The shingles in a window."""
-        return self.min_words - self.width + 1
-
 
 def find_repeats(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The repeated passages: `doc_id`, `start` and `end` (words from 0, end exclusive), and the earlier `source_id`.
@@ -91,9 +40,9 @@ def find_repeats(documents: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """
 
     def build() -> DataFrame:
-        candidates = materialize(_candidates(texts_by_id(documents), rule))
-        verified = materialize(_verified(candidates, rule))
-        matches = verified.unionByName(_verbatim(candidates, verified, rule))
+        candidates = materialize(find_candidates(texts_by_id(documents), rule))
+        verified = materialize(verify_claims(candidates, rule))
+        matches = verified.unionByName(find_verbatim(candidates, verified, rule))
         return matches.withColumn("end", F.col("end") + rule.min_words - 1)
 
     return distil(documents.sparkSession, build)
@@ -111,13 +60,13 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     )
     sharing = sides.groupBy("doc_id").agg(*named(spans="collect_list(span)", sources="collect_set(source_id)"))
     touched, untouched = sift(packed(one_per_id(documents), "bigint(doc_id) AS doc_id"), sides, ["doc_id"])
-    cut = F.arrow_udf(_cut_words, "text string, n_removed long")("document.text", "spans")
+    cut = F.arrow_udf(_cut_words, "text binary, n_removed long")(F.expr("binary(document.text)"), "spans")
     cleaned = touched.join(sharing, "doc_id", "left").select("document", "sources", cut.alias("cut"))
     results = {
         "shares_passage": "sources IS NOT NULL",
         "n_removed": "coalesce(cut.n_removed, 0)",
         "source_ids": "coalesce(sort_array(sources), array())",
-        "text": "coalesce(cut.text, document.text)",
+        "text": "coalesce(string(cut.text), document.text)",
     }
     everything = cleaned.unionByName(untouched.select("document"), allowMissingColumns=True)
     return unpacked(everything.select("document", *named(**results)), *results)
@@ -129,208 +78,9 @@ def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         if not own:
             results.append(None)
             continue
-        pieces = re.split(f"({WORD})", text)
+        pieces = re.split(f"({WORD})".encode(), text)
         starts, ends = (np.array([span[side] for span in own]) for side in ("start", "end"))
         removed = coverage(starts, ends, len(pieces) // 2) > 0
-        kept = ("".join(pieces[2 * start + 1 : 2 * end + 1]) for start, end in zip(*runs_of(~removed), strict=True))
-        results.append({"text": pieces[0] + "".join(kept), "n_removed": int(removed.sum())})
-    return pa.array(results, pa.struct({"text": pa.string(), "n_removed": pa.int64()}))
-
-
-class _Windowed:
-    """A batch of texts: their words end to end, and the compact windows of all bands."""
-
-    def __init__(self, batch: pa.RecordBatch, rule: PassageRule) -> None:
-        words = Words.of(batch["text"])
-        self.offsets = words.offsets
-        self.words = words.hashes().astype(np.uint32)
-        tokens = shingles(self.words, rule.width)
-        starts, ends = self.offsets[:-1], self.offsets[1:] - rule.width + 1
-        trees = (compact_windows(scramble(tokens, seed), starts, ends, rule.length) for seed in count())
-        bands = [reduce(join_windows, islice(trees, rule.hashes_per_band)) for _ in range(rule.bands)]
-        self.windows = CompactWindows(*map(np.concatenate, zip(*bands, strict=True)))
-        self.holders = batch["doc_id"].to_numpy()[self.text_at(self.windows.first)]
-
-    def text_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, positions, side="right") - 1
-
-
-def _first_holders(shared: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of those keys that are in a column of `key` and `first_id` lists, and their first holders."""
-    entries = shared.flatten()
-    known, once = np.unique(entries.field("key").to_numpy(), return_index=True)
-    at = pd.Index(known).get_indexer(keys.view(np.int64))
-    return np.flatnonzero(at >= 0), entries.field("first_id").to_numpy()[once[at[at >= 0]]]
-
-
-def _shared_by_document(shared: DataFrame) -> DataFrame:
-    return shared.groupBy("doc_id").agg(*named(shared="collect_list(struct(key, first_id))"))
-
-
-def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    def signatures(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        windowed = _Windowed(batch, rule)
-        return windowed.windows.signature, windowed.holders
-
-    # Each hash function has about two compact windows per window length, and a word about six bytes.
-    (size,) = texts.agg(F.expr("coalesce(sum(octet_length(text)), 0)")).first()
-    shared = shared_keys(texts, signatures, expected=rule.bands * rule.hashes_per_band * size // (3 * rule.length))
-    suspects = materialize(_shared_by_document(shared))
-    reread = sift(texts, suspects, ["doc_id"])[0].join(suspects, "doc_id")
-    return map_slices(reread, lambda batch: _shared_passages(batch, rule), _CANDIDATES)
-
-
-def _shared_passages(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The passages in which some band is shared, each with its claims on earlier documents."""
-    windowed = _Windowed(batch, rule)
-    size = len(windowed.words)
-    shared, sources = _first_holders(batch["shared"], windowed.windows.signature)
-    firsts, stops = windowed.windows.first[shared], windowed.windows.last[shared] + 1
-    votes = coverage(firsts, stops, size)
-    starts, ends = runs_of(votes > 0)
-
-    # An interval with an earlier holder claims its overlap with each passage that it meets.
-    lowest, highest = np.searchsorted(ends, firsts, side="right"), np.searchsorted(starts, stops)
-    meets = (highest - lowest) * (sources < windowed.holders[shared])
-    interval, passage = np.repeat(np.arange(len(shared)), meets), positions_in(lowest, meets)
-    origins = windowed.offsets[windowed.text_at(starts)]
-    claims = pd.DataFrame(
-        {
-            "passage": passage,
-            "source_id": sources[interval],
-            "start": np.maximum(firsts[interval], starts[passage]) - origins[passage],
-            "end": np.minimum(stops[interval], ends[passage]) - origins[passage],
-        }
-    )
-    claims = _unite(claims, by=["passage", "source_id"])
-    claim_offsets = np.searchsorted(claims.pop("passage"), np.arange(len(starts) + 1)).astype(np.int32)
-    passages = list(zip(starts.tolist(), ends.tolist(), strict=True))
-    return {
-        "doc_id": batch["doc_id"].take(windowed.text_at(starts)),
-        "offset": starts - origins,
-        "words": [windowed.words[start : end + rule.min_words - 1].tobytes() for start, end in passages],
-        "unanimous": [(votes[start:end] == rule.bands).tobytes() for start, end in passages],
-        "claims": pa.ListArray.from_arrays(claim_offsets, pa.RecordBatch.from_pandas(claims).to_struct_array()),
-    }
-
-
-def _unite(intervals: pd.DataFrame, by: list[str]) -> pd.DataFrame:
-    """Within each group, one row for each run of intervals that overlap or touch, in order."""
-    ordered = intervals.sort_values([*by, "start"])
-    groups = ordered.groupby(by, sort=False)
-    opens = (groups.cumcount() == 0) | (ordered["start"] > groups["end"].cummax().shift())
-    united = ordered[opens].reset_index(drop=True)
-    return united.assign(end=np.maximum.reduceat(ordered["end"].to_numpy(), np.flatnonzero(opens)))
-
-
-def _verified(candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """The runs of claimed windows that their source bears out. A source with many claims goes to many tasks."""
-    claimed = f"int({_WORD_BYTES} * (start - offset) + 1), int({_WORD_BYTES} * (`end` - start + {rule.min_words - 1}))"
-    claims = candidates.selectExpr("doc_id", "offset", "words", "inline(claims)").selectExpr(
-        "source_id", "doc_id", "start AS offset", f"substring(words, {claimed}) AS words"
-    )
-    weighed = with_group_totals(claims, ["source_id"], ["doc_id"], load=("sum", "length(words)"))
-    task = f"pmod(xxhash64(doc_id), ceil(load / {_WORD_BYTES * _WORDS_PER_TASK}))"
-    dealt = weighed.selectExpr("source_id", f"{task} AS task", "doc_id", "offset", "words")
-    own = candidates.selectExpr("doc_id AS source_id", "doc_id", "offset", "words")
-    sources = dealt.select("source_id", "task").distinct().join(own, "source_id")
-    tasks = dealt.unionByName(sources).groupBy("source_id", "task")
-    return map_groups(tasks, lambda batch: _verify(batch, rule), _MATCHES)
-
-
-class _Passages:
-    """Rows of `doc_id`, `offset` and `words`, end to end, with the positions at which their windows start."""
-
-    def __init__(self, rows: pa.RecordBatch, rule: PassageRule) -> None:
-        data, offsets = bytes_of(rows["words"])
-        self._rows, self._offsets = rows, offsets // _WORD_BYTES
-        self.words = data.view(np.uint32)
-        counts = np.diff(self._offsets) - rule.min_words + 1
-        self.starts = positions_in(self._offsets[:-1], counts)
-        self.row_of = np.repeat(np.arange(len(rows)), counts)
-        self.exact = shingles(self.words, rule.min_words)[self.starts]
-
-    def numbers(self) -> np.ndarray:
-        """Each window's number in its document."""
-        return self.starts + (self._rows["offset"].to_numpy() - self._offsets[:-1])[self.row_of]
-
-    def matches(self, chosen: np.ndarray, sources: np.ndarray) -> Columns:
-        """The chosen windows, given in order, as runs of neighbours with one source."""
-        opens = np.flatnonzero(starts_run(self.starts[chosen] - np.arange(len(chosen))) | starts_run(sources))
-        start = self.numbers()[chosen[opens]]
-        return {
-            "doc_id": self._rows["doc_id"].take(self.row_of[chosen[opens]]),
-            "start": start,
-            "end": start + np.diff(opens, append=len(chosen)),
-            "source_id": sources[opens],
-        }
-
-
-def _verify(task: pa.RecordBatch, rule: PassageRule) -> Columns:
-    is_source = pc.equal(task["doc_id"], task["source_id"])
-    source, claims = _Passages(task.filter(is_source), rule), _Passages(task.filter(pc.invert(is_source)), rule)
-    repeated = _locate(claims.exact, source.exact) >= 0
-    if not repeated.all():
-        repeated[~repeated] = _nearly_repeated(claims, claims.starts[~repeated], source, rule)
-    chosen = np.flatnonzero(repeated)
-    return claims.matches(chosen, np.full(len(chosen), task["source_id"][0].as_py()))
-
-
-def _locate(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first stands in `among`, or -1."""
-    if not len(among):
-        return np.full(len(values), -1)
-    known, places = np.unique(among, return_index=True)
-    at = np.searchsorted(known, values).clip(max=len(known) - 1)
-    return np.where(known[at] == values, places[at], -1)
-
-
-def _nearly_repeated(claims: _Passages, starts: np.ndarray, source: _Passages, rule: PassageRule) -> np.ndarray:
-    """Whether each window is similar to the source's window that starts at its first shingle, or last holds that."""
-    own, theirs = shingles(claims.words, rule.width), shingles(source.words, rule.width)
-    places = _locate(own, theirs)
-    similar = np.zeros(len(starts), bool)
-    anchored = np.flatnonzero((places[starts] >= 0) & (places[starts + rule.length - 1] >= 0))
-    for first in range(0, len(anchored), _WINDOWS_AT_ONCE):
-        some = anchored[first : first + _WINDOWS_AT_ONCE]
-        aligned = source.starts[np.searchsorted(source.starts, places[starts[some]], side="right") - 1]
-        left, right = sliding_window_view(own, rule.length)[starts[some]], sliding_window_view(theirs, rule.length)[aligned]
-        union = _distinct_per_row(np.hstack([left, right]))
-        similar[some] = (_distinct_per_row(left) + _distinct_per_row(right) - union) / union >= rule.threshold
-    return similar
-
-
-def _distinct_per_row(matrix: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(np.diff(np.sort(matrix, axis=1), axis=1), axis=1) + 1
-
-
-def _verbatim(candidates: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """Exact repeats among the windows whose bands are all shared, but for which no source was verified."""
-
-    def unsettled(batch: pa.RecordBatch) -> tuple[_Passages, np.ndarray]:
-        passages = _Passages(batch, rule)
-        spans, rows = batch["spans"].flatten(), pc.list_parent_indices(batch["spans"]).to_numpy()
-        windows = passages.row_of << 32 | passages.numbers()
-        opened, closed = (
-            np.searchsorted(np.sort(rows << 32 | spans.field(side).to_numpy()), windows, side="right")
-            for side in ("start", "end")
-        )
-        return passages, np.flatnonzero(bytes_of(batch["unanimous"])[0].view(bool) & (opened == closed))
-
-    def postings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        passages, open_windows = unsettled(batch)
-        return passages.exact[open_windows], batch["doc_id"].to_numpy()[passages.row_of[open_windows]]
-
-    def repeats(batch: pa.RecordBatch) -> Columns:
-        passages, open_windows = unsettled(batch)
-        places, sources = _first_holders(batch["shared"], passages.exact[open_windows])
-        later = sources < batch["doc_id"].to_numpy()[passages.row_of[open_windows[places]]]
-        return passages.matches(open_windows[places[later]], sources[later])
-
-    passages = candidates.where("contains(unanimous, X'01')").drop("claims")
-    (windows,) = passages.agg(F.expr("coalesce(sum(length(unanimous)), 0)")).first()
-    within = "filter(spans, span -> span.start >= offset AND span.start < offset + length(unanimous))"
-    settled = verified.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, `end`))"))
-    passages = passages.join(settled, "doc_id", "left").withColumn("spans", F.expr(within))
-    later = shared_keys(passages, postings, windows, sized_by="words").where("first_id < doc_id")
-    return map_slices(passages.join(_shared_by_document(later), "doc_id"), repeats, _MATCHES, sized_by="words")
+        kept = (b"".join(pieces[2 * start + 1 : 2 * end + 1]) for start, end in zip(*runs_of(~removed), strict=True))
+        results.append({"text": pieces[0] + b"".join(kept), "n_removed": int(removed.sum())})
+    return pa.array(results, pa.struct({"text": pa.binary(), "n_removed": pa.int64()}))

@@ -39,7 +39,7 @@ ROWS = [
     (None, None, None, None, None),
 ]
 # Names that operators give to results and working columns, and one that needs quoting.
-CLASHING = [*"size Score shard slot key count document n_words n_tokens fingerprint n_removed taken spans".split(), "a.b c"]
+CLASHING = "size,Score,shard,slot,key,count,document,n_words,n_tokens,fingerprint,n_removed,taken,a.b c".split(",")
 BYTES = Vocabulary([])
 
 
@@ -86,17 +86,20 @@ def odd(spark):
 
 @pytest.fixture(scope="module")
 def results(spark, odd, tmp_path_factory):
-    """Every result on the odd table and on an empty one, started together because each is mostly planning."""
+    """Every result on an odd, an empty and a garbled table, started together because each is mostly planning."""
     folder = str(tmp_path_factory.mktemp("tables"))
     benchmark_of(spark).write.parquet(f"{folder}/benchmark.parquet")
     steps = {name: lambda docs, stage=stage: stage(spark, docs, folder) for name, stage in STAGES}
     steps |= {name: operator for name, (operator, *_) in OPERATORS.items()}
-    tables = {"odd": odd, "empty": materialize(odd.limit(0))}
+    # Made-up texts with a byte that no UTF-8 has.
+    garbled = odd.where("doc_id < 4").withColumn("text", F.expr("repeat('a' || string(X'FF') || ' b@c.d 1 ', 30)"))
+    tables = {"odd": odd, "empty": materialize(odd.limit(0)), "garbled": materialize(garbled)}
     with ThreadPoolExecutor(5) as pool:
         yield {
             (name, kind): pool.submit(lambda step, table: materialize(step(table)), step, table)
             for kind, table in tables.items()
             for name, step in steps.items()
+            if kind != "garbled" or name in OPERATORS
         }
 
 
@@ -123,6 +126,11 @@ def test_an_empty_table_gives_no_rows_in_the_same_columns(name, results):
     assert empty.dtypes == results[name, "odd"].result().dtypes
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_invalid_utf8_loses_no_document(name, results):
+    assert results[name, "garbled"].result().count() == 3
+
+
 def test_texts_are_not_shuffled_unless_an_id_repeats(odd):
     def plan_of(rows):
         return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import jobs, repeated_passages
+from tallyhouse.llm import jobs, passage_checks
 from tallyhouse.llm.compact_windows import compact_windows
-from tallyhouse.llm.repeated_passages import PassageRule, find_repeats, remove_repeats
+from tallyhouse.llm.passage_candidates import PassageRule
+from tallyhouse.llm.repeated_passages import find_repeats, remove_repeats
 from tests.llm.texts import ODD_TEXTS, by_id, prose, read_rows, shingle_set, split_words, table_of
 
 
@@ -42,7 +43,7 @@ def test_compact_windows_cover_each_subsequence_once_with_its_minimum(sequences,
 @pytest.mark.parametrize("threshold", [1.0, 0.7])
 def test_no_verbatim_repeat_is_missed_and_every_finding_is_true(spark, like_a_cluster, monkeypatch, threshold):
     # Patchworks of a few phrases, so that the first holder of a shingle seldom holds the whole window.
-    monkeypatch.setattr(repeated_passages, "_WORDS_PER_TASK", 200)
+    monkeypatch.setattr(passage_checks, "_WORDS_PER_TASK", 200)
     rng, rule = random.Random(2), PassageRule(min_words=16, width=2, threshold=threshold)
     phrases = [prose(rng, rng.randint(3, 12)) for _ in range(12)]
     patchworks = [" ".join(word for phrase in rng.choices(phrases, k=7) for word in phrase) for _ in range(60)]
@@ -61,6 +62,15 @@ def test_no_verbatim_repeat_is_missed_and_every_finding_is_true(spark, like_a_cl
             assert max(len(own & other) / len(own | other) for other in theirs) >= threshold
 
 
+def test_a_repeat_is_found_though_its_first_holder_has_only_its_shingles(spark):
+    # The first texts repeat a few of the words, which keeps the min-hashes close together but spoils every window.
+    passage = [f"w{number}" for number in range(50)]
+    stuttered = [[*passage[:cut], "and", "then", *passage[cut - 4 :]] for cut in (10, 25, 40)]
+    texts = [*stuttered, passage, ["before", *passage, "after"]]
+    repeats = find_repeats(table_of(spark, map(" ".join, texts)), PassageRule(threshold=1.0))
+    assert repeats.collect() == [(4, 1, 51, 3)]
+
+
 def test_near_repeats_go_and_short_or_loose_ones_stay(spark):
     rng = random.Random(3)
     passage, lead, tail = prose(rng, 120), prose(rng, 10), prose(rng, 10)
