@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import setting
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -83,9 +85,12 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the table that `build` returns, then remove those that it materialized on the way."""
+    """Materialize the table that `build` returns, then remove those that it materialized on the way.
+
+    Meanwhile Spark frees the shuffle files of each step when it ends, rather than at some later garbage collection.
+    """
     outer = _scratch_folder.get()
-    with _own_scratch(spark):
+    with _own_scratch(spark), setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return _store(build(), outer)
 
 
