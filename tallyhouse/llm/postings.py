@@ -3,9 +3,9 @@
 Postings cross the shuffle as arrays, one packet per slice of documents and range of keys, which takes about
 12 bytes a posting. Only shared keys ever become rows.
 
-A slice sends each key to its range once, under its smallest holder, the leader. The slice's other holders
-travel apart and learn the outcome from their leader. So a key that a third of all documents hold weighs on
-its range no more than one posting per slice.
+A slice sends each key to its range once, under its smallest holder, the leader. If the slice has more holders,
+they travel apart as one *party* and learn the outcome from their leader. So a key that a third of all documents
+hold weighs on its range no more than one posting per slice.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.expressions import named
 from tallyhouse.llm.batches import Columns, map_groups, map_slices, scramble, starts_run
 from tallyhouse.session import shuffle_partitions
 
@@ -28,54 +29,65 @@ def shared_keys(rows: DataFrame, postings_of: PostingsOf, expected: int, sized_b
     """`key`, `doc_id` and `first_id`, the key's smallest holder, for each key that several documents hold.
 
     `postings_of` gives a slice's hash keys and the id that holds each. `expected` is roughly how many there
-    are in all; it sizes the key ranges and has no effect on the result.
+    are in all; it sizes the key ranges and has no effect on the result. An id that several rows stand for may be
+    listed more than once for a key.
     """
     ranges = max(shuffle_partitions(rows.sparkSession), expected // _POSTINGS_PER_RANGE + 1)
     packets = map_slices(
-        rows,
+        # A task that is run again after a loss must cut the same slices, and so name the same leaders.
+        rows.sortWithinPartitions("doc_id", sized_by),
         lambda batch: _pack(*postings_of(batch), ranges),
-        "route long, keys array<long>, holders array<long>, leaders array<long>",
+        "route long, slice long, keys array<long>, leaders array<long>, parties array<array<long>>",
         sized_by,
     )
-    shared = map_groups(packets.groupBy("route"), _unpack, "key long, doc_id long, leader long, first_id long")
-    settled = shared.selectExpr("key", "leader", "doc_id", "min(first_id) OVER (PARTITION BY key, leader) AS first_id")
-    return settled.distinct().drop("leader")
+    schema = "key long, slice long, leader long, first_id long, party array<long>"
+    settled = (
+        map_groups(packets.groupBy("route"), _unpack, schema)
+        .groupBy("key", "slice", "leader")
+        .agg(*named(first_id="min(first_id)", party="any_value(party, true)"))
+    )
+    return settled.selectExpr("key", "explode(coalesce(party, array(leader))) AS doc_id", "first_id")
 
 
-def _by_key(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The postings in key order, with each key's smallest holder and whether it has another."""
-    order = np.argsort(keys)
-    keys, holders = keys[order], holders[order]
-    starts = np.flatnonzero(starts_run(keys))
-    lengths = np.diff(starts, append=len(keys))
-    smallest, greatest = np.minimum.reduceat(holders, starts), np.maximum.reduceat(holders, starts)
-    return keys, holders, np.repeat(smallest, lengths), np.repeat(smallest != greatest, lengths)
+def _lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Consecutive lists of the values. Those that start beyond the values are empty."""
+    return pa.ListArray.from_arrays(np.append(starts, len(values)).clip(max=len(values)).astype(np.int32), values)
 
 
 def _pack(keys: np.ndarray, holders: np.ndarray, ranges: int) -> Columns:
-    """A slice's packets. Leaders take the route of their key's range, groups within the slice a negative one."""
-    keys, holders, leaders, grouped = _by_key(keys, holders)
-    leads = starts_run(keys)
-    to_ranges = scramble(keys[leads]) % np.uint64(ranges)
-    apart = scramble(keys[grouped] + leaders[grouped].view(np.uint64)) % np.uint64(ranges)
-    routes = np.concatenate([-1 - apart.astype(np.int64), to_ranges.astype(np.int64)])
-    sent_keys = np.concatenate([keys[grouped], keys[leads]]).view(np.int64)
-    sent_holders = np.concatenate([holders[grouped], leaders[leads]])
-    order = np.lexsort((sent_holders, routes))
-    routes = routes[order]
-    starts = np.flatnonzero(starts_run(routes))
-    offsets = np.append(starts, len(routes)).astype(np.int32)
+    """A slice's packets. Leaders take the route of their key's range, and parties a negative one."""
+    digest = scramble(scramble(keys) + holders.view(np.uint64)).sum(keepdims=True)
+    order = np.lexsort((holders, keys))
+    order = order[starts_run(keys[order]) | starts_run(holders[order])]
+    starts = np.flatnonzero(starts_run(keys[order]))
+    keys, leaders, parties = keys[order[starts]], holders[order[starts]], _lists(starts, holders[order])
+    accompanied = np.flatnonzero(np.diff(starts, append=len(order)) > 1)
+
+    def route(values: np.ndarray) -> np.ndarray:
+        return (scramble(values) % np.uint64(ranges)).astype(np.int64)
+
+    routes = np.concatenate([-1 - route(keys[accompanied] + digest), route(keys)])
+    sent = np.concatenate([accompanied, np.arange(len(keys))])
+    by_route = np.lexsort((leaders[sent], routes))
+    sent, packets = sent[by_route], np.flatnonzero(starts_run(routes[by_route]))
     return {
-        "route": routes[starts],
-        "keys": pa.ListArray.from_arrays(offsets, sent_keys[order]),
-        "holders": pa.ListArray.from_arrays(offsets, sent_holders[order]),
-        "leaders": pa.ListArray.from_arrays(np.minimum(offsets, len(apart)), leaders[grouped][order[: len(apart)]]),
+        "route": routes[by_route[packets]],
+        "slice": digest.view(np.int64).repeat(len(packets)),
+        "keys": _lists(packets, keys[sent].view(np.int64)),
+        "leaders": _lists(packets, leaders[sent]),
+        "parties": _lists(packets, parties.take(sent[: len(accompanied)])),
     }
 
 
 def _unpack(packets: pa.RecordBatch) -> Columns:
-    keys, holders, leaders = (packets[name].flatten().to_numpy() for name in ("keys", "holders", "leaders"))
+    keys, leaders = (packets[name].flatten().to_numpy() for name in ("keys", "leaders"))
+    slices = np.repeat(packets["slice"].to_numpy(), packets["keys"].value_lengths().to_numpy())
+    sent = {"key": keys, "slice": slices, "leader": leaders}
     if packets["route"][0].as_py() < 0:
-        return {"key": keys, "doc_id": holders, "leader": leaders, "first_id": leaders}
-    keys, holders, firsts, shared = _by_key(keys, holders)
-    return {"key": keys[shared], "doc_id": holders[shared], "leader": holders[shared], "first_id": firsts[shared]}
+        return sent | {"first_id": leaders, "party": packets["parties"].flatten()}
+    order = np.argsort(keys)
+    starts = np.flatnonzero(starts_run(keys[order]))
+    sizes = np.diff(starts, append=len(keys))
+    first, last = (np.repeat(bound.reduceat(leaders[order], starts), sizes) for bound in (np.minimum, np.maximum))
+    answered = {name: values[order[first < last]] for name, values in sent.items()}
+    return answered | {"first_id": first[first < last], "party": pa.nulls(np.count_nonzero(first < last))}
