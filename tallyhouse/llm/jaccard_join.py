@@ -6,14 +6,15 @@
 3. Cells are cut into *tiles* of bounded size. Within a tile an R-tree of count vectors rules out most pairs,
    and those left are verified on their shingles, unless they are known to be connected already.
 4. A cell too large for one tile is first linked through overlapping tiles, which connects a crowd of near
-   copies in linear work. Only the documents still outside its main class then meet all the others.
+   copies in linear work. The documents still outside its main class then meet the others, but only those
+   that their shingles of their own leave room to link with.
 
 Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -29,6 +30,7 @@ from tallyhouse.llm.components import roots
 from tallyhouse.llm.corpus import one_per_id, texts_by_id, without_ids
 from tallyhouse.llm.count_tree import CountTree, count_vectors
 from tallyhouse.llm.postings import shared_keys
+from tallyhouse.llm.tiles import GRADES, covering_tiles, overlapping_tiles, remaining_tiles
 from tallyhouse.operators.skew import salted_join, sift, with_group_totals
 from tallyhouse.sources.storage import distil, materialize
 
@@ -89,6 +91,13 @@ class _Similarity:
             counts.append(sum(map(len, signed)))
         return np.concatenate(keys), np.repeat(batch["doc_id"].to_numpy(), counts)
 
+    def holdings(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Every shingle twice: as an even key that its document holds, and as an odd one that its `label` holds."""
+        sets = self.sets(batch["text"])
+        even, sizes = np.concatenate(sets) << np.uint64(1), list(map(len, sets))
+        holders = [np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "label")]
+        return np.concatenate([even, even + np.uint64(1)]), np.concatenate(holders)
+
     def link(self, tile: pa.RecordBatch) -> Columns:
         """Each `label` of a tile that links join to a smaller one. Pairs that are connected already are skipped."""
         sets, before = self.sets(tile["text"]), tile["label"].to_numpy()
@@ -115,7 +124,8 @@ class _Similarity:
         """The pairs, each once, that survive a search for the tile's `probes` in the tree of its `indexed` rows."""
         points = count_vectors(sets, min(2 * self.slack(max(map(len, sets))) + 16, _MOST_COORDINATES))
         probes, indexed = (tile[side].to_numpy(zero_copy_only=False) for side in ("probes", "indexed"))
-        for left, right in CountTree(points, np.flatnonzero(indexed)).candidates(np.flatnonzero(probes), self.threshold):
+        tree = CountTree(points, np.flatnonzero(indexed))
+        for left, right in tree.candidates(np.flatnonzero(probes), self.threshold):
             once = (left < right) | ~indexed[left]
             yield left[once], right[once]
 
@@ -183,26 +193,52 @@ class _Join:
         twinned = with_group_totals(described, ["digest"], ["doc_id"], twin=("min", "doc_id"))
         self._sets = materialize(twinned.selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, twin) AS twin"))
         self._members = materialize(_cell_members(texts, self._sets, similarity, tile_weight))
-        self._texts = materialize(sift(texts, self._members, ["doc_id"])[0].join(self._members, "doc_id", "left_semi"))
+        seated = self._members.groupBy("doc_id").agg(*named(cells="collect_list(struct(cell, tiles))"))
+        self._texts = materialize(sift(texts, self._members, ["doc_id"])[0].join(seated, "doc_id"))
+        self._member_texts = self._texts.selectExpr("doc_id", "text", "inline(cells)")
 
     def classes(self) -> DataFrame:
         def link(seats: DataFrame) -> DataFrame:
-            return self._per_tile(seats, self._similarity.link, "doc_id long, root long")
-
-        linked = roots(link(_overlapping_tiles(self._members)))
-        remaining = materialize(_remaining_tiles(self._members, linked, self._tile_weight))
-        if not remaining.isEmpty():
-            linked = roots(linked.unionByName(link(remaining)))
+            return map_groups(seats.groupBy("cell", "tile"), self._similarity.link, "doc_id long, root long")
+
+        linked = roots(link(overlapping_tiles(self._member_texts, "text", "doc_id AS label")))
+        unsettled = materialize(self._unsettled_members(linked))
+        if not unsettled.isEmpty():
+            texts, _ = sift(self._texts.drop("cells"), unsettled, ["doc_id"])
+            graded = materialize(self._with_grades(unsettled, texts))
+            seats = materialize(remaining_tiles(graded, self._tile_weight, "doc_id", "label"))
+            linked = roots(linked.unionByName(link(seats.join(texts, "doc_id"))))
         labelled = salted_join(self._sets, linked.withColumnRenamed("doc_id", "twin"), ["twin"], ["doc_id"], "left")
         return labelled.selectExpr("doc_id", "n_shingles", "coalesce(root, twin) AS component_id")
 
     def pairs(self) -> DataFrame:
-        seats = _paired_blocks(self._members, block="pmod(xxhash64(doc_id), tiles)", partners="tiles")
-        links = self._per_tile(seats, self._similarity.pair, "left_id long, right_id long, jaccard double")
+        seats = covering_tiles(self._member_texts, "doc_id", "text")
+        schema = "left_id long, right_id long, jaccard double"
+        links = map_groups(seats.groupBy("cell", "tile"), self._similarity.pair, schema)
         return links.distinct().union(self._sets.where("doc_id <> twin").selectExpr("twin", "doc_id", "1D"))
 
-    def _per_tile(self, seats: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-        return map_groups(seats.join(self._texts, "doc_id").groupBy("cell", "tile"), function, schema)
+    def _unsettled_members(self, linked: DataFrame) -> DataFrame:
+        """The members, with the `label` of their class so far, of cells that have several tiles and several classes."""
+        labelled = self._members.where("tiles > 1").join(linked, "doc_id", "left")
+        labelled = labelled.selectExpr("cell", "doc_id", "weight", "coalesce(root, doc_id) AS label")
+        spanned = with_group_totals(labelled, ["cell"], ["doc_id"], lowest=("min", "label"), highest=("max", "label"))
+        return spanned.where("lowest < highest").drop("lowest", "highest")
+
+    def _with_grades(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that may still link with another class, graded by their own shingles per shared one.
+
+        A shingle that no other document, or no other class, has must differ in any link. Two documents' ratios of
+        such shingles to the rest cannot add up to more than the threshold leaves, which counts as `GRADES`.
+        """
+        documents = members.selectExpr("doc_id", "label", f"weight - {_DOCUMENT_WEIGHT} AS size").distinct()
+        (total,) = documents.agg(F.expr("sum(size)")).first()
+        held = shared_keys(texts.join(documents, "doc_id"), self._similarity.holdings, expected=2 * total)
+        counts = materialize(held.groupBy("doc_id").agg(*named(alone="sum(~key & 1)", as_class="sum(key & 1)")))
+        of_classes = salted_join(documents, counts.selectExpr("doc_id AS label", "as_class"), ["label"], ["doc_id"])
+        shared, (linking, whole) = "least(alone, as_class)", self._similarity.threshold.as_integer_ratio()
+        grade = f"{GRADES * linking} * (size - {shared}) div greatest({whole - linking} * {shared}, 1)"
+        grades = of_classes.join(counts.drop("as_class"), "doc_id").selectExpr("doc_id", f"{grade} AS grade")
+        return members.join(grades.where(f"grade <= {GRADES}"), "doc_id")
 
 
 def _cell_members(texts: DataFrame, sets: DataFrame, similarity: _Similarity, tile_weight: int) -> DataFrame:
@@ -226,44 +262,3 @@ def _cell_members(texts: DataFrame, sets: DataFrame, similarity: _Similarity, ti
     return weighed.where("cell_weight > weight").selectExpr(
         "cell", "doc_id", "weight", f"ceil(cell_weight / {tile_weight}) AS tiles"
     )
-
-
-def _overlapping_tiles(members: DataFrame) -> DataFrame:
-    """Seat each member in two random tiles of its cell. If the cell has one tile, that is all its pairs."""
-    draws = "array_distinct(transform(array(1, 2), draw -> pmod(xxhash64(doc_id, cell, draw), tiles)))"
-    return members.selectExpr(
-        "cell", f"explode({draws}) AS tile", "doc_id", "doc_id AS label", "true AS probes", "true AS indexed"
-    )
-
-
-def _remaining_tiles(members: DataFrame, linked: DataFrame, tile_weight: int) -> DataFrame:
-    """Seats at which, in each cell of several tiles, those outside the main class meet every member.
-
-    The outsiders fill the cell's first blocks, and the blocks of the main class are paired with those alone.
-    """
-    labelled = members.where("tiles > 1").join(linked, "doc_id", "left")
-    labelled = materialize(labelled.selectExpr("cell", "doc_id", "weight", "coalesce(root, doc_id) AS label"))
-    classes = labelled.groupBy("cell", "label").agg(*named(weight="sum(weight)"))
-    cells = classes.groupBy("cell").agg(
-        *named(
-            main="max(struct(weight, label)).label",
-            outer_blocks=f"ceil((sum(weight) - max(weight)) / {tile_weight})",
-            main_blocks=f"ceil(max(weight) / {tile_weight})",
-        )
-    )
-    draw = "xxhash64(doc_id)"
-    block = f"if(label = main, outer_blocks + pmod({draw}, main_blocks), pmod({draw}, outer_blocks))"
-    unsettled = salted_join(labelled, cells.where("outer_blocks > 0"), ["cell"], ["doc_id"])
-    return _paired_blocks(unsettled, block, "outer_blocks + if(label = main, 0, main_blocks)", "label")
-
-
-def _paired_blocks(members: DataFrame, block: str, partners: str, *kept: str) -> DataFrame:
-    """Seat each member in the tiles that pair its block with each of the first `partners`. The lower block probes."""
-    return members.selectExpr("*", f"{block} AS block", f"explode(sequence(0, {partners} - 1)) AS other").selectExpr(
-        "cell",
-        "shiftleft(least(block, other), 32) + greatest(block, other) AS tile",
-        "doc_id",
-        *kept,
-        "block <= other AS probes",
-        "block >= other AS indexed",
-    )

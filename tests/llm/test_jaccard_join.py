@@ -1,17 +1,22 @@
 """The Jaccard join and its parts against comparing every pair."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm import jaccard_join, jobs
 from tallyhouse.llm.components import roots
 from tallyhouse.llm.count_tree import CountTree, count_vectors
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tallyhouse.llm.postings import shared_keys
+from tallyhouse.llm.tiles import remaining_tiles
 from tallyhouse.sources.storage import small_table
 from tests.llm.texts import ODD_TEXTS, by_id, edited, prose, shingle_set, split_words, stated, table_of
 from tests.support import assert_same_rows
@@ -55,7 +60,7 @@ def test_pairs_hold_every_link_between_different_sets(spark, like_a_cluster):
     texts = families(seed=1)
     sets = {doc_id: frozenset(shingle_set(split_words(text), 5)) for doc_id, text in sorted(texts.items())}
     first = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
-    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(first.values()), 2))
+    pairs = ((*sorted((first[a], first[b])), len(a & b) / len(a | b)) for a, b in combinations(first, 2))
     copies = [(first[own], doc_id, 1) for doc_id, own in sets.items() if first.get(own, doc_id) != doc_id]
     actual = similar_pairs(table_of(spark, texts), tile_weight=4000)
     assert sorted(actual.collect()) == sorted([pair for pair in pairs if pair[2] >= 0.8] + copies)
@@ -68,18 +73,33 @@ def test_the_threshold_is_inclusive_and_the_smallest_id_stays(spark):
     assert sorted(by_id(drop_near_duplicates(documents, width=1, threshold=0.8))) == [3, 5]
 
 
-def test_a_crowd_of_near_copies_is_linked_without_meeting_in_pairs(spark, monkeypatch):
-    words, seats = prose(random.Random(0), 120), []
-    remaining_tiles = jaccard_join._remaining_tiles
+def test_a_crowd_is_settled_without_meeting_in_pairs(spark, monkeypatch):
+    # Copies of a template: 1500 with one word of their own, 1500 too far from each other and from those, and one
+    # that links with the bare template alone.
+    words, seats = [f"w{number}" for number in range(124)], []
+    own_words = [0, *[1] * 1500, *[31] * 1500, 30]
 
     def counted(*arguments):
         seats.append(remaining_tiles(*arguments).count())
         return remaining_tiles(*arguments)
 
-    monkeypatch.setattr(jaccard_join, "_remaining_tiles", counted)
-    crowd = table_of(spark, (" ".join([*words, f"own{number}"]) for number in range(3000)))
-    assert similarity_classes(crowd, tile_weight=30_000).select("component_id").distinct().collect() == [(0,)]
-    assert seats == [0]
+    monkeypatch.setattr(jaccard_join, "remaining_tiles", counted)
+    texts = (" ".join(words + [f"own{number}x{n}" for n in range(count)]) for number, count in enumerate(own_words))
+    classes = similarity_classes(table_of(spark, texts), tile_weight=30_000).orderBy("doc_id").collect()
+    assert [row.component_id for row in classes] == [number * (count == 31) for number, count in enumerate(own_words)]
+    assert sum(seats) < len(own_words)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(1, 1500), st.integers(30, 99), st.floats(0, 1), st.integers())
+def test_sets_at_the_very_threshold_share_more_than_their_spare_signatures(shared, percent, split, seed):
+    different = shared * (100 - percent) // percent
+    words, cut = [f"{seed}w{number}" for number in range(shared + different)], round(split * different)
+    texts = [" ".join(words[: shared + cut]), " ".join(words[cut:])]
+    similarity = jaccard_join._Similarity.of(1, percent / 100)
+    keys, holders = similarity.signatures(pa.record_batch({"doc_id": [0, 1], "text": texts}))
+    by_class = Counter(key % 64 for key in np.intersect1d(keys[holders == 0], keys[holders == 1]).tolist())
+    assert not different or any(count > 2**size_class // 8 for size_class, count in by_class.items())
 
 
 def test_the_tree_keeps_every_similar_pair_and_rules_out_most_others():
@@ -116,5 +136,13 @@ def test_shared_keys_are_found_within_and_across_batches(spark, like_a_cluster):
     assert sorted(shared_keys(documents, postings, expected=0).collect()) == expected
 
 
+def test_a_holder_may_lead_in_several_batches(spark, like_a_cluster):
+    def postings(batch):
+        return np.array([1, *[2] * (len(batch) + 1)], np.uint64), np.array([-1, -1, *batch["doc_id"].to_pylist()])
+
+    shared = shared_keys(table_of(spark, [""] * 50), postings, expected=0)
+    assert set(shared.collect()) == {(2, doc_id, -1) for doc_id in range(-1, 50)}
+
+
 def test_the_job_matches_its_statement(spark, small_dir):
     assert_same_rows(jobs.near_duplicate_classes(spark, small_dir), stated("near_duplicate_classes", small_dir))
