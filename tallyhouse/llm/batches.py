@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,15 +18,25 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _SLICE_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The constants of the SplitMix64 generator: its increment and the two multipliers of its finaliser.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a slice at a time, unless the session has a limit of its own.
+
+    Its default batches are 16 times as large, and are buffered outside the heap on both sides of a worker.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _SLICE_BYTES)
+
+
 def _slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about `_SLICE_BYTES` of values. A longer value is never cut."""
-    filled = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy()) // _SLICE_BYTES
+    filled = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1] // _SLICE_BYTES
     edges = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]
     return (slice(start, end) for start, end in pairwise(edges))
 
@@ -42,6 +52,7 @@ def map_slices(
             for part in _slices(batch[sized_by]):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), arrow_schema)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -55,16 +66,18 @@ def map_groups(groups: GroupedData, function: Callable[[pa.RecordBatch], Columns
     return groups.applyInArrow(run, schema)
 
 
-def per_text(function: Callable[[pa.Array], Columns], schema: str) -> Column:
-    """A struct column that `function` computes from slices of the column `text`, nulls read as empty."""
+def with_text_results(rows: DataFrame, function: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+    """Add or replace the columns that `function` computes from slices of the column `text`, nulls read as empty."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
     def run(texts: pa.Array) -> pa.Array:
-        results = (function(texts[part].fill_null("")) for part in _slices(texts))
-        return pa.concat_arrays([pa.RecordBatch.from_pydict(one, arrow_schema).to_struct_array() for one in results])
+        parts = (function(texts[part].fill_null("")) for part in _slices(texts))
+        return pa.concat_arrays([pa.RecordBatch.from_pydict(one, arrow_schema).to_struct_array() for one in parts])
 
-    return run(F.col("text").cast("string"))
+    _limit_batches(rows.sparkSession)
+    results = run(F.col("text").cast("string"))
+    return rows.withColumns({name: results[name] for name in arrow_schema.names})
 
 
 @dataclass(frozen=True)

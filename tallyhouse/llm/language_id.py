@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.llm.batches import Columns, Words, map_slices, per_text
+from tallyhouse.llm.batches import Columns, Words, map_slices, with_text_results
 from tallyhouse.llm.corpus import WORD, fold_case, matches_of, packed, unpacked
 from tallyhouse.llm.lattice import LEAST_PROBABILITY, Lattice, Trie
 from tallyhouse.llm.vocabulary import Vocabulary
@@ -117,8 +117,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     goes to the first language by name. Each row stands alone, whatever its id, and all other columns stay,
     except that ones named like the results are replaced.
     """
-    prediction = per_text(model.predict, "lang_pred string, score double")
-    return documents.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
+    return with_text_results(documents, model.predict, "lang_pred string, score double")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import Columns, Words, per_text
+from tallyhouse.llm.batches import Columns, Words, with_text_results
 from tallyhouse.llm.vocabulary import WORD_START, Vocabulary
 
 
@@ -61,5 +61,4 @@ def with_token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
         pieces = np.fromiter(map(automaton.count, words.distinct.to_numpy(zero_copy_only=False)), np.int64)
         return {"n_words": np.diff(words.offsets), "n_tokens": words.total_per_text(pieces)}
 
-    counts = per_text(count, "n_words long, n_tokens long")
-    return documents.withColumns({"n_words": counts["n_words"], "n_tokens": counts["n_tokens"]})
+    return with_text_results(documents, count, "n_words long, n_tokens long")
