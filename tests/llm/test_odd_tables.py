@@ -85,7 +85,7 @@ def odd(spark):
 
 
 @pytest.fixture(scope="module")
-def results(spark, odd, tmp_path_factory):
+def outputs(spark, odd, tmp_path_factory):
     """Every result on an odd, an empty and a garbled table, started together because each is mostly planning."""
     folder = str(tmp_path_factory.mktemp("tables"))
     benchmark_of(spark).write.parquet(f"{folder}/benchmark.parquet")
@@ -104,15 +104,15 @@ def results(spark, odd, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_operator_gives_its_defined_result(name, results):
+def test_operator_gives_its_defined_result(name, outputs):
     _, column, expected = OPERATORS[name]
-    values = results[name, "odd"].result().selectExpr("doc_id", f"{column} AS value").orderBy("doc_id", "value")
+    values = outputs[name, "odd"].result().selectExpr("doc_id", f"{column} AS value").orderBy("doc_id", "value")
     assert [row.value for row in values.collect()] == expected
 
 
 @pytest.mark.parametrize("name", KEPT)
-def test_stage_keeps_its_defined_rows_and_all_columns(name, results, odd):
-    kept = results[name, "odd"].result()
+def test_stage_keeps_its_defined_rows_and_all_columns(name, outputs, odd):
+    kept = outputs[name, "odd"].result()
     assert [row.doc_id for row in kept.select("doc_id").orderBy("doc_id").collect()] == KEPT[name]
     assert kept.columns == odd.columns
     untouched = [column for column in CLASHING if name != "sharding" or column not in ("size", "shard", "slot")]
@@ -120,15 +120,15 @@ def test_stage_keeps_its_defined_rows_and_all_columns(name, results, odd):
 
 
 @pytest.mark.parametrize("name", [*OPERATORS, *KEPT])
-def test_an_empty_table_gives_no_rows_in_the_same_columns(name, results):
-    empty = results[name, "empty"].result()
+def test_an_empty_table_gives_no_rows_in_the_same_columns(name, outputs):
+    empty = outputs[name, "empty"].result()
     assert empty.isEmpty()
-    assert empty.dtypes == results[name, "odd"].result().dtypes
+    assert empty.dtypes == outputs[name, "odd"].result().dtypes
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_invalid_utf8_loses_no_document(name, results):
-    assert results[name, "garbled"].result().count() == 3
+def test_invalid_utf8_loses_no_document(name, outputs):
+    assert outputs[name, "garbled"].result().count() == 3
 
 
 def test_texts_are_not_shuffled_unless_an_id_repeats(odd):
