@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The constants of the SplitMix64 generator: its increment and the two multipliers of its finaliser.
@@ -28,7 +28,7 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def _limit_batches(spark: SparkSession) -> None:
     """Have Spark hand over a slice at a time, unless the session has a limit of its own.
 
-    Its default batches are 16 times as large, and are buffered outside the heap on both sides of a worker.
+    Its default batches are many times as large, and are buffered outside the heap on both sides of a worker.
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, _SLICE_BYTES)

@@ -22,7 +22,7 @@ from tallyhouse.session import shuffle_partitions
 
 PostingsOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-_POSTINGS_PER_RANGE = 1 << 20
+_POSTINGS_PER_RANGE = 1 << 19
 
 
 def shared_keys(rows: DataFrame, postings_of: PostingsOf, expected: int, sized_by: str = "text") -> DataFrame:
