@@ -34,7 +34,7 @@ from tallyhouse.llm.tiles import GRADES, covering_tiles, overlapping_tiles, rema
 from tallyhouse.operators.skew import salted_join, sift, with_group_totals
 from tallyhouse.sources.storage import distil, materialize
 
-TILE_WEIGHT = 125_000
+TILE_WEIGHT = 60_000
 
 # What a document weighs in a tile besides its shingles, so that a tile holds few documents even if they are tiny.
 _DOCUMENT_WEIGHT = 1000
