@@ -17,7 +17,7 @@ from tallyhouse.operators.skew import with_group_totals
 
 _WORD_BYTES = WORD_HASH.itemsize
 _MATCHES = "doc_id long, start long, end long, source_id long"
-_WORDS_PER_TASK = 1 << 16
+_WORDS_PER_TASK = 1 << 14
 _WINDOWS_AT_ONCE = 1 << 13
 
 
