@@ -1,13 +1,14 @@
 """Tracing a delivery's records. The files are made up for the tests, and broken on purpose."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tallyhouse.plans.reports import jobs
 from tallyhouse.plans.reports.trace import trace_delivery
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.lines import LINE_SCHEMA, parse_lines
+from tallyhouse.sources.registry import RAW_TABLES
 from tallyhouse.sources.storage import small_table
-from tests.support import Expected
+from tests.support import Expected, write_raw_tables
 
 ACCOUNT = "POPLATEK MESICNE;970301"
 MOVEMENT = "970401;PRIJEM;VKLAD;5;5;;;"
@@ -57,6 +58,20 @@ def test_each_record_gets_its_first_outcome(spark, tmp_path):
     assert sorted(trace_delivery(Warehouse(spark, str(tmp_path)), parse_lines(lines)).collect()) == sorted(expected)
 
 
+def admitted_rows(expected):
+    """The well-formed records of the sample delivery, all of whose headers and keys are sound, as raw rows."""
+    headers = {entry["source_file"]: entry for entry in expected["load_log"].to_pylist()}
+    records, tables = expected.query("SELECT * FROM bronze_rows ORDER BY source_file, row_num"), defaultdict(list)
+    for row_id, record in enumerate(records.to_pylist()):
+        entry = headers[record["source_file"]]
+        table = RAW_TABLES[entry["tbl"]]
+        fields = dict(zip(entry["column_names"].lower().split("|"), record["field_values"], strict=True))
+        texts = {column: fields[table.header_names.get(column, column)] for column in table.required}
+        ids = {column: int(text) if text.isdigit() else None for column, text in texts.items() if table.is_id(column)}
+        tables[table.name].append(texts | ids | {"row_id": row_id})
+    return tables
+
+
 def test_the_sample_delivery_is_traced_in_full(spark, small_dir, tmp_path):
     trace, expected = jobs.delivery_record_trace(spark, small_dir, str(tmp_path)).collect(), Expected(small_dir)
     well_formed = {(row["source_file"], row["row_num"]) for row in expected["bronze_rows"].to_pylist()}
@@ -65,3 +80,7 @@ def test_the_sample_delivery_is_traced_in_full(spark, small_dir, tmp_path):
     published = Counter(table for table, _ in {row[-2:] for row in trace if row.gold_table})
     sizes = dict(Warehouse(spark, str(tmp_path))["gold_profile"].select("tbl", "n_rows").collect())
     assert len(published) == 11 and published.items() <= sizes.items()
+
+    cleaned = Expected(write_raw_tables(tmp_path / "raw", admitted_rows(expected)))["cleaning_outcomes"].to_pylist()
+    outcomes = Counter((row.tbl, row.outcome) for row in trace if row.outcome != "MALFORMED")
+    assert outcomes == {(row["tbl"], row["outcome"]): row["n_rows"] for row in cleaned}
