@@ -109,21 +109,3 @@ def _targets(sized: DataFrame, weights: DataFrame, scale: float, max_epochs: int
     (level,) = filled.agg(F.expr(f"coalesce(max(({words_left}) / ({weight_left})), 0D)")).first()
     target = f"least(double({max_epochs} * source_size), {literal(level)} * coalesce(weight, 0D))"
     return sources.selectExpr("origin", "source_size", f"{target} AS target")
-
-
-def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix that a `plan_mix` describes: each document once for every time that it is taken, in the same columns.
-
-    The one copy per source at which the budget ends is cut after its last taken word, and its `n_chars`, if there
-    is such a column, follows. Documents without words are never taken.
-    """
-    chosen = packed(one_per_id(documents), "doc_id").join(plan.where("taken > 0"), "doc_id")
-    copies = chosen.selectExpr("document", "size", "explode(sequence(taken, 1, -size)) AS words_left")
-    first_words = f"format_string({literal(_FIRST_WORDS)}, words_left)"
-    text = f"if(words_left < size, regexp_extract(document.text, {first_words}, 0), document.text)"
-    mixed = copies.selectExpr("*", f"{text} AS text")
-    if "n_chars" not in documents.columns:
-        return unpacked(mixed, "text")
-    length = F.length("text").cast(documents.schema["n_chars"].dataType)
-    n_chars = F.when(F.expr("words_left < size"), length).otherwise(F.col("document.n_chars"))
-    return unpacked(mixed.withColumn("n_chars", n_chars), "text", "n_chars")
