@@ -3,6 +3,9 @@
 A language is a probability for every piece. A text's likelihood sums over all the ways of cutting its words
 into pieces, so no language depends on the cut that suits another. The probabilities are learnt by
 expectation-maximisation; the vocabulary never changes.
+
+The languages also compete with a stranger, to which all pieces are equally likely. It wins on an unknown script
+or on random characters, and so takes the confidence away from whichever known language comes nearest.
 """
 
 from __future__ import annotations
@@ -45,18 +48,20 @@ class LanguageModel:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = Words.of(texts)
-        per_word = np.empty((len(words.distinct), len(self.languages)))
-        step = _LATTICE_CELLS // len(self.languages)
+        with_stranger = np.pad(self.probabilities, [(0, 0), (0, 1)], constant_values=1 / len(self.probabilities))
+        per_word = np.empty((len(words.distinct), with_stranger.shape[1]))
+        step = _LATTICE_CELLS // with_stranger.shape[1]
         for start in range(0, len(per_word), step):
             lattice = Lattice(self.trie, words.distinct[start : start + step])
-            per_word[start : start + step] = lattice.log_likelihoods(self.probabilities)
+            per_word[start : start + step] = lattice.log_likelihoods(with_stranger)
         per_text_and_language = np.column_stack([words.total_per_text(column) for column in per_word.T])
         # Words are far from independent, so the evidence of n words counts as that of their square root.
         evidence = per_text_and_language / np.sqrt(np.maximum(np.diff(words.offsets), 1))[:, None]
-        confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        known = evidence[:, :-1]
+        confidence = np.exp(known.max(axis=1) - np.logaddexp.reduce(evidence, axis=1))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED], object)
-        return {"lang_pred": names[np.where(has_letter, evidence.argmax(axis=1), -1)], "score": confidence * has_letter}
+        return {"lang_pred": names[np.where(has_letter, known.argmax(axis=1), -1)], "score": confidence * has_letter}
 
 
 def train_languages(
@@ -104,18 +109,26 @@ def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     summed = expected.groupBy("piece", "language").agg(*named(uses="sum(uses)")).toArrow()
     uses = np.zeros_like(model.probabilities)
     uses[summed["piece"].to_numpy(), summed["language"].to_numpy()] = summed["uses"].to_numpy()
-    own = uses / np.maximum(uses.sum(axis=0), 1)
-    smoothed = (1 - _BORROWED) * own + _BORROWED * own.mean(axis=1, keepdims=True)
-    floored = smoothed * (1 - LEAST_PROBABILITY * len(uses)) + LEAST_PROBABILITY
-    return LanguageModel(model.trie, model.languages, floored)
+    return LanguageModel(model.trie, model.languages, _smoothed(uses))
+
+
+def _smoothed(uses: np.ndarray) -> np.ndarray:
+    """Probabilities from counts. A language keeps as much for new pieces as it met new ones (Witten and Bell, 1991).
+
+    So one that was learnt from little text does not lose its own unseen words to the stranger.
+    """
+    totals, kinds = uses.sum(axis=0), np.minimum(uses, 1).sum(axis=0) + 1
+    own = uses / np.maximum(totals, 1)
+    novelty = np.maximum(kinds / (totals + kinds), LEAST_PROBABILITY * len(uses))
+    return (1 - novelty) * ((1 - _BORROWED) * own + _BORROWED * own.mean(axis=1, keepdims=True)) + novelty / len(uses)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its confidence `score`, from 0 to 1, judged from the whole text alone and without a shuffle.
 
-    A text that is null or has no letter gets `und` and 0, as does any text if the model knows no language. A tie
-    goes to the first language by name. Each row stands alone, whatever its id, and all other columns stay,
-    except that ones named like the results are replaced.
+    A text that is null or has no letter gets `und` and 0, as does any text if the model knows no language. One unlike
+    all known languages gets the nearest and a score near 0. A tie goes to the first language by name. Each row stands
+    alone, whatever its id, and all other columns stay, except that ones named like the results are replaced.
     """
     return with_text_results(documents, model.predict, "lang_pred string, score double")
 

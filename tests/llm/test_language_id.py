@@ -1,6 +1,8 @@
 """The lattice against listing every segmentation, and the classifier on held-out documents."""
 
+import base64
 import math
+import random
 import zlib
 
 import numpy as np
@@ -64,3 +66,23 @@ def test_texts_without_letters_or_evidence_are_rejected(spark, vocabulary):
     assert [row.score for row in judged[3:6]] == [0, 0, 0]
     assert set(by_id(keep_identified(documents, model))) - {6} == {0, 1, 2}
     assert keep_identified(documents, model, least_score=1.1).isEmpty()
+
+
+def test_unknown_scripts_and_noise_are_rejected_and_held_out_prose_is_kept(spark, small_dir, vocabulary):
+    documents = jobs.read_documents(spark, small_dir)
+    model = train_languages(documents.where("doc_id % 2 = 0"), vocabulary)
+    # Sentences in scripts that the samples lack, and made-up noise.
+    strange = ["погода хорошая и дети играют", "天气很好孩子们在玩", "ο καιρός είναι καλός", "მზიანი ამინდია"]
+    strange.append(base64.b64encode(random.Random(0).randbytes(300)).decode())
+    judged = with_language(table_of(spark, strange), model).collect()
+    assert all(row.lang_pred in model.languages and row.score < 0.01 for row in judged)
+    prose = documents.where("doc_id % 2 = 1 AND n_chars >= 200")
+    assert keep_identified(prose, model).count() == prose.count()
+
+
+def test_a_language_learnt_from_one_sentence_keeps_texts_of_mostly_new_words(spark, vocabulary):
+    rows = [(0, "the weather is nice and the children are playing", "en"), (1, "погода хорошая и дети играют", "ru")]
+    model = train_languages(small_table(spark, rows, "doc_id bigint, text string, lang string"), vocabulary)
+    assert model.probabilities.sum(axis=0) == pytest.approx(1)
+    documents = table_of(spark, ["the old harbour is quiet and most boats are gone", "дети читают книги и играют дома"])
+    assert keep_identified(documents, model).count() == 2
