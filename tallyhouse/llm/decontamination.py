@@ -36,12 +36,25 @@ def build_index(documents: DataFrame, vocabulary: DataFrame | None = None) -> Da
     return sift(index, wanted, ["term"])[0]
 
 
+def write_index(documents: DataFrame, folder: str) -> DataFrame:
+    """Store the postings of all terms as Parquet in a new folder, and return them, ready for any later benchmark.
+
+    Each file covers some of the documents and holds their lists term by term. Nothing is shuffled, so no term,
+    however frequent, gathers in one task.
+    """
+    index = build_index(documents)
+    index.sortWithinPartitions("term", "doc_id", "position").write.parquet(folder, compression="zstd")
+    return documents.sparkSession.read.schema(index.schema).parquet(folder)
+
+
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """`phrase_id`, `doc_id` and `start` for every occurrence of the phrases, given as unique `phrase_id` and `terms`.
 
     With `slop` 0 the terms must follow each other exactly. Otherwise it is a proximity search: each term may
     lie up to `slop` positions from where the phrase's rarest term puts it. A phrase without terms never occurs.
     """
+    if slop < 0:
+        raise ValueError("slop must be at least 0")
     terms = materialize(_by_rarity(index, phrases))
     anchors = terms.where("rarity = 1").select("term", "phrase_id", "offset")
     starts = lookup_join(index, anchors, ["term"], ["doc_id"]).selectExpr(
@@ -86,12 +99,20 @@ def contamination(
     words but is not listed. Document ids follow `one_per_id`, and other columns are ignored. An empty
     benchmark contaminates nothing, and no documents give no rows.
     """
-    if window < 1 or slop < 0:
-        raise ValueError("window must be positive, and slop at least 0")
-    least = Fraction(share).limit_denominator(1_000_000)
-    hits = distil(documents.sparkSession, lambda: _hits(documents, benchmark, window, slop))
-    enough = f"n_hit > 0 AND n_hit * {least.denominator} >= n_words * {least.numerator}"
-    return hits.selectExpr("*", f"{enough} AS contaminated")
+
+    def build() -> DataFrame:
+        vocabulary = benchmark.selectExpr(f"explode({_TERMS}) AS term")
+        index = materialize(build_index(documents, vocabulary), compression="zstd")
+        return _judged(_hits(index, benchmark, window, slop), share)
+
+    return distil(documents.sparkSession, build)
+
+
+def contamination_in_index(
+    index: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05, slop: int = 0
+) -> DataFrame:
+    """The result of `contamination` from the postings that `write_index` stored, without reading any text."""
+    return distil(index.sparkSession, lambda: _judged(_hits(index, benchmark, window, slop), share))
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
@@ -102,6 +123,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """`item_id`, `terms` and their digest `phrase_id`, once for each distinct window of an item."""
+    if window < 1:
+        raise ValueError("window must be positive")
     items = benchmark.selectExpr("item_id", f"{_TERMS} AS words").where("size(words) > 0")
     cut = f"transform(sequence(first, least(first + {window}, size(words)) - 1), place -> words[place])"
     every = f"transform(sequence(0, greatest(size(words) - {window}, 0)), first -> {cut})"
@@ -109,9 +132,14 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.selectExpr("*", "xxhash64(terms) AS phrase_id")
 
 
-def _hits(documents: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
+def _judged(hits: DataFrame, share: float) -> DataFrame:
+    least = Fraction(share).limit_denominator(1_000_000)
+    enough = f"n_hit > 0 AND n_hit * {least.denominator} >= n_words * {least.numerator}"
+    return hits.selectExpr("*", f"{enough} AS contaminated")
+
+
+def _hits(index: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
     windows = materialize(_windows(benchmark, window))
-    index = materialize(build_index(documents, windows.selectExpr("explode(terms) AS term")), compression="zstd")
     occurrences = find_phrases(index, windows.select("phrase_id", "terms").distinct(), slop)
     items = windows.selectExpr("phrase_id", "item_id", "size(terms) AS length")
     per_document = (

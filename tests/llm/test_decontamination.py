@@ -2,10 +2,18 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.decontamination import build_index, contamination, decontaminate, find_phrases
+from tallyhouse.llm.decontamination import (
+    build_index,
+    contamination,
+    contamination_in_index,
+    decontaminate,
+    find_phrases,
+    write_index,
+)
 from tallyhouse.operators import skew
 from tallyhouse.sources.storage import materialize, small_table
 from tests.llm.texts import ODD_TEXTS, by_id, prose, stated, table_of
@@ -73,3 +81,12 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 
 def test_the_job_matches_its_statement(spark, small_dir):
     assert_same_rows(jobs.benchmark_contamination(spark, small_dir), stated("benchmark_contamination", small_dir))
+
+
+def test_a_stored_index_answers_a_later_benchmark_without_the_texts(spark, tiny_dir, tmp_path):
+    write_index(jobs.read_documents(spark, tiny_dir), f"{tmp_path}/index")
+    (postings,) = map(pq.read_table, tmp_path.glob("index/*.parquet"))
+    assert postings == postings.sort_by([(name, "ascending") for name in ("term", "doc_id", "position")])
+    report = contamination_in_index(spark.read.parquet(f"{tmp_path}/index"), jobs.read_benchmark(spark, tiny_dir))
+    columns = ["doc_id", "n_words", "n_hit", "contaminated"]
+    assert_same_rows(report.select(columns), stated("benchmark_contamination", tiny_dir).select(columns))
