@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +14,8 @@ from tallyhouse.session import SHORT_RUN_SETTINGS, SINGLE_MACHINE_SETTINGS, buil
 
 pytest.register_assert_rewrite("tests.support")
 
+_SECONDS_BETWEEN_LOSSES = 0.3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -50,6 +54,30 @@ def like_a_cluster(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
 
 
+@pytest.fixture
+def losing_machines(spark: SparkSession) -> Iterator[None]:
+    """Tell the scheduler again and again that this machine is lost, so that it must compute all shuffles anew.
+
+    A loss waits until the jobs struck by the last have ended, as Spark gives up on a stage that keeps failing.
+    """
+    context, finished = spark.sparkContext._jsc.sc(), Event()
+    host, running = context.env().blockManager().blockManagerId().host(), context.statusTracker().getActiveJobIds
+
+    def strike() -> int:
+        struck, losses = set(), 0
+        while not finished.wait(_SECONDS_BETWEEN_LOSSES):
+            if (jobs := set(running())) and jobs.isdisjoint(struck):
+                context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+                struck, losses = jobs, losses + 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(strike)
+        yield
+        finished.set()
+    assert losses.result() > 0
+
+
 def _sample_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
