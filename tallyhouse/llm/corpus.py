@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import literal
+from tallyhouse.operators.repeats import first_copies
 from tallyhouse.operators.skew import sift
+from tallyhouse.sources.storage import materialize
 
 # A word, unless an operator says otherwise: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ID = "bigint(doc_id) AS doc_id"
+
 
 def fold_case(text: str) -> str:
     """SQL for a text with A to Z in lower case and every other character left alone."""
@@ -29,25 +33,32 @@ def one_per_id(documents: DataFrame) -> DataFrame:
     """The documents as seen by operators that report by id.
 
     A row without `doc_id` cannot be reported on and is left out. Rows that share an id count as one
-    document: the row with the greatest text. Texts are shuffled only if some id does repeat.
+    document: the row with the greatest text, and of several such the greatest as JSON. Only the texts of
+    repeated ids, and the few mistaken for them, are shuffled, and their outcome is stored for later readings.
     """
     identified = documents.where("doc_id IS NOT NULL")
-    if identified.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = identified.selectExpr(_ID).groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
         return identified
-    chosen = packed(identified).groupBy("document.doc_id")
-    return unpacked(chosen.agg(F.expr("max_by(document, struct(document.text)) AS document")))
+    suspects, others = sift_documents(identified, materialize(repeated))
+    chosen = first_copies(suspects, ["doc_id"], "document.text DESC, to_json(document) DESC")
+    return unpacked(others.unionByName(materialize(chosen)))
 
 
 def texts_by_id(documents: DataFrame, *more: str) -> DataFrame:
     """`doc_id` and `text` of `one_per_id`, a null text as the empty one, and any `more` expressions."""
-    return one_per_id(documents).selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *more)
+    return one_per_id(documents).selectExpr(_ID, "coalesce(text, '') AS text", *more)
+
+
+def sift_documents(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `packed` documents with their `doc_id`, split without a shuffle: those that may be among `ids`, the rest."""
+    return sift(packed(documents, _ID), ids.selectExpr(_ID), ["doc_id"])
 
 
 def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among the rejected. Those plainly not among them skip the shuffle."""
-    ids = rejected.selectExpr("bigint(doc_id) AS doc_id")
-    suspects, others = sift(packed(documents, "bigint(doc_id) AS doc_id"), ids, ["doc_id"])
-    return unpacked(others.unionByName(suspects.join(ids, "doc_id", "left_anti")))
+    suspects, others = sift_documents(documents, rejected)
+    return unpacked(others.unionByName(suspects.join(rejected.selectExpr(_ID), "doc_id", "left_anti")))
 
 
 def packed(documents: DataFrame, *more: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import let, literal, named
-from tallyhouse.llm.corpus import matches_of, one_per_id, packed, texts_by_id, unpacked
+from tallyhouse.llm.corpus import matches_of, one_per_id, sift_documents, texts_by_id, unpacked
 from tallyhouse.operators.skew import lookup_join, with_group_totals
 from tallyhouse.sources.storage import distil, materialize
 
@@ -151,7 +151,8 @@ def _propagate(graph: DataFrame, least_confidence: float, least_support: int) ->
 def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents of `one_per_id` with each span replaced by its kind in brackets, such as `[email]`.
 
-    Spans that overlap become one, under the kind of the first. A text without spans stays as it is, null included.
+    Spans that overlap become one, under the kind of the first. A text without spans stays as it is, null included,
+    and nearly all of those skip the shuffle.
     """
     earlier = "PARTITION BY doc_id ORDER BY start, kind ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     cuts = (
@@ -161,6 +162,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
     kept_and_label = "substr(document.text, int(cut.resume) + 1, int(cut.start - cut.resume)) || '[' || cut.kind || ']'"
     head = f"array_join(transform(filter(cuts, cut -> cut.start >= cut.resume), cut -> {kept_and_label}), '')"
-    joined = packed(one_per_id(documents), "doc_id").join(cuts, "doc_id", "left")
     text = f"coalesce({head} || substr(document.text, int(last) + 1), document.text)"
-    return unpacked(joined.selectExpr("document", f"{text} AS text"), "text")
+    touched, untouched = sift_documents(one_per_id(documents), spans)
+    redacted = touched.join(cuts, "doc_id", "left").selectExpr("document", f"{text} AS text")
+    return unpacked(redacted.unionByName(untouched.select("document", "document.text")), "text")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.compact_windows import coverage, runs_of
-from tallyhouse.llm.corpus import WORD, one_per_id, packed, texts_by_id, unpacked
+from tallyhouse.llm.corpus import WORD, one_per_id, sift_documents, texts_by_id, unpacked
 from tallyhouse.llm.passage_candidates import PassageRule, find_candidates
 from tallyhouse.llm.passage_checks import find_verbatim, verify_claims
-from tallyhouse.operators.skew import sift
 from tallyhouse.sources.storage import distil, materialize
 
 
@@ -59,7 +58,7 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
         "stack(2, doc_id, source_id, struct(start, `end`), source_id, NULL, NULL) AS (doc_id, source_id, span)"
     )
     sharing = sides.groupBy("doc_id").agg(*named(spans="collect_list(span)", sources="collect_set(source_id)"))
-    touched, untouched = sift(packed(one_per_id(documents), "bigint(doc_id) AS doc_id"), sides, ["doc_id"])
+    touched, untouched = sift_documents(one_per_id(documents), sides)
     cut = F.arrow_udf(_cut_words, "text binary, n_removed long")(F.expr("binary(document.text)"), "spans")
     cleaned = touched.join(sharing, "doc_id", "left").select("document", "sources", cut.alias("cut"))
     results = {

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
+from tallyhouse.llm import corpus
 from tallyhouse.llm.corpus import one_per_id
 from tallyhouse.llm.decontamination import contamination
 from tallyhouse.llm.fingerprints import with_fingerprints
@@ -19,6 +20,7 @@ from tallyhouse.llm.repeated_passages import find_repeats, remove_repeats
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.token_counts import with_token_counts
 from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.operators.repeats import first_copies
 from tallyhouse.sources.storage import materialize, small_table
 from tests.llm.texts import DOCUMENT_SCHEMA
 
@@ -131,6 +133,27 @@ def test_invalid_utf8_loses_no_document(name, outputs):
     assert outputs[name, "garbled"].result().count() == 3
 
 
+def test_rows_equal_in_id_and_text_give_one_choice_in_any_order(spark):
+    rows = [(1, "same", "a", {"k": 2}), (1, "same", "b", {"k": 1}), (1, None, "c", None), (2, "alone", None, None)]
+    for ordered in (rows, rows[::-1]):
+        documents = small_table(spark, ordered, "doc_id int, text string, source string, tags map<string, int>")
+        chosen = one_per_id(documents.withColumn("blank", F.lit(None)))
+        assert chosen.orderBy("doc_id").collect() == [(*rows[1], None), (*rows[3], None)]
+
+
+def test_one_repeated_id_leaves_the_other_texts_in_place(spark, monkeypatch):
+    shuffled = []
+
+    def watched(rows, *arguments):
+        shuffled.extend(rows.select("doc_id").distinct().collect())
+        return first_copies(rows, *arguments)
+
+    monkeypatch.setattr(corpus, "first_copies", watched)
+    chosen = one_per_id(spark.range(3000).selectExpr("greatest(id, 1000) AS doc_id", "string(id) AS text"))
+    assert sorted(chosen.collect()) == [(1000, "999"), *((number, str(number)) for number in range(1001, 3000))]
+    assert shuffled == [(1000,)]
+
+
 def test_texts_are_not_shuffled_unless_an_id_repeats(odd):
     def plan_of(rows):
         return rows._jdf.queryExecution().executedPlan().toString()
