@@ -13,7 +13,8 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.llm.batches import Columns, bytes_of, map_groups, map_slices, positions_in, shingles, starts_run
 from tallyhouse.llm.passage_candidates import WORD_HASH, PassageRule, first_holders, shared_by_document
 from tallyhouse.llm.postings import shared_keys
-from tallyhouse.operators.skew import with_group_totals
+from tallyhouse.operators.skew import salted_join, with_group_totals
+from tallyhouse.sources.storage import materialize
 
 _WORD_BYTES = WORD_HASH.itemsize
 _MATCHES = "doc_id long, start long, end long, source_id long"
@@ -31,7 +32,7 @@ def verify_claims(candidates: DataFrame, rule: PassageRule) -> DataFrame:
     task = f"pmod(xxhash64(doc_id), ceil(load / {_WORD_BYTES * _WORDS_PER_TASK}))"
     dealt = weighed.selectExpr("source_id", f"{task} AS task", "doc_id", "offset", "words")
     own = candidates.selectExpr("doc_id AS source_id", "doc_id", "offset", "words")
-    sources = dealt.select("source_id", "task").distinct().join(own, "source_id")
+    sources = salted_join(materialize(dealt.select("source_id", "task").distinct()), own, ["source_id"], ["task"])
     tasks = dealt.unionByName(sources).groupBy("source_id", "task")
     return map_groups(tasks, lambda batch: _verify(batch, rule), _MATCHES)
 
