@@ -22,18 +22,30 @@ class Ranges(NamedTuple):
     """How rows are grouped on disk: by `column`, or by the whole number that the SQL `value` makes of it.
 
     A range holds `width` consecutive values. After `count` ranges the numbering starts again, which bounds
-    the folders of a batch however sparse the values are.
+    the folders of a batch however sparse the values are. Each range may be `split_by` those of another column.
     """
 
     column: str
     width: int
     value: str | None = None
     count: int = 4096
+    split_by: Ranges | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that decide a row's range."""
+        return [self.column, *(self.split_by.columns if self.split_by else [])]
 
     @property
     def number(self) -> str:
         """SQL: the range of a row."""
-        return f"coalesce(pmod(bigint({self.value or self.column}) DIV {self.width}, {self.count}), 0)"
+        own = f"coalesce(pmod(bigint({self.value or self.column}) DIV {self.width}, {self.count}), 0)"
+        return f"({own} + {self.count} * {self.split_by.number})" if self.split_by else own
+
+    def spanning(self, lowest: str, highest: str) -> str:
+        """SQL: an array with a value in each range that holds a whole number from `lowest` to `highest`."""
+        first, last = (f"({bound} DIV {self.width})" for bound in (lowest, highest))
+        return f"transform(sequence({first}, {first} + least({last} - {first}, {self.count})), n -> n * {self.width})"
 
 
 class KeyedTable:
@@ -43,14 +55,14 @@ class KeyedTable:
     only once complete. A job that derives batch n from `read(before=n)` can therefore be
     repeated, or resumed after a crash, without losing or doubling rows.
 
-    A lookup by the column of the `ranges` opens only the ranges that it touches. A range that has gathered
+    A lookup by the columns of the `ranges` opens only the ranges that it touches. A range that has gathered
     `compact_at` folders is rewritten as one, so neither reads nor rewrites follow the rest of the history.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], ranges: Ranges, compact_at: int = 8
     ) -> None:
-        self._spark, self._path, self._key, self._ranges, self._compact_at = spark, path, key, ranges, compact_at
+        self._spark, self._path, self._key, self.ranges, self._compact_at = spark, path, key, ranges, compact_at
         self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
         self.columns = StructType.fromDDL(schema).names
 
@@ -69,15 +81,18 @@ class KeyedTable:
         write_text(self._spark, f"{self._path}/changes/{batch}/_layout.json", [json.dumps(layout)])
         write_text(self._spark, f"{self._path}/changes/{batch}/_COMMITTED", [])
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, ranges_of: DataFrame | None = None
+    ) -> DataFrame:
         """The table now, or as it was before a batch.
 
         `matching` keeps the rows that agree with one of its rows on its columns, and is applied
         before anything else. Those columns may change under a key only by a delete and an insert.
+        Only the ranges that the rows of `ranges_of`, by default `matching`, fall into are opened.
         """
-        layout = self._layout(before)
-        if matching is not None and self._ranges.column in matching.columns and len(layout) > 1:
-            touched = {number for (number,) in matching.selectExpr(self._ranges.number).distinct().collect()}
+        layout, ranges_of = self._layout(before), matching if ranges_of is None else ranges_of
+        if ranges_of is not None and set(self.ranges.columns) <= set(ranges_of.columns) and len(layout) > 1:
+            touched = {number for (number,) in ranges_of.selectExpr(self.ranges.number).distinct().collect()}
             layout = {name: folders for name, folders in layout.items() if int(name) in touched}
         return self._latest(list(layout.values()), matching).selectExpr(*self.columns)
 
@@ -103,8 +118,8 @@ class KeyedTable:
         return [f"{self._path}/{folder}" for folder in old if folder not in needed]
 
     def _write(self, folder: str, rows: DataFrame) -> Layout:
-        ranged = rows.selectExpr("*", f"{self._ranges.number} AS key_range").hint("rebalance", "key_range")
-        ordered = ranged.sortWithinPartitions("key_range", self._ranges.column)
+        ranged = rows.selectExpr("*", f"{self.ranges.number} AS key_range").hint("rebalance", "key_range")
+        ordered = ranged.sortWithinPartitions("key_range", *self.ranges.columns)
         ordered.write.parquet(f"{self._path}/{folder}", mode="overwrite", partitionBy="key_range")
         names = (name for name in list_names(self._spark, f"{self._path}/{folder}") if "=" in name)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}

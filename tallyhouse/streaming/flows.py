@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_index, year_month
 from tallyhouse.functions.expressions import flag, named
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.keyed_table import KeyedTable, Ranges
 from tallyhouse.streaming.intake import IDS_PER_RANGE, MovementIntake
 from tallyhouse.streaming.landing import Landing
@@ -15,7 +16,7 @@ _KEY = ["account_key", "year_month"]
 _BY_MONTH = Ranges("year_month", width=1, value=month_index("date(year_month || '-01')"))
 _SCHEMA = (
     "account_key bigint, year_month string, n_tx bigint, credits double, debits double, "
-    "min_balance double, had_overdraft int"
+    "min_balance double, had_overdraft int, lowest_id bigint, highest_id bigint"
 )
 
 
@@ -30,6 +31,8 @@ def _as_flows(movements: DataFrame) -> DataFrame:
             debits="if(direction = 'debit', amount, 0)",
             min_balance="balance_after",
             had_overdraft=flag("balance_after < 0"),
+            lowest_id="trans_id",
+            highest_id="trans_id",
         )
     )
 
@@ -46,6 +49,7 @@ class MonthlyFlows:
 
         New movements are added to their month's stored figures. A minimum cannot be taken back,
         so the rare month that loses a movement to an earlier copy is summed again from its rows.
+        They are looked for only between the month's lowest and highest movement id.
         """
         self.intake.admit(raw, batch)
         movements = self.intake.accepted
@@ -54,18 +58,32 @@ class MonthlyFlows:
         stale = None
         if not withdrawn.isEmpty():
             spoiled = _as_flows(withdrawn).select(*_KEY).distinct()
-            remaining = _as_flows(movements.read(batch + 1, matching=withdrawn.select("account_id").distinct()))
-            parts = parts.join(spoiled, _KEY, "left_anti").unionByName(remaining.join(spoiled, _KEY, "left_semi"))
             stale = self.months.read(batch, matching=spoiled)
+            recounted = self._counted_in(lookup_join(parts, spoiled, _KEY, ["lowest_id"], "left_semi"), spoiled, batch)
+            parts = lookup_join(parts, spoiled, _KEY, ["lowest_id"], "left_anti").unionByName(recounted)
         totals = named(
             n_tx="sum(n_tx)",
             credits="sum(credits)",
             debits="sum(debits)",
             min_balance="min(min_balance)",
             had_overdraft="max(had_overdraft)",
+            lowest_id="min(lowest_id)",
+            highest_id="max(highest_id)",
         )
         self.months.upsert(batch, parts.groupBy(*_KEY).agg(*totals), deleted=stale)
 
+    def _counted_in(self, spans: DataFrame, months: DataFrame, batch: int) -> DataFrame:
+        """The flows that count in these months after a batch, from the id ranges that the `spans` reach into."""
+        movements = self.intake.accepted
+        ids = spans.selectExpr(f"explode({movements.ranges.spanning('lowest_id', 'highest_id')}) AS trans_id")
+        accounts = months.selectExpr("account_key AS account_id").distinct()
+        nearby = _as_flows(movements.read(batch + 1, matching=accounts, ranges_of=ids))
+        return lookup_join(nearby, months, _KEY, ["lowest_id"], "left_semi")
+
+    def read(self) -> DataFrame:
+        """The figures of every account and month so far."""
+        return self.months.read().drop("lowest_id", "highest_id")
+
     def follow(self, landing: Landing) -> StreamingQuery:
         """Update the months from the files that arrive in a landing folder."""
         updates = landing.read(self.intake.spark, "trans").writeStream.foreachBatch(self.update)

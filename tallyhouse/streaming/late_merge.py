@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.expressions import flag, named
 from tallyhouse.functions.measures import same_cents
 from tallyhouse.operators.ledger import sequence_movements
@@ -12,18 +13,22 @@ from tallyhouse.operators.reshaping import union_all
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.gold.facts import monthly_panel
 from tallyhouse.plans.tables import Period
+from tallyhouse.session import together
 from tallyhouse.sources.keyed_table import KeyedTable, Ranges
 from tallyhouse.sources.storage import materialize, scratch_space
 from tallyhouse.streaming.intake import IDS_PER_RANGE, MovementIntake
 
 ACCOUNTS_PER_RANGE = 1 << 12
 
+_BY_YEAR = Ranges("year_month", width=1, value="left(year_month, 4)", count=32)
+_FIRST_CHANGED_MONTH = year_month("since")
+
 _MOVEMENT_SCHEMA = (
     "trans_id bigint, account_id bigint, tx_date date, direction string, operation string, category string, "
     "amount double, signed_amount double, balance_after double"
 )
 _MOVEMENT = [column.split()[0] for column in _MOVEMENT_SCHEMA.split(",")]
-_LEDGER_SCHEMA = f"{_MOVEMENT_SCHEMA}, tx_seq bigint, balance_chain_ok int, balance_drift double"
+_LEDGER_SCHEMA = f"{_MOVEMENT_SCHEMA}, tx_seq bigint, balance_chain_ok int, balance_drift double, year_month string"
 
 _MONTH = ["account_key", "year_month"]
 _COUNTS = ("n_tx", "n_cash_tx", "n_card_tx", "had_overdraft")
@@ -38,7 +43,9 @@ _PANEL_SCHEMA = (
 class IncrementalLedger:
     """The `ledger` and the monthly `panel` under `out_dir`, always equal to a full rebuild from all deliveries.
 
-    Both are stored in ranges of `accounts_per_range` account ids. A merge reads the ranges of its accounts, once.
+    Both are stored by year, in ranges of `accounts_per_range` account ids. A third table lists the months in which
+    each account moved. So a merge opens only the years that it changes and the one that they start from, and of
+    those it handles only such months.
     """
 
     def __init__(
@@ -49,14 +56,15 @@ class IncrementalLedger:
         ids_per_range: int = IDS_PER_RANGE,
         accounts_per_range: int = ACCOUNTS_PER_RANGE,
     ) -> None:
-        def table(name: str, schema: str, key: list[str], by: str) -> KeyedTable:
-            return KeyedTable(accounts.sparkSession, f"{out_dir}/{name}", schema, key, Ranges(by, accounts_per_range))
+        def table(name: str, schema: str, key: list[str], by: str, split_by: Ranges | None = None) -> KeyedTable:
+            ranges = Ranges(by, accounts_per_range, split_by=split_by)
+            return KeyedTable(accounts.sparkSession, f"{out_dir}/{name}", schema, key, ranges)
 
         self._accounts, self._period = accounts, period or Period()
         self.intake = MovementIntake(accounts, out_dir, ids_per_range)
-        self.ledger = table("ledger", _LEDGER_SCHEMA, ["trans_id"], by="account_id")
-        self.panel = table("fact_account_month", _PANEL_SCHEMA, _MONTH, by="account_key")
-        self._in_panel = table("panel_accounts", "account_id bigint", ["account_id"], by="account_id")
+        self.ledger = table("ledger", _LEDGER_SCHEMA, ["trans_id"], "account_id", _BY_YEAR)
+        self.panel = table("fact_account_month", _PANEL_SCHEMA, _MONTH, "account_key", _BY_YEAR)
+        self._active = table("active_months", "account_id bigint, months array<string>", ["account_id"], "account_id")
 
     def merge(self, raw: DataFrame, delivery: int) -> None:
         """Merge raw movements without reading earlier deliveries again.
@@ -67,26 +75,45 @@ class IncrementalLedger:
         self.intake.admit(raw, delivery)
         added, withdrawn = self.intake.accepted.written_by(delivery), self.intake.accepted.deleted_by(delivery)
         with scratch_space(self.intake.spark):
-            touched = materialize(added.unionByName(withdrawn).groupBy("account_id").agg(*named(since="min(tx_date)")))
-            stored = self.ledger.read(delivery, matching=touched.select("account_id"))
-            history = materialize(lookup_join(stored, touched, ["account_id"], ["trans_id"]))
-            self._resequence(delivery, history, added, withdrawn.select("trans_id"))
-            movements = history.where("tx_date < since").drop("since").unionByName(self.ledger.written_by(delivery))
-            self._refresh_panel(delivery, touched.select("account_id"), movements)
+            due = materialize(self._due_accounts(delivery, added.unionByName(withdrawn)))
+            recent = materialize(self._recent_movements(delivery, due.where("months IS NOT NULL")))
+            self._resequence(delivery, recent, added, withdrawn.select("trans_id"))
+            movements = recent.where("tx_date < since").drop("since").unionByName(self.ledger.written_by(delivery))
+            together(
+                self.intake.spark,
+                lambda: self._list_months(delivery, due, movements),
+                lambda: self._refresh_panel(delivery, due, movements),
+            )
 
     def panel_after(self, delivery: int) -> DataFrame:
         """The panel after a delivery; `changed` is 1 on the rows that it altered by a cent or a count."""
         panel = self.panel.read(before=delivery + 1)
         return panel.select("*", *named(changed=flag(f"changed_by = {delivery}"))).drop("changed_by")
 
-    def _resequence(self, delivery: int, history: DataFrame, added: DataFrame, withdrawn: DataFrame) -> None:
-        """Sequence the `history` of each touched account again from its first changed day, `since`.
+    def _due_accounts(self, delivery: int, changes: DataFrame) -> DataFrame:
+        """The accounts that have a first changed day, `since`, or are new and so have no list of `months` yet."""
+        touched = materialize(changes.groupBy("account_id").agg(*named(since="min(tx_date)")))
+        listed = self._active.read(delivery, matching=touched.select("account_id"))
+        new = self._accounts.select("account_id").subtract(self._active.read(delivery).select("account_id"))
+        return touched.join(listed, "account_id", "left").join(new, "account_id", "full")
+
+    def _recent_movements(self, delivery: int, touched: DataFrame) -> DataFrame:
+        """The stored movements of each account's changed months, and of the last month before them that has any."""
+        start = f"coalesce(array_max(filter(months, month -> month < {_FIRST_CHANGED_MONTH})), '')"
+        wanted = touched.selectExpr("account_id", "months", f"{start} AS start").selectExpr(
+            "account_id", "explode(filter(months, month -> month >= start)) AS year_month"
+        )
+        stored = self.ledger.read(delivery, matching=wanted)
+        return lookup_join(stored, touched.select("account_id", "since"), ["account_id"], ["trans_id"])
+
+    def _resequence(self, delivery: int, recent: DataFrame, added: DataFrame, withdrawn: DataFrame) -> None:
+        """Sequence the `recent` movements of each touched account again from its first changed day, `since`.
 
         The last movement before that day goes in as an anchor. Alone in its day, it comes first
         and hands on its balance, and its stored position says where the numbering goes on.
         """
-        anchors = materialize(first_copies(history.where("tx_date < since"), ["account_id"], "tx_seq DESC"))
-        reopened = history.where("tx_date >= since")
+        anchors = materialize(first_copies(recent.where("tx_date < since"), ["account_id"], "tx_seq DESC"))
+        reopened = recent.where("tx_date >= since")
         kept = reopened.join(withdrawn, "trans_id", "left_anti")
         sequenced = sequence_movements(union_all(part.selectExpr(*_MOVEMENT) for part in (anchors, kept, added)))
         skipped = anchors.selectExpr("account_id", "tx_seq - 1 AS skipped")
@@ -94,17 +121,27 @@ class IncrementalLedger:
             lookup_join(sequenced, skipped, ["account_id"], ["trans_id"], "left")
             .where("skipped IS NULL OR tx_seq > 1")
             .selectExpr(*_MOVEMENT, "tx_seq + coalesce(skipped, 0) AS tx_seq", "balance_chain_ok", "balance_drift")
+            .select("*", *named(year_month=year_month("tx_date")))
         )
         self.ledger.upsert(delivery, renumbered, deleted=reopened.join(withdrawn, "trans_id", "left_semi"))
 
-    def _refresh_panel(self, delivery: int, touched: DataFrame, movements: DataFrame) -> None:
-        """Rebuild the months of touched accounts from all their `movements`, add new accounts, upsert what differs."""
-        new = self._accounts.select("account_id").join(self._in_panel.read(delivery), "account_id", "left_anti")
-        self._in_panel.upsert(delivery, new)
-        due = touched.union(self._in_panel.written_by(delivery))
-        rebuilt = monthly_panel(self._accounts.join(due, "account_id", "left_semi"), movements, self._period)
-
-        stored = self.panel.read(delivery, matching=touched.selectExpr("account_id AS account_key"))
+    def _list_months(self, delivery: int, due: DataFrame, movements: DataFrame) -> None:
+        """Keep each account's months before its first change, and take the others from its recent `movements`."""
+        earlier = f"explode_outer(filter(months, month -> month < {_FIRST_CHANGED_MONTH})) AS year_month"
+        active = due.selectExpr("account_id", earlier).unionByName(movements.select("account_id", "year_month"))
+        self._active.upsert(delivery, active.groupBy("account_id").agg(*named(months="collect_set(year_month)")))
+
+    def _refresh_panel(self, delivery: int, due: DataFrame, movements: DataFrame) -> None:
+        """Rebuild each account's months from its first change on, or all if it is new, and upsert what differs."""
+        starts = due.select(*named(account_key="account_id", start=f"if(months IS NULL, '', {_FIRST_CHANGED_MONTH})"))
+        panel = monthly_panel(self._accounts.join(due, "account_id", "left_semi"), movements, self._period)
+        rebuilt = panel.join(starts, "account_key").where("year_month >= start")
+
+        last_year = self._period.last_day.year
+        years = f"transform(sequence(least(year(since), {last_year}), {last_year}), year -> year || '-01')"
+        reopened = due.where("months IS NOT NULL").selectExpr("account_id AS account_key", "since")
+        ranges_of = reopened.selectExpr("account_key", f"explode({years}) AS year_month")
+        stored = self.panel.read(delivery, matching=reopened.select("account_key"), ranges_of=ranges_of)
         compared = rebuilt.join(stored.selectExpr(*_MONTH, "struct(*) AS was"), _MONTH, "left")
         alike = " AND ".join([*(f"{c} <=> was.{c}" for c in _COUNTS), *(same_cents(c, f"was.{c}") for c in _MONEY)])
         identical = f"{alike} AND closing_balance <=> was.closing_balance AND min_balance <=> was.min_balance"

@@ -70,11 +70,11 @@ def test_intake_and_flows_survive_a_crash_between_their_writes(accounts, expecte
         sum(amount + signed_amount) / 2 AS credits, sum(amount - signed_amount) / 2 AS debits,
         min(balance_after) AS min_balance, max(is_negative_balance) AS had_overdraft
         FROM silver_transaction GROUP BY ALL"""
-    assert_same_rows(flows.months.read(), expected.query(months))
+    assert_same_rows(flows.read(), expected.query(months))
 
 
 def test_merged_deliveries_equal_a_full_rebuild(spark, accounts, expected, tmp_path, monkeypatch):
-    deliveries = [spark.createDataFrame(raw_table("trans", rows)) for rows in MOVEMENT_BATCHES]
+    deliveries = [delivery_of(spark, rows) for rows in MOVEMENT_BATCHES]
     merged = IncrementalLedger(accounts, str(tmp_path), ids_per_range=4, accounts_per_range=2)
     merged.merge(deliveries[0], 1)
     merged.merge(deliveries[2], 2)
@@ -92,8 +92,9 @@ def test_merged_deliveries_equal_a_full_rebuild(spark, accounts, expected, tmp_p
     assert merged.panel.written_by(4).isEmpty()
 
 
-def test_a_small_delivery_reads_no_more_after_a_tenfold_history(spark, tmp_path, monkeypatch):
-    accounts = spark.range(40).selectExpr("id AS account_id", "DATE '1997-01-01' AS opened_on")
+@pytest.fixture
+def files_and_rows_read(monkeypatch):
+    """Run an action, and count the files that it opens in keyed tables, and their rows."""
     scan, opened = KeyedTable._scan, set()
 
     def watched(table, folders):
@@ -101,19 +102,66 @@ def test_a_small_delivery_reads_no_more_after_a_tenfold_history(spark, tmp_path,
         opened.update(urlparse(uri).path for uri in rows.inputFiles())
         return rows
 
+    def measure(action, *arguments):
+        opened.clear()
+        action(*arguments)
+        return len(opened), sum(pq.read_metadata(path).num_rows for path in opened)
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched)
+    return measure
+
+
+def delivery_of(spark, rows):
+    return spark.createDataFrame(raw_table("trans", rows))
+
+
+def test_a_small_delivery_reads_no_more_after_a_tenfold_history(spark, tmp_path, files_and_rows_read):
+    accounts = spark.range(40).selectExpr("id AS account_id", "DATE '1997-01-01' AS opened_on")
+
     def delivery(ids):
         rows = [odd_rows.movement(n, n, "970301", "1", str(n % 25), account_id=n // 25) for n in ids]
-        return spark.createDataFrame(raw_table("trans", rows))
+        return delivery_of(spark, rows)
 
-    def files_and_rows_read(history):
+    def cost(history):
         merged = IncrementalLedger(accounts, f"{tmp_path}/{history}", ids_per_range=50, accounts_per_range=2)
         merged.merge(delivery(range(1, history)), 1)
-        opened.clear()
-        merged.merge(delivery([0, 1]), 2)
-        return len(opened), sum(pq.read_metadata(path).num_rows for path in opened)
+        return files_and_rows_read(merged.merge, delivery([0, 1]), 2)
 
-    monkeypatch.setattr(KeyedTable, "_scan", watched)
-    assert files_and_rows_read(history=1000) == files_and_rows_read(history=100)
+    assert cost(history=1000) == cost(history=100)
+
+
+@pytest.mark.parametrize(("job", "take_in"), [(IncrementalLedger, "merge"), (MonthlyFlows, "update")])
+def test_a_correction_reads_no_more_of_an_older_account(spark, tmp_path, files_and_rows_read, job, take_in):
+    accounts = spark.range(1).selectExpr("id AS account_id", "DATE '1993-01-01' AS opened_on")
+
+    def deposit(row_id, month):
+        return odd_rows.movement(row_id, month, f"{month // 12}{month % 12 + 1:02}15", "1", str(month), account_id=0)
+
+    def cost(years):
+        take = getattr(job(accounts, f"{tmp_path}/{years}", ids_per_range=12), take_in)
+        take(delivery_of(spark, [deposit(month, month) for month in range(12 * (99 - years), 12 * 99)]), 1)
+        return files_and_rows_read(take, delivery_of(spark, [deposit(0, 12 * 98 + 6)]), 2)
+
+    assert cost(years=6) == cost(years=1)
+
+
+def test_a_merge_carries_balances_over_silent_years_and_emptied_months(spark, tmp_path):
+    accounts = spark.range(1).selectExpr("id AS account_id", "DATE '1993-01-01' AS opened_on")
+    # The second delivery moves the only movement of 1995 to 1998, so the third has to start from that of 1993.
+    deliveries = [
+        [(10, 1, "930510", "5", "5"), (11, 2, "950610", "2", "7"), (12, 3, "981110", "1", "11")],
+        [(1, 2, "980110", "2", "10")],
+        [(13, 4, "970310", "3", "8")],
+    ]
+    rows = [[odd_rows.movement(*fields, account_id=0) for fields in delivery] for delivery in deliveries]
+    merged, rebuilt = (IncrementalLedger(accounts, f"{tmp_path}/{name}") for name in ("merged", "rebuilt"))
+    for number, delivery in enumerate(rows):
+        merged.merge(delivery_of(spark, delivery), number)
+    rebuilt.merge(delivery_of(spark, [row for delivery in rows for row in delivery]), 0)
+
+    ledger = merged.ledger.read().orderBy("tx_seq").select("tx_seq", "trans_id", "balance_chain_ok")
+    assert ledger.collect() == [(1, 1, 1), (2, 4, 1), (3, 2, 1), (4, 3, 1)]
+    assert_same_rows(merged.panel_after(2).drop("changed"), rebuilt.panel_after(0).drop("changed"))
 
 
 def test_the_monitor_counts_a_repeat_once_across_restarts(spark, expected, landing, tmp_path):
