@@ -14,7 +14,7 @@ from tallyhouse.session import SHORT_RUN_SETTINGS, SINGLE_MACHINE_SETTINGS, buil
 
 pytest.register_assert_rewrite("tests.support")
 
-_SECONDS_BETWEEN_LOSSES = 0.3
+_SECONDS_BETWEEN_LOSSES = 0.25
 
 
 @pytest.fixture(scope="session")
@@ -55,27 +55,30 @@ def like_a_cluster(configure: Callable[[str, str], None]) -> None:
 
 
 @pytest.fixture
-def losing_machines(spark: SparkSession) -> Iterator[None]:
-    """Tell the scheduler again and again that this machine is lost, so that it must compute all shuffles anew.
+def losing_machines(spark: SparkSession, configure: Callable[[str, str], None]) -> Iterator[list[int]]:
+    """Tell the scheduler again and again that all shuffle output is lost, and list the stages that it runs again.
 
     A loss waits until the jobs struck by the last have ended, as Spark gives up on a stage that keeps failing.
     """
-    context, finished = spark.sparkContext._jsc.sc(), Event()
-    host, running = context.env().blockManager().blockManagerId().host(), context.statusTracker().getActiveJobIds
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host, finished, retried = context.env().blockManager().blockManagerId().host(), Event(), []
 
-    def strike() -> int:
-        struck, losses = set(), 0
+    def strike() -> None:
+        struck = set()
         while not finished.wait(_SECONDS_BETWEEN_LOSSES):
-            if (jobs := set(running())) and jobs.isdisjoint(struck):
+            if (jobs := set(tracker.getActiveJobsIds())) and jobs.isdisjoint(struck):
+                ids = [stage for job in filter(None, map(tracker.getJobInfo, struck)) for stage in job.stageIds]
+                stages = filter(None, map(tracker.getStageInfo, ids))
+                retried.extend(stage.stageId for stage in stages if stage.currentAttemptId)
                 context.dagScheduler().workerRemoved("worker", host, "lost for a test")
-                struck, losses = jobs, losses + 1
-        return losses
+                struck = jobs
 
     with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(strike)
-        yield
+        striking = pool.submit(strike)
+        yield retried
         finished.set()
-    assert losses.result() > 0
+    striking.result()
 
 
 def _sample_dir(scale: str) -> str:
