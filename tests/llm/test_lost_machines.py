@@ -12,5 +12,10 @@ JOBS = [corpus_pipeline.run, jobs.deduplicated_texts, jobs.personal_data_spans,
 @pytest.mark.parametrize("job", JOBS)
 def test_lost_shuffles_change_no_result(spark, tiny_dir, request, job):
     undisturbed = job(spark, tiny_dir).toArrow()
-    request.getfixturevalue("losing_machines")
-    assert_same_rows(job(spark, tiny_dir), undisturbed)
+    retried = request.getfixturevalue("losing_machines")
+    # Whether a loss strikes a half-finished stage is luck, so a short job may need several runs.
+    for _ in range(20):
+        assert_same_rows(job(spark, tiny_dir), undisturbed)
+        if retried:
+            break
+    assert retried
