@@ -23,8 +23,8 @@ from tallyhouse.sources.storage import distil
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and keep the texts that are more likely than not in one of them.
 
-    A row's own label doesn't decide, and may be null. Texts that are null or have no letter go, and so does
-    everything if no row has a label. Repeated rows all stay.
+    A row's own label doesn't decide, and may be null. Texts that are null, have no letter or are unlike all the
+    languages go, and so does everything if no row has a label. Repeated rows all stay.
     """
     return keep_identified(docs, train_languages(docs, Vocabulary.load()))
 
