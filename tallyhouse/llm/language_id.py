@@ -4,13 +4,13 @@ A language is a probability for every piece. A text's likelihood sums over all t
 into pieces, so no language depends on the cut that suits another. The probabilities are learnt by
 expectation-maximisation; the vocabulary never changes.
 
-The languages also compete with a stranger, to which all pieces are equally likely. It wins on an unknown script
-or on random characters, and so takes the confidence away from whichever known language comes nearest.
+The languages also compete with a stranger, whose only edge lies in the pieces that training never met. It wins
+on an unknown script or on random characters, and then takes all confidence from the nearest known language.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +31,28 @@ MOST_LANGUAGES = 512
 
 # Each language borrows this share from the mean of all, so that one foreign word cannot outvote a text.
 _BORROWED = 0.01
+# A piece has been met from this expected count on. The stranger then gets at most a share of its best probability.
+_LEAST_USES = 0.1
+_STRANGER_SHARE = 0.1
 # Words times languages that are summed at once.
 _LATTICE_CELLS = 1 << 17
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece probabilities with a row per piece of the trie and a column per language."""
+    """Piece probabilities with a row per piece of the trie and a column per language, and those of the stranger."""
 
     trie: Trie
     languages: tuple[str, ...]
     probabilities: np.ndarray
+    stranger: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
         """The likeliest language of each text, and the confidence in it."""
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = Words.of(texts)
-        with_stranger = np.pad(self.probabilities, [(0, 0), (0, 1)], constant_values=1 / len(self.probabilities))
+        with_stranger = np.column_stack([self.probabilities, self.stranger])
         per_word = np.empty((len(words.distinct), with_stranger.shape[1]))
         step = _LATTICE_CELLS // with_stranger.shape[1]
         for start in range(0, len(per_word), step):
@@ -57,8 +61,8 @@ class LanguageModel:
         per_text_and_language = np.column_stack([words.total_per_text(column) for column in per_word.T])
         # Words are far from independent, so the evidence of n words counts as that of their square root.
         evidence = per_text_and_language / np.sqrt(np.maximum(np.diff(words.offsets), 1))[:, None]
-        known = evidence[:, :-1]
-        confidence = np.exp(known.max(axis=1) - np.logaddexp.reduce(evidence, axis=1))
+        known, best = evidence[:, :-1], evidence[:, :-1].max(axis=1)
+        confidence = (best >= evidence[:, -1]) / np.exp(known - best[:, None]).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         names = np.array([*self.languages, UNDETERMINED], object)
         return {"lang_pred": names[np.where(has_letter, known.argmax(axis=1), -1)], "score": confidence * has_letter}
@@ -76,8 +80,8 @@ def train_languages(
     sizes = sorted(usable.groupBy("lang").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    uniform = np.full((len(vocabulary.pieces), len(sizes)), 1 / len(vocabulary.pieces))
-    model = LanguageModel(Trie(vocabulary), tuple(lang for lang, _ in sizes), uniform)
+    uniform = np.full((len(vocabulary.pieces), len(sizes) + 1), 1 / len(vocabulary.pieces))
+    model = LanguageModel(Trie(vocabulary), tuple(lang for lang, _ in sizes), uniform[:, :-1], uniform[:, -1])
     if not sizes:
         return model
 
@@ -109,7 +113,9 @@ def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     summed = expected.groupBy("piece", "language").agg(*named(uses="sum(uses)")).toArrow()
     uses = np.zeros_like(model.probabilities)
     uses[summed["piece"].to_numpy(), summed["language"].to_numpy()] = summed["uses"].to_numpy()
-    return LanguageModel(model.trie, model.languages, _smoothed(uses))
+    probabilities, uniform, met = _smoothed(uses), 1 / len(uses), uses.sum(axis=1) >= _LEAST_USES
+    stranger = np.where(met, np.minimum(_STRANGER_SHARE * probabilities.max(axis=1), uniform), uniform)
+    return replace(model, probabilities=probabilities, stranger=stranger)
 
 
 def _smoothed(uses: np.ndarray) -> np.ndarray:
@@ -127,7 +133,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its confidence `score`, from 0 to 1, judged from the whole text alone and without a shuffle.
 
     A text that is null or has no letter gets `und` and 0, as does any text if the model knows no language. One unlike
-    all known languages gets the nearest and a score near 0. A tie goes to the first language by name. Each row stands
+    all known languages gets the nearest and a score of 0. A tie goes to the first language by name. Each row stands
     alone, whatever its id, and all other columns stay, except that ones named like the results are replaced.
     """
     return with_text_results(documents, model.predict, "lang_pred string, score double")
