@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,42 +18,56 @@ from tallyhouse.llm.postings import shared_keys
 from tallyhouse.operators.skew import salted_join, with_group_totals
 from tallyhouse.sources.storage import materialize
 
-_WORD_BYTES = WORD_HASH.itemsize
-_MATCHES = "doc_id long, start long, end long, source_id long"
+WORD_BYTES = WORD_HASH.itemsize
+MATCHES = "doc_id long, start long, end long, source_id long"
 _WORDS_PER_TASK = 1 << 14
-_WINDOWS_AT_ONCE = 1 << 13
+WINDOWS_AT_ONCE = 1 << 13
 
 
 def verify_claims(candidates: DataFrame, rule: PassageRule) -> DataFrame:
     """The runs of claimed windows that their source bears out. A source with many claims goes to many tasks."""
-    claimed = f"int({_WORD_BYTES} * (start - offset) + 1), int({_WORD_BYTES} * (`end` - start + {rule.min_words - 1}))"
+    claimed = f"int({WORD_BYTES} * (start - offset) + 1), int({WORD_BYTES} * (`end` - start + {rule.min_words - 1}))"
     claims = candidates.selectExpr("doc_id", "offset", "words", "inline(claims)").selectExpr(
         "source_id", "doc_id", "start AS offset", f"substring(words, {claimed}) AS words"
     )
     weighed = with_group_totals(claims, ["source_id"], ["doc_id"], load=("sum", "length(words)"))
-    task = f"pmod(xxhash64(doc_id), ceil(load / {_WORD_BYTES * _WORDS_PER_TASK}))"
+    task = f"pmod(xxhash64(doc_id), ceil(load / {WORD_BYTES * _WORDS_PER_TASK}))"
     dealt = weighed.selectExpr("source_id", f"{task} AS task", "doc_id", "offset", "words")
     own = candidates.selectExpr("doc_id AS source_id", "doc_id", "offset", "words")
     sources = salted_join(materialize(dealt.select("source_id", "task").distinct()), own, ["source_id"], ["task"])
     tasks = dealt.unionByName(sources).groupBy("source_id", "task")
-    return map_groups(tasks, lambda batch: _verify(batch, rule), _MATCHES)
+    return map_groups(tasks, lambda batch: _verify(batch, rule), MATCHES)
 
 
-class _Passages:
+class Passages:
     """Rows of `doc_id`, `offset` and `words`, end to end, with the positions at which their windows start."""
 
     def __init__(self, rows: pa.RecordBatch, rule: PassageRule) -> None:
         data, offsets = bytes_of(rows["words"])
-        self._rows, self._offsets = rows, offsets // _WORD_BYTES
+        self._rows, self._rule, self.offsets = rows, rule, offsets // WORD_BYTES
         self.words = data.view(WORD_HASH)
-        counts = np.diff(self._offsets) - rule.min_words + 1
-        self.starts = positions_in(self._offsets[:-1], counts)
+        counts = np.diff(self.offsets) - rule.min_words + 1
+        self.starts = positions_in(self.offsets[:-1], counts)
         self.row_of = np.repeat(np.arange(len(rows)), counts)
-        self.exact = shingles(self.words, rule.min_words)[self.starts]
+
+    @cached_property
+    def exact(self) -> np.ndarray:
+        """A hash of each window's words."""
+        return shingles(self.words, self._rule.min_words)[self.starts]
 
     def numbers(self) -> np.ndarray:
         """Each window's number in its document."""
-        return self.starts + (self._rows["offset"].to_numpy() - self._offsets[:-1])[self.row_of]
+        return self.starts + (self._rows["offset"].to_numpy() - self.offsets[:-1])[self.row_of]
+
+    def settled(self) -> np.ndarray:
+        """Whether each window lies in one of the `spans` that `with_spans` gave its row."""
+        spans, rows = self._rows["spans"].flatten(), pc.list_parent_indices(self._rows["spans"]).to_numpy()
+        windows = self.row_of << 32 | self.numbers()
+        opened, closed = (
+            np.searchsorted(np.sort(rows << 32 | spans.field(side).to_numpy()), windows, side="right")
+            for side in ("start", "end")
+        )
+        return opened > closed
 
     def matches(self, chosen: np.ndarray, sources: np.ndarray) -> Columns:
         """The chosen windows, given in order, as runs of neighbours with one source."""
@@ -67,15 +83,15 @@ class _Passages:
 
 def _verify(task: pa.RecordBatch, rule: PassageRule) -> Columns:
     is_source = pc.equal(task["doc_id"], task["source_id"])
-    source, claims = _Passages(task.filter(is_source), rule), _Passages(task.filter(pc.invert(is_source)), rule)
-    repeated = _locate(claims.exact, source.exact) >= 0
+    source, claims = Passages(task.filter(is_source), rule), Passages(task.filter(pc.invert(is_source)), rule)
+    repeated = locate(claims.exact, source.exact) >= 0
     if not repeated.all():
         repeated[~repeated] = _nearly_repeated(claims, claims.starts[~repeated], source, rule)
     chosen = np.flatnonzero(repeated)
     return claims.matches(chosen, np.full(len(chosen), task["source_id"][0].as_py()))
 
 
-def _locate(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+def locate(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Where each value first stands in `among`, or -1."""
     if not len(among):
         return np.full(len(values), -1)
@@ -84,38 +100,45 @@ def _locate(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, places[at], -1)
 
 
-def _nearly_repeated(claims: _Passages, starts: np.ndarray, source: _Passages, rule: PassageRule) -> np.ndarray:
+def _nearly_repeated(claims: Passages, starts: np.ndarray, source: Passages, rule: PassageRule) -> np.ndarray:
     """Whether each window is similar to the last window of the source that holds its first shingle."""
     own, theirs = shingles(claims.words, rule.width), shingles(source.words, rule.width)
-    places = _locate(own, theirs)
+    places = locate(own, theirs)
     similar = np.zeros(len(starts), bool)
     anchored = np.flatnonzero((places[starts] >= 0) & (places[starts + rule.length - 1] >= 0))
-    for first in range(0, len(anchored), _WINDOWS_AT_ONCE):
-        some = anchored[first : first + _WINDOWS_AT_ONCE]
+    for first in range(0, len(anchored), WINDOWS_AT_ONCE):
+        some = anchored[first : first + WINDOWS_AT_ONCE]
         aligned = source.starts[np.searchsorted(source.starts, places[starts[some]], side="right") - 1]
         left = sliding_window_view(own, rule.length)[starts[some]]
         right = sliding_window_view(theirs, rule.length)[aligned]
-        union = _distinct_per_row(np.hstack([left, right]))
-        similar[some] = (_distinct_per_row(left) + _distinct_per_row(right) - union) / union >= rule.threshold
+        similar[some] = jaccard(left, right) >= rule.threshold
     return similar
 
 
+def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The similarity of each row of one matrix to the same row of the other, both read as sets."""
+    union = _distinct_per_row(np.hstack([left, right]))
+    return (_distinct_per_row(left) + _distinct_per_row(right) - union) / union
+
+
 def _distinct_per_row(matrix: np.ndarray) -> np.ndarray:
     return np.count_nonzero(np.diff(np.sort(matrix, axis=1), axis=1), axis=1) + 1
 
 
+def with_spans(passages: DataFrame, matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add to each passage the `spans` of the matches that meet its windows."""
+    end = f"offset + length(words) div {WORD_BYTES} - {rule.min_words - 1}"
+    meeting = f"filter(spans, span -> span.`end` > offset AND span.start < {end})"
+    settled = matches.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, `end`))"))
+    return passages.join(settled, "doc_id", "left").withColumn("spans", F.expr(meeting))
+
+
 def find_verbatim(candidates: DataFrame, verified: DataFrame, rule: PassageRule) -> DataFrame:
     """Exact repeats among the windows whose bands are all shared, but for which no source was verified."""
 
-    def unsettled(batch: pa.RecordBatch) -> tuple[_Passages, np.ndarray]:
-        passages = _Passages(batch, rule)
-        spans, rows = batch["spans"].flatten(), pc.list_parent_indices(batch["spans"]).to_numpy()
-        windows = passages.row_of << 32 | passages.numbers()
-        opened, closed = (
-            np.searchsorted(np.sort(rows << 32 | spans.field(side).to_numpy()), windows, side="right")
-            for side in ("start", "end")
-        )
-        return passages, np.flatnonzero(bytes_of(batch["unanimous"])[0].view(bool) & (opened == closed))
+    def unsettled(batch: pa.RecordBatch) -> tuple[Passages, np.ndarray]:
+        passages = Passages(batch, rule)
+        return passages, np.flatnonzero(bytes_of(batch["unanimous"])[0].view(bool) & ~passages.settled())
 
     def postings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         passages, open_windows = unsettled(batch)
@@ -129,8 +152,6 @@ def find_verbatim(candidates: DataFrame, verified: DataFrame, rule: PassageRule)
 
     passages = candidates.where("contains(unanimous, X'01')").drop("claims")
     (windows,) = passages.agg(F.expr("coalesce(sum(length(unanimous)), 0)")).first()
-    within = "filter(spans, span -> span.start >= offset AND span.start < offset + length(unanimous))"
-    settled = verified.groupBy("doc_id").agg(*named(spans="collect_list(struct(start, `end`))"))
-    passages = passages.join(settled, "doc_id", "left").withColumn("spans", F.expr(within))
+    passages = with_spans(passages, verified, rule)
     later = shared_keys(passages, postings, windows, sized_by="words").where("first_id < doc_id")
-    return map_slices(passages.join(shared_by_document(later), "doc_id"), repeats, _MATCHES, sized_by="words")
+    return map_slices(passages.join(shared_by_document(later), "doc_id"), repeats, MATCHES, sized_by="words")

@@ -5,10 +5,12 @@ A *window* is any run of `min_words` words, and is min-hashed by its shingles un
 1. Compact windows stand for all windows. Their intervals are joined across the hash functions of a band, which
    gives runs of windows one *signature*. A common phrase alone seldom makes two signatures equal.
 2. One shuffle tells which signatures another document has. Where any band is shared, the text is a *candidate*.
-3. Each candidate window is verified against the first holders of its signatures. So a passage that a third of
-   the corpus holds is compared with a few sources, and never with all its copies.
+3. Each candidate window is verified against the first holders of its signatures. That settles most copies of
+   a passage, even if a third of the corpus holds it, by a comparison with a few sources.
 4. A first holder may have only part of a passage. So windows whose bands are all shared, but which found no
    source, are compared among each other by an exact hash. No word-for-word repeat is missed.
+5. Windows that still have no source go on to all other earlier holders of their signatures, until one bears
+   them out. So neither an earlier excerpt nor another variant of a passage hides its source.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from tallyhouse.llm.compact_windows import coverage, runs_of
 from tallyhouse.llm.corpus import WORD, one_per_id, sift_documents, texts_by_id, unpacked
 from tallyhouse.llm.passage_candidates import PassageRule, find_candidates
 from tallyhouse.llm.passage_checks import find_verbatim, verify_claims
+from tallyhouse.llm.passage_search import search_holders
 from tallyhouse.sources.storage import distil, materialize
 
 
@@ -41,7 +44,8 @@ def find_repeats(documents: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     def build() -> DataFrame:
         candidates = materialize(find_candidates(texts_by_id(documents), rule))
         verified = materialize(verify_claims(candidates, rule))
-        matches = verified.unionByName(find_verbatim(candidates, verified, rule))
+        settled = verified.unionByName(materialize(find_verbatim(candidates, verified, rule)))
+        matches = settled.unionByName(search_holders(candidates, settled, rule))
         return matches.withColumn("end", F.col("end") + rule.min_words - 1)
 
     return distil(documents.sparkSession, build)

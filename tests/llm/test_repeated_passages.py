@@ -7,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import jobs, passage_checks
+from tallyhouse.llm import jobs, passage_checks, passage_search
 from tallyhouse.llm.compact_windows import compact_windows
 from tallyhouse.llm.passage_candidates import PassageRule
 from tallyhouse.llm.repeated_passages import find_repeats, remove_repeats
-from tests.llm.texts import ODD_TEXTS, by_id, prose, read_rows, shingle_set, split_words, table_of
+from tests.llm.texts import ODD_TEXTS, by_id, edited, prose, read_rows, shingle_set, split_words, table_of
 
 
 def verbatim_words(texts, length):
@@ -25,6 +25,38 @@ def verbatim_words(texts, length):
     return repeated
 
 
+def nearly_repeated_words(texts, rule):
+    """The words, as id and position, inside any window that repeats by the rule, trying every earlier window."""
+    earlier, repeated = [], set()
+    for doc_id, words in enumerate(texts):
+        windows = [words[start : start + rule.min_words] for start in range(len(words) - rule.min_words + 1)]
+        sets = [shingle_set(window, rule.width) for window in windows]
+        for start, (window, own) in enumerate(zip(windows, sets, strict=True)):
+            ends = {tuple(window[: rule.width]), tuple(window[-rule.width :])}
+            others = (other for held, theirs in earlier if ends <= held for other in theirs)
+            if any(len(own & other) / len(own | other) >= rule.threshold for other in others):
+                repeated.update((doc_id, place) for place in range(start, start + rule.min_words))
+        earlier.append((shingle_set(words, rule.width), sets))
+    return repeated
+
+
+def copies_after_excerpts(rng):
+    """Made-up groups: two excerpts of a passage, the passage, and a copy with one word changed on purpose."""
+    for _ in range(30):
+        passage = prose(rng, 60)
+        yield [*passage[:45], *prose(rng, 5)]
+        yield [*prose(rng, 5), *passage[15:]]
+        yield passage
+        yield [*passage[:30], "changed", *passage[31:]]
+
+
+def edited_copies(rng):
+    """Made-up groups: many copies of a passage, each with up to two edits made on purpose."""
+    for _ in range(5):
+        passage = prose(rng, 70)
+        yield from (edited(rng, passage, 2) for _ in range(30))
+
+
 def words_in(repeats):
     return {(span.doc_id, place) for span in repeats for place in range(span.start, span.end)}
 
@@ -71,6 +103,39 @@ def test_a_repeat_is_found_though_its_first_holder_has_only_its_shingles(spark):
     assert repeats.collect() == [(4, 1, 51, 3)]
 
 
+@pytest.mark.parametrize("groups", [copies_after_excerpts, edited_copies])
+def test_near_repeats_are_found_whoever_holds_their_signatures_first(spark, groups):
+    texts = list(groups(random.Random(4)))
+    found = words_in(find_repeats(table_of(spark, map(" ".join, texts))).collect())
+    expected = nearly_repeated_words(texts, PassageRule())
+    assert found <= expected
+    # The bands give a window at the threshold a chance of 95 %, and most words lie in several windows.
+    assert len(found) >= 0.98 * len(expected)
+
+
+def test_no_source_is_lost_between_tiles_and_waves(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(passage_search, "_WORDS_PER_BLOCK", 400)
+    monkeypatch.setattr(passage_search, "_WAVE_GROWTH", 3)
+    # With so many bands of one hash, similar windows all share a signature.
+    rng, rule = random.Random(5), PassageRule(bands=12, hashes_per_band=1)
+    texts = [*edited_copies(rng), *copies_after_excerpts(rng)]
+    texts += rng.sample(texts, 20)
+    repeats = find_repeats(table_of(spark, map(" ".join, texts)), rule).collect()
+    assert words_in(repeats) == nearly_repeated_words(texts, rule)
+    for span in repeats:
+        pair = [texts[span.source_id], texts[span.doc_id][span.start : span.end]]
+        assert span.source_id < span.doc_id and len(nearly_repeated_words(pair, rule)) == span.end - span.start
+
+
+def test_a_source_may_quote_the_opening_of_its_own_passage(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 60)
+    source = [*passage[:20], *prose(rng, 10), *passage]
+    texts = [source, source, [*passage[:30], "changed", *passage[31:]]]
+    repeats = find_repeats(table_of(spark, map(" ".join, texts)), PassageRule(bands=12, hashes_per_band=1))
+    assert words_in(repeats.where("doc_id = 2").collect()) == {(2, place) for place in range(60)}
+
+
 def test_near_repeats_go_and_short_or_loose_ones_stay(spark):
     rng = random.Random(3)
     passage, lead, tail = prose(rng, 120), prose(rng, 10), prose(rng, 10)
