@@ -60,3 +60,12 @@ def test_wide_rows_with_a_lone_id_pass_without_a_shuffle(spark):
     kept = keep_passing(rows, rules, wide=True)
     assert_same_rows(kept, keep_passing(rows, rules))
     assert 0 < largest_shuffle(kept) < 300
+
+
+def test_the_fix_log_shares_the_ledger_and_the_screening(spark, tmp_path, tmp_path_factory, monkeypatch):
+    tables = live.LiveTables(spark, write_raw_tables(tmp_path, odd_rows.TABLES), ["silver_transaction"])
+    movements = tables.ledger().count()
+    monkeypatch.setattr(live, "sequence_movements", None)
+    log = store_fix_log(Warehouse(spark, str(tmp_path_factory.mktemp("out"))), tables)
+    assert log.where("fix_id = 'T08'").first().rows_affected == movements
+    assert tables.screened("trans") is tables.screened("trans")
