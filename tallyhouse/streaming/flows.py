@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_index, year_month
 from tallyhouse.functions.expressions import flag, named
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import sparse_join
 from tallyhouse.sources.keyed_table import KeyedTable, Ranges
+from tallyhouse.sources.storage import materialize, scratch_space
 from tallyhouse.streaming.intake import IDS_PER_RANGE, MovementIntake
 from tallyhouse.streaming.landing import Landing
 
@@ -18,6 +19,23 @@ _SCHEMA = (
     "account_key bigint, year_month string, n_tx bigint, credits double, debits double, "
     "min_balance double, had_overdraft int, lowest_id bigint, highest_id bigint"
 )
+_TOTALS = {
+    "n_tx": "sum",
+    "credits": "sum",
+    "debits": "sum",
+    "min_balance": "min",
+    "had_overdraft": "max",
+    "lowest_id": "min",
+    "highest_id": "max",
+}
+_WITH_STORED = {"sum": "{0} + coalesce(was.{0}, 0)", "min": "least({0}, was.{0})", "max": "greatest({0}, was.{0})"}
+
+# Up to this many new movements, their months are picked out of the stored ones before any shuffle.
+FEW_MOVEMENTS = 250_000
+
+
+def _summed(flows: DataFrame) -> DataFrame:
+    return flows.groupBy(*_KEY).agg(*named(**{column: f"{total}({column})" for column, total in _TOTALS.items()}))
 
 
 def _as_flows(movements: DataFrame) -> DataFrame:
@@ -54,23 +72,23 @@ class MonthlyFlows:
         self.intake.admit(raw, batch)
         movements = self.intake.accepted
         added, withdrawn = _as_flows(movements.written_by(batch)), movements.deleted_by(batch)
-        parts = added.unionByName(self.months.read(batch, matching=added.select(*_KEY).distinct()))
-        stale = None
-        if not withdrawn.isEmpty():
-            spoiled = _as_flows(withdrawn).select(*_KEY).distinct()
-            stale = self.months.read(batch, matching=spoiled)
-            recounted = self._counted_in(lookup_join(parts, spoiled, _KEY, ["lowest_id"], "left_semi"), spoiled, batch)
-            parts = lookup_join(parts, spoiled, _KEY, ["lowest_id"], "left_anti").unionByName(recounted)
-        totals = named(
-            n_tx="sum(n_tx)",
-            credits="sum(credits)",
-            debits="sum(debits)",
-            min_balance="min(min_balance)",
-            had_overdraft="max(had_overdraft)",
-            lowest_id="min(lowest_id)",
-            highest_id="max(highest_id)",
-        )
-        self.months.upsert(batch, parts.groupBy(*_KEY).agg(*totals), deleted=stale)
+        with scratch_space(self.intake.spark):
+            months, stale = self._added_to_stored(added, batch), None
+            if not withdrawn.isEmpty():
+                spoiled = materialize(_as_flows(withdrawn).select(*_KEY).distinct())
+                stale = materialize(self.months.read(batch, matching=spoiled))
+                spans = stale.unionByName(sparse_join(added, spoiled, _KEY, ["lowest_id"], "left_semi"))
+                recounted = _summed(self._counted_in(spans, spoiled, batch))
+                intact = months.join(spoiled.selectExpr("*", "true AS spoiled"), _KEY, "left").where("spoiled IS NULL")
+                months = intact.drop("spoiled").unionByName(recounted)
+            self.months.upsert(batch, months, deleted=stale)
+
+    def _added_to_stored(self, added: DataFrame, batch: int) -> DataFrame:
+        """The months of these flows with what they held before. Both sides reach the join already grouped by month."""
+        few = added.select(*_KEY).distinct() if added.count() <= FEW_MOVEMENTS else None
+        stored = self.months.read(batch, matching=few, ranges_of=added)
+        both = _summed(added).join(stored.selectExpr(*_KEY, "struct(*) AS was"), _KEY, "left")
+        return both.select(*_KEY, *named(**{name: _WITH_STORED[total].format(name) for name, total in _TOTALS.items()}))
 
     def _counted_in(self, spans: DataFrame, months: DataFrame, batch: int) -> DataFrame:
         """The flows that count in these months after a batch, from the id ranges that the `spans` reach into."""
@@ -78,7 +96,7 @@ class MonthlyFlows:
         ids = spans.selectExpr(f"explode({movements.ranges.spanning('lowest_id', 'highest_id')}) AS trans_id")
         accounts = months.selectExpr("account_key AS account_id").distinct()
         nearby = _as_flows(movements.read(batch + 1, matching=accounts, ranges_of=ids))
-        return lookup_join(nearby, months, _KEY, ["lowest_id"], "left_semi")
+        return sparse_join(nearby, months, _KEY, ["lowest_id"], "left_semi")
 
     def read(self) -> DataFrame:
         """The figures of every account and month so far."""

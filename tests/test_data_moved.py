@@ -69,3 +69,13 @@ def test_the_fix_log_shares_the_ledger_and_the_screening(spark, tmp_path, tmp_pa
     log = store_fix_log(Warehouse(spark, str(tmp_path_factory.mktemp("out"))), tables)
     assert log.where("fix_id = 'T08'").first().rows_affected == movements
     assert tables.screened("trans") is tables.screened("trans")
+
+
+def test_large_batches_add_to_their_stored_months_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(flows, "FEW_MOVEMENTS", 0)
+    job = flows.MonthlyFlows(spark.range(1).selectExpr("id AS account_id"), str(tmp_path))
+    for batch, days in enumerate([{1: "970101", 2: "970201"}, {3: "970202", 4: "970301"}]):
+        rows = [odd_rows.movement(n, n, day, "1", str(n), account_id=0) for n, day in days.items()]
+        job.update(spark.createDataFrame(raw_table("trans", rows)), batch)
+    written = job.months.written_by(1).select("year_month", "n_tx", "credits", "min_balance", "highest_id")
+    assert sorted(written.collect()) == [("1997-02", 2, 2.0, 2.0, 3), ("1997-03", 1, 1.0, 4.0, 4)]
