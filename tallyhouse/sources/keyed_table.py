@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.repeats import first_copies
-from tallyhouse.operators.skew import lookup_join
-from tallyhouse.sources.storage import exists, list_names, read_text, small_table, write_text
+from tallyhouse.operators.skew import fits_broadcast, sparse_join
+from tallyhouse.sources.storage import (
+    TABLE_COMPRESSION,
+    exists,
+    list_names,
+    materialize,
+    read_text,
+    small_table,
+    write_text,
+)
 
 # Each range's folders, relative to the table.
 Layout = dict[str, list[str]]
@@ -48,6 +57,16 @@ class Ranges(NamedTuple):
         return f"transform(sequence({first}, {first} + least({last} - {first}, {self.count})), n -> n * {self.width})"
 
 
+class Essence(NamedTuple):
+    """The `columns` from which `restore` derives all others. They include those of the table's ranges.
+
+    `restore` passes on unchanged every column that it is given.
+    """
+
+    columns: Sequence[str]
+    restore: Callable[[DataFrame], DataFrame]
+
+
 class KeyedTable:
     """A table that takes numbered batches of upserts and deletes.
 
@@ -57,14 +76,23 @@ class KeyedTable:
 
     A lookup by the columns of the `ranges` opens only the ranges that it touches. A range that has gathered
     `compact_at` folders is rewritten as one, so neither reads nor rewrites follow the rest of the history.
+    If rows have an `essence`, only that is shuffled and sorted on their way to disk.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], ranges: Ranges, compact_at: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        ranges: Ranges,
+        compact_at: int = 8,
+        essence: Essence | None = None,
     ) -> None:
         self._spark, self._path, self._key, self.ranges, self._compact_at = spark, path, key, ranges, compact_at
         self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
         self.columns = StructType.fromDDL(schema).names
+        self._essence = essence or Essence(self.columns, lambda rows: rows)
 
     def upsert(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Store a batch. `deleted` holds whole rows as they were; a key that is also in `rows` is replaced."""
@@ -118,9 +146,10 @@ class KeyedTable:
         return [f"{self._path}/{folder}" for folder in old if folder not in needed]
 
     def _write(self, folder: str, rows: DataFrame) -> Layout:
-        ranged = rows.selectExpr("*", f"{self.ranges.number} AS key_range").hint("rebalance", "key_range")
-        ordered = ranged.sortWithinPartitions("key_range", *self.ranges.columns)
-        ordered.write.parquet(f"{self._path}/{folder}", mode="overwrite", partitionBy="key_range")
+        ranged = rows.selectExpr(*self._essence.columns, "_batch", "_deleted", f"{self.ranges.number} AS key_range")
+        ordered = ranged.hint("rebalance", "key_range").sortWithinPartitions("key_range", *self.ranges.columns)
+        whole = self._essence.restore(ordered).select(*self.columns, "_batch", "_deleted", "key_range")
+        whole.write.parquet(f"{self._path}/{folder}", "overwrite", "key_range", TABLE_COMPRESSION)
         names = (name for name in list_names(self._spark, f"{self._path}/{folder}") if "=" in name)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
@@ -132,11 +161,19 @@ class KeyedTable:
     def _latest(self, ranges: Sequence[Sequence[str]], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folder for folders in ranges for folder in folders)
         if matching is not None and ranges:
-            rows = lookup_join(rows, matching, matching.columns, self._key, "left_semi")
+            rows = self._matching(rows, matching)
         if any(len(folders) > 1 for folders in ranges):
             rows = first_copies(rows, self._key, "_batch DESC, _deleted")
         return rows.where("NOT _deleted")
 
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Too many values to broadcast are first cut down to those that are stored, which shuffles no other column."""
+        on = wanted.columns
+        if fits_broadcast(wanted):
+            return rows.join(F.broadcast(wanted), on, "left_semi")
+        stored = materialize(rows.select(*on).distinct().join(wanted, on).select(*on).distinct())
+        return sparse_join(rows, stored, on, self._key, "left_semi")
+
     def _numbers(self, kind: str) -> list[int]:
         return sorted(int(name) for name in list_names(self._spark, f"{self._path}/{kind}") if name.isdigit())
 

@@ -71,6 +71,23 @@ def test_the_fix_log_shares_the_ledger_and_the_screening(spark, tmp_path, tmp_pa
     assert tables.screened("trans") is tables.screened("trans")
 
 
+def test_a_large_lookup_shuffles_only_the_stored_rows_that_match(spark, tmp_path, small_broadcasts):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "id long, text string", ["id"], keyed_table.Ranges("id", 9000))
+    rows = spark.range(3000).selectExpr("id", "string(id) AS text")
+    table.upsert(1, rows)
+    found = table.read(matching=spark.range(2800, 6000))
+    assert_same_rows(found, rows.where("id >= 2800"))
+    assert 0 < largest_shuffle(found) < 300
+
+
+def test_columns_outside_the_essence_are_derived_after_the_shuffle(spark, tmp_path):
+    essence = keyed_table.Essence(["id"], lambda rows: rows.selectExpr("*", "string(id) AS text"))
+    ranges = keyed_table.Ranges("id", 10)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "id long, text string", ["id"], ranges, essence=essence)
+    table.upsert(1, spark.range(20).selectExpr("id", "string(raise_error('shuffled')) AS text"))
+    assert_same_rows(table.read(), essence.restore(spark.range(20)))
+
+
 def test_large_batches_add_to_their_stored_months_and_no_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(flows, "FEW_MOVEMENTS", 0)
     job = flows.MonthlyFlows(spark.range(1).selectExpr("id AS account_id"), str(tmp_path))
