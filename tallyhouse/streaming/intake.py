@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.skew import sparse_join
 from tallyhouse.plans.silver.bank import ACCOUNT, TRANSACTION, UNKNOWN_OPERATION
 from tallyhouse.plans.silver.cleaning import ACCEPTED, QUARANTINE_SCHEMA, REJECTED
 from tallyhouse.session import together
-from tallyhouse.sources.keyed_table import KeyedTable, Ranges
-from tallyhouse.sources.storage import cached, materialize, scratch_space
+from tallyhouse.sources.keyed_table import Essence, KeyedTable, Ranges
+from tallyhouse.sources.storage import TABLE_COMPRESSION, cached, materialize, scratch_space
 from tallyhouse.streaming.landing import Landing
 
 IDS_PER_RANGE = 1 << 20
 
 
+def _typed_again(rows: DataFrame) -> DataFrame:
+    """Accepted movements with the silver columns that their `delivered` fields give."""
+    fields = [f"delivered.{column}" for column in TRANSACTION.raw.columns if column != "trans_id"]
+    return TRANSACTION.typed(rows.select("*", *fields), evidence=False, carried=rows.drop("trans_id").columns)
+
+
 class MovementIntake:
     """The `accepted` movements by `trans_id` and the `quarantine` by `row_key`, kept under `out_dir`.
 
@@ -27,7 +34,8 @@ class MovementIntake:
         self.spark, self.accounts, self.out_dir = accounts.sparkSession, accounts, out_dir
         schema = f"{TRANSACTION.schema}, delivered struct<{TRANSACTION.raw.schema}>"
         by_id, by_reference = Ranges("trans_id", ids_per_range), Ranges("row_ref", ids_per_range)
-        self.accepted = KeyedTable(self.spark, f"{out_dir}/silver_transaction", schema, ["trans_id"], by_id)
+        path, as_delivered = f"{out_dir}/silver_transaction", Essence(["trans_id", "delivered"], _typed_again)
+        self.accepted = KeyedTable(self.spark, path, schema, ["trans_id"], by_id, essence=as_delivered)
         self.quarantine = KeyedTable(self.spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA, ["row_key"], by_reference)
 
     def admit(self, raw: DataFrame, batch: int) -> None:
@@ -38,13 +46,13 @@ class MovementIntake:
         """
         with scratch_space(self.spark):
             rivals = materialize(self._first_copies(raw.select("trans_id"), before=batch))
-            contenders = raw.join(rivals, "row_id", "left_anti").unionByName(rivals)
+            contenders = self._without(raw, rivals).unionByName(rivals)
             screened = TRANSACTION.screen(contenders, {ACCOUNT.name: self.accounts}).selectExpr(
                 *TRANSACTION.columns, "rule_id", "row_key", "payload", f"{TRANSACTION.raw_row} AS delivered"
             )
             stored = rivals.selectExpr("row_id AS row_key")
             with cached(screened) as outcomes:
-                admitted = outcomes.where(ACCEPTED).join(stored, "row_key", "left_anti")
+                admitted = sparse_join(outcomes.where(ACCEPTED), stored, ["row_key"], ["trans_id"], "left_anti")
                 outranked = outcomes.where(f"{REJECTED} AND {UNKNOWN_OPERATION.condition}")
                 together(
                     self.spark,
@@ -52,9 +60,15 @@ class MovementIntake:
                     lambda: self.quarantine.upsert(batch, TRANSACTION.quarantine(outcomes)),
                 )
 
+    @staticmethod
+    def _without(raw: DataFrame, stored: DataFrame) -> DataFrame:
+        """The raw rows but for those, seldom any, that are delivered again although they are `stored`."""
+        again = sparse_join(raw, stored.select("row_id"), ["row_id"], ["trans_id"], "left_semi").select("row_id")
+        return sparse_join(raw, materialize(again), ["row_id"], ["trans_id"], "left_anti")
+
     def _first_copies(self, arriving: DataFrame, before: int) -> DataFrame:
         """The raw rows that hold the arriving ids so far: accepted, or rejected only for their operation."""
-        ids = arriving.distinct()
+        ids = materialize(arriving.distinct(), TABLE_COMPRESSION)
         accepted = self.accepted.read(before, matching=ids).select("delivered")
         rejected = (
             self.quarantine.read(before, matching=ids.selectExpr("string(trans_id) AS row_ref"))
