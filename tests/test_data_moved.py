@@ -96,3 +96,13 @@ def test_large_batches_add_to_their_stored_months_and_no_others(spark, tmp_path,
         job.update(spark.createDataFrame(raw_table("trans", rows)), batch)
     written = job.months.written_by(1).select("year_month", "n_tx", "credits", "min_balance", "highest_id")
     assert sorted(written.collect()) == [("1997-02", 2, 2.0, 2.0, 3), ("1997-03", 1, 1.0, 4.0, 4)]
+
+
+def test_whole_numbers_may_have_any_padding(spark):
+    texts = ["12", " -3\t", " 7　", "1.5", "1 2", "", None]
+    assert evaluate(spark, parsing.whole_number("x"), texts, "string") == [12, -3, 7, None, None, None, None]
+
+
+def test_warehouse_tables_are_stored_with_zstandard(spark, tmp_path):
+    stored = Warehouse(spark, str(tmp_path)).write("dim_account", spark.range(5))
+    assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
