@@ -103,6 +103,17 @@ def test_whole_numbers_may_have_any_padding(spark):
     assert evaluate(spark, parsing.whole_number("x"), texts, "string") == [12, -3, 7, None, None, None, None]
 
 
+def test_movements_meet_many_accounts_without_a_shuffle(spark, tmp_path, small_broadcasts):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write("silver_account", spark.range(2, 500).selectExpr("id account_id", "DATE '1997-01-05' opened_on"))
+    columns = ("id AS trans_id", "nullif(id % 500, 9) AS account_id", "date_add(DATE '1997-01-01', int(id)) AS tx_date")
+    warehouse.write("silver_transaction", spark.range(3000).selectExpr(*columns))
+    judged = scopes.movements(warehouse)
+    counts = judged.selectExpr("count(*)", "count_if(known_account_id IS NULL)", "count_if(tx_date < opened_on)")
+    assert counts.first() == (3000, 18, 2)
+    assert largest_shuffle(judged) == 0
+
+
 def test_warehouse_tables_are_stored_with_zstandard(spark, tmp_path):
     stored = Warehouse(spark, str(tmp_path)).write("dim_account", spark.range(5))
     assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
