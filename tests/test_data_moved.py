@@ -103,6 +103,16 @@ def test_whole_numbers_may_have_any_padding(spark):
     assert evaluate(spark, parsing.whole_number("x"), texts, "string") == [12, -3, 7, None, None, None, None]
 
 
+def test_a_longer_ledger_is_sorted_in_more_partitions(spark, monkeypatch):
+    money = ("1D AS signed_amount", "1D + id DIV 200 AS balance_after")
+    day = "date_add(DATE '1997-01-01', int(id DIV 200)) AS tx_date"
+    movements = spark.range(1000).selectExpr("id AS trans_id", "id % 200 AS account_id", day, *money)
+    monkeypatch.setattr(ledger, "SORTED_ROWS", 80)
+    sequenced = ledger.sequence_movements(movements).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.trans_id, row.tx_seq) for row in sequenced) == [(n, n // 200 + 1) for n in range(1000)]
+    assert len({row.task for row in sequenced}) == 12
+
+
 def test_movements_meet_many_accounts_without_a_shuffle(spark, tmp_path, small_broadcasts):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write("silver_account", spark.range(2, 500).selectExpr("id account_id", "DATE '1997-01-05' opened_on"))
