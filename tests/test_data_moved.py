@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import parsing
 from tallyhouse.operators import ledger, skew
 from tallyhouse.operators.lookups import keep_known, mark_known
-from tallyhouse.operators.repeats import mark_repeats
+from tallyhouse.operators.repeats import mark_repeats, sift_repeats
 from tallyhouse.operators.screening import FirstCopy, Require, keep_passing
 from tallyhouse.plans import live
 from tallyhouse.plans.quality import scopes
@@ -127,3 +127,11 @@ def test_movements_meet_many_accounts_without_a_shuffle(spark, tmp_path, small_b
 def test_warehouse_tables_are_stored_with_zstandard(spark, tmp_path):
     stored = Warehouse(spark, str(tmp_path)).write("dim_account", spark.range(5))
     assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+
+
+def test_a_million_repeated_ids_let_few_lone_ones_into_the_shuffle(spark):
+    ids = spark.range(2_800_000).selectExpr("id DIV 2 AS key")
+    maybe, _ = sift_repeats(spark.range(1_399_900, 1_500_000).toDF("key"), ["key"], ids)
+    repeated, lone = maybe.selectExpr("count_if(key < 1400000)", "count_if(key >= 1400000)").first()
+    assert repeated == 100
+    assert lone < 1000
