@@ -14,6 +14,8 @@ from tallyhouse.operators.repeats import mark_repeats, sift_repeats
 from tallyhouse.operators.screening import FirstCopy, Require, keep_passing
 from tallyhouse.plans import live
 from tallyhouse.plans.quality import scopes
+from tallyhouse.plans.silver import build
+from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.build import store_fix_log
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import keyed_table
@@ -28,6 +30,14 @@ def small_broadcasts(configure, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
 
 
+def final_plan(rows):
+    """Run a plan, and return the text of what really ran."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().partition("\n+- == Initial Plan")[0]
+
+
 def largest_shuffle(rows):
     """Run a plan, and return the most rows that one of its shuffles carried."""
     rows.collect()
@@ -135,3 +145,17 @@ def test_a_million_repeated_ids_let_few_lone_ones_into_the_shuffle(spark):
     repeated, lone = maybe.selectExpr("count_if(key < 1400000)", "count_if(key >= 1400000)").first()
     assert repeated == 100
     assert lone < 1000
+
+
+def test_the_silver_build_shuffles_movements_by_account_once(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "out"), write_raw_tables(tmp_path / "raw", odd_rows.TABLES))
+    plans, write = {}, warehouse.write
+
+    def watched(name, rows):
+        plans[name] = final_plan(rows)
+        return write(name, rows)
+
+    monkeypatch.setattr(build, "CLEANINGS", {"trans": TRANSACTION})
+    monkeypatch.setattr(warehouse, "write", watched)
+    build.build_silver(warehouse)
+    assert re.search(r"ReusedExchange .* hashpartitioning\(account_id", plans["silver_transaction"])
