@@ -3,6 +3,7 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyhouse.operators.repeats import mark_repeats, sift_repeats
 from tallyhouse.operators.screening import FirstCopy, Require, keep_passing
 from tallyhouse.plans import live
 from tallyhouse.plans.quality import scopes
-from tallyhouse.plans.silver import build
+from tallyhouse.plans.silver import build, codes
 from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.build import store_fix_log
 from tallyhouse.plans.warehouse import Warehouse
@@ -159,3 +160,16 @@ def test_the_silver_build_shuffles_movements_by_account_once(spark, tmp_path, mo
     monkeypatch.setattr(warehouse, "write", watched)
     build.build_silver(warehouse)
     assert re.search(r"ReusedExchange .* hashpartitioning\(account_id", plans["silver_transaction"])
+
+
+def test_the_ledger_shuffles_no_labels_or_derived_columns_and_loses_none(spark, tmp_path, monkeypatch):
+    kinds = product(codes.DIRECTIONS, [*codes.OPERATIONS, ""], [*codes.PURPOSES, "?"], ["-0", "0.125"])
+    rows = [
+        odd_rows.movement(n, n, "970101", amount, str(n - 9), trans_type=way, operation=operation, k_symbol=purpose)
+        for n, (way, operation, purpose, amount) in enumerate(kinds)
+    ]
+    tables = live.LiveTables(spark, write_raw_tables(tmp_path, odd_rows.TABLES | {"trans": rows}))
+    plain, shuffled, by_account = ledger.sequence_movements(tables.movements()), [], ledger._by_account
+    monkeypatch.setattr(ledger, "_by_account", lambda moved, n: shuffled.extend(moved.columns) or by_account(moved, n))
+    assert_same_rows(tables["silver_transaction"], plain)
+    assert set(shuffled) == {*ledger.MOVEMENT_COLUMNS, "counterpart_bank", "counterpart_account", "_labels"}
