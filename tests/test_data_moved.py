@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
-from tallyhouse.operators import ledger, skew
+from tallyhouse.operators import ledger, repeats, skew
 from tallyhouse.operators.lookups import keep_known, mark_known
 from tallyhouse.operators.repeats import mark_repeats, sift_repeats
-from tallyhouse.operators.screening import FirstCopy, Require, keep_passing
+from tallyhouse.operators.screening import FirstCopy, Require, keep_passing, mark_rejected
 from tallyhouse.plans import live
 from tallyhouse.plans.quality import scopes
 from tallyhouse.plans.silver import build, codes
@@ -173,3 +173,18 @@ def test_the_ledger_shuffles_no_labels_or_derived_columns_and_loses_none(spark,
     monkeypatch.setattr(ledger, "_by_account", lambda moved, n: shuffled.extend(moved.columns) or by_account(moved, n))
     assert_same_rows(tables["silver_transaction"], plain)
     assert set(shuffled) == {*ledger.MOVEMENT_COLUMNS, "counterpart_bank", "counterpart_account", "_labels"}
+
+
+def test_a_key_of_several_columns_is_compared_only_where_its_digest_repeats(spark, monkeypatch):
+    rows, compared, store = spark.range(3000).selectExpr("id", "id % 2900 AS a", "id % 2 AS b"), [], repeats.materialize
+
+    def watched(table):
+        if "a" in table.columns:
+            compared.append(largest_shuffle(table))
+        return store(table)
+
+    monkeypatch.setattr(repeats, "materialize", watched)
+    marked = mark_rejected(rows, [Require("BAD", "bad", "id <> 5"), FirstCopy("DUP", "repeated", ["a", "b"], "id")])
+    verdict = "CASE WHEN id = 5 THEN 'BAD' WHEN id >= 2900 AND id <> 2905 THEN 'DUP' END AS rule_id"
+    assert_same_rows(marked, rows.selectExpr("*", verdict))
+    assert 0 < max(compared) < 300
