@@ -188,3 +188,12 @@ def test_a_key_of_several_columns_is_compared_only_where_its_digest_repeats(spar
     verdict = "CASE WHEN id = 5 THEN 'BAD' WHEN id >= 2900 AND id <> 2905 THEN 'DUP' END AS rule_id"
     assert_same_rows(marked, rows.selectExpr("*", verdict))
     assert 0 < max(compared) < 300
+
+
+def test_wide_rows_with_a_lone_digest_pass_without_a_shuffle(spark):
+    # A null adds nothing to a digest, so the two added rows share theirs though their keys differ.
+    rows = spark.range(3000).selectExpr("id", "id % 2900 AS a", "id % 2 AS b")
+    rows = rows.union(spark.sql("VALUES (3000L, 1L, NULL), (3001L, NULL, 1L)"))
+    kept = keep_passing(rows, [FirstCopy("DUP", "repeated", ["a", "b"], "id")], wide=True)
+    assert_same_rows(kept, rows.where("id NOT BETWEEN 2900 AND 2999"))
+    assert 0 < largest_shuffle(kept) < 300
