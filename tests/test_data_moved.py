@@ -20,6 +20,7 @@ from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.build import store_fix_log
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import keyed_table
+from tallyhouse.sources.registry import COMPONENTS
 from tallyhouse.streaming import flows
 from tests import odd_rows
 from tests.support import assert_same_rows, evaluate, raw_table, write_raw_tables
@@ -197,3 +198,12 @@ def test_wide_rows_with_a_lone_digest_pass_without_a_shuffle(spark):
     kept = keep_passing(rows, [FirstCopy("DUP", "repeated", ["a", "b"], "id")], wide=True)
     assert_same_rows(kept, rows.where("id NOT BETWEEN 2900 AND 2999"))
     assert 0 < largest_shuffle(kept) < 300
+
+
+def test_only_payments_that_may_be_equal_are_shuffled_to_count_their_copies(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    values = ("id % 2900 AS time_s", "1D AS amount", *(f"nullif(id % 2, 0D) AS {v}" for v in COMPONENTS), "0 is_fraud")
+    payments = warehouse.write("silver_card_tx", spark.range(3000).selectExpr(*values))
+    counted = scopes.equal_payments(warehouse)
+    assert_same_rows(counted, payments.groupBy(*payments.columns).agg(F.count("*").alias("copies")))
+    assert 0 < largest_shuffle(counted) < 300
