@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
-from tallyhouse.operators import ledger, repeats, skew
+from tallyhouse.operators import ledger, repeats, screening, skew
 from tallyhouse.operators.lookups import keep_known, mark_known
 from tallyhouse.operators.repeats import mark_repeats, sift_repeats
 from tallyhouse.operators.screening import FirstCopy, Require, keep_passing, mark_rejected
@@ -207,3 +207,20 @@ def test_only_payments_that_may_be_equal_are_shuffled_to_count_their_copies(spar
     counted = scopes.equal_payments(warehouse)
     assert_same_rows(counted, payments.groupBy(*payments.columns).agg(F.count("*").alias("copies")))
     assert 0 < largest_shuffle(counted) < 300
+
+
+def test_the_fix_log_compares_only_movements_whose_id_repeats(spark, tmp_path, monkeypatch):
+    rows = [odd_rows.movement(n, n % 48, "970101", "1", str(n + 1)) for n in range(50)]
+    raw_dir = write_raw_tables(tmp_path / "raw", odd_rows.TABLES | {"trans": rows})
+    compared = []
+
+    def watched(movements, *arguments):
+        compared.append(movements.count())
+        return repeats.first_copies(movements, *arguments)
+
+    monkeypatch.setattr(build, "CLEANINGS", {"trans": TRANSACTION})
+    monkeypatch.setattr(screening, "first_copies", watched)
+    log = store_fix_log(Warehouse(spark, str(tmp_path / "out"), raw_dir))
+    counts = dict(log.select("fix_id", "rows_affected").collect())
+    assert (counts["T07"], counts["T08"], counts["T09"]) == (48, 48, 0)
+    assert compared == [4]
