@@ -224,3 +224,12 @@ def test_the_fix_log_compares_only_movements_whose_id_repeats(spark, tmp_path, m
     counts = dict(log.select("fix_id", "rows_affected").collect())
     assert (counts["T07"], counts["T08"], counts["T09"]) == (48, 48, 0)
     assert compared == [4]
+
+
+@pytest.mark.parametrize("look_up", [mark_known, keep_known])
+def test_many_missing_parents_shuffle_only_their_own_children(spark, small_broadcasts, look_up):
+    rows = spark.range(6000).selectExpr("id", "nullif(id % 3000, 700) AS key")
+    keys = spark.range(120, 3100).union(spark.range(900, 901)).selectExpr("id AS key")
+    spread = look_up(rows, "key", keys, ["id"])
+    assert_same_rows(spread, look_up(rows, "key", keys))
+    assert 0 < largest_shuffle(spread) < 300
