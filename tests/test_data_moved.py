@@ -1,6 +1,7 @@
 """Wide rows must stay out of shuffles, with the same results, once lookup tables are too large to broadcast."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 from itertools import product
@@ -233,3 +234,30 @@ def test_many_missing_parents_shuffle_only_their_own_children(spark, small_broad
     spread = look_up(rows, "key", keys, ["id"])
     assert_same_rows(spread, look_up(rows, "key", keys))
     assert 0 < largest_shuffle(spread) < 300
+
+
+def one_movement_a_day(spark, days):
+    day = "date_add(DATE '1993-01-01', int(id)) AS tx_date"
+    money = ("1D AS signed_amount", "1D + id AS balance_after")
+    return spark.range(days).selectExpr("id AS trans_id", "1L AS account_id", day, *money)
+
+
+def test_a_larger_account_is_sorted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "SORTED_ROWS", 50)
+    sequenced = ledger.sequence_movements(one_movement_a_day(spark, 1000), task_rows=100)
+    rows = sequenced.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.trans_id, row.tx_seq, row.balance_drift) for row in rows) == [(n, n + 1, 0) for n in range(1000)]
+    assert max(Counter(row.task for row in rows).values()) == 50
+
+
+def test_movements_are_counted_by_account_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    movements = one_movement_a_day(spark, 200)
+    ledger.sequence_movements(movements, task_rows=100, sized_by=movements.mapInArrow(tally, movements.schema))
+    assert seen.value == 200
