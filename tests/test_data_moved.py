@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from functools import partial
 from io import StringIO
 from itertools import product
 
@@ -16,11 +17,12 @@ from tallyhouse.operators.repeats import mark_repeats, sift_repeats
 from tallyhouse.operators.screening import FirstCopy, Require, keep_passing, mark_rejected
 from tallyhouse.plans import live
 from tallyhouse.plans.quality import scopes
+from tallyhouse.plans.quality.jobs import completeness_and_uniqueness
 from tallyhouse.plans.silver import build, codes
 from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.build import store_fix_log
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources import keyed_table
+from tallyhouse.sources import keyed_table, storage
 from tallyhouse.sources.registry import COMPONENTS
 from tallyhouse.streaming import flows
 from tests import odd_rows
@@ -261,3 +263,31 @@ def test_movements_are_counted_by_account_once(spark):
     movements = one_movement_a_day(spark, 200)
     ledger.sequence_movements(movements, task_rows=100, sized_by=movements.mapInArrow(tally, movements.schema))
     assert seen.value == 200
+
+
+@pytest.fixture
+def large_account_dir(tmp_path, monkeypatch):
+    """Raw tables with 50 movements of one account that has to be split, two of which repeat an id."""
+    monkeypatch.setattr(live, "sequence_movements", partial(ledger.sequence_movements, task_rows=40))
+    rows = [odd_rows.movement(n, n % 48, "970101", "1", str(n + 1)) for n in range(50)]
+    return write_raw_tables(tmp_path / "raw", odd_rows.TABLES | {"trans": rows})
+
+
+@pytest.fixture
+def stored_movements(monkeypatch):
+    """The columns of each scratch table of all movements; that of the split accounts alone has cents as well."""
+    tables, store = [], storage._store
+
+    def watched(rows, *arguments):
+        if "balance_after" in rows.columns and "_after" not in rows.columns:
+            tables.append(set(rows.columns))
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(storage, "_store", watched)
+    return tables
+
+
+def test_completeness_and_uniqueness_store_the_movements_once(spark, large_account_dir, stored_movements):
+    counts = {row.rule_id: row[1:] for row in completeness_and_uniqueness(spark, large_account_dir).collect()}
+    assert (counts["C01"], counts["U01"], counts["U02"]) == ((50, 0), (48, 0), (48, 0))
+    assert stored_movements == [{*ledger.MOVEMENT_COLUMNS, "counterpart_bank", "counterpart_account", "_labels"}]
