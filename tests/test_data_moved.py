@@ -18,6 +18,7 @@ from tallyhouse.operators.screening import FirstCopy, Require, keep_passing, mar
 from tallyhouse.plans import live
 from tallyhouse.plans.quality import scopes
 from tallyhouse.plans.quality.jobs import completeness_and_uniqueness
+from tallyhouse.plans.reports.jobs import layer_reconciliation
 from tallyhouse.plans.silver import build, codes
 from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.build import store_fix_log
@@ -291,3 +292,8 @@ def test_completeness_and_uniqueness_store_the_movements_once(spark, large_accou
     counts = {row.rule_id: row[1:] for row in completeness_and_uniqueness(spark, large_account_dir).collect()}
     assert (counts["C01"], counts["U01"], counts["U02"]) == ((50, 0), (48, 0), (48, 0))
     assert stored_movements == [{*ledger.MOVEMENT_COLUMNS, "counterpart_bank", "counterpart_account", "_labels"}]
+
+
+def test_the_reconciliation_of_layers_stores_the_movements_once(spark, large_account_dir, stored_movements):
+    assert layer_reconciliation(spark, large_account_dir).where("tbl = 'trans'").first() == ("trans", 50, 48, 2, 48, 2)
+    assert len(stored_movements) == 1
