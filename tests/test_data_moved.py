@@ -22,6 +22,7 @@ from tallyhouse.plans.reports.jobs import layer_reconciliation
 from tallyhouse.plans.silver import build, codes
 from tallyhouse.plans.silver.bank import TRANSACTION
 from tallyhouse.plans.silver.build import store_fix_log
+from tallyhouse.plans.silver.jobs import largest_fixes
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources import keyed_table, storage
 from tallyhouse.sources.registry import COMPONENTS
@@ -297,3 +298,12 @@ def test_completeness_and_uniqueness_store_the_movements_once(spark, large_accou
 def test_the_reconciliation_of_layers_stores_the_movements_once(spark, large_account_dir, stored_movements):
     assert layer_reconciliation(spark, large_account_dir).where("tbl = 'trans'").first() == ("trans", 50, 48, 2, 48, 2)
     assert len(stored_movements) == 1
+
+
+def test_the_largest_fixes_search_for_repeated_ids_once(spark, large_account_dir, monkeypatch):
+    lists, store = [], repeats.materialize
+    monkeypatch.setattr(build, "CLEANINGS", {"trans": TRANSACTION})
+    monkeypatch.setattr(repeats, "materialize", lambda rows: lists.append(rows.columns) or store(rows))
+    counts = dict(largest_fixes(spark, large_account_dir).select("fix_id", "rows_affected").collect())
+    assert (counts["T07"], counts["T08"]) == (48, 48)
+    assert lists.count(["_digest"]) == 1
